@@ -3,7 +3,7 @@
 Ids and names compare exactly. One id can have several names, and one name several ids.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.tags import GENRES_PER_ARTIST, UNKNOWN_GENRE, normalize_genre
@@ -40,13 +40,15 @@ def newest_replies(replies: DataFrame) -> DataFrame:
     return newest_response(replies.withColumn("toptags", leading), "artist")
 
 
-def lookup_artist_tags(artists: DataFrame, replies: DataFrame) -> DataFrame:
+def lookup_artist_tags(artists: DataFrame, replies: DataFrame, even_unanswered: Column | bool = False) -> DataFrame:
     """One row per artist and `genre` in the reply for its name, given one reply per name.
 
-    The service knows names only, so namesakes get the same genres. An artist without a reply gets none.
+    The service knows names only, so namesakes get the same genres. An artist without a reply gets no row,
+    or one with a null genre if it meets the condition `even_unanswered`.
     """
-    genres = flatten_artist_tags(replies).select("artist", normalize_genre("tag").alias("genre"))
-    return join_summary(artists, genres, "artist").select(*ARTIST, "genre")
+    genres = flatten_artist_tags(replies).select("artist", "position", normalize_genre("tag").alias("genre"))
+    answered = F.col("position").isNotNull()
+    return join_summary(artists, genres, "artist", "left").where(answered | even_unanswered).select(*ARTIST, "genre")
 
 
 def dedupe_genres(rows: DataFrame) -> DataFrame:

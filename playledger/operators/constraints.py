@@ -1,6 +1,7 @@
 """The types, keys, required values and length limits of stored tables, none of which Parquet enforces."""
 
 from collections.abc import Iterable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +25,20 @@ class ColumnRule(NamedTuple):
     broken: Column
 
 
+@cache
+def _derivations() -> dict[str, Column]:
+    return {"duration_min": duration_minutes(F.col("duration_ms")), **play_time_buckets("played_at_utc")}
+
+
 def table_columns(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns in its order and types, working out the derived ones that `rows` lack."""
-    present = set(rows.columns)
-    derived = {"duration_min": duration_minutes(F.col("duration_ms")), **play_time_buckets("played_at_utc")}
-    missing = {name: derived[name] for name in DERIVED_COLUMNS if name in table.columns and name not in present}
-    typed = [f"cast({name} as {data_type}) as {name}" for name, data_type in table.columns.items() if name not in missing]
-    return rows.selectExpr(*typed).withColumns(missing).selectExpr(*table.columns)
+    missing = [name for name in DERIVED_COLUMNS if name in table.columns and name not in rows.columns]
+    given = {name: data_type for name, data_type in table.columns.items() if name not in missing}
+    if rows.dtypes != list(given.items()):
+        rows = rows.selectExpr(*(f"cast({name} as {data_type}) as {name}" for name, data_type in given.items()))
+    if missing:
+        rows = rows.withColumns({name: _derivations()[name] for name in missing}).selectExpr(*table.columns)
+    return rows
 
 
 def conform_schema(rows: DataFrame, table: Table) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tagging artists with genres. The genre table only grows: an artist is tagged once and never refreshed."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from playledger.model.tables import ARTIST_GENRES, ARTIST_SOURCES
 from playledger.operators.artists import dedupe_genres, known_artists, lookup_artist_tags, newest_replies
 from playledger.operators.constraints import broken_rule
+from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
 from playledger.scratch import cached
 from playledger.sources.store import Store
@@ -20,18 +22,18 @@ def tag_artists(artists: DataFrame, replies: DataFrame, store: Store) -> int:
 
     Ids and tags that do not fit the genre table are set aside.
     """
-    fitting_id = broken_rule(ARTIST_GENRES, ["artist_id"]).isNull()
-    with cached(artists):
-        looked_up = lookup_artist_tags(artists.where(fitting_id), newest_replies(replies))
-        offered = looked_up.unionByName(artists.where(~fitting_id), allowMissingColumns=True)
-        with cached(offered.withColumn("reason", broken_rule(ARTIST_GENRES))) as judged:
-            set_aside(judged.where(F.col("reason").isNotNull()), store, ARTIST_GENRES)
-            return store.append_unseen(ARTIST_GENRES, dedupe_genres(judged.where(F.col("reason").isNull())))
+    unfit_id = broken_rule(ARTIST_GENRES, ["artist_id"]).isNotNull()
+    looked_up = lookup_artist_tags(artists, newest_replies(replies), even_unanswered=unfit_id)
+    with cached(looked_up.withColumn("reason", broken_rule(ARTIST_GENRES))) as judged:
+        accepted = dedupe_genres(judged.where(F.col("reason").isNull()))
+        _, added = side_by_side(
+            store, partial(set_aside, judged, ARTIST_GENRES), lambda turn: turn.append_unseen(ARTIST_GENRES, accepted)
+        )
+    return added
 
 
 def enrich_genres(replies: DataFrame, store: Store) -> int:
     """Tag every played or ranked artist that has no genre yet, and count the rows added."""
-    store.create_if_absent(ARTIST_GENRES)
     known = known_artists(*(store.read(table) for table in ARTIST_SOURCES))
     added = tag_artists(known.join(store.read(ARTIST_GENRES), "artist_id", "left_anti"), replies, store)
     log.info("%d genre rows added", added)

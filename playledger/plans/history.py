@@ -1,15 +1,16 @@
 """Loading plays: the snapshot of recent plays and the permanent, append-only history."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, RECENTLY_PLAYED
 from playledger.operators.plays import distinct_plays, latest_plays, untimed_items
 from playledger.operators.snapshots import replace_listeners
+from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
 from playledger.scratch import cached
 from playledger.sources.store import Store
@@ -26,14 +27,9 @@ class HistoryLoad:
     history_plays: int
 
 
-@contextmanager
-def accepted_plays(
-    polls: DataFrame, store: Store, earliest: str = "fetched_at", arrival: Sequence[str] = ("response_id",)
-) -> Iterator[DataFrame]:
-    """Set aside the items without a usable time, and cache the others as `distinct_plays` for the block."""
-    set_aside(untimed_items(polls), store, LISTENING_HISTORY)
-    with cached(distinct_plays(polls, earliest, arrival)) as plays:
-        yield plays
+def set_aside_untimed(polls: DataFrame, store: Store) -> int:
+    """Keep the items that cannot be stored because they have no usable time."""
+    return set_aside(untimed_items(polls), LISTENING_HISTORY, store)
 
 
 def store_recent_plays(plays: DataFrame, store: Store) -> None:
@@ -42,8 +38,7 @@ def store_recent_plays(plays: DataFrame, store: Store) -> None:
 
 
 def merge_into_history(plays: DataFrame, store: Store) -> HistoryLoad:
-    """Append the plays that the history lacks, however old they are. Stored rows never change."""
-    store.create_if_absent(LISTENING_HISTORY)
+    """Append the plays that the history lacks, however old they are, creating it if need be."""
     added = store.append_unseen(LISTENING_HISTORY, plays)
     load = HistoryLoad(plays.count(), added, store.read(LISTENING_HISTORY).count())
     log.info("%d of %d plays were new; the history holds %d", load.new_plays, load.batch_plays, load.history_plays)
@@ -52,14 +47,15 @@ def merge_into_history(plays: DataFrame, store: Store) -> HistoryLoad:
 
 def refresh_recent_plays(polls: DataFrame, store: Store) -> None:
     """Update the snapshot of recent plays from any number of polls."""
-    with accepted_plays(polls, store) as plays:
-        store_recent_plays(plays, store)
+    with cached(distinct_plays(polls)) as plays:
+        side_by_side(store, partial(set_aside_untimed, polls), partial(store_recent_plays, plays))
 
 
 def ingest_history(polls: DataFrame, store: Store, arrival: Sequence[str] = ("response_id",)) -> HistoryLoad:
     """Merge any number of overlapping polls into the history."""
-    with accepted_plays(polls, store, arrival=arrival) as plays:
-        return merge_into_history(plays, store)
+    with cached(distinct_plays(polls, arrival=arrival)) as plays:
+        _, load = side_by_side(store, partial(set_aside_untimed, polls), partial(merge_into_history, plays))
+    return load
 
 
 def replay_history(store: Store) -> HistoryLoad:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from playledger.operators.constraints import table_columns
 from playledger.operators.flatten import flatten_devices, flatten_playback, flatten_queue
 from playledger.operators.ordering import newest_response
 from playledger.operators.snapshots import device_list_fault, replace_listeners
+from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
 from playledger.sources.store import Store
 
@@ -43,7 +45,7 @@ class DeviceSnapshot(PlayerSnapshot):
 
     def set_aside_invalid(self, polls: DataFrame, store: Store) -> None:
         judged = polls.select(*self.feed.columns, device_list_fault(F.col("devices")).alias("reason"))
-        set_aside(judged.where(F.col("reason").isNotNull()), store, self.table)
+        set_aside(judged, self.table, store)
 
 
 PLAYBACK = PlayerSnapshot(PLAYBACK_POLLS, CURRENT_PLAYBACK, flatten_playback)
@@ -57,13 +59,12 @@ def refresh_snapshot(snapshot: PlayerSnapshot, polls: DataFrame, store: Store) -
 
     Successive batches must come in time order; `streaming.player` also copes with those that do not.
     """
-    snapshot.set_aside_invalid(polls, store)
     usable = polls.where(snapshot.usable())
     fresh = table_columns(snapshot.flatten(newest_response(usable, "listener_id")), snapshot.table)
-    store.replace(snapshot.table, replace_listeners(store.read(snapshot.table), fresh, usable))
+    rows = replace_listeners(store.read(snapshot.table), fresh, usable)
+    side_by_side(store, partial(snapshot.set_aside_invalid, polls), lambda turn: turn.replace(snapshot.table, rows))
 
 
 def refresh_player_state(feeds: Mapping[Feed, DataFrame], store: Store) -> None:
     """Update all three snapshots."""
-    for snapshot in PLAYER_SNAPSHOTS:
-        refresh_snapshot(snapshot, feeds[snapshot.feed], store)
+    side_by_side(store, *(partial(refresh_snapshot, snapshot, feeds[snapshot.feed]) for snapshot in PLAYER_SNAPSHOTS))

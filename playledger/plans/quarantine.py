@@ -13,8 +13,9 @@ def rejects_of(table: Table) -> Table:
     return Table(f"{table.name}_rejects", columns, key=("record_id", "reason"))
 
 
-def set_aside(rejected: DataFrame, store: Store, table: Table) -> int:
-    """Keep rows that have a `reason` for not entering `table`. Meeting one again does not repeat it."""
+def set_aside(rows: DataFrame, table: Table, store: Store) -> int:
+    """Keep the rows that have a `reason` for not entering `table`. Meeting one again does not repeat it."""
+    rejected = rows.where(F.col("reason").isNotNull())
     record = F.to_json(F.struct(*(name for name in rejected.columns if name != "reason")), {"timeZone": "UTC"})
     records = rejected.select("reason", record.alias("record")).withColumn("record_id", F.sha2("record", 256))
     rejects = rejects_of(table)

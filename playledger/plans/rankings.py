@@ -4,6 +4,7 @@ import calendar
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from playledger.operators.snapshots import (
     upsert_refresh_log,
     with_listener_fault,
 )
+from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
 from playledger.scratch import cached
 from playledger.sources.store import Store
@@ -62,7 +64,7 @@ def log_refresh(store: Store, table: Table, as_of: datetime) -> None:
     store.replace(TABLE_REFRESH_LOG, log)
 
 
-def refresh_ranking(ranking: Ranking, pages: DataFrame, store: Store, as_of: datetime) -> None:
+def refresh_ranking(ranking: Ranking, pages: DataFrame, as_of: datetime, store: Store) -> None:
     """Replace each listener's lists with those in the pages, and log the refresh.
 
     A listener whose pages are all empty keeps the stored lists. So does one with a row that breaks the
@@ -70,9 +72,12 @@ def refresh_ranking(ranking: Ranking, pages: DataFrame, store: Store, as_of: dat
     """
     table = ranking.table
     with cached(with_listener_fault(ranking.rows(pages), table)) as judged:
-        set_aside(judged.where(F.col("reason").isNotNull()), store, table)
         accepted = judged.where(F.col("reason").isNull()).drop("reason")
-        store.replace(table, replace_listeners(store.read(table), accepted, accepted))
+        side_by_side(
+            store,
+            partial(set_aside, judged, table),
+            lambda turn: turn.replace(table, replace_listeners(turn.read(table), accepted, accepted)),
+        )
     log_refresh(store, table, as_of)
 
 
@@ -80,6 +85,5 @@ def refresh_rankings(feeds: Mapping[Feed, DataFrame], store: Store, as_of: datet
     """Refresh both rankings if they are due, and say whether they were. Otherwise nothing is written."""
     due = rankings_due(as_of, full)
     if due:
-        for ranking in RANKINGS:
-            refresh_ranking(ranking, feeds[ranking.feed], store, as_of)
+        side_by_side(store, *(partial(refresh_ranking, ranking, feeds[ranking.feed], as_of) for ranking in RANKINGS))
     return due

@@ -1,9 +1,9 @@
 """The whole job: from the seven feeds to the nine stored tables."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +11,29 @@ from pyspark.sql import functions as F
 from playledger.model.feeds import ARTIST_TAGS, PLAY_POLLS, Feed
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, RECENTLY_PLAYED, TABLES, Table
 from playledger.operators.joins import union_all
+from playledger.operators.plays import distinct_plays
 from playledger.plans.genres import enrich_genres
-from playledger.plans.history import HistoryLoad, accepted_plays, merge_into_history, replay_history, store_recent_plays
+from playledger.plans.history import (
+    HistoryLoad,
+    merge_into_history,
+    replay_history,
+    set_aside_untimed,
+    store_recent_plays,
+)
 from playledger.plans.landed import first_deliveries, landed_responses
+from playledger.plans.parallel import Job, side_by_side
 from playledger.plans.player import PLAYER_SNAPSHOTS, refresh_snapshot
 from playledger.plans.rankings import RANKINGS, rankings_due, refresh_ranking
+from playledger.scratch import cached
 from playledger.sources.landing import read_lines
 from playledger.sources.store import Store
 
 
-@dataclass
+@dataclass(frozen=True)
 class RunReport:
     """What a run did: the tables whose stage finished, in order, and what the appending stages added."""
 
-    finished: list[str] = field(default_factory=list)
+    finished: list[str]
     history: HistoryLoad | None = None
     genres_added: int = 0
 
@@ -51,33 +60,31 @@ def run(
         raise ValueError("a full run reads every feed and a replay reads none; choose one")
     if replay:
         return RunReport([LISTENING_HISTORY.name], replay_history(store))
-    report = RunReport()
-    with closing(_stages(feeds, store, as_of, full, report)) as stages:
-        for table in stages:
-            report.finished.append(table.name)
-            if table is stop_after:
-                break
-    return report
-
-
-def _stages(
-    feeds: Mapping[Feed, DataFrame], store: Store, as_of: datetime, full: bool, report: RunReport
-) -> Iterator[Table]:
-    """Work through the stages, yielding each table when it is up to date."""
-    with accepted_plays(feeds[PLAY_POLLS], store) as plays:
-        store_recent_plays(plays, store)
-        yield RECENTLY_PLAYED
-        report.history = merge_into_history(plays, store)
-    yield LISTENING_HISTORY
-    report.genres_added = enrich_genres(feeds[ARTIST_TAGS], store)
-    yield ARTIST_GENRES
+
+    with cached(distinct_plays(feeds[PLAY_POLLS])) as plays:
+        stages = _stages(feeds, plays, as_of, full)
+        tables = list(stages)
+        if stop_after in stages:
+            tables = tables[: tables.index(stop_after) + 1]
+        _, *results = side_by_side(store, partial(set_aside_untimed, feeds[PLAY_POLLS]), *map(stages.get, tables))
+    outcome = dict(zip(tables, results))
+    return RunReport([table.name for table in tables], outcome.get(LISTENING_HISTORY), outcome.get(ARTIST_GENRES, 0))
+
+
+def _stages(feeds: Mapping[Feed, DataFrame], plays: DataFrame, as_of: datetime, full: bool) -> dict[Table, Job]:
+    """The job that updates each table, in the order in which the tables change."""
+    stages = {
+        RECENTLY_PLAYED: partial(store_recent_plays, plays),
+        LISTENING_HISTORY: partial(merge_into_history, plays),
+        # The only stage that reads what an earlier one writes.
+        ARTIST_GENRES: lambda turn: enrich_genres(feeds[ARTIST_TAGS], turn.settled()),
+    }
     if rankings_due(as_of, full):
         for ranking in RANKINGS:
-            refresh_ranking(ranking, feeds[ranking.feed], store, as_of)
-            yield ranking.table
+            stages[ranking.table] = partial(refresh_ranking, ranking, feeds[ranking.feed], as_of)
     for snapshot in PLAYER_SNAPSHOTS:
-        refresh_snapshot(snapshot, feeds[snapshot.feed], store)
-        yield snapshot.table
+        stages[snapshot.table] = partial(refresh_snapshot, snapshot, feeds[snapshot.feed])
+    return stages
 
 
 def run_landed(folder: str, store: Store, as_of: datetime, full: bool = False) -> RunReport:

@@ -80,7 +80,7 @@ def cluster_table(spark: SparkSession, archive: str, table: Table = ARTIST_GENRE
 
 def _refreshed_ranking(spark: SparkSession, archive: str, ranking: Ranking, as_of: datetime) -> DataFrame:
     store = store_from(spark, archive, ranking.table)
-    refresh_ranking(ranking, read_feed(spark, archive, ranking.feed), store, as_of)
+    refresh_ranking(ranking, read_feed(spark, archive, ranking.feed), as_of, store)
     return store.read(ranking.table)
 
 

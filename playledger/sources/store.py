@@ -8,11 +8,15 @@ folders. A job that fails leaves the previous list in force. Each table has one
     <root>/<table>/load=<id>/[<partition date>=<date>/]part-*.parquet
 """
 
+import copy
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import lru_cache
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +49,26 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
+        self._earlier_jobs: tuple[Callable[[], object], ...] = ()
+        # Written folders never change, so a scan of them, with its file listing, can be used again.
+        self._scan = lru_cache(maxsize=32)(self._new_scan)
+
+    def after(self, wait_for_job: Callable[[], object]) -> Self:
+        """The same store, but its changes take effect only once another job has succeeded."""
+        later = copy.copy(self)
+        later._earlier_jobs = (*self._earlier_jobs, wait_for_job)
+        return later
+
+    def settled(self) -> Self:
+        """Wait for the jobs that this store comes `after`, so that their changes can be read."""
+        for wait_for_job in self._earlier_jobs:
+            wait_for_job()
+        return self
 
     def version(self, table: Table, number: int | None = None) -> Version:
         """The table's current version, or an earlier one."""
         if number is None:
-            newest = self._files.last_name(f"{self.root}/{table.name}/_versions/*.json")
+            newest = self._files.last_name(self._path(table, "_versions/*.json"))
             number = int(newest.removesuffix(".json")) if newest else 0
         if number == 0:
             return Version()
@@ -65,19 +84,20 @@ class Store:
     def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
         """The table as it is now; later writes do not show. With `dates`, only their folders are opened."""
         version = self.version(table)
-        rows = self._scan(table, version.folders if dates is None else _on_dates(version.folders, dates))
+        rows = self._scan(table, tuple(version.folders) if dates is None else _on_dates(version.folders, dates))
         if version.export is None:
             return rows
         exported = read_export(self.spark, version.export, table)
         if dates is not None:
-            exported = exported.where(F.col(table.partition_date).isin(list(dates)))
+            listed = "".join(f", date '{day}'" for day in dates)
+            exported = exported.where(f"{table.partition_date} in (null{listed})")
         return rows.unionByName(exported)
 
     def read_appended(self, table: Table, after: int, until: int | None = None) -> DataFrame:
         """The rows appended after one version, up to and including another or the current one."""
         until = self.version(table).number if until is None else until
         versions = (self.version(table, number) for number in range(after + 1, until + 1))
-        return self._scan(table, [folder for version in versions for folder in version.appended])
+        return self._scan(table, tuple(folder for version in versions for folder in version.appended))
 
     def register_views(self, tables: Sequence[Table] = TABLES) -> None:
         """Make the tables, as they are now, readable by name in `spark.sql`."""
@@ -87,13 +107,13 @@ class Store:
     def create_if_absent(self, table: Table, export: str | None = None) -> None:
         """Start a missing table, empty or from a Parquet `export`, which is read in place and never changed."""
         if not self.exists(table):
-            self._publish(table, Version(1, export=export))
+            self.settled()._publish(table, Version(1, export=export))
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows whose keys the caller knows to be new, and count them. No rows, no new version."""
+        """Add rows whose keys the caller knows to be new, and count them. A missing table is created."""
         old = self.version(table)
-        folders, count = self._write_checked(table, rows)
-        if count:
+        folders, count = self._stage_checked(table, rows)
+        if count or old.number == 0:
             self._publish(table, Version(old.number + 1, [*old.folders, *folders], old.export, old.absorbed, folders))
         return count
 
@@ -104,6 +124,8 @@ class Store:
         that, so cache them if they are costly.
         """
         key = list(table.key)
+        if not self.exists(table):
+            return self.append(table, rows)
         if not table.partition_date:
             return self.append(table, rows.join(self.read(table), key, "left_anti"))
         # An anti-join cannot broadcast its left side. The semi-join can, so a small batch shuffles no stored key.
@@ -114,7 +136,7 @@ class Store:
         """Make `rows` the table's content, or its content on `dates`. They may be computed from the table."""
         old = self.version(table)
         kept = _folders_kept(old, dates)
-        folders, count = self._write_checked(table, rows)
+        folders, count = self._stage_checked(table, rows)
         self._publish(table, Version(old.number + 1, [*kept, *folders], absorbed=absorbed))
         return count
 
@@ -125,8 +147,9 @@ class Store:
         old = self.version(table)
         kept, rows = _folders_kept(old, dates), self.read(table, dates)
         spread = _by_date(rows, table) if table.partition_date else rows.repartitionByRange(*table.key)
-        folders = self._folders_of(table, self._write(table, spread))
-        verify(rows, self._scan(table, folders))
+        with self._staging(table) as load:
+            folders = self._write(table, spread, load)
+            verify(rows, self._scan(table, folders))
         self._publish(table, Version(old.number + 1, [*kept, *folders], absorbed=old.absorbed))
 
     def superseded_folders(self, table: Table, keep_versions: int = 2) -> list[str]:
@@ -134,51 +157,60 @@ class Store:
         versions = [self.version(table, number) for number in range(1, self.version(table).number + 1)]
         needed = {folder for version in versions[-max(keep_versions, 1) :] for folder in version.folders}
         listed = {folder for version in versions for folder in version.folders}
-        return [f"{self.root}/{table.name}/{folder}" for folder in sorted(listed - needed)]
+        return [self._path(table, folder) for folder in sorted(listed - needed)]
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+    def _new_scan(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
             nulls = ", ".join(f"cast(null as {data_type}) as {name}" for name, data_type in table.columns.items())
             return self.spark.sql(f"select {nulls} where false")
-        base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(f"{table.schema}, load string").option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*table.columns)
+        reader = self.spark.read.schema(f"{table.schema}, load string").option("basePath", self._path(table))
+        return reader.parquet(*(self._path(table, folder) for folder in folders)).selectExpr(*table.columns)
 
-    def _write_checked(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
-        """Stage rows outside the table, checking its rules in the same pass; raise if any is broken."""
+    def _stage_checked(self, table: Table, rows: DataFrame) -> tuple[tuple[str, ...], int]:
+        """Stage and count rows, checking the table's rules in the same pass; raise if any is broken."""
         audit = Observation()
         flagged = with_fault(table_columns(rows, table), table)
         if table.partition_date:
             flagged = _by_date(flagged, table)
         audited = flagged.observe(audit, F.count("*").alias("count"), F.min("fault").alias("fault"))
-        load = self._write(table, audited.drop("fault"))
-        found = audit.get
-        if found["count"] and not found["fault"]:
-            return self._folders_of(table, load), found["count"]
-        self._files.remove_folder(f"{self.root}/{table.name}/{load}")
-        if found["fault"]:
-            raise ConstraintViolation(f"rows for {table.name} break the rule '{found['fault']}'")
-        return [], 0
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
+        with self._staging(table) as load:
+            folders, found = self._write(table, audited.drop("fault"), load), audit.get
+            if found["fault"]:
+                raise ConstraintViolation(f"rows for {table.name} break the rule '{found['fault']}'")
+            if not found["count"]:
+                self._files.remove_folder(self._path(table, load))
+                return (), 0
+            return folders, found["count"]
+
+    @contextmanager
+    def _staging(self, table: Table) -> Iterator[str]:
+        """Name a new folder for the block to fill. It is removed again if the block or an earlier job fails."""
         load = f"load={uuid.uuid4().hex}"
-        partition = [table.partition_date] if table.partition_date else []
+        try:
+            yield load
+            self.settled()
+        except Exception:
+            self._files.remove_folder(self._path(table, load))
+            raise
+
+    def _write(self, table: Table, rows: DataFrame, load: str) -> tuple[str, ...]:
+        """Write sorted files, and return the folders that hold them."""
+        if not table.partition_date:
+            rows.sortWithinPartitions(*table.key).write.parquet(self._path(table, load))
+            return (load,)
         newest_first = [F.desc(table.newest_first)] if table.newest_first else []
-        ordered = rows.sortWithinPartitions(*partition, *newest_first, *table.key)
-        ordered.write.partitionBy(partition).parquet(f"{self.root}/{table.name}/{load}")
-        return load
+        ordered = rows.sortWithinPartitions(table.partition_date, *newest_first, *table.key)
+        ordered.write.partitionBy(table.partition_date).parquet(self._path(table, load))
+        return tuple(f"{load}/{name}" for name in self._files.names(self._path(table, load)) if "=" in name)
 
-    def _folders_of(self, table: Table, load: str) -> list[str]:
-        if not table.partition_date:
-            return [load]
-        names = self._files.names(f"{self.root}/{table.name}/{load}")
-        return [f"{load}/{name}" for name in names if name.startswith(f"{table.partition_date}=")]
+    def _publish(self, table: Table, version: Version) -> None:
+        self._files.create_text(self._version_path(table, version.number), json.dumps(asdict(version)))
 
     def _version_path(self, table: Table, number: int) -> str:
-        return f"{self.root}/{table.name}/_versions/{number:010d}.json"
+        return self._path(table, f"_versions/{number:010d}.json")
 
-    def _publish(self, table: Table, version: Version) -> None:
-        self._files.create_text(self._version_path(table, version.number), json.dumps(asdict(version)))
+    def _path(self, table: Table, inside: str = "") -> str:
+        return f"{self.root}/{table.name}/{inside}"
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
@@ -195,9 +227,9 @@ def _date_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
-def _on_dates(folders: Sequence[str], dates: Collection[date]) -> list[str]:
+def _on_dates(folders: Sequence[str], dates: Collection[date]) -> tuple[str, ...]:
     wanted = set(dates)
-    return [folder for folder in folders if _date_of(folder) in wanted]
+    return tuple(folder for folder in folders if _date_of(folder) in wanted)
 
 
 def _folders_kept(version: Version, replaced: Collection[date] | None) -> list[str]:

@@ -1,5 +1,7 @@
 """The listening history and the genre table, kept current from the stream of play polls."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,8 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from playledger.functions.tracks import primary_artist
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, Table
 from playledger.operators.artists import known_artist_ids
+from playledger.operators.plays import distinct_plays
 from playledger.plans.genres import tag_artists
-from playledger.plans.history import accepted_plays
+from playledger.plans.history import set_aside_untimed
+from playledger.plans.parallel import side_by_side
+from playledger.scratch import cached
 from playledger.sources.store import Store
 from playledger.streaming.batches import follow
 
@@ -22,8 +27,10 @@ def stream_history(polls: DataFrame, store: Store, checkpoint: str, every: str |
     """
 
     def load(batch: DataFrame) -> None:
-        with accepted_plays(batch, store, earliest="response_id") as plays:
-            store.append_unseen(LISTENING_HISTORY, plays)
+        with cached(distinct_plays(batch, earliest="response_id")) as plays:
+            side_by_side(
+                store, partial(set_aside_untimed, batch), lambda turn: turn.append_unseen(LISTENING_HISTORY, plays)
+            )
 
     store.create_if_absent(LISTENING_HISTORY)
     return follow(polls, load, checkpoint, every)
