@@ -52,7 +52,9 @@ def artist_top_listeners(history: DataFrame, limit: int = 10) -> DataFrame:
         .groupBy("artist_id", "listener_id")
         .agg(F.count("*").alias("plays"), F.min("played_at_utc").alias("first_played_at"))
     )
-    totals = fans.groupBy("artist_id").agg(F.sum("plays").alias("all_plays"), F.count("*").alias("audience"))
+    # Using every column of `fans` here lets Spark share its shuffle with the ranking instead of scanning again.
+    audience = F.count("first_played_at").alias("audience")
+    totals = fans.groupBy("artist_id").agg(F.sum("plays").alias("all_plays"), audience)
     share = (F.col("plays") / F.col("all_plays")).alias("share")
     return (
         top_rows(fans, ["artist_id"], [F.desc("plays"), "first_played_at", "listener_id"], limit)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.tracks import list_length, primary_artist
 from playledger.model.tables import PLAY_KEY
-from playledger.operators.flatten import flatten_devices, flatten_play_times, flatten_playback, flatten_queue
+from playledger.operators.flatten import flatten_devices, flatten_play_times, flatten_playback
 from playledger.operators.joins import join_summary
 from playledger.operators.ordering import as_of_join, newest_response
 from playledger.operators.plays import timed
@@ -80,7 +80,9 @@ def play_devices(play_polls: DataFrame, playback_polls: DataFrame) -> DataFrame:
 def queue_follow_through(queue_polls: DataFrame, play_polls: DataFrame) -> DataFrame:
     """By place in the queue, how often a queued track was really played soon afterwards."""
     key = ["listener_id", "track_id"]
-    queued = flatten_queue(queue_polls).select(*key, F.col("fetched_at").alias("time"), "response_id", "queue_position")
+    queued = queue_polls.selectExpr("*", "posexplode(queue.id) as (ahead, track_id)").selectExpr(
+        *key, "fetched_at as time", "response_id", "ahead + 1 as queue_position"
+    )
     played = flatten_play_times(play_polls, track_id="id").select(*key, F.col("played_at_utc").alias("time"))
     entries = as_of_join(queued.dropna().distinct(), played.dropna().distinct(), key, "time", QUEUE_HORIZON, forward=True)
     counts = entries.groupBy("queue_position").agg(F.count("*").alias("entries"), F.count("match").alias("followed"))

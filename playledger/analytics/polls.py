@@ -16,16 +16,15 @@ _POLL_ORDER = ["fetched_at", "response_id"]
 
 def _poll_summaries(polls: DataFrame) -> DataFrame:
     """One row per distinct poll: its number of items, how many lack a time, and its earliest and latest time."""
-    times = polls.withColumn("times", F.array_compact(F.transform("items.played_at", parse_played_at)))
-    return times.select(
-        "response_id",
+    sent = polls.select("listener_id", *_POLL_ORDER, F.col("items.played_at").alias("sent")).distinct()
+    return sent.withColumn("times", F.array_compact(F.transform("sent", parse_played_at))).select(
         "listener_id",
-        "fetched_at",
-        list_length("items.played_at").cast("bigint").alias("item_count"),
-        (list_length("items.played_at") - list_length("times")).cast("bigint").alias("rejected"),
+        *_POLL_ORDER,
+        list_length("sent").cast("bigint").alias("item_count"),
+        (list_length("sent") - list_length("times")).cast("bigint").alias("rejected"),
         F.array_min("times").alias("earliest"),
         F.array_max("times").alias("latest"),
-    ).distinct()
+    )
 
 
 def poll_load_counts(polls: DataFrame, history: DataFrame) -> DataFrame:

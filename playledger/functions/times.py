@@ -66,8 +66,9 @@ def utc_hour(instant: Column | str) -> Column:
 
 def utc_text(instant: Column | str) -> Column:
     """The instant as `YYYY-MM-DD hh:mm:ss.fff` in UTC."""
-    wall_clock = F.expr("timestamp_ntz '1970-01-01'") + F.expr("interval 1 microsecond") * F.unix_micros(instant)
-    return F.to_json(F.array(wall_clock), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}).substr(3, 23)
+    # The extra microsecond keeps the cast from dropping trailing zeros, and is cut off again.
+    since_1970 = F.expr("interval 1 microsecond") * (F.unix_millis(instant) * 1000 + 1)
+    return (F.expr("timestamp_ntz '1970-01-01'") + since_1970).cast("string").substr(1, 23)
 
 
 def parse_instant(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from playledger.operators.artists import real_genres
 from playledger.operators.joins import join_summary
-from playledger.scratch import materialize, materialize_counted
+from playledger.scratch import materialize
 
 # Genres are hashed into this many dimensions for fitting, which bounds each vector and the broadcast centres.
 DIMENSIONS = 4096
@@ -25,7 +25,7 @@ def _sparse_vectors(tastes: DataFrame) -> DataFrame:
     """One `features` vector per listener. JSON is the one way to build a sparse vector without a UDF."""
     entries = (
         tastes.groupBy("listener_id", F.pmod(F.hash("genre"), F.lit(DIMENSIONS)).alias("index"))
-        .agg(F.sum("weight").alias("value"))
+        .agg(F.round(F.sum("weight"), 6).alias("value"))
         .groupBy("listener_id")
         .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
     )
@@ -34,6 +34,15 @@ def _sparse_vectors(tastes: DataFrame) -> DataFrame:
     return entries.select("listener_id", vector["vector"].alias("features"))
 
 
+def _assign(vectors: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Add `cluster`. K-means fails if it finds fewer distinct vectors than clusters, so it is not asked to."""
+    clusters = vectors.select(F.xxhash64("features")).distinct().limit(clusters).count()
+    if clusters < 2:
+        return vectors.withColumn("cluster", F.lit(0))
+    kmeans = KMeans(k=clusters, seed=seed, initSteps=4, maxIter=30, tol=1e-2, predictionCol="cluster")
+    return kmeans.fit(vectors).transform(vectors)
+
+
 def _distances(members: DataFrame, assigned: DataFrame) -> DataFrame:
     """Each listener's exact distance to the mean of their cluster, over the real genres."""
     sizes = assigned.groupBy("cluster").count()
@@ -57,12 +66,7 @@ def listener_taste_clusters(history: DataFrame, genres: DataFrame, clusters: int
     genres = real_genres(genres)
     by_artist = history.groupBy("listener_id", "artist_id").count()
     tastes = materialize(_tastes(by_artist, genres))
-    vectors, listeners = materialize_counted(_sparse_vectors(tastes))
-    if listeners:
-        assigned = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-2, predictionCol="cluster").fit(vectors).transform(vectors)
-    else:
-        assigned = vectors.withColumn("cluster", F.lit(0))
-    assigned = materialize(assigned.select("listener_id", "cluster"))
+    assigned = materialize(_assign(materialize(_sparse_vectors(tastes)), clusters, seed).drop("features"))
     tagged = by_artist.join(genres, "artist_id", "left_semi").groupBy("listener_id").agg(F.sum("count").alias("tagged_plays"))
     placed = _distances(tastes.join(assigned, "listener_id"), assigned).join(tagged, "listener_id")
     return placed.select("listener_id", "cluster", "tagged_plays", "distance")

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from playledger.operators.graph import both_directions
 from playledger.operators.ordering import with_position
 from playledger.operators.sessions import transition_counts
-from playledger.scratch import materialize_counted
-
-_PAIRS_PER_BLOCK = 2_000_000
+from playledger.scratch import materialize_counted, task_count
 
 
 def track_embeddings(history: DataFrame, dimensions: int = 16, iterations: int = 6, seed: int = 1) -> DataFrame:
@@ -34,9 +32,8 @@ def track_embeddings(history: DataFrame, dimensions: int = 16, iterations: int =
     if not count:
         return played.withColumn("embedding", F.array().cast("array<double>"))
 
-    blocks = max(count // _PAIRS_PER_BLOCK, pairs.rdd.getNumPartitions())
     als = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed)
-    factors = als.setNumBlocks(blocks).fit(pairs).itemFactors
+    factors = als.setNumBlocks(task_count(pairs)).fit(pairs).itemFactors
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
     embedding = F.transform("features", lambda value: F.coalesce(F.try_divide(value, "length"), F.lit(0.0)))
     return tracks.join(factors.withColumn("length", length), "id").select("track_id", "plays", embedding.alias("embedding"))

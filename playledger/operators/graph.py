@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_summary, union_all
 from playledger.operators.ordering import first_row
-from playledger.scratch import materialize, materialize_counted, materialize_with
+from playledger.scratch import cached, checkpoint_with, materialize, materialize_counted, materialize_with, task_count
+
+EDGES_PER_SHARD = 10_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -22,28 +24,42 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The `score` of each node, given edges with a `weight`. Scores add up to 1.
+    """The `score` of each node, given edges with a positive `weight`. Scores add up to 1.
 
+    The edges are partitioned once, a hub's over several shards, and after that only scores are shuffled.
     A node without outgoing edges shares its score among all nodes. That share is whatever did not flow
-    along an edge, so it follows from one sum taken while the iteration is written.
+    along an edge, so it follows from one sum taken while the iteration is checkpointed.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = join_summary(edges, totals, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    outgoing = edges.groupBy("source").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / EDGES_PER_SHARD).alias("shards")
+    )
+    # A weightless loop on every node keeps it in each iteration's result, together with its number of shards.
+    loops = nodes.selectExpr("node as source", "node as target", "0 as weight")
+    links, counted = materialize_with(
+        join_summary(edges.unionByName(loops), outgoing, "source", "left")
+        .fillna(1, ["total", "shards"])
+        .select(
+            F.col("source").alias("node"),
+            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
+            "target",
+            (damping * F.col("weight") / F.col("total")).alias("share"),
+            F.when(F.col("weight") == 0, F.col("shards")).alias("shards"),
+        ),
+        nodes=F.count("shards"),
     )
-    # A weightless loop on every node keeps the nodes that receive nothing in each iteration's result.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    links, counted = materialize_with(shares.unionByName(loops), nodes=F.count_if(F.col("share") == 0))
     size = max(counted["nodes"], 1)
 
-    flows, evenly = links.withColumn("received", F.lit(0.0)), 1 / size
-    received = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("received"))
-    for _ in range(iterations):
-        arriving = F.sum((F.col("received") + evenly) * F.col("share")).alias("received")
-        gathered = flows.groupBy(F.col("target").alias("source")).agg(arriving)
-        received, summed = materialize_with(gathered, flowed=F.coalesce(F.sum("received"), F.lit(0.0)))
-        flows, evenly = links.join(received, "source"), (1 - summed["flowed"]) / size
-    return received.select(F.col("source").alias("node"), (F.col("received") + evenly).alias("score"))
+    with cached(links.repartition(task_count(links), "node", "shard")) as links:
+        flows = links.withColumn("score", F.lit(1 / size))
+        for _ in range(iterations):
+            received, summed = checkpoint_with(
+                flows.groupBy("target").agg(F.expr("sum(score * share) as inflow"), F.expr("max(shards) as shards")),
+                flowed=F.expr("coalesce(sum(inflow), 0)"),
+            )
+            scores = received.withColumn("score", F.col("inflow") + (1 - summed["flowed"]) / size)
+            sharded = scores.selectExpr("target as node", "explode(sequence(0, shards - 1)) as shard", "score")
+            flows = links.join(sharded.hint("shuffle_hash"), ["node", "shard"])
+    return scores.selectExpr("target as node", "score")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

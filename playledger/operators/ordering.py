@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.times import floor_time, micros, micros_between, shift_time
-from playledger.scratch import shared_folder
+from playledger.scratch import checkpoint
 
 SPAN = timedelta(hours=6)
 
@@ -130,8 +130,7 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     The sorted rows are checkpointed so that their partitions cannot change between counting and
     numbering. One count per partition is collected.
     """
-    shared_folder(rows.sparkSession)
-    ordered = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    ordered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _INDEX_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)

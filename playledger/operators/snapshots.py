@@ -20,7 +20,8 @@ def replace_listeners(stored: DataFrame, fresh: DataFrame, polled: DataFrame) ->
 
 def upsert_refresh_log(log: DataFrame, entries: DataFrame) -> DataFrame:
     """The log with the given entries updated or inserted by table name."""
-    return log.join(entries, "table_name", "left_anti").unionByName(entries)
+    both = log.withColumn("is_new", F.lit(False)).unionByName(entries.withColumn("is_new", F.lit(True)))
+    return both.groupBy("table_name").agg(F.max_by("refreshed_at_utc", "is_new").alias("refreshed_at_utc"))
 
 
 def newest_pages(pages: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -41,11 +41,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` in the shared folder. Unlike `materialize`, this keeps their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _measured(save: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    saved = save(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return saved, observation.get
+
+
+def checkpoint_with(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like `checkpoint`, and evaluate the named aggregates over the rows in the same pass."""
+    return _measured(checkpoint, rows, measures)
+
+
 def materialize_with(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluate the named aggregates over the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    return _measured(materialize, rows, measures)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -54,6 +69,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+def task_count(materialized: DataFrame) -> int:
+    """A number of tasks that suits the size of materialized rows: as many as Spark reads them with."""
+    return max(materialized.rdd.getNumPartitions(), 1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Their lineage stays, so lost blocks are recomputed."""

@@ -8,6 +8,8 @@ without tags and would clear good data. So every line gets a status, and only `o
 - `ok`: all others. Undeclared fields are ignored and absent ones are null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,9 +40,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Lines are numbered within each block of a file, counting on from the block's byte offset, so the
     numbers grow through the file and no task has to take a whole one.
     """
-    lines = spark.read.schema("value string, kind string").text(folder)
-    placed = lines.select(
-        "kind",
+    placed = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", ".*/kind=([^/]*)/", 1).alias("kind"),
         F.col("value").alias("body"),
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -89,10 +90,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("status", status.otherwise(INVALID)).drop("_complete")
 
 
-def responses_of(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's responses among parsed lines, each with the `LINE_KEY` of its line."""
-    sound = parsed.where((F.col("kind") == feed.name) & F.col(feed.name).isNotNull())
-    return sound.select(*LINE_KEY, f"{feed.name}.*")
+def responses_of(parsed: DataFrame, feed: Feed, line_columns: Sequence[str] = LINE_KEY) -> DataFrame:
+    """The feed's responses among parsed lines, each with the given columns of its line."""
+    # A filter on the response would be pushed below the parsing, and repeat it.
+    response_if_any = F.inline(F.array_compact(F.array(feed.name)))
+    return parsed.where(F.col("kind") == feed.name).select(*line_columns, response_if_any)
 
 
 def damaged_lines(parsed: DataFrame) -> DataFrame:

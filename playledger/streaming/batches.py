@@ -5,17 +5,31 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from playledger.model.feeds import Feed
 from playledger.scratch import new_folder
+from playledger.sources.landing import parse_lines, responses_of
 from playledger.sources.store import Store
 
 
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def read_feed_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
     """The responses in the Parquet files that arrive in a folder."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(feed.schema).options(**limit).parquet(folder)
+    return _reader(spark, files_per_batch).schema(feed.schema).parquet(folder)
+
+
+def read_landed_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+    """The feed's responses in the JSON files that arrive in a landing folder.
+
+    Damaged lines are passed over; `plans.landed.load_landed_lines` quarantines them from the same files.
+    """
+    lines = _reader(spark, files_per_batch).text(f"{folder}/kind={feed.name}")
+    parsed = parse_lines(lines.select(F.lit(feed.name).alias("kind"), F.col("value").alias("body")))
+    return responses_of(parsed, feed, line_columns=())
 
 
 def follow(

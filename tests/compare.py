@@ -1,10 +1,10 @@
 """Comparing Spark results with SQL that DuckDB runs over the same archive."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -20,8 +20,8 @@ def sql_rows(query: str, archive: str) -> tuple[list[str], list[tuple]]:
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows in a fixed order, with times as UTC without a zone."""
     table = (frame.select(*columns) if columns else frame).toArrow()
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return in_order([tuple(v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in row) for row in rows])
+    zoneless = (part.cast(pa.timestamp("us")) if pa.types.is_timestamp(part.type) else part for part in table.columns)
+    return in_order(list(zip(*(part.to_pylist() for part in zoneless))))
 
 
 def in_order(rows: list[tuple]) -> list[tuple]:
