@@ -8,7 +8,9 @@ from datetime import UTC, date, datetime
 from playledger.model.tables import TABLES
 from playledger.plans.compaction import compact
 from playledger.plans.history import replay_history
+from playledger.plans.quarantine import rejection_counts
 from playledger.plans.run import run, run_landed, table_sizes
+from playledger.plans.summaries import history_index
 from playledger.session import build_session
 from playledger.sources.archive import read_feeds
 from playledger.sources.store import Store
@@ -40,6 +42,10 @@ def _compact(store: Store, options: argparse.Namespace) -> None:
     compact(store, table, [day for day in store.dates(table) if day >= options.since] if recent else None)
 
 
+def _index(store: Store, _: argparse.Namespace) -> None:
+    history_index(store)
+
+
 def _superseded(store: Store, options: argparse.Namespace) -> None:
     for folder in store.superseded_folders(_TABLES[options.table], options.keep):
         print(folder)
@@ -47,6 +53,7 @@ def _superseded(store: Store, options: argparse.Namespace) -> None:
 
 def _sizes(store: Store, _: argparse.Namespace) -> None:
     table_sizes(store).orderBy("table_name").show(truncate=False)
+    rejection_counts(store).orderBy("table_name", "reason").show(100, truncate=False)
 
 
 def _sql(store: Store, options: argparse.Namespace) -> None:
@@ -72,7 +79,8 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--full", action="store_true", help="refresh the rankings whatever the weekday")
 
     command("replay", _replay, "merge the stored recent plays into the history")
-    command("sizes", _sizes, "count the rows of every table")
+    command("index", _index, "index each listener's latest plays, so that loads search less of a long history")
+    command("sizes", _sizes, "count the rows of every table and the records set aside")
 
     adopting = command("adopt", _adopt, "start a table from a Parquet export, which stays where it is")
     adopting.add_argument("table", choices=_TABLES)

@@ -35,7 +35,8 @@ def artist_name_history(history: DataFrame) -> DataFrame:
     daily = history.dropna(subset=list(ARTIST)).groupBy(*ARTIST, utc_date("played_at_utc").alias("valid_from")).count()
     names = first_row(daily, ["artist_id", "valid_from"], [F.desc("count"), "artist"])
     by_date = Window.partitionBy("artist_id").orderBy("valid_from")
-    changes = names.withColumn("before", F.lag("artist").over(by_date)).where(~F.col("artist").eqNullSafe(F.col("before")))
+    names = names.withColumn("name_before", F.lag("artist").over(by_date))
+    changes = names.where(~F.col("artist").eqNullSafe(F.col("name_before")))
     return changes.select(
         "artist_id",
         F.row_number().over(by_date).alias("version"),

@@ -52,10 +52,8 @@ def genre_day_sketches(history: DataFrame, genres: DataFrame) -> DataFrame:
 def active_listeners(sketches: DataFrame) -> DataFrame:
     """Each genre's estimated audience over the periods that end on each date, from the daily sketches alone."""
     by_date = Window.partitionBy("genre").orderBy(F.unix_date("play_date"))
-    audiences = [
-        F.hll_sketch_estimate(F.hll_union_agg("listeners").over(by_date.rangeBetween(1 - days, 0))).alias(f"listeners_{days}d")
-        for days in AUDIENCE_PERIODS
-    ]
+    merged = {days: F.hll_union_agg("listeners").over(by_date.rangeBetween(1 - days, 0)) for days in AUDIENCE_PERIODS}
+    audiences = [F.hll_sketch_estimate(sketch).alias(f"listeners_{days}d") for days, sketch in merged.items()]
     return sketches.select("genre", "play_date", "plays", *audiences)
 
 

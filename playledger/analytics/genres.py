@@ -83,7 +83,8 @@ def listener_genre_mix(history: DataFrame, genres: DataFrame) -> DataFrame:
         )
     )
     totals = history.groupBy("listener_id").count()
-    return join_summary(mix, totals, "listener_id").withColumn("share", F.col("weighted_plays") / F.col("count")).drop("count")
+    share = (F.col("weighted_plays") / F.col("count")).alias("share")
+    return join_summary(mix, totals, "listener_id").select(*mix.columns, share)
 
 
 def weekly_genre_trends(history: DataFrame, genres: DataFrame) -> DataFrame:

@@ -72,10 +72,9 @@ def listening_cube(history: DataFrame) -> DataFrame:
     `level` adds 4 where the month is left out, 2 for the context and 1 for the decade. Plays are summed
     per listener and cell first, so only those sums are copied to the eight levels.
     """
-    year = F.year("album_release_date")
-    cells = history.groupBy(
-        utc_month("played_at_utc").alias("month"), "context_type", (year - F.pmod(year, F.lit(10))).alias("decade"), "listener_id"
-    ).agg(
+    month, year = utc_month("played_at_utc").alias("month"), F.year("album_release_date")
+    decade = (year - F.pmod(year, F.lit(10))).alias("decade")
+    cells = history.groupBy(month, "context_type", decade, "listener_id").agg(
         F.count("*").alias("plays"),
         total_ms().alias("ms"),
         F.sum(F.col("popularity").cast("double")).alias("popularity"),
@@ -167,7 +166,8 @@ def monthly_listener_recap(history: DataFrame, genres: DataFrame) -> DataFrame:
 
     plays = history.withColumn("month", utc_month("played_at_utc"))
     artists = plays.where(F.col("artist_id").isNotNull()).groupBy(*month, "artist_id").count()
-    by_genre = artists.join(real_genres(genres), "artist_id").groupBy(*month, "genre").agg(F.sum("count").alias("count"))
+    tagged = artists.join(real_genres(genres), "artist_id")
+    by_genre = tagged.groupBy(*month, "genre").agg(F.sum("count").alias("count"))
     discoveries = artists.groupBy("listener_id", "artist_id").agg(F.min("month").alias("month"))
     parts = [
         most_played(plays.groupBy(*month, "track_id").count(), "track_id"),

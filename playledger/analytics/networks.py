@@ -89,9 +89,10 @@ def collaboration_distance(polls: DataFrame) -> DataFrame:
     lineups = _lineups(polls)
     artists, edges = _credited_artists(lineups), _collaborations(lineups)
     degrees = artists.union(edges.select("source")).groupBy("node").count()
-    hub = materialize(degrees.orderBy(F.desc("count"), "node").limit(1).selectExpr("node", "cast(null as string) as label"))
-    reached = graph.spread(hub, edges, relay=False).unionByName(hub.withColumn("step", F.lit(0)))
-    return artists.join(reached, "node", "left").selectExpr("node as artist_id", "step as distance", "label as via_artist_id")
+    best_connected = degrees.orderBy(F.desc("count"), "node").limit(1)
+    hub = materialize(best_connected.selectExpr("node", "cast(null as string) as label", "0 as step"))
+    reached = artists.join(graph.spread(hub, edges, relay=False).unionByName(hub), "node", "left")
+    return reached.selectExpr("node as artist_id", "step as distance", "label as via_artist_id")
 
 
 def propagate_genres(polls: DataFrame, genres: DataFrame) -> DataFrame:
@@ -100,4 +101,5 @@ def propagate_genres(polls: DataFrame, genres: DataFrame) -> DataFrame:
     tagged = real_genres(genres).toDF("node", "label")
     suggested = graph.spread(tagged, _collaborations(lineups), relay=True)
     untagged = _credited_artists(lineups).join(tagged, "node", "left_anti")
-    return untagged.join(suggested, "node", "left").selectExpr("node as artist_id", "label as genre", "step as round_number")
+    suggested = untagged.join(suggested, "node", "left")
+    return suggested.selectExpr("node as artist_id", "label as genre", "step as round_number")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.tracks import list_length, primary_artist
-from playledger.model.tables import PLAY_KEY
 from playledger.operators.flatten import flatten_devices, flatten_play_times, flatten_playback
 from playledger.operators.joins import join_summary
 from playledger.operators.ordering import as_of_join, newest_response
@@ -40,12 +39,16 @@ def now_playing_board(
     queues = queue_summary(queue_polls).select(
         "listener_id", F.col("track_name").alias("next_track_name"), (F.col("more_queued") + 1).alias("queued")
     )
-    genre_lists = genres.groupBy("artist_id").agg(F.array_join(F.sort_array(F.collect_list("genre")), "|").alias("genres"))
+    genre_list = F.array_join(F.sort_array(F.collect_list("genre")), "|").alias("genres")
     plays = history.groupBy(*listener_track).agg(F.count("*").alias("stored_plays"))
     ranks = top_tracks.groupBy(*listener_track).agg(F.min("rank").alias("best_rank"))
-    board = playing.join(queues, "listener_id", "left").join(plays, listener_track, "left").join(ranks, listener_track, "left")
+    board = (
+        playing.join(queues, "listener_id", "left")
+        .join(plays, listener_track, "left")
+        .join(ranks, listener_track, "left")
+    )
     return (
-        join_summary(board, genre_lists, "artist_id", "left")
+        join_summary(board, genres.groupBy("artist_id").agg(genre_list), "artist_id", "left")
         .fillna(0, ["queued", "stored_plays"])
         .select(
             *listener_track,
@@ -64,7 +67,7 @@ def now_playing_board(
 
 def play_devices(play_polls: DataFrame, playback_polls: DataFrame) -> DataFrame:
     """Each polled play with the device its listener was last seen on, if that was recent enough."""
-    plays = timed(flatten_play_times(play_polls)).select(*PLAY_KEY).distinct().withColumnRenamed("played_at_utc", "time")
+    plays = timed(flatten_play_times(play_polls)).selectExpr("listener_id", "played_at_utc as time").distinct()
     sightings = playback_polls.where(F.col("device").isNotNull()).select(
         "listener_id", F.col("fetched_at").alias("time"), "response_id", "device.id", "device.type"
     )
@@ -84,7 +87,8 @@ def queue_follow_through(queue_polls: DataFrame, play_polls: DataFrame) -> DataF
         *key, "fetched_at as time", "response_id", "ahead + 1 as queue_position"
     )
     played = flatten_play_times(play_polls, track_id="id").select(*key, F.col("played_at_utc").alias("time"))
-    entries = as_of_join(queued.dropna().distinct(), played.dropna().distinct(), key, "time", QUEUE_HORIZON, forward=True)
+    queued, played = queued.dropna().distinct(), played.dropna().distinct()
+    entries = as_of_join(queued, played, key, "time", QUEUE_HORIZON, forward=True)
     counts = entries.groupBy("queue_position").agg(F.count("*").alias("entries"), F.count("match").alias("followed"))
     return counts.withColumn("follow_rate", F.col("followed") / F.col("entries"))
 

@@ -1,6 +1,8 @@
 """Audits of the play polls: what each one contributed, what they missed, and where they disagree."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.times import micros_between, parse_played_at, utc_date
@@ -27,12 +29,17 @@ def _poll_summaries(polls: DataFrame) -> DataFrame:
     )
 
 
+def _over_earlier_polls(polls: DataFrame, name: str, aggregate: Callable[[str], Column], value: str) -> DataFrame:
+    return with_running(polls, name, aggregate, value, ["listener_id"], utc_date("fetched_at"), _POLL_ORDER)
+
+
 def poll_load_counts(polls: DataFrame, history: DataFrame) -> DataFrame:
     """What each poll would have added, and the listener's history size after it, had they been loaded one by one."""
-    first_sightings = timed(flatten_play_times(polls)).groupBy(*PLAY_KEY).agg(F.min(F.struct(*_POLL_ORDER)).alias("poll"))
+    first_poll = F.min(F.struct(*_POLL_ORDER)).alias("poll")
+    first_sightings = timed(flatten_play_times(polls)).groupBy(*PLAY_KEY).agg(first_poll)
     added = new_plays(first_sightings, history).groupBy("poll.response_id").agg(F.count("*").alias("new_plays"))
     loads = _poll_summaries(polls).join(added, "response_id", "left").fillna(0, "new_plays")
-    loads = with_running(loads, "added_before", F.sum, "new_plays", ["listener_id"], utc_date("fetched_at"), _POLL_ORDER)
+    loads = _over_earlier_polls(loads, "added_before", F.sum, "new_plays")
     stored = history.groupBy("listener_id").agg(F.count("*").alias("stored"))
     return (
         join_summary(loads, stored, "listener_id", "left")
@@ -44,9 +51,7 @@ def poll_load_counts(polls: DataFrame, history: DataFrame) -> DataFrame:
 
 def poll_gap_audit(polls: DataFrame, history: DataFrame) -> DataFrame:
     """Full polls that do not reach back to the last play known before them, so plays were probably lost."""
-    summaries = with_running(
-        _poll_summaries(polls), "last_polled", F.max, "latest", ["listener_id"], utc_date("fetched_at"), _POLL_ORDER
-    )
+    summaries = _over_earlier_polls(_poll_summaries(polls), "last_polled", F.max, "latest")
     stored = history.groupBy("listener_id").agg(F.max("played_at_utc").alias("last_stored"))
     return (
         join_summary(summaries.where(F.col("item_count") >= PLAYS_PER_POLL), stored, "listener_id", "left")

@@ -1,6 +1,6 @@
 """What is wrong with the data coming in, and what the stored tables hold."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +89,10 @@ def incoming_column_violations(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     return union_all(rule_violations(*check) for check in checks)
 
 
+def _as_text(value: Column, data_type: str) -> Column:
+    return utc_text(value) if data_type == "timestamp" else value.cast("string")
+
+
 def table_statistics(rows: DataFrame, table_name: str) -> DataFrame:
     """Exact row, null and distinct counts and the extremes of every column, from a single scan.
 
@@ -99,12 +103,11 @@ def table_statistics(rows: DataFrame, table_name: str) -> DataFrame:
     slots = {data_type: f"value_{number}" for number, data_type in enumerate(sorted(set(types.values())))}
 
     def cell(name: str) -> str:
-        values = (f"'{slot}', cast({f'`{name}`' if types[name] == held else 'null'} as {held})" for held, slot in slots.items())
+        values = (f"'{slot}', " + (f"`{name}`" if held == types[name] else "null") for held, slot in slots.items())
         return f"named_struct('column_name', '{name}', 'filled', `{name}` is not null, {', '.join(values)})"
 
-    def as_text(extreme) -> Column:
-        found = {held: extreme(slot) for held, slot in slots.items()}
-        return F.coalesce(*(utc_text(value) if held == "timestamp" else value.cast("string") for held, value in found.items()))
+    def as_text(extreme: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(_as_text(extreme(slot), held) for held, slot in slots.items()))
 
     cells = rows.selectExpr(f"inline(array({', '.join(map(cell, types))}))")
     # One weightless row per column keeps the columns of an empty table in the report.
@@ -135,9 +138,9 @@ def landed_field_drift(lines: DataFrame) -> DataFrame:
     declared = F.lit(False)
     for feed in FEEDS:
         declared |= (F.col("kind") == feed.name) & F.col("field").isin(*feed.columns)
-    return join_summary(counts.where(F.col("field").isNotNull()), totals, "kind").select(
-        "kind", "field", "lines", (F.col("lines") / F.col("all_lines")).alias("share"), "first_line_id", declared.alias("declared")
-    )
+    share = (F.col("lines") / F.col("all_lines")).alias("share")
+    named = join_summary(counts.where(F.col("field").isNotNull()), totals, "kind")
+    return named.select("kind", "field", "lines", share, "first_line_id", declared.alias("declared"))
 
 
 def feed_freshness(feeds: Mapping[Feed, DataFrame]) -> DataFrame:

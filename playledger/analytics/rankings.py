@@ -62,7 +62,8 @@ def top_genres_by_range(top_artists: DataFrame, genres: DataFrame, limit: int =
 
 def ranking_vs_plays(top_tracks: DataFrame, history: DataFrame) -> DataFrame:
     """Each ranked track beside the rank that the listener's recorded plays would give it."""
-    counts = history.where(F.col("track_id").isNotNull()).groupBy("listener_id", "track_id").agg(F.count("*").alias("plays"))
+    identified = history.where(F.col("track_id").isNotNull())
+    counts = identified.groupBy("listener_id", "track_id").agg(F.count("*").alias("plays"))
     # Ranking the distinct play counts, not the tracks, keeps the window near the square root of the plays.
     more_played = Window.partitionBy("listener_id").orderBy(F.desc("plays"))
     play_ranks = counts.groupBy("listener_id", "plays").count().select(

@@ -67,6 +67,7 @@ def listener_taste_clusters(history: DataFrame, genres: DataFrame, clusters: int
     by_artist = history.groupBy("listener_id", "artist_id").count()
     tastes = materialize(_tastes(by_artist, genres))
     assigned = materialize(_assign(materialize(_sparse_vectors(tastes)), clusters, seed).drop("features"))
-    tagged = by_artist.join(genres, "artist_id", "left_semi").groupBy("listener_id").agg(F.sum("count").alias("tagged_plays"))
+    tagged_plays = F.sum("count").alias("tagged_plays")
+    tagged = by_artist.join(genres, "artist_id", "left_semi").groupBy("listener_id").agg(tagged_plays)
     placed = _distances(tastes.join(assigned, "listener_id"), assigned).join(tagged, "listener_id")
     return placed.select("listener_id", "cluster", "tagged_plays", "distance")

@@ -28,7 +28,8 @@ def track_embeddings(history: DataFrame, dimensions: int = 16, iterations: int =
         .join(ids.toDF("target", "item"), "target")
     )
     # Every track also counts as adjacent to itself, so one that was always played alone gets a vector too.
-    pairs, count = materialize_counted(adjacent.select("user", "item", "rating").union(ids.selectExpr("id", "id", "1d")))
+    itself = ids.selectExpr("id as user", "id as item", "1d as rating")
+    pairs, count = materialize_counted(adjacent.select(*itself.columns).unionByName(itself))
     if not count:
         return played.withColumn("embedding", F.array().cast("array<double>"))
 
@@ -36,4 +37,5 @@ def track_embeddings(history: DataFrame, dimensions: int = 16, iterations: int =
     factors = als.setNumBlocks(task_count(pairs)).fit(pairs).itemFactors
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
     embedding = F.transform("features", lambda value: F.coalesce(F.try_divide(value, "length"), F.lit(0.0)))
-    return tracks.join(factors.withColumn("length", length), "id").select("track_id", "plays", embedding.alias("embedding"))
+    vectors = factors.withColumn("length", length).select("id", embedding.alias("embedding"))
+    return tracks.join(vectors, "id").drop("id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.tags import GENRES_PER_ARTIST
 from playledger.operators.artists import real_genres
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_summary, union_all
 from playledger.operators.ordering import first_row
 from playledger.scratch import materialize
 
@@ -64,10 +64,11 @@ def predict_artist_genres(history: DataFrame, genres: DataFrame) -> DataFrame:
     labels = real_genres(genres).withColumn("own", F.lit(True))
     affinities = materialize(_affinities(history))
     artists = affinities.select("artist_id").distinct()
-    offers = _audience_votes(affinities, labels).unionByName(_commonest_genres(artists, labels), allowMissingColumns=True)
+    offers = union_all([_audience_votes(affinities, labels), _commonest_genres(artists, labels)])
     best = first_row(offers, ["artist_id"], [F.desc("confidence"), F.desc("others"), "genre"])
     return (
         artists.join(best, "artist_id", "left")
         .join(labels.select("artist_id", "own").distinct(), "artist_id", "left")
-        .selectExpr("artist_id", "own is not null as labelled", "genre as predicted_genre", "coalesce(confidence, 0) as confidence")
+        .fillna({"own": False, "confidence": 0.0})
+        .selectExpr("artist_id", "own as labelled", "genre as predicted_genre", "confidence")
     )

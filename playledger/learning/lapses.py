@@ -49,4 +49,5 @@ def predict_listener_lapse(history: DataFrame, holdout_days: int = HOLDOUT_DAYS)
     rehearsals = [start - timedelta(days=holdout_days, weeks=number) for number in range(REHEARSALS)]
     listeners = materialize(_listeners_at(history, [start, *rehearsals], holdout_days))
     probability = fit_probability(listeners.where(F.col("cutoff") < start), _FEATURES, "lapsed")
-    return listeners.where(F.col("cutoff") == start).select("listener_id", "days_silent", "lapsed", probability.alias("probability"))
+    at_start = listeners.where(F.col("cutoff") == start)
+    return at_start.select("listener_id", "days_silent", "lapsed", probability.alias("probability"))

@@ -23,7 +23,8 @@ def association_rules(plays: DataFrame) -> DataFrame:
 
     Each listener counts once per pair of artists, so that nobody's loop of two songs makes a rule.
     """
-    moves = with_next_play(plays, ["artist_id"]).selectExpr("artist_id as source", "next.artist_id as target", "listener_id")
+    steps = with_next_play(plays, ["artist_id"])
+    moves = steps.selectExpr("artist_id as source", "next.artist_id as target", "listener_id")
     support = (
         both_directions(moves.where(F.col("source") != F.col("target")))
         .groupBy("source", "target")
@@ -39,10 +40,12 @@ def _popular_candidates(heard: DataFrame, count: int) -> DataFrame:
     """For each listener, just enough of the most heard artists to include `count` that are new to them."""
     chart = with_position(heard.groupBy("artist_id").count(), [F.desc("count"), "artist_id"], "place")
     depths = heard.groupBy("listener_id").agg((F.count("*") + count).alias("depth"))
-    places = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_AT_ONCE)))).select(
-        "listener_id", F.explode(F.sequence("first", F.least("depth", F.col("first") + _PLACES_AT_ONCE - 1))).alias("place")
-    )
-    return places.join(chart, "place").select("listener_id", "artist_id", (MIN_CONFIDENCE / F.col("place")).alias("score"))
+    # Places are listed a stretch at a time, so that no listener needs one very long array.
+    stretches = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_AT_ONCE))))
+    last = F.least("depth", F.col("first") + _PLACES_AT_ONCE - 1)
+    places = stretches.select("listener_id", F.explode(F.sequence("first", last)).alias("place"))
+    score = (MIN_CONFIDENCE / F.col("place")).alias("score")
+    return places.join(chart, "place").select("listener_id", "artist_id", score)
 
 
 def recommend_artists(plays: DataFrame, count: int = 10) -> DataFrame:
@@ -51,9 +54,8 @@ def recommend_artists(plays: DataFrame, count: int = 10) -> DataFrame:
     Every artist a listener plays votes through its rules, more strongly the more it is played. Popularity
     adds a little, and fills the list of a listener whom the rules do not reach.
     """
-    heard = materialize(
-        plays.where(F.col("artist_id").isNotNull()).groupBy("listener_id", "artist_id").agg(F.log1p(F.count("*")).alias("liking"))
-    )
+    liking = F.log1p(F.count("*")).alias("liking")
+    heard = materialize(plays.where(F.col("artist_id").isNotNull()).groupBy("listener_id", "artist_id").agg(liking))
     votes = join_summary(heard.withColumnRenamed("artist_id", "source"), association_rules(plays), "source").select(
         "listener_id", F.col("target").alias("artist_id"), (F.col("liking") * F.col("confidence")).alias("score")
     )

@@ -57,4 +57,5 @@ def predict_skips(history: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataF
     counts_in_rest = counts.withColumns({"judged": F.col("judged_in_rest"), "skips": F.col("skips_in_rest")})
     examples = _with_past_rates(judged.where(for_fitting), counts_in_rest, overall)
     probability = fit_probability(examples, [f"{factor}_odds" for factor in FACTORS], "skipped")
-    return _with_past_rates(judged.where(~training), counts, overall).select(*PLAY_KEY, "skipped", probability.alias("probability"))
+    held_out = _with_past_rates(judged.where(~training), counts, overall)
+    return held_out.select(*PLAY_KEY, "skipped", probability.alias("probability"))

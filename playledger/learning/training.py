@@ -39,5 +39,5 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
         return F.lit((seen["positive"] + 1) / (seen["total"] + 2))
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(assembled)
-    log_odds = sum((float(weight) * F.col(name) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    log_odds = model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-log_odds))

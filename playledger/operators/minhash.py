@@ -31,14 +31,15 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     verified = _verify(_candidates(originals, threshold, count), memberships).where(F.col("jaccard") >= threshold)
 
     groups = signed.groupBy(*_SET).agg(F.min("name").alias("original"), F.count("*").alias("copies"))
-    equal = groups.where(F.col("copies") > 1).selectExpr("original as a", "original as b", "size as shared", "1d as jaccard")
+    repeated = groups.where(F.col("copies") > 1)
+    equal = repeated.selectExpr("original as a", "original as b", "size as shared", "1d as jaccard")
     copies = join_summary(signed, groups, _SET).select("original", "name")
     return (
         verified.unionByName(equal)
         .join(copies.toDF("a", "one"), "a")
         .join(copies.toDF("b", "other"), "b")
         .where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
-        .select(F.least("one", "other").alias("name_a"), F.greatest("one", "other").alias("name_b"), "shared", "jaccard")
+        .selectExpr("least(one, other) as name_a", "greatest(one, other) as name_b", "shared", "jaccard")
     )
 
 
@@ -64,15 +65,14 @@ def _candidates(signed: DataFrame, threshold: float, count: int) -> DataFrame:
     increase in the number of sets, which keeps chance meetings in proportion to that number.
     """
     width = min(max(math.ceil(math.log10(max(count, 1))), 4), 7)
-    draw = random.Random(0)
-    bands = [draw.sample(range(SIGNATURE_LENGTH), width) for _ in range(math.ceil(_EXPECTED_MEETINGS / threshold**width))]
+    draw, band_count = random.Random(0), math.ceil(_EXPECTED_MEETINGS / threshold**width)
+    bands = [draw.sample(range(SIGNATURE_LENGTH), width) for _ in range(band_count)]
     banded = signed.withColumn("band", F.explode(F.from_json(F.lit(json.dumps(bands)), "array<array<int>>")))
     bucket = F.xxhash64("band", *(F.col("signature")[F.col("band")[place]] for place in range(width)))
 
     sizes_allow = F.least("a.size", "b.size") >= threshold * F.greatest("a.size", "b.size")
-    met = matching_pairs(
-        banded.select(bucket.alias("bucket"), "name", "size"), ["bucket"], (F.col("a.name") < F.col("b.name")) & sizes_allow
-    )
+    buckets = banded.select(bucket.alias("bucket"), "name", "size")
+    met = matching_pairs(buckets, ["bucket"], (F.col("a.name") < F.col("b.name")) & sizes_allow)
     described = signed.select("name", "size", "signature")
     agreeing = F.array_size(F.array_remove(F.zip_with("signature_a", "signature_b", lambda a, b: a == b), False))
     three_deviations = 3 * math.sqrt(threshold * (1 - threshold) / SIGNATURE_LENGTH)

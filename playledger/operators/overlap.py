@@ -93,7 +93,8 @@ def _best_in_tile(tile: pa.Table, limit: int) -> pa.Table:
         best = np.hstack([best, found, found[[1, 0, 2]]] if two_blocks else [best, found])
         best = best[:, np.lexsort((best[1], -best[2], -jaccard(best), best[0]))]
         best = best[:, np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) < limit]
-    return pa.table({"name": names.take(best[0]), "partner": names.take(best[1]), "shared": best[2], "jaccard": jaccard(best)})
+    own, partners = names.take(best[0]), names.take(best[1])
+    return pa.table({"name": own, "partner": partners, "shared": best[2], "jaccard": jaccard(best)})
 
 
 def _shared_counts(

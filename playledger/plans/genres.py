@@ -6,19 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, TOP_ARTISTS, TOP_TRACKS, Table
-from playledger.operators.artists import ARTIST, dedupe_genres, known_artists, lookup_artist_tags, newest_replies
+from playledger.model.tables import ARTIST_GENRES, TOP_ARTISTS, TOP_TRACKS
+from playledger.operators.artists import dedupe_genres, known_artists, lookup_artist_tags, newest_replies
 from playledger.operators.constraints import broken_rule
 from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
+from playledger.plans.summaries import played_artists
 from playledger.scratch import cached
 from playledger.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Both id and name may be null, so the key is the two of them as JSON.
-PLAYED_ARTISTS = Table("played_artists", {"pair": "string", "artist_id": "string", "artist": "string"}, key=("pair",))
-
 
 def tag_artists(artists: DataFrame, replies: DataFrame, store: Store) -> int:
     """Store the genres that the newest replies give the artists, and count the rows added.
@@ -35,19 +33,6 @@ def tag_artists(artists: DataFrame, replies: DataFrame, store: Store) -> int:
     return added
 
 
-def played_artists(store: Store) -> DataFrame:
-    """The distinct artists in the history.
-
-    They are kept in a table of their own, so a run reads only the plays appended since the run before.
-    """
-    absorbed, latest = store.version(PLAYED_ARTISTS).absorbed, store.version(LISTENING_HISTORY).number
-    if latest > absorbed:
-        plays = store.read_appended(LISTENING_HISTORY, absorbed, latest) if absorbed else store.read(LISTENING_HISTORY)
-        artists = known_artists(store.read(PLAYED_ARTISTS), plays)
-        store.replace(PLAYED_ARTISTS, artists.withColumn("pair", F.to_json(F.array(*ARTIST))), absorbed=latest)
-    return store.read(PLAYED_ARTISTS)
-
-
 def enrich_genres(replies: DataFrame, store: Store) -> int:
     """Tag every played or ranked artist that has no genre yet, and count the rows added."""
     known = known_artists(played_artists(store), store.read(TOP_TRACKS), store.read(TOP_ARTISTS))

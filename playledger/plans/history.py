@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, RECENTLY_PLAYED
-from playledger.operators.plays import distinct_plays, latest_plays, untimed_items
+from playledger.operators.plays import PLAYS_PER_POLL, distinct_plays, latest_plays, new_plays, untimed_items
 from playledger.operators.snapshots import replace_listeners
 from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
+from playledger.plans.summaries import HISTORY_INDEX, history_index
 from playledger.scratch import cached
 from playledger.sources.store import Store
 
@@ -37,9 +39,26 @@ def store_recent_plays(plays: DataFrame, store: Store) -> None:
     store.replace(RECENTLY_PLAYED, replace_listeners(store.read(RECENTLY_PLAYED), latest_plays(plays), plays))
 
 
+def append_unseen_plays(plays: DataFrame, store: Store) -> int:
+    """Append the plays that the history lacks, however old they are, and count them.
+
+    The history is searched on the dates of the plays. Dormant listeners' polls reach back years, though,
+    so in a long history those are nearly all dates. With a `history_index`, which settles every play as
+    recent as the listener's indexed ones, only the dates of the rare older plays are searched.
+    """
+    if not store.exists(HISTORY_INDEX):
+        return store.append_unseen(LISTENING_HISTORY, plays)
+    index = history_index(store)
+    # A listener with fewer plays than the index has room for has no such row: the index holds them all.
+    oldest = index.where(F.col("position") == PLAYS_PER_POLL).selectExpr("listener_id", "played_at_utc as indexed_from")
+    with cached(new_plays(plays, index).join(oldest, "listener_id", "left")) as unindexed:
+        maybe_stored = F.col("played_at_utc") < F.col("indexed_from")
+        return store.append_unseen(LISTENING_HISTORY, unindexed, maybe_stored)
+
+
 def merge_into_history(plays: DataFrame, store: Store) -> HistoryLoad:
-    """Append the plays that the history lacks, however old they are, creating it if need be."""
-    added = store.append_unseen(LISTENING_HISTORY, plays)
+    """Append the unseen plays, creating the history if need be, and report the load. Stored rows never change."""
+    added = append_unseen_plays(plays, store)
     load = HistoryLoad(plays.count(), added, store.read(LISTENING_HISTORY).count())
     log.info("%d of %d plays were new; the history holds %d", load.new_plays, load.batch_plays, load.history_plays)
     return load

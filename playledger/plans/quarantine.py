@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.model.tables import Table
+from playledger.model.tables import TABLES, Table
+from playledger.operators.joins import union_all
 from playledger.sources.store import Store
 
 
@@ -20,3 +21,9 @@ def set_aside(rows: DataFrame, table: Table, store: Store) -> int:
     records = rejected.select("reason", record.alias("record")).withColumn("record_id", F.sha2("record", 256))
     rejects = rejects_of(table)
     return store.append_unseen(rejects, records.dropDuplicates(list(rejects.key)))
+
+
+def rejection_counts(store: Store) -> DataFrame:
+    """How many records have been set aside, per table and reason."""
+    records = union_all(store.read(rejects_of(table)).withColumn("table_name", F.lit(table.name)) for table in TABLES)
+    return records.groupBy("table_name", "reason").agg(F.count("*").alias("records"))

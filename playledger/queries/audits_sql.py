@@ -75,7 +75,7 @@ FEED_FRESHNESS_SQL = f"""
     FROM ordered GROUP BY feed, listener_id"""
 
 _POLLS_SQL = """
-    SELECT * FROM (SELECT DISTINCT response_id, listener_id, fetched_at, coalesce(len(items), 0) AS item_count FROM play_polls)
+    FROM (SELECT DISTINCT response_id, listener_id, fetched_at, coalesce(len(items), 0) AS item_count FROM play_polls)
     LEFT JOIN (SELECT response_id, count(DISTINCT position) AS timed, min(played_at_utc) AS earliest,
                       max(played_at_utc) AS latest FROM timed_items GROUP BY ALL) USING (response_id)
     LEFT JOIN (SELECT listener_id, count(*) AS stored, max(played_at_utc) AS last_stored FROM history GROUP BY ALL)
@@ -86,17 +86,17 @@ POLL_LOAD_COUNTS_SQL = statement(f"""
         FROM {sql.unseen("timed_items")}
         QUALIFY row_number() OVER (PARTITION BY listener_id, played_at_utc ORDER BY fetched_at, response_id) = 1
     ), loads AS (
-        SELECT *, (SELECT count(*) FROM firsts WHERE firsts.response_id = p.response_id) AS new_plays FROM ({_POLLS_SQL}) p)
+        SELECT *, (SELECT count(*) FROM firsts WHERE firsts.response_id = p.response_id) AS new_plays
+        FROM ({_POLLS_SQL}) p)
     SELECT response_id, listener_id, item_count, item_count - coalesce(timed, 0) AS rejected, new_plays,
-           (coalesce(stored, 0) + sum(new_plays) OVER (PARTITION BY listener_id ORDER BY fetched_at, response_id))::BIGINT
-               AS history_rows
-    FROM loads""")
+           (coalesce(stored, 0) + sum(new_plays) OVER so_far)::BIGINT AS history_rows
+    FROM loads WINDOW so_far AS (PARTITION BY listener_id ORDER BY fetched_at, response_id)""")
 
 POLL_GAP_AUDIT_SQL = statement(f"""
     SELECT response_id, listener_id, gap_start, earliest AS gap_end, epoch_ms(earliest) - epoch_ms(gap_start) AS gap_ms
-    FROM (SELECT *, greatest(last_stored, max(latest) OVER (PARTITION BY listener_id ORDER BY fetched_at, response_id
-                                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS gap_start
-          FROM ({_POLLS_SQL}))
+    FROM (SELECT *, greatest(last_stored, max(latest) OVER earlier) AS gap_start FROM ({_POLLS_SQL})
+          WINDOW earlier AS (PARTITION BY listener_id ORDER BY fetched_at, response_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
     WHERE item_count >= 50 AND earliest > gap_start""")
 
 CONFLICTING_PLAYS_SQL = statement("""

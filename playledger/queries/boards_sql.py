@@ -7,7 +7,8 @@ TOP_TRACK_MOVEMENT_SQL = f"""
     WITH stored AS (SELECT listener_id, time_range, track_id, min(rank) AS old_rank FROM top_tracks GROUP BY ALL),
     fetched AS (
         SELECT listener_id, time_range, track_id, min(rank) AS new_rank
-        FROM {sql.ranked_tracks(sql.newest_pages("top_track_pages"))} WHERE rank <= 500 AND track_id IS NOT NULL GROUP BY ALL
+        FROM {sql.ranked_tracks(sql.newest_pages("top_track_pages"))}
+        WHERE rank <= 500 AND track_id IS NOT NULL GROUP BY ALL
     ), lists AS (SELECT listener_id, time_range FROM stored INTERSECT SELECT listener_id, time_range FROM fetched)
     SELECT *, CASE WHEN old_rank IS NULL THEN 'new' WHEN new_rank IS NULL THEN 'dropped'
                    ELSE ['up', 'same', 'down'][sign(new_rank - old_rank) + 2] END AS movement
@@ -22,15 +23,16 @@ TOP_ARTIST_RANGES_SQL = """
     FROM top_artists a LEFT JOIN top_tracks t USING (listener_id, artist_id) GROUP BY ALL"""
 
 TOP_GENRES_BY_RANGE_SQL = statement("""
-    SELECT listener_id, time_range,
-           row_number() OVER (PARTITION BY listener_id, time_range ORDER BY artists DESC, best_rank, genre)::INT AS position,
+    SELECT listener_id, time_range, row_number() OVER (
+               PARTITION BY listener_id, time_range ORDER BY artists DESC, best_rank, genre)::INT AS position,
            genre, artists, best_rank
     FROM (SELECT listener_id, time_range, genre, count(DISTINCT artist_id) AS artists, min(rank) AS best_rank
           FROM top_artists JOIN real_genres USING (artist_id) GROUP BY ALL)
     QUALIFY position <= 10""")
 
 RANKING_VS_PLAYS_SQL = """
-    SELECT listener_id, time_range, rank, track_id, coalesce(plays, 0) AS plays, play_rank, rank - play_rank AS rank_difference
+    SELECT listener_id, time_range, rank, track_id, coalesce(plays, 0) AS plays, play_rank,
+           rank - play_rank AS rank_difference
     FROM top_tracks LEFT JOIN (
         SELECT listener_id, track_id, count(*) AS plays,
                rank() OVER (PARTITION BY listener_id ORDER BY count(*) DESC) AS play_rank
@@ -46,7 +48,7 @@ NOW_PLAYING_BOARD_SQL = statement("""
         (SELECT string_agg(genre, '|' ORDER BY genre) FROM artist_genres WHERE artist_id = p.artist_id) AS genres,
         (SELECT track_name FROM queue_now WHERE listener_id = p.listener_id AND queue_position = 1) AS next_track_name,
         (SELECT count(*) FROM queue_now WHERE listener_id = p.listener_id) AS queued,
-        (SELECT count(*) FROM listening_history WHERE listener_id = p.listener_id AND track_id = p.track_id) AS stored_plays,
+        (SELECT count(*) FROM history WHERE listener_id = p.listener_id AND track_id = p.track_id) AS stored_plays,
         (SELECT min(rank) FROM top_tracks WHERE listener_id = p.listener_id AND track_id = p.track_id) AS best_rank
     FROM playback_now p""")
 
@@ -55,10 +57,12 @@ PLAY_DEVICES_SQL = statement(f"""
     FROM (SELECT DISTINCT listener_id, played_at_utc FROM timed_items) p
     LEFT JOIN (SELECT *, {sql.utc("fetched_at")} AS seen_at FROM playback_polls WHERE device IS NOT NULL) s
         ON s.listener_id = p.listener_id AND seen_at BETWEEN played_at_utc - INTERVAL 30 MINUTES AND played_at_utc
-    QUALIFY row_number() OVER (PARTITION BY p.listener_id, played_at_utc ORDER BY seen_at DESC, response_id DESC) = 1""")
+    QUALIFY row_number() OVER (PARTITION BY p.listener_id, played_at_utc ORDER BY seen_at DESC, response_id DESC) = 1
+    """)
 
 QUEUE_FOLLOW_THROUGH_SQL = statement(f"""
-    SELECT queue_position, count(*) AS entries, count(*) FILTER (was_played) AS followed, followed / entries AS follow_rate
+    SELECT queue_position, count(*) AS entries, count(*) FILTER (was_played) AS followed,
+           followed / entries AS follow_rate
     FROM (SELECT queue_position, EXISTS (
               FROM timed_items p WHERE p.listener_id = q.listener_id AND p.track_id = q.track_id
                   AND epoch_us(p.played_at_utc) - epoch_us(q.fetched_at) BETWEEN 1 AND 7200000000) AS was_played

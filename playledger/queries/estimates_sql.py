@@ -25,12 +25,14 @@ APPROX_DURATION_QUANTILES_SQL = """
     FROM (SELECT genre, list(duration_ms ORDER BY duration_ms) AS durations
           FROM listening_history JOIN artist_genres USING (artist_id) WHERE duration_ms IS NOT NULL GROUP BY genre)"""
 
-EXACT_TRACK_PLAYS_SQL = "SELECT track_id, count(*) AS plays FROM listening_history WHERE track_id IS NOT NULL GROUP BY ALL"
+EXACT_TRACK_PLAYS_SQL = """
+    SELECT track_id, count(*) AS plays FROM listening_history WHERE track_id IS NOT NULL GROUP BY ALL"""
 
 EXACT_SIMILAR_LISTENERS_SQL = """
     WITH heard AS (
         SELECT *, count(*) OVER (PARTITION BY listener_id) AS size
-        FROM (SELECT DISTINCT listener_id, artist_id FROM listening_history WHERE artist_id IS NOT NULL) QUALIFY size >= 10)
+        FROM (SELECT DISTINCT listener_id, artist_id FROM listening_history WHERE artist_id IS NOT NULL)
+        QUALIFY size >= 10)
     SELECT a.listener_id AS listener_a, b.listener_id AS listener_b, count(*) AS shared_artists,
            count(*) / (a.size + b.size - count(*)) AS jaccard
     FROM heard a JOIN heard b ON a.artist_id = b.artist_id AND a.listener_id < b.listener_id

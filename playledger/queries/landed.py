@@ -37,8 +37,9 @@ def read_landed_responses(spark: SparkSession, archive: str) -> DataFrame:
     outcomes = [store.read(DAMAGED_LINES).select("line_id", "kind", "status")]
     for feed, table in RESPONSE_TABLES.items():
         names = _entry_names(feed)
-        outcome = {"kind": F.lit(feed.name), "status": F.lit(OK), "entries": list_length(names), "first_name": F.get(names, 0)}
-        outcomes.append(store.read(table).withColumns(outcome).drop(*feed.payload))
+        summary = {"entries": list_length(names), "first_name": F.get(names, 0)}
+        responses = store.read(table).withColumns({"kind": F.lit(feed.name), "status": F.lit(OK), **summary})
+        outcomes.append(responses.drop(*feed.payload))
     return union_all(outcomes).select(
         "line_id", "kind", "status", "response_id", "listener_id", "fetched_at", "entries", "first_name"
     )

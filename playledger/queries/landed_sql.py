@@ -32,7 +32,12 @@ def _track_at(path: str) -> dict[str, str]:
 _PAYLOAD_TYPES = {
     "play_polls": {"items": "ARRAY", "items[]": "OBJECT", "items[].context": "OBJECT", **_track_at("items[].track")},
     "top_track_pages": {"items": "ARRAY", **_track_at("items[]")},
-    "top_artist_pages": {"items": "ARRAY", "items[]": "OBJECT", "items[].images": "ARRAY", "items[].images[]": "OBJECT"},
+    "top_artist_pages": {
+        "items": "ARRAY",
+        "items[]": "OBJECT",
+        "items[].images": "ARRAY",
+        "items[].images[]": "OBJECT",
+    },
     "artist_tags": {"toptags": "OBJECT", "toptags.tag": "ARRAY", "toptags.tag[]": "OBJECT"},
     "playback_polls": {
         **_track_at("item"),
@@ -95,7 +100,7 @@ READ_LANDED_RESPONSES_SQL = statement(
             WHEN 'artist_tags' THEN body -> '$.toptags.tag'
             WHEN 'queue_polls' THEN body -> '$.queue'
             WHEN 'device_polls' THEN body -> '$.devices'
-            WHEN 'playback_polls' THEN CASE WHEN json_type(body, '$.item') = 'OBJECT' THEN json_array(body -> '$.item') END
+            WHEN 'playback_polls' THEN if(json_type(body, '$.item') = 'OBJECT', json_array(body -> '$.item'), NULL)
             ELSE body -> '$.items' END AS list
         FROM sound)
     SELECT line_id, kind, status, (body ->> 'response_id')::BIGINT AS response_id,
@@ -116,7 +121,8 @@ INGEST_LANDED_PLAYS_SQL = statement(
 )
 
 LANDED_FIELD_DRIFT_SQL = f"""
-    WITH counted AS (SELECT *, count(*) OVER (PARTITION BY kind) AS total FROM ({_OBJECT_LINES_SQL}) WHERE body IS NOT NULL)
+    WITH counted AS (
+        SELECT *, count(*) OVER (PARTITION BY kind) AS total FROM ({_OBJECT_LINES_SQL}) WHERE body IS NOT NULL)
     SELECT kind, field, count(*) AS lines, count(*) / any_value(total) AS share, min(line_id) AS first_line_id,
            coalesce(bool_or(field IN fields), false) AS declared
     FROM (SELECT kind, line_id, total, unnest(list_distinct(json_keys(body))) AS field FROM counted)

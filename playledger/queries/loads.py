@@ -16,6 +16,7 @@ from playledger.plans import genres, history
 from playledger.plans.compaction import compact
 from playledger.plans.player import DEVICES, PLAYBACK, QUEUE, PlayerSnapshot, refresh_snapshot
 from playledger.plans.rankings import ARTIST_RANKING, RANKINGS, TRACK_RANKING, Ranking, log_refresh, refresh_ranking
+from playledger.plans.summaries import history_index
 from playledger.queries.workspace import ARCHIVED_TABLES, RANKING_DAY, empty_store, store_from
 from playledger.sources.archive import read_feed
 from playledger.sources.store import Store
@@ -38,6 +39,15 @@ def ingest_history(spark: SparkSession, archive: str) -> DataFrame:
     return store.read(LISTENING_HISTORY)
 
 
+def ingest_history_with_index(spark: SparkSession, archive: str) -> DataFrame:
+    """The plays that the polls add to a history whose latest plays are indexed, as a long one's should be."""
+    store = store_from(spark, archive, LISTENING_HISTORY)
+    history_index(store)
+    before = store.version(LISTENING_HISTORY).number
+    history.ingest_history(read_feed(spark, archive, PLAY_POLLS), store)
+    return store.read_appended(LISTENING_HISTORY, before)
+
+
 def replay_history(spark: SparkSession, archive: str) -> DataFrame:
     """Per listener, what a replay adds to the history after a run that stored only the recent plays."""
     store = store_from(spark, archive, LISTENING_HISTORY)
@@ -126,7 +136,9 @@ def refresh_available_devices(spark: SparkSession, archive: str) -> DataFrame:
     return _refreshed_snapshot(spark, archive, DEVICES)
 
 
-def _in_two_runs(polls: DataFrame, load: Callable[[DataFrame, Store], None], table: Table, split: datetime) -> DataFrame:
+def _in_two_runs(
+    polls: DataFrame, load: Callable[[DataFrame, Store], None], table: Table, split: datetime
+) -> DataFrame:
     store, is_early = empty_store(polls.sparkSession), F.col("fetched_at") < as_utc(split)
     load(polls.where(is_early), store)
     load(polls.where(~is_early), store)
@@ -145,4 +157,5 @@ def clear_snapshot_if_empty(spark: SparkSession, archive: str, split: datetime =
 
 def keep_snapshot_if_empty(spark: SparkSession, archive: str, split: datetime = SECOND_RUN_FROM) -> DataFrame:
     """The devices after two runs: an empty list in the second keeps what the first one stored."""
-    return _in_two_runs(read_feed(spark, archive, DEVICES.feed), partial(refresh_snapshot, DEVICES), DEVICES.table, split)
+    polls = read_feed(spark, archive, DEVICES.feed)
+    return _in_two_runs(polls, partial(refresh_snapshot, DEVICES), DEVICES.table, split)

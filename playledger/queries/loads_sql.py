@@ -7,6 +7,8 @@ REFRESH_RECENT_PLAYS_SQL = statement("FROM recent_plays")
 
 INGEST_HISTORY_SQL = statement("FROM merged_history")
 
+INGEST_HISTORY_WITH_INDEX_SQL = statement(f"FROM {sql.unseen('polled_plays')}")
+
 REPLAY_HISTORY_SQL = statement("""
     SELECT listener_id, count(r.listener_id) AS replayed, count(*) - count(h.listener_id) AS inserted,
            count(*) AS history_rows, max(played_at_utc) AS last_played_at
@@ -39,7 +41,8 @@ REFRESH_AVAILABLE_DEVICES_SQL = statement(f"SELECT {sql.DEVICE_COLUMNS_SQL} FROM
 REPLACE_SNAPSHOT_SQL = statement(f"""
     WITH last_run AS (
         FROM timed_items
-        QUALIFY rank() OVER (PARTITION BY listener_id ORDER BY fetched_at >= TIMESTAMPTZ '2024-04-05 00:00:00+00' DESC) = 1
+        QUALIFY rank() OVER (
+            PARTITION BY listener_id ORDER BY fetched_at >= TIMESTAMPTZ '2024-04-05 00:00:00+00' DESC) = 1
     ), plays AS (
         SELECT {sql.PLAY_COLUMNS_SQL} FROM last_run
         QUALIFY row_number() OVER (

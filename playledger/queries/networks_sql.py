@@ -25,8 +25,8 @@ ARTIST_PAGERANK_SQL = statement("""
     ), scores(iteration, artist_id, size, score) AS (
         SELECT 0, artist_id, size, 1 / size FROM nodes
         UNION ALL
-        SELECT iteration + 1, artist_id, size, 0.15 / size + 0.85 * (
-            coalesce(received, 0) + (SELECT coalesce(sum(score), 0) FROM scores ANTI JOIN edges USING (artist_id)) / size)
+        SELECT iteration + 1, artist_id, size, 0.15 / size + 0.85 * coalesce(received, 0)
+               + 0.85 * (SELECT coalesce(sum(score), 0) FROM scores ANTI JOIN edges USING (artist_id)) / size
         FROM scores LEFT JOIN (
             SELECT next_artist_id AS artist_id, sum(score * share) AS received
             FROM scores JOIN edges USING (artist_id) GROUP BY next_artist_id) USING (artist_id)

@@ -3,20 +3,22 @@
 from playledger.queries.shared_sql import MINUTES_SQL, statement
 
 HISTORY_NEWEST_FIRST_SQL = statement("""
-    SELECT row_number() OVER (ORDER BY played_at_utc DESC, listener_id) AS position, * FROM history ORDER BY position""")
+    SELECT row_number() OVER (ORDER BY played_at_utc DESC, listener_id) AS position, *
+    FROM history ORDER BY position""")
 
 RELEASE_DATE_RANGE_SQL = """
     SELECT min(album_release_date) AS oldest, max(album_release_date) AS newest FROM listening_history"""
 
 LISTENER_TOP_TRACKS_SQL = statement(f"""
-    SELECT listener_id,
-           row_number() OVER (PARTITION BY listener_id ORDER BY count(*) DESC, max(played_at_utc) DESC)::INT AS position,
-           track_id, last(track_name ORDER BY played_at_utc) AS track_name, last(artist ORDER BY played_at_utc) AS artist,
+    SELECT listener_id, row_number() OVER (
+               PARTITION BY listener_id ORDER BY count(*) DESC, max(played_at_utc) DESC)::INT AS position, track_id,
+           last(track_name ORDER BY played_at_utc) AS track_name, last(artist ORDER BY played_at_utc) AS artist,
            count(*) AS plays, {MINUTES_SQL} AS minutes, max(played_at_utc) AS last_played_at
     FROM history WHERE track_id IS NOT NULL GROUP BY listener_id, track_id QUALIFY position <= 50""")
 
 DAILY_LISTENING_SUMMARY_SQL = statement(f"""
-    SELECT *, sum(minutes) OVER (PARTITION BY listener_id ORDER BY play_date RANGE INTERVAL 6 DAYS PRECEDING) AS minutes_7d
+    SELECT *, sum(minutes) OVER (
+               PARTITION BY listener_id ORDER BY play_date RANGE INTERVAL 6 DAYS PRECEDING) AS minutes_7d
     FROM (SELECT listener_id, played_at_date_utc AS play_date, count(*) AS plays, {MINUTES_SQL} AS minutes,
                  count(DISTINCT track_id) AS tracks, count(DISTINCT artist_id) AS artists,
                  avg(explicit::INT) AS explicit_share
@@ -31,7 +33,8 @@ LISTENING_CLOCK_SQL = statement(f"""
 LISTENING_CUBE_SQL = statement(f"""
     SELECT grouping(month, context_type, decade)::INT AS level, month, context_type, decade, count(*) AS plays,
            count(DISTINCT listener_id) AS listeners, {MINUTES_SQL} AS minutes, avg(popularity) AS mean_popularity
-    FROM (SELECT *, date_trunc('month', played_at_utc)::DATE AS month, (year(album_release_date) // 10 * 10)::INT AS decade
+    FROM (SELECT *, date_trunc('month', played_at_utc)::DATE AS month,
+                 (year(album_release_date) // 10 * 10)::INT AS decade
           FROM history)
     GROUP BY CUBE (month, context_type, decade) HAVING plays > 0""")
 
@@ -78,7 +81,8 @@ LISTENER_RETENTION_SQL = statement("""
 def _monthly_favourite(column: str, plays: str = "plays") -> str:
     return f"""(
         SELECT listener_id, month, first({column} ORDER BY times DESC, {column}) AS top_{column}
-        FROM (SELECT listener_id, month, {column}, count(*) AS times FROM {plays} WHERE {column} IS NOT NULL GROUP BY ALL)
+        FROM (SELECT listener_id, month, {column}, count(*) AS times
+              FROM {plays} WHERE {column} IS NOT NULL GROUP BY ALL)
         GROUP BY ALL)"""
 
 
@@ -112,18 +116,21 @@ WEEKLY_GENRE_TRENDS_SQL = statement("""
                count(*) / any_value(total) AS share
         FROM plays JOIN real_genres USING (artist_id) GROUP BY 1, 2)
     SELECT now.*, coalesce(earlier.plays, 0) AS previous_plays, now.plays / earlier.plays AS growth
-    FROM weekly now LEFT JOIN weekly earlier ON earlier.genre = now.genre AND earlier.week_start = now.week_start - 7""")
+    FROM weekly now
+    LEFT JOIN weekly earlier ON earlier.genre = now.genre AND earlier.week_start = now.week_start - 7""")
 
 GENRE_PAIRS_SQL = statement("""
     WITH tags AS (SELECT *, count(*) OVER (PARTITION BY genre) AS size FROM real_genres)
-    SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS artists, count(*) / (a.size + b.size - count(*)) AS jaccard,
+    SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS artists,
+           count(*) / (a.size + b.size - count(*)) AS jaccard,
            count(*) * (SELECT count(DISTINCT artist_id) FROM tags) / (a.size * b.size) AS lift
     FROM tags a JOIN tags b ON a.artist_id = b.artist_id AND a.genre < b.genre
     GROUP BY a.genre, b.genre, a.size, b.size""")
 
 TRACK_CATALOG_SQL = statement("""
     WITH plays AS (
-        SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY played_at_utc DESC, listener_id DESC) AS age FROM history)
+        SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY played_at_utc DESC, listener_id DESC) AS age
+        FROM history)
     SELECT track_id, track_name, artist, artist_id, album, album_id, album_release_date, duration_ms,
            totals.* EXCLUDE (track_id)
     FROM plays JOIN (
@@ -135,14 +142,16 @@ TRACK_CATALOG_SQL = statement("""
 
 WEEKLY_TRACK_CHART_SQL = statement("""
     WITH chart AS (
-        SELECT week_start, row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, listeners DESC, track_id)::INT
+        SELECT week_start,
+               row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, listeners DESC, track_id)::INT
                    AS position, track_id, plays, listeners
         FROM (SELECT date_trunc('week', played_at_utc)::DATE AS week_start, track_id, count(*) AS plays,
                      count(DISTINCT listener_id) AS listeners FROM history WHERE track_id IS NOT NULL GROUP BY ALL)
         QUALIFY position <= 50)
     SELECT now.*, earlier.position AS previous_position,
            row_number() OVER (PARTITION BY now.track_id ORDER BY now.week_start) AS weeks_on_chart
-    FROM chart now LEFT JOIN chart earlier ON earlier.track_id = now.track_id AND earlier.week_start = now.week_start - 7""")
+    FROM chart now
+    LEFT JOIN chart earlier ON earlier.track_id = now.track_id AND earlier.week_start = now.week_start - 7""")
 
 TRACK_SKIP_RATES_SQL = statement("""
     SELECT track_id, count(*) AS plays, count(*) FILTER (duration_ms > 0 AND gap_ms <= 1800000) AS judged,
@@ -174,8 +183,10 @@ ARTIST_TOP_LISTENERS_SQL = statement("""
     WINDOW fans AS (PARTITION BY artist_id) QUALIFY position <= 10""")
 
 FEATURED_ARTIST_CREDITS_SQL = statement("""
-    SELECT credited AS artist_id, count(DISTINCT (listener_id, played_at_utc)) FILTER (credited = lead_id) AS lead_plays,
-           count(DISTINCT (listener_id, played_at_utc)) - lead_plays AS guest_plays, count(DISTINCT listener_id) AS listeners
+    SELECT credited AS artist_id,
+           count(DISTINCT (listener_id, played_at_utc)) FILTER (credited = lead_id) AS lead_plays,
+           count(DISTINCT (listener_id, played_at_utc)) - lead_plays AS guest_plays,
+           count(DISTINCT listener_id) AS listeners
     FROM (SELECT listener_id, played_at_utc, artist_id AS lead_id, unnest([a.id FOR a IN track.artists]) AS credited
           FROM timed_items)
     WHERE credited IS NOT NULL GROUP BY credited""")

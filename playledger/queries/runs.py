@@ -10,6 +10,7 @@ from playledger.functions.times import as_utc
 from playledger.model.tables import ARTIST_GENRES, TABLE_REFRESH_LOG, TABLES, TOP_ARTISTS, TOP_TRACKS
 from playledger.operators.joins import union_all
 from playledger.plans import player, rankings
+from playledger.plans.quarantine import rejection_counts
 from playledger.plans.run import run, run_landed, table_sizes
 from playledger.queries.workspace import ARCHIVED_TABLES, ORDINARY_DAY, RANKING_DAY, empty_store, store_from
 from playledger.scratch import new_folder
@@ -69,7 +70,15 @@ def load_counts(spark: SparkSession, archive: str, as_of: datetime = ORDINARY_DA
     store = store_from(spark, archive, *ARCHIVED_TABLES)
     report = run(read_feeds(spark, archive), store, as_of, stop_after=ARTIST_GENRES)
     counts = {**vars(report.history), "genres_added": report.genres_added}
-    return spark.range(1, numPartitions=1).select(*(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()))
+    columns = (F.lit(count).cast("bigint").alias(name) for name, count in counts.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
+def rejected_records(spark: SparkSession, archive: str, as_of: datetime = ORDINARY_DAY) -> DataFrame:
+    """How many records a forced run sets aside, per table and broken rule."""
+    store = store_from(spark, archive, *ARCHIVED_TABLES)
+    run(read_feeds(spark, archive), store, as_of, full=True)
+    return rejection_counts(store)
 
 
 def create_if_absent(spark: SparkSession, archive: str) -> DataFrame:
@@ -81,7 +90,8 @@ def create_if_absent(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _ranking_status(store: Store) -> DataFrame:
-    return table_sizes(store, tables=(TOP_TRACKS, TOP_ARTISTS)).join(store.read(TABLE_REFRESH_LOG), "table_name", "left")
+    sizes = table_sizes(store, tables=(TOP_TRACKS, TOP_ARTISTS))
+    return sizes.join(store.read(TABLE_REFRESH_LOG), "table_name", "left")
 
 
 def refresh_rankings(spark: SparkSession, archive: str, as_of: datetime = RANKING_DAY) -> DataFrame:

@@ -24,7 +24,11 @@ def _tagged(genres: str, *sources: str) -> str:
 
 _ARCHIVED = {name: name for name in ("listening_history", "artist_genres", "top_tracks", "top_artists")}
 _PLAYER = {"current_playback": "playback_now", "play_queue": "queue_now", "available_devices": "devices_now"}
-_RANKINGS = {"top_tracks": sql.refreshed_tracks(), "top_artists": sql.refreshed_artists(), "table_refresh_log": "range(2)"}
+_RANKINGS = {
+    "top_tracks": sql.refreshed_tracks(),
+    "top_artists": sql.refreshed_artists(),
+    "table_refresh_log": "range(2)",
+}
 _PLAYS_AND_GENRES = {
     "recently_played": "recent_plays",
     "listening_history": "merged_history",
@@ -49,7 +53,8 @@ FULL_RUN_FROM_EMPTY_SQL = statement(f"""
     UNION ALL SELECT 2, * FROM ({_sizes(row_count=_SECOND_RUN)})""")
 
 _STOPPED = _ARCHIVED | _PLAYS_AND_GENRES | {"top_tracks": _RANKINGS["top_tracks"], "table_refresh_log": "range(1)"}
-_RESUMED = _STOPPED | _RANKINGS | _PLAYER | {"artist_genres": _tagged(_STOPPED["artist_genres"], _STOPPED["top_tracks"])}
+_TAGGED_ON_RESTART = {"artist_genres": _tagged(_STOPPED["artist_genres"], _STOPPED["top_tracks"])}
+_RESUMED = _STOPPED | _RANKINGS | _PLAYER | _TAGGED_ON_RESTART
 RESUME_STOPPED_RUN_SQL = statement(_sizes(rows_at_stop=_STOPPED, rows_after=_RESUMED))
 
 RUN_FROM_LANDED_FILES_SQL = statement(

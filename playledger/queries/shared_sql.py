@@ -10,7 +10,7 @@ TRACK_COLUMNS_SQL = r"""
     track.album.name AS album, track.album.id AS album_id, track.album.images[1].url AS album_art_url,
     CASE WHEN regexp_full_match(track.album.release_date, '\d{4}(-\d\d){0,2}') AND track.album.release_date >= '0001'
          THEN try_cast(left(track.album.release_date || '-01-01', 10) AS DATE) END AS album_release_date,
-    track.track_number, track.duration_ms, track.duration_ms / 60000 AS duration_min, track.popularity, track.explicit"""
+    track.track_number, track.duration_ms, track.popularity, track.explicit"""
 
 PLAY_COLUMNS_SQL = """
     listener_id, played_at_utc, track_name, artist, artist_id, album, album_id, album_release_date, album_art_url,
@@ -41,7 +41,8 @@ def utc(instant: str) -> str:
 def parsed_instant(text: str) -> str:
     """Well-formed ISO-8601 text as an instant, and any other as null."""
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-](0\d|1[0-7]):[0-5]\d|[+-]18:00)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMPTZ) END"
+    well_formed = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"CASE WHEN {well_formed} THEN try_cast({text} AS TIMESTAMPTZ) END"
 
 
 def newest(responses: str, group: str = "listener_id") -> str:
@@ -137,7 +138,8 @@ def refreshed_tracks(stored: str = "top_tracks", pages: str = "top_track_pages")
 
 def refreshed_artists(stored: str = "top_artists", pages: str = "top_artist_pages") -> str:
     """The top artists after a refresh."""
-    return _refreshed(stored, f"FROM {ranked_artists(newest_pages(pages))} WHERE rank <= 200", TOP_ARTIST_COLUMNS_SQL, "true")
+    fresh = f"FROM {ranked_artists(newest_pages(pages))} WHERE rank <= 200"
+    return _refreshed(stored, fresh, TOP_ARTIST_COLUMNS_SQL, "true")
 
 
 _USABLE_DEVICE_POLLS_SQL = """(FROM device_polls WHERE len(devices) > 0
@@ -160,7 +162,7 @@ _VIEWS = {
     "known": f"FROM {artists_of('listening_history', 'top_tracks', 'top_artists')}",
     "real_genres": "SELECT artist_id, genre FROM artist_genres WHERE genre <> 'unknown'",
     "reply_genres": f"""SELECT artist, len(toptags.tag) > 0 AS has_tags,
-            unnest(CASE WHEN len(toptags.tag) > 0 THEN [lower(t.name) FOR t IN toptags.tag[1:5]] ELSE ['unknown'] END) AS genre
+            unnest(if(len(toptags.tag) > 0, [lower(t.name) FOR t IN toptags.tag[1:5]], ['unknown'])) AS genre
         FROM {newest("artist_tags", "artist")}""",
     "playback_now": f"FROM {playback_rows(newest('playback_polls'))}",
     "queue_now": f"FROM {queue_rows(newest('queue_polls'))}",

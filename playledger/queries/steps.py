@@ -40,7 +40,8 @@ def flatten_plays(spark: SparkSession, archive: str) -> DataFrame:
 
 def flatten_top_tracks(spark: SparkSession, archive: str) -> DataFrame:
     """Every entry of every top-track page as a ranked row."""
-    return table_columns(flatten.flatten_top_tracks(read_feed(spark, archive, feeds.TOP_TRACK_PAGES)), tables.TOP_TRACKS)
+    pages = read_feed(spark, archive, feeds.TOP_TRACK_PAGES)
+    return table_columns(flatten.flatten_top_tracks(pages), tables.TOP_TRACKS)
 
 
 def flatten_top_artists(spark: SparkSession, archive: str) -> DataFrame:
@@ -68,7 +69,8 @@ def flatten_queue(spark: SparkSession, archive: str) -> DataFrame:
 
 def flatten_devices(spark: SparkSession, archive: str) -> DataFrame:
     """Every entry of every polled device list as a snapshot row."""
-    return table_columns(flatten.flatten_devices(read_feed(spark, archive, feeds.DEVICE_POLLS)), tables.AVAILABLE_DEVICES)
+    polls = read_feed(spark, archive, feeds.DEVICE_POLLS)
+    return table_columns(flatten.flatten_devices(polls), tables.AVAILABLE_DEVICES)
 
 
 def flatten_artist_tags(spark: SparkSession, archive: str) -> DataFrame:
@@ -89,7 +91,8 @@ def cap_rankings(spark: SparkSession, archive: str) -> DataFrame:
 
 def new_plays(spark: SparkSession, archive: str) -> DataFrame:
     """The polled plays that the history lacks."""
-    return plays.new_plays(plays.distinct_plays(read_feed(spark, archive, feeds.PLAY_POLLS)), read_history(spark, archive))
+    polled = plays.distinct_plays(read_feed(spark, archive, feeds.PLAY_POLLS))
+    return plays.new_plays(polled, read_history(spark, archive))
 
 
 def latest_plays(spark: SparkSession, archive: str) -> DataFrame:
@@ -180,7 +183,8 @@ def play_time_buckets(spark: SparkSession, archive: str) -> DataFrame:
 def progress_percent(spark: SparkSession, archive: str) -> DataFrame:
     """How far into its track every playback response is."""
     percent = tracks.progress_percent(F.col("progress_ms"), F.col("item.duration_ms")).alias("progress_pct")
-    return read_feed(spark, archive, feeds.PLAYBACK_POLLS).select("response_id", "progress_ms", "item.duration_ms", percent)
+    polls = read_feed(spark, archive, feeds.PLAYBACK_POLLS)
+    return polls.select("response_id", "progress_ms", "item.duration_ms", percent)
 
 
 def observation_time(spark: SparkSession, archive: str) -> DataFrame:

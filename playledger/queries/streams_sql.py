@@ -37,8 +37,10 @@ STREAM_LISTENING_SESSIONS_SQL = statement(f"""
     GROUP BY listener_id, session""")
 
 STREAM_TRENDING_ARTISTS_SQL = statement("""
-    SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, artist_id)::INT AS position,
+    SELECT window_start,
+           row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, artist_id)::INT AS position,
            artist_id, count(*) AS plays
-    FROM (SELECT DISTINCT listener_id, played_at_utc, artist_id, played_at_utc::DATE - unnest(range(7))::INT AS window_start
+    FROM (SELECT DISTINCT listener_id, played_at_utc, artist_id,
+                 played_at_utc::DATE - unnest(range(7))::INT AS window_start
           FROM timed_items WHERE artist_id IS NOT NULL)
     GROUP BY window_start, artist_id QUALIFY position <= 10""")

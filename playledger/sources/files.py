@@ -1,10 +1,20 @@
 """Small files and folder listings on whichever file system Spark is set up to reach."""
 
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class OwnFolder(NamedTuple):
+    """A folder that this process named and fills itself. No other kind is ever deleted."""
+
+    name: str
+    path: str
+    discard: Callable[[], object]
+
+
 class Files:
     """The Hadoop file system that holds `root`."""
 
@@ -13,11 +23,8 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
-        """The sorted names inside a folder; none if it does not exist."""
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
+        """The sorted names inside a folder."""
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
@@ -42,5 +49,8 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(path)
 
-    def remove_folder(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
+    def new_folder(self, parent: str, prefix: str) -> OwnFolder:
+        """Pick an unused name inside `parent`."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        path = f"{parent.rstrip('/')}/{name}"
+        return OwnFolder(name, path, discard=lambda: self._system.delete(self._path(path), True))

@@ -10,7 +10,6 @@ folders. A job that fails leaves the previous list in force. Each table has one
 
 import copy
 import json
-import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -18,13 +17,13 @@ from datetime import date
 from functools import lru_cache
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.model.tables import TABLES, Table
 from playledger.operators.constraints import ConstraintViolation, table_columns, with_fault
 from playledger.sources.archive import read_export
-from playledger.sources.files import Files
+from playledger.sources.files import Files, OwnFolder
 
 
 @dataclass(frozen=True)
@@ -81,11 +80,15 @@ class Store:
         """The dates for which a partitioned table has folders."""
         return sorted({_date_of(folder) for folder in self.version(table).folders})
 
-    def read(self, table: Table, dates: Collection[date] | None = None) -> DataFrame:
-        """The table as it is now; later writes do not show. With `dates`, only their folders are opened."""
-        version = self.version(table)
-        rows = self._scan(table, tuple(version.folders) if dates is None else _on_dates(version.folders, dates))
-        if version.export is None:
+    def read(self, table: Table, dates: Collection[date] | None = None, since: int = 0) -> DataFrame:
+        """The table as it is now; later writes do not show.
+
+        With `dates`, only their folders are opened. `since` leaves out the files that this version had already.
+        """
+        version, earlier = self.version(table), self.version(table, since)
+        folders = tuple(sorted(set(version.folders) - set(earlier.folders)))
+        rows = self._scan(table, folders if dates is None else _on_dates(folders, dates))
+        if version.export in (None, earlier.export):
             return rows
         exported = read_export(self.spark, version.export, table)
         if dates is not None:
@@ -117,19 +120,20 @@ class Store:
             self._publish(table, Version(old.number + 1, [*old.folders, *folders], old.export, old.absorbed, folders))
         return count
 
-    def append_unseen(self, table: Table, rows: DataFrame) -> int:
+    def append_unseen(self, table: Table, rows: DataFrame, maybe_stored: Column | str = "true") -> int:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing.
 
-        A partitioned table is searched only on the dates of `rows`. They are read several times for
-        that, so cache them if they are costly.
+        A partitioned table is searched only on the dates of the rows that are `maybe_stored`. The rows
+        are read several times for that, so cache them if they are costly.
         """
         key = list(table.key)
         if not self.exists(table):
             return self.append(table, rows)
         if not table.partition_date:
             return self.append(table, rows.join(self.read(table), key, "left_anti"))
+        sought = rows.where(maybe_stored)
         # An anti-join cannot broadcast its left side. The semi-join can, so a small batch shuffles no stored key.
-        stored = self.read(table, distinct_dates(rows, table.partition_date)).join(rows, key, "left_semi")
+        stored = self.read(table, distinct_dates(sought, table.partition_date)).join(sought, key, "left_semi")
         return self.append(table, rows.join(stored, key, "left_anti"))
 
     def replace(self, table: Table, rows: DataFrame, dates: Collection[date] | None = None, absorbed: int = 0) -> int:
@@ -178,30 +182,30 @@ class Store:
             if found["fault"]:
                 raise ConstraintViolation(f"rows for {table.name} break the rule '{found['fault']}'")
             if not found["count"]:
-                self._files.remove_folder(self._path(table, load))
+                load.discard()
                 return (), 0
             return folders, found["count"]
 
     @contextmanager
-    def _staging(self, table: Table) -> Iterator[str]:
-        """Name a new folder for the block to fill. It is removed again if the block or an earlier job fails."""
-        load = f"load={uuid.uuid4().hex}"
+    def _staging(self, table: Table) -> Iterator[OwnFolder]:
+        """A new folder for the block to fill. It is discarded if the block or an earlier job fails."""
+        load = self._files.new_folder(self._path(table), "load=")
         try:
             yield load
             self.settled()
         except Exception:
-            self._files.remove_folder(self._path(table, load))
+            load.discard()
             raise
 
-    def _write(self, table: Table, rows: DataFrame, load: str) -> tuple[str, ...]:
+    def _write(self, table: Table, rows: DataFrame, load: OwnFolder) -> tuple[str, ...]:
         """Write sorted files, and return the folders that hold them."""
         if not table.partition_date:
-            rows.sortWithinPartitions(*table.key).write.parquet(self._path(table, load))
-            return (load,)
+            rows.sortWithinPartitions(*table.key).write.parquet(load.path)
+            return (load.name,)
         newest_first = [F.desc(table.newest_first)] if table.newest_first else []
         ordered = rows.sortWithinPartitions(table.partition_date, *newest_first, *table.key)
-        ordered.write.partitionBy(table.partition_date).parquet(self._path(table, load))
-        return tuple(f"{load}/{name}" for name in self._files.names(self._path(table, load)) if "=" in name)
+        ordered.write.partitionBy(table.partition_date).parquet(load.path)
+        return tuple(f"{load.name}/{name}" for name in self._files.names(load.path) if "=" in name)
 
     def _publish(self, table: Table, version: Version) -> None:
         self._files.create_text(self._version_path(table, version.number), json.dumps(asdict(version)))

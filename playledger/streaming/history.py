@@ -11,7 +11,7 @@ from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, Table
 from playledger.operators.artists import known_artist_ids
 from playledger.operators.plays import distinct_plays
 from playledger.plans.genres import tag_artists
-from playledger.plans.history import set_aside_untimed
+from playledger.plans.history import append_unseen_plays, set_aside_untimed
 from playledger.plans.parallel import side_by_side
 from playledger.scratch import cached
 from playledger.sources.store import Store
@@ -28,9 +28,7 @@ def stream_history(polls: DataFrame, store: Store, checkpoint: str, every: str |
 
     def load(batch: DataFrame) -> None:
         with cached(distinct_plays(batch, earliest="response_id")) as plays:
-            side_by_side(
-                store, partial(set_aside_untimed, batch), lambda turn: turn.append_unseen(LISTENING_HISTORY, plays)
-            )
+            side_by_side(store, partial(set_aside_untimed, batch), partial(append_unseen_plays, plays))
 
     store.create_if_absent(LISTENING_HISTORY)
     return follow(polls, load, checkpoint, every)

@@ -60,7 +60,9 @@ def _revise_totals(added: DataFrame, store: Store) -> Revision:
     return Revision(parts.groupBy("hour_utc").agg(*(F.sum(name).alias(name) for name in _TOTALS)))
 
 
-def stream_hourly_listening(polls: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def stream_hourly_listening(
+    polls: DataFrame, store: Store, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `HOURLY_TOTALS`. A play counts once, with the greatest duration any poll gave it, in its own hour."""
 
     def count(batch: DataFrame) -> None:

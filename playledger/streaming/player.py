@@ -78,7 +78,8 @@ def _revise_handoffs(added: DataFrame, store: Store) -> Revision:
         return rows.withColumn("day", utc_date("fetched_at"))
 
     def affected_days(days_before: int) -> DataFrame:
-        days = F.sequence(F.date_sub(utc_date("fetched_at"), days_before), utc_date(shift_time("fetched_at", HANDOFF_GAP)))
+        last_day = utc_date(shift_time("fetched_at", HANDOFF_GAP))
+        days = F.sequence(F.date_sub(utc_date("fetched_at"), days_before), last_day)
         return added.select("listener_id", F.explode(days).alias("day")).distinct()
 
     weeks = distinct_dates(affected_days(0).withColumn(WEEK, F.trunc("day", "week")), WEEK)

@@ -26,7 +26,13 @@ SESSION_PLAYS = Table(
 # A session lies in the week in which it ends.
 SESSIONS = Table(
     "listening_sessions",
-    {"listener_id": "bigint", "session_start": "timestamp", "session_end": "timestamp", "plays": "bigint", WEEK: "date"},
+    {
+        "listener_id": "bigint",
+        "session_start": "timestamp",
+        "session_end": "timestamp",
+        "plays": "bigint",
+        WEEK: "date",
+    },
     key=("listener_id", "session_end"),
     partition_date=WEEK,
 )
@@ -40,12 +46,15 @@ def _revise_sessions(added: DataFrame, store: Store) -> Revision:
     touched = distinct_dates(added, WEEK)
     weeks = {*touched, *(week for week in store.dates(SESSIONS) if week >= touched[0] - timedelta(weeks=1))}
     stored = store.read(SESSIONS, weeks).drop(WEEK)
-    singles = added.selectExpr("listener_id", "played_at_utc as session_start", "played_at_utc as session_end", "1L as plays")
+    time = F.col("played_at_utc")
+    singles = added.select("listener_id", time, time, F.lit(1)).toDF(*stored.columns)
     merged = merge_sessions(stored.join(added, "listener_id", "left_semi").unionByName(singles))
     return Revision(replace_listeners(stored, merged, added).withColumn(WEEK, utc_week("session_end")), weeks)
 
 
-def stream_listening_sessions(polls: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def stream_listening_sessions(
+    polls: DataFrame, store: Store, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `SESSIONS`, open ones included. A late play extends a session or bridges two into one."""
 
     def record(batch: DataFrame) -> None:

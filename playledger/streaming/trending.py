@@ -41,10 +41,12 @@ def _revise_counts(added: DataFrame, store: Store) -> Revision:
     weeks = distinct_dates(in_windows(dated.select("day").distinct()), WEEK)
     gained = in_windows(dated.groupBy("day", "artist_id").agg(F.count("*").alias("plays")))
     parts = store.read(WINDOW_COUNTS, weeks).unionByName(gained)
-    return Revision(parts.groupBy("window_start", "artist_id").agg(F.sum("plays").alias("plays"), F.min(WEEK).alias(WEEK)), weeks)
+    return Revision(parts.groupBy(*WINDOW_COUNTS.key, WEEK).agg(F.sum("plays").alias("plays")), weeks)
 
 
-def stream_trending_artists(polls: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def stream_trending_artists(
+    polls: DataFrame, store: Store, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `WINDOW_COUNTS`: every lead artist's plays in the seven days from each UTC midnight."""
 
     def count(batch: DataFrame) -> None:

@@ -19,7 +19,7 @@ DEVICE_NAMES = ["Phone", "phone", "Phone ", "TV", "Car", "", "🎧" * 100, "d" *
 RELEASE_DATES = ["1999", "1999-03", "2020-02-29", "1500", "0000", "", "1999-02-30", "1999-13", "1999-3-4", "1999\n"]
 BAD_TIMES = [None, "", "n/a", "2024-04-01", "2024-04-01T10:00:00", "2024-02-30T10:00:00Z", "2024-04-01T24:00:00Z"]
 RANGES = ["short_term", "medium_term", "long_term"]
-ANCHORS = [datetime(2024, 3, 1), datetime(2024, 3, 10, 6), datetime(2024, 4, 1), datetime(2024, 4, 2), datetime(2024, 4, 6)]
+ANCHORS = [datetime(2024, *when) for when in [(3, 1), (3, 10, 6), (4, 1), (4, 2), (4, 6)]]
 
 
 class _Maker(random.Random):
@@ -55,7 +55,8 @@ class _Maker(random.Random):
         return {"id": self.one_of(ARTIST_IDS, chance), "name": self.one_of(NAMES), "images": self.images()}
 
     def track(self) -> dict:
-        album = {"id": "al", "name": self.one_of(NAMES), "release_date": self.one_of(RELEASE_DATES), "images": self.images()}
+        released = self.one_of(RELEASE_DATES)
+        album = {"id": "al", "name": self.one_of(NAMES), "release_date": released, "images": self.images()}
         link = self.randrange(12)
         chained = [{"id": f"link{link}"}, {"id": f"link{link - 1}" if link % 6 else "a" if link else None}]
         return {
@@ -83,7 +84,8 @@ class _Maker(random.Random):
 
         def item() -> dict:
             context = self.maybe({"type": self.one_of(["album", "playlist"])})
-            return {"played_at": self.played_at(self.time() + later), "context": context, "track": self.maybe(self.track())}
+            played_at = self.played_at(self.time() + later)
+            return {"played_at": played_at, "context": context, "track": self.maybe(self.track())}
 
         return {"items": self.several(item, [0, 3, 20, 50, 51])}
 

@@ -54,7 +54,8 @@ def _arrow(schema: str, rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: list[dict] | list[tuple]) -> DataFrame:
     names = StructType.fromDDL(schema).names
-    return spark.createDataFrame(_arrow(schema, [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows]))
+    named = [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows]
+    return spark.createDataFrame(_arrow(schema, named))
 
 
 def feed_frame(spark: SparkSession, feed: Feed, *responses: dict) -> DataFrame:

@@ -51,7 +51,8 @@ def test_progress_equals_exact_half_even_rounding(spark):
     pairs = [(progress, duration) for progress in range(-300, 210_001, 100) for duration in (200_000, 180_000, 7)]
     pairs += [(2**63 - 1, 2**62), (1, 0), (None, 5), (5, None)]
     percent = tracks.progress_percent(F.col("progress"), F.col("duration"))
-    for progress, duration, found in rows_of(frame(spark, "progress bigint, duration bigint", pairs).select("*", percent)):
+    inputs = frame(spark, "progress bigint, duration bigint", pairs)
+    for progress, duration, found in rows_of(inputs.select("*", percent)):
         defined = progress is not None and duration
         assert found == (float(round(Fraction(100 * progress, duration), 1)) if defined else None)
 

@@ -32,7 +32,8 @@ def test_a_reply_without_tags_is_final_but_a_missing_reply_is_not(store):
     hear(store, ("1", "Empty"), ("2", "Error"), ("3", "Unanswered"))
     enrich(store, reply(1, "Empty"), reply(2, "Error", toptags=None), reply(3, "unanswered", "wrong case"))
     assert enrich(store, *(reply(4, name, "rock") for name in ("Empty", "Error", "Unanswered"))) == 1
-    assert rows_of(store.read(ARTIST_GENRES), "artist_id", "genre") == [("1", "unknown"), ("2", "unknown"), ("3", "rock")]
+    expected = [("1", "unknown"), ("2", "unknown"), ("3", "rock")]
+    assert rows_of(store.read(ARTIST_GENRES), "artist_id", "genre") == expected
 
 
 def test_namesakes_share_tags_and_a_renamed_artist_gets_those_of_both_names(store):

@@ -41,11 +41,13 @@ def test_labels_spread_by_majority_and_names_by_one_step(spark):
     edges = graph.both_directions(frame(spark, EDGES, [(0, 3), (1, 3), (2, 3), (3, 4), (3, 5), (4, 5), (5, 6), (7, 8)]))
     seeds = frame(spark, "node int, label int", [(0, 10), (1, 20), (2, 20), (2, 30)])
     assert rows_of(graph.spread(seeds, edges, relay=True)) == [(3, 20, 1), (4, 20, 2), (5, 20, 2), (6, 20, 3)]
-    assert rows_of(graph.spread(seeds.where("label < 30"), edges, relay=False)) == [(3, 0, 1), (4, 3, 2), (5, 3, 2), (6, 5, 3)]
+    by_name = graph.spread(seeds.where("label < 30"), edges, relay=False)
+    assert rows_of(by_name) == [(3, 0, 1), (4, 3, 2), (5, 3, 2), (6, 5, 3)]
 
 
 def test_label_propagation_separates_weakly_linked_cliques(spark):
     cliques = [range(5), range(5, 10), range(10, 12), range(12, 13)]
     edges = [(a, b, 10) for clique in cliques for a in clique for b in clique if a < b] + [(4, 5, 1)]
-    labels = graph.label_propagation(nodes(spark, 13), graph.both_directions(frame(spark, f"{EDGES}, weight int", edges)))
+    links = graph.both_directions(frame(spark, f"{EDGES}, weight int", edges))
+    labels = graph.label_propagation(nodes(spark, 13), links)
     assert rows_of(labels) == [(node, clique[0]) for clique in cliques for node in clique]

@@ -4,8 +4,11 @@ import pytest
 
 from playledger.model.feeds import PLAY_POLLS
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, RECENTLY_PLAYED
+from playledger.plans.compaction import compact
 from playledger.plans.history import HistoryLoad, ingest_history, refresh_recent_plays, replay_history
 from playledger.plans.quarantine import rejects_of
+from playledger.plans.summaries import history_index
+from playledger.sources import store as store_module
 from tests.builders import at, feed_frame, item, response
 from tests.compare import rows_of
 
@@ -41,6 +44,27 @@ def test_the_earliest_fetch_decides_a_plays_track_and_a_stored_play_never_change
     assert plays_in(store) == [(1, at(days=-365), "old"), (1, at(), "y")]
 
 
+def test_an_index_spares_old_dates_but_misses_no_stored_play(spark, store, monkeypatch):
+    def load(*times_by_listener):
+        responses = [response(n, n, items=[item(time) for time in times]) for n, times in enumerate(times_by_listener)]
+        return ingest_history(polls(spark, *responses), store).new_plays
+
+    beyond_index, dormant = at(days=-100), [at(days=-400), at(days=-300)]
+    load([beyond_index, *(at(minute) for minute in range(60))], dormant)
+    history_index(store)
+    searched, find_dates = [], store_module.distinct_dates
+
+    def record_dates(rows, column):
+        searched.append(find_dates(rows, column))
+        return searched[-1]
+
+    monkeypatch.setattr(store_module, "distinct_dates", record_dates)
+    assert load([at(59), at(20.5), at(70)], [*dormant, at(days=-500)], [at(days=-9)]) == 4
+    compact(store, LISTENING_HISTORY)
+    assert load([at(70), at(10), beyond_index, at(days=-99)], [at(days=-500)]) == 1
+    assert searched == [[], [beyond_index.date(), at(days=-99).date(), at().date()]]
+
+
 def test_items_without_a_time_are_set_aside_once(spark, store):
     poll = response(1, items=[item("n/a"), item(at()), None])
     for _ in range(2):

@@ -90,7 +90,8 @@ def test_every_line_is_stored_once_in_its_typed_table_or_the_quarantine(spark, s
     for _ in range(2):
         load_landed_lines(lines(spark, [SOUND, "{", SOUND, "{}"]), store)
     assert rows_of(store.read(RESPONSE_TABLES[QUEUE_POLLS]), "line_id", "listener_id") == [(0, 2), (2, 2)]
-    assert rows_of(store.read(DAMAGED_LINES), "line_id", "status", "body") == [(1, "malformed", "{"), (3, "invalid", "{}")]
+    quarantined = rows_of(store.read(DAMAGED_LINES), "line_id", "status", "body")
+    assert quarantined == [(1, "malformed", "{"), (3, "invalid", "{}")]
     assert all(store.exists(table) for table in RESPONSE_TABLES.values())
 
 

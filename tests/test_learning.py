@@ -72,7 +72,7 @@ def test_recommendations_are_new_to_the_listener_and_beat_popularity(spark, larg
 
 def test_a_listener_who_has_heard_nearly_everyone_gets_those_who_are_left(spark):
     heard = {1: "abcd", 2: "abc", 3: "a", 4: [None]}
-    rows = [play(listener, at(days=n), artist_id=artist) for listener in heard for n, artist in enumerate(heard[listener])]
+    rows = [play(listener, at(days=n), artist_id=name) for listener in heard for n, name in enumerate(heard[listener])]
     found = recommend_artists(history_frame(spark, rows), count=2)
     assert rows_of(found.drop("score")) == [(2, 1, "d"), (3, 1, "b"), (3, 2, "c")]
 
@@ -125,7 +125,8 @@ def test_an_artists_own_genres_do_not_inform_its_prediction(spark, artist):
 def test_skips_are_predicted_better_than_chance(spark, large_archive):
     found = models.predict_skips(spark, large_archive)
     judged = """SELECT listener_id, played_at_utc, 2 * gap_ms < duration_ms AS skipped FROM steps
-        WHERE duration_ms > 0 AND gap_ms <= 1800000 AND played_at_date_utc > (SELECT max(played_at_date_utc) - 14 FROM steps)"""
+        WHERE duration_ms > 0 AND gap_ms <= 1800000
+          AND played_at_date_utc > (SELECT max(played_at_date_utc) - 14 FROM steps)"""
     assert_matches_sql(found.drop("probability"), statement(judged), large_archive)
     scored = found.select("skipped", "probability").toPandas()
     assert scored.probability.between(0, 1).all() and area_under_roc(scored.skipped, scored.probability) >= 0.7
@@ -133,15 +134,17 @@ def test_skips_are_predicted_better_than_chance(spark, large_archive):
 
 def test_skip_probabilities_ignore_held_out_outcomes(spark, small_archive):
     history = read_history(spark, small_archive)
-    all_skipped = F.when(played_before(holdout_start(history)), F.col("duration_ms")).otherwise(F.col("duration_ms") * 10**7)
-    first, second = (predict_skips(rows).drop("skipped") for rows in (history, history.withColumn("duration_ms", all_skipped)))
+    stretch = F.when(played_before(holdout_start(history)), 1).otherwise(10**7)
+    all_skipped = history.withColumn("duration_ms", F.col("duration_ms") * stretch)
+    first, second = (predict_skips(rows).drop("skipped") for rows in (history, all_skipped))
     assert_same_rows(rows_of(first), rows_of(second))
 
 
 def test_lapses_are_predicted_better_than_chance(spark, large_archive, plays):
     found = models.predict_listener_lapse(spark, large_archive).toPandas().set_index("listener_id")
     last_seen, later = plays[~plays.held_out].groupby("listener_id").day.max(), plays[plays.held_out]
-    assert found.days_silent.to_dict() == {listener: (later.day.min() - day).days for listener, day in last_seen.items()}
+    start = later.day.min()
+    assert found.days_silent.to_dict() == {listener: (start - day).days for listener, day in last_seen.items()}
     assert (found.lapsed != found.index.isin(later.listener_id)).all()
     assert area_under_roc(found.lapsed, found.probability.to_numpy()) >= 0.8
 

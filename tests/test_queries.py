@@ -10,7 +10,9 @@ import pytest
 from playledger import queries
 from tests.compare import assert_matches_sql
 
-_MODULES = [importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
+_MODULES = [
+    importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+]
 
 QUERIES = {
     name: function
@@ -34,11 +36,12 @@ def _check(spark, name, archive):
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected cases, started a few at a time, since one small query leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["name"], case["archive"]) for case in selected]
     threads = ThreadPoolExecutor(4)
     yield {
-        (case["name"], case["archive"]): threads.submit(_check, spark, case["name"], request.getfixturevalue(case["archive"]))
-        for case in cases
+        (name, archive): threads.submit(_check, spark, name, request.getfixturevalue(archive))
+        for name, archive in cases
     }
     threads.shutdown(cancel_futures=True)
 

@@ -8,6 +8,7 @@ from playledger.model.feeds import FEEDS, TOP_ARTIST_PAGES
 from playledger.model.tables import ARTIST_GENRES, CURRENT_PLAYBACK, TABLE_REFRESH_LOG, TABLES
 from playledger.plans.history import HistoryLoad
 from playledger.plans.landed import DAMAGED_LINES
+from playledger.plans.quarantine import rejection_counts
 from playledger.plans.run import run
 from playledger.sources.store import Store
 from tests.builders import at, feed_frame, iso, item, reply, response, track
@@ -54,11 +55,28 @@ def test_an_ordinary_run_skips_the_rankings_and_can_be_repeated_or_replayed(feed
     assert contents(store) == after_one_run
 
 
+def test_one_listeners_bad_responses_are_set_aside_and_block_nobody_else(spark, feeds, store):
+    bad = {
+        "play_polls": response(11, 2, items=[item("n/a")]),
+        "top_track_pages": response(12, 2, items=[track(None, "x"), track("t", "x")], **FIRST_PAGE),
+        "device_polls": response(13, 2, devices=[{"name": "TV"}] * 2),
+    }
+    mixed = {feed: feeds[feed].union(feed_frame(spark, feed, bad[feed.name])) for feed in FEEDS if feed.name in bad}
+    run(feeds | mixed, store, TUESDAY, full=True)
+    assert [len(rows) for rows in contents(store).values()] == [1] * 8 + [2]
+    assert rows_of(rejection_counts(store)) == [
+        ("available_devices", "key: unique", 1),
+        ("listening_history", "played_at_utc: not_null", 1),
+        ("top_tracks", "track_id: not_null", 2),
+    ]
+
+
 def test_a_failed_run_keeps_its_finished_stages_and_is_completed_by_the_next(spark, feeds, store):
     cut_off = feeds[TOP_ARTIST_PAGES].where(F.raise_error("rate limited").isNull())
     with pytest.raises(Exception, match="rate limited"):
         run(feeds | {TOP_ARTIST_PAGES: cut_off}, store, at())
-    assert existing(store) == ["recently_played", "listening_history", "artist_genres", "top_tracks", "table_refresh_log"]
+    finished = ["recently_played", "listening_history", "artist_genres", "top_tracks", "table_refresh_log"]
+    assert existing(store) == finished
     assert rows_of(store.read(ARTIST_GENRES), "artist_id") == [("played",)]
 
     assert run(feeds, Store(spark, store.root), at(10)).history.new_plays == 0

@@ -1,5 +1,6 @@
 """Properties of the plans that only matter at scale, and so would otherwise break unnoticed."""
 
+import inspect
 import re
 
 import pytest
@@ -22,7 +23,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
-READ_ONLY = [name for name, query in QUERIES.items() if query.__module__ in {m.__name__ for m in (audits, boards, reports)}]
+READ_ONLY = [name for name, query in QUERIES.items() if inspect.getmodule(query) in (audits, boards, reports)]
 
 
 def plan_of(frame):
@@ -67,7 +68,8 @@ def test_unused_parts_of_nested_tracks_are_not_read(configured, awkward_archive,
 
 @pytest.mark.parametrize("query", [steps.latest_plays, reports.artist_top_listeners, boards.queue_summary])
 def test_limits_per_group_apply_before_the_shuffle(spark, awkward_archive, query):
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(query(spark, awkward_archive)))
+    plan = plan_of(query(spark, awkward_archive))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_a_hot_listener_is_sorted_in_many_tasks(configured):
@@ -79,15 +81,16 @@ def test_a_hot_listener_is_sorted_in_many_tasks(configured):
 
 def test_spark_can_split_a_hot_key_that_is_joined_to_its_summary(configured):
     history = skewed_history(configured(AS_IF_LARGE))
-    joined = join_summary(history, history.groupBy("artist_id").count(), "artist_id").agg(F.max(F.col("count") + F.col("duration_ms")))
-    joined.collect()
+    joined = join_summary(history, history.groupBy("artist_id").count(), "artist_id")
+    joined.toArrow()
     assert "skew=true" in plan_of(joined)
 
 
 @pytest.mark.parametrize("report", [genres.listener_genre_mix, genres.weekly_genre_trends])
 def test_spark_can_split_a_hot_artist_that_is_joined_to_genres(configured, report):
     spark = configured(AS_IF_LARGE)
-    result = report(skewed_history(spark), table_frame(spark, ARTIST_GENRES, [("star", None, "pop"), ("7", None, "rock")]))
+    tags = table_frame(spark, ARTIST_GENRES, [("star", None, "pop"), ("7", None, "rock")])
+    result = report(skewed_history(spark), tags)
     result.toArrow()
     assert re.search(r"skew=true\) \[artist_id", plan_of(result))
 

@@ -27,7 +27,8 @@ def test_closest_sets_equal_brute_force_with_huge_sets_and_an_omnivore(spark, mo
 
     expected = []
     for name, own in sets.items():
-        partners = [(other, *likeness(own, sets[other])) for other in sets if other != name and len(own & sets[other]) > 1]
+        others = [other for other in sets if other != name and len(own & sets[other]) > 1]
+        partners = [(other, *likeness(own, sets[other])) for other in others]
         partners.sort(key=lambda partner: (-partner[2], -partner[1], partner[0]))
         expected += [(name, *partner, position) for position, partner in enumerate(partners[:4], start=1)]
     assert_same_rows(rows_of(overlap.closest_sets(memberships(spark, sets), 4, block_rows)), expected)

@@ -48,8 +48,10 @@ def test_a_listeners_ranking_is_replaced_whole_or_not_at_all(spark, store):
     store.append(TOP_ARTISTS, table_frame(spark, TOP_ARTISTS, [(n, "long_term", 7, None, "old") for n in range(1, 6)]))
     sound, null_id, empty = page(1, 1, 0, "new"), page(2, 2, 0, "new", None), page(3, 3, 0)
     overlapping = [page(4, 4, 0, "x", "y"), page(5, 4, 1, "z")]
-    refresh_ranking(ARTIST_RANKING, feed_frame(spark, TOP_ARTIST_PAGES, sound, null_id, empty, *overlapping), at(), store)
-    assert rows_of(store.read(TOP_ARTISTS), "listener_id", "artist_id") == [(1, "new"), *((n, "old") for n in range(2, 6))]
+    pages = feed_frame(spark, TOP_ARTIST_PAGES, sound, null_id, empty, *overlapping)
+    refresh_ranking(ARTIST_RANKING, pages, at(), store)
+    expected = [(1, "new"), *((n, "old") for n in range(2, 6))]
+    assert rows_of(store.read(TOP_ARTISTS), "listener_id", "artist_id") == expected
     reasons = store.read(rejects_of(TOP_ARTISTS)).groupBy("reason").count()
     assert rows_of(reasons) == [("artist_id: not_null", 2), ("key: unique", 3)]
 

@@ -97,7 +97,8 @@ def test_single_dates_are_read_and_replaced_without_opening_the_others(spark, st
 
 
 def test_an_export_is_read_in_place_and_never_changed(spark, store, tmp_path):
-    export = Path(write_archive(tmp_path, {"listening_history": [play(1, at(), duration_ms=90_000)]}), "listening_history.parquet")
+    write_archive(tmp_path, {"listening_history": [play(1, at(), duration_ms=90_000)]})
+    export = tmp_path / "listening_history.parquet"
     original = export.read_bytes()
     store.create_if_absent(LISTENING_HISTORY, str(export))
     assert store.append_unseen(LISTENING_HISTORY, history_frame(spark, [play(1, at()), play(1, at(5))])) == 1
@@ -151,10 +152,13 @@ def test_a_job_that_finishes_early_does_not_change_its_table_if_one_before_it_fa
         assert staged.wait(120)
         raise RuntimeError("rate limited")
 
+    def add_genre(turn):
+        turn.append(ARTIST_GENRES, genres(spark, ROCK))
+
     def fill_queue(turn):
-        Store(spark, store.root).after(staged.set).after(turn.settled).append(PLAY_QUEUE, table_frame(spark, PLAY_QUEUE, [(1, 1)]))
+        store.after(staged.set).after(turn.settled).append(PLAY_QUEUE, table_frame(spark, PLAY_QUEUE, [(1, 1)]))
 
     with pytest.raises(RuntimeError, match="rate limited"):
-        side_by_side(store, lambda turn: turn.append(ARTIST_GENRES, genres(spark, ROCK)), fail_once_the_next_job_is_ready, fill_queue)
+        side_by_side(store, add_genre, fail_once_the_next_job_is_ready, fill_queue)
     assert rows_of(store.read(ARTIST_GENRES)) == [ROCK]
     assert not store.exists(PLAY_QUEUE) and not loads_on_disk(store, PLAY_QUEUE)

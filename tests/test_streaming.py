@@ -65,7 +65,8 @@ def test_a_late_poll_does_not_bring_back_a_cleared_player(deliver, store):
 
 def test_a_late_device_list_counts_if_all_newer_ones_were_unusable(deliver, store):
     job = partial(player.stream_player_state, DEVICES)
-    deliver(job, DEVICES.feed, [response(1, devices=[{"name": "Old"}]), response(8, devices=[]), response(9, devices=[None])])
+    unusable = [response(8, devices=[]), response(9, devices=[None])]
+    deliver(job, DEVICES.feed, [response(1, devices=[{"name": "Old"}]), *unusable])
     deliver(job, DEVICES.feed, [response(10, fetched_at=at(5), devices=[{"name": "Late"}])])
     assert rows_of(store.read(DEVICES.table), "device_name") == [("Late",)]
     assert store.read(rejects_of(DEVICES.table)).count() == 1
@@ -73,7 +74,8 @@ def test_a_late_device_list_counts_if_all_newer_ones_were_unusable(deliver, stor
 
 def test_an_artists_second_name_is_tagged_after_a_restart(spark, deliver, store):
     def heard_as(name):
-        return [response(1, items=[item(None, artists=[{"id": artist_id, "name": name}]) for artist_id in ("new", "settled")])]
+        items = [item(None, artists=[{"id": artist_id, "name": name}]) for artist_id in ("new", "settled")]
+        return [response(1, items=items)]
 
     store.append(ARTIST_GENRES, table_frame(spark, ARTIST_GENRES, [("settled", "S", "unknown")]))
     replies = feed_frame(spark, ARTIST_TAGS, reply(1, "First", "rock"), reply(2, "Second", "Rock", "pop"))
@@ -124,7 +126,12 @@ def test_totals_count_once_after_a_failure_between_the_ledger_and_the_result(del
     "job, feed, result, sql",
     [
         (hourly.stream_hourly_listening, PLAY_POLLS, hourly.hourly_listening, streams_sql.STREAM_HOURLY_LISTENING_SQL),
-        (trending.stream_trending_artists, PLAY_POLLS, trending.trending_artists, streams_sql.STREAM_TRENDING_ARTISTS_SQL),
+        (
+            trending.stream_trending_artists,
+            PLAY_POLLS,
+            trending.trending_artists,
+            streams_sql.STREAM_TRENDING_ARTISTS_SQL,
+        ),
         (
             sessions.stream_listening_sessions,
             PLAY_POLLS,
@@ -140,7 +147,7 @@ def test_totals_count_once_after_a_failure_between_the_ledger_and_the_result(del
     ],
     ids=["hourly", "trending", "sessions", "handoffs"],
 )
-def test_shuffled_and_overlapping_deliveries_give_the_batch_result(spark, deliver, store, awkward_archive, job, feed, result, sql):
+def test_any_order_of_delivery_gives_the_batch_result(spark, deliver, store, awkward_archive, job, feed, result, sql):
     responses = read_feed(spark, awkward_archive, feed)
     for shares in ([0], [0, 1, 2], [3, 4, 5, 6], [7, 1]):
         deliver(job, feed, responses.where(F.pmod(F.hash("response_id"), F.lit(8)).isin(shares)))
