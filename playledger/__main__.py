@@ -1,18 +1,24 @@
 """The jobs on the command line, for `python -m playledger` and for spark-submit."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
+from typing import get_args
 
-from playledger.model.tables import TABLES
+from playledger.model.tables import LISTENING_HISTORY, TABLES
+from playledger.plans.adoption import adopt_export
 from playledger.plans.compaction import compact
+from playledger.plans.dashboard import SQL_TYPES, publish_history
 from playledger.plans.history import replay_history
 from playledger.plans.quarantine import rejection_counts
 from playledger.plans.run import run, run_landed, table_sizes
 from playledger.plans.summaries import history_index
 from playledger.session import build_session
 from playledger.sources.archive import read_feeds
+from playledger.sources.database import Database, Mode
 from playledger.sources.store import Store
 
 _TABLES = {table.name: table for table in TABLES}
@@ -30,16 +36,22 @@ def _replay(store: Store, _: argparse.Namespace) -> None:
 
 
 def _adopt(store: Store, options: argparse.Namespace) -> None:
-    table = _TABLES[options.table]
-    if store.exists(table):
-        raise SystemExit(f"{table.name} already exists")
-    store.create_if_absent(table, export=options.export)
+    adopt_export(store, _TABLES[options.table], options.export)
 
 
 def _compact(store: Store, options: argparse.Namespace) -> None:
     table = _TABLES[options.table]
-    recent = options.since and table.partition_date
-    compact(store, table, [day for day in store.dates(table) if day >= options.since] if recent else None)
+    only_recent = options.since and table.partition_date
+    compact(store, table, [day for day in store.dates(table) if day >= options.since] if only_recent else None)
+
+
+def _publish(store: Store, options: argparse.Namespace) -> None:
+    target = json.loads(options.target.read_text())
+    database = Database(store.spark, target["url"], target.get("properties", {}))
+    plays = store.read(LISTENING_HISTORY)
+    if options.since:
+        plays = plays.where(plays[LISTENING_HISTORY.partition_date] >= options.since)
+    publish_history(plays, database, options.mode, SQL_TYPES | target.get("types", {}))
 
 
 def _index(store: Store, _: argparse.Namespace) -> None:
@@ -90,6 +102,11 @@ def _parser() -> argparse.ArgumentParser:
     compacting.add_argument("table", choices=_TABLES)
     compacting.add_argument("--since", type=date.fromisoformat, help="leave earlier dates of the history alone")
 
+    publishing = command("publish", _publish, "write the history to a SQL database")
+    publishing.add_argument("target", type=Path, help="JSON file with the JDBC url, and any properties and types")
+    publishing.add_argument("--mode", choices=get_args(Mode), default="append", help="what to do if the table exists")
+    publishing.add_argument("--since", type=date.fromisoformat, help="send only the plays from this date on")
+
     listing = command("superseded", _superseded, "list the folders that only old versions of a table use")
     listing.add_argument("table", choices=_TABLES)
     listing.add_argument("--keep", type=int, default=2, help="number of versions to keep readable")

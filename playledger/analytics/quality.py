@@ -20,7 +20,7 @@ from playledger.model.feeds import (
 )
 from playledger.model.tables import ARTIST_GENRES, AVAILABLE_DEVICES, LISTENING_HISTORY, TOP_ARTISTS, TOP_TRACKS, Table
 from playledger.operators import flatten
-from playledger.operators.constraints import column_rules, primary_key_violations
+from playledger.operators.constraints import column_rules, primary_key_violations, rule_tallies, violation_report
 from playledger.operators.joins import join_summary, union_all
 from playledger.operators.ordering import with_running
 from playledger.operators.plays import timed
@@ -49,30 +49,19 @@ def incoming_key_violations(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     return primary_key_violations(rows, ["table_name", "listener_id", "key_text"])
 
 
-def rule_violations(entries: DataFrame, table: Table, columns: list[str]) -> DataFrame:
+def _entry_violations(entries: DataFrame, table: Table, columns: list[str]) -> DataFrame:
     """One row per rule on the `columns`, counting the flattened entries that break it.
 
     Counts are taken per response and divided by its number of deliveries, which spares shuffling the
     entries themselves to drop the repeats.
     """
     rules = column_rules(table, columns)
-    tallies = {"checked": F.lit(True), **{f"broken_{number}": rule.broken for number, rule in enumerate(rules)}}
+    tallies = rule_tallies(rules)
     per_response = entries.groupBy("response_id").agg(
-        F.count_if(F.col("position") == 1).alias("deliveries"),
-        *(F.count_if(condition).alias(name) for name, condition in tallies.items()),
+        F.count_if(F.col("position") == 1).alias("deliveries"), *(tally.alias(name) for name, tally in tallies.items())
     )
     totals = per_response.selectExpr(*(f"coalesce(sum({name} div deliveries), 0) as {name}" for name in tallies))
-    report = [
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.rule).alias("rule"),
-            F.col("checked").alias("checked_rows"),
-            F.col(f"broken_{number}").alias("violations"),
-        )
-        for number, rule in enumerate(rules)
-    ]
-    return totals.select(F.inline(F.array(*report)))
+    return violation_report(totals, table, rules)
 
 
 def incoming_column_violations(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -86,7 +75,7 @@ def incoming_column_violations(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
         (flatten.flatten_devices(feeds[DEVICE_POLLS]), AVAILABLE_DEVICES, ["device_name"]),
         (genres, ARTIST_GENRES, ["genre"]),
     ]
-    return union_all(rule_violations(*check) for check in checks)
+    return union_all(_entry_violations(*check) for check in checks)
 
 
 def _as_text(value: Column, data_type: str) -> Column:

@@ -1,6 +1,6 @@
 """The types, keys, required values and length limits of stored tables, none of which Parquet enforces."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -72,3 +72,22 @@ def with_fault(rows: DataFrame, table: Table) -> DataFrame:
 def primary_key_violations(rows: DataFrame, key: Iterable[str]) -> DataFrame:
     """The keys that more than one row holds, with their `row_count`."""
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+
+
+def rule_tallies(rules: Sequence[ColumnRule]) -> dict[str, Column]:
+    """Named aggregates that count all rows, and those that break each rule."""
+    return {"checked": F.count("*"), **{f"{column}_{rule}": F.count_if(broken) for column, rule, broken in rules}}
+
+
+def violation_report(totals: DataFrame, table: Table, rules: Sequence[ColumnRule]) -> DataFrame:
+    """A single row of `rule_tallies` as one row per rule."""
+    rows = ", ".join(f"'{table.name}', '{column}', '{rule}', checked, {column}_{rule}" for column, rule, _ in rules)
+    report = totals.selectExpr(f"stack({len(rules)}, {rows})")
+    return report.toDF("table_name", "column_name", "rule", "checked_rows", "violations")
+
+
+def column_violations(rows: DataFrame, table: Table) -> DataFrame:
+    """How many rows break each of the table's column rules, from one pass."""
+    rules = column_rules(table)
+    totals = rows.agg(*(tally.alias(name) for name, tally in rule_tallies(rules).items()))
+    return violation_report(totals, table, rules)

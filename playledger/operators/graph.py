@@ -2,7 +2,7 @@
 
 Every step is a join and a partial aggregation, so a node with very many neighbours is never gathered
 in one place. Each iteration's result is written to the shared folder: plans stay short, and a lost
-executor costs one iteration at most. Inputs are read once per iteration, so materialize them first.
+executor costs one iteration at most.
 """
 
 from pyspark.sql import DataFrame
@@ -106,7 +106,8 @@ def spread(seeds: DataFrame, edges: DataFrame, relay: bool) -> DataFrame:
 
     At each `step`, from 1, every unreached neighbour of the last step's nodes takes the label that most
     of them offer, the least one on a tie. With `relay` a node goes on to offer the label it took, and
-    otherwise its own name. Returns the nodes reached, without the seeds.
+    otherwise its own name. Returns the nodes reached, without the seeds. The edges are read at every
+    step, so materialize them first.
     """
     frontier = seeds.select("node", "label")
     layers = [frontier.limit(0), frontier]

@@ -49,7 +49,8 @@ class Store:
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
         self._earlier_jobs: tuple[Callable[[], object], ...] = ()
-        # Written folders never change, so a scan of them, with its file listing, can be used again.
+        # Nothing that was written ever changes, so version files and scans, with their listings, are kept.
+        self._read_text = lru_cache(maxsize=32)(self._files.read_text)
         self._scan = lru_cache(maxsize=32)(self._new_scan)
 
     def after(self, wait_for_job: Callable[[], object]) -> Self:
@@ -71,7 +72,7 @@ class Store:
             number = int(newest.removesuffix(".json")) if newest else 0
         if number == 0:
             return Version()
-        return Version(**json.loads(self._files.read_text(self._version_path(table, number))))
+        return Version(**json.loads(self._read_text(self._version_path(table, number))))
 
     def exists(self, table: Table) -> bool:
         return self.version(table).number > 0

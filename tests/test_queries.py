@@ -1,34 +1,17 @@
 """Every query against its SQL: on ordinary data, on data full of oddities, and on no data at all."""
 
-import importlib
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from playledger import queries
+from tests.catalog import QUERIES, SQL
 from tests.compare import assert_matches_sql
 
-_MODULES = [
-    importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-]
-
-QUERIES = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and not module.__name__.endswith(("_sql", "workspace"))
-}
-SQL = {name: text for module in _MODULES for name, text in vars(module).items() if name.endswith("_SQL")}
-
 
 def _check(spark, name, archive):
     result = QUERIES[name](spark, archive)
-    if sql := SQL.get(f"{name.upper()}_SQL"):
-        assert_matches_sql(result, sql, archive)
+    if name in SQL:
+        assert_matches_sql(result, SQL[name], archive)
     else:
         result.collect()
 

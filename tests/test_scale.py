@@ -13,7 +13,7 @@ from playledger.operators.joins import join_summary
 from playledger.operators.sessions import with_next_play
 from playledger.queries import audits, boards, reports, steps
 from tests.builders import table_frame
-from tests.test_queries import QUERIES
+from tests.catalog import QUERIES
 
 # What a cluster does with tables too large to broadcast, at the size of a test.
 AS_IF_LARGE = {

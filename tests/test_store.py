@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, PLAY_QUEUE, TABLE_REFRESH_LOG, TABLES
 from playledger.operators.constraints import ConstraintViolation, conform_schema
+from playledger.plans.adoption import adopt_export
 from playledger.plans.compaction import compact, compact_and_report, require_same_rows
 from playledger.plans.parallel import side_by_side
 from playledger.sources.store import Store
@@ -100,7 +101,7 @@ def test_an_export_is_read_in_place_and_never_changed(spark, store, tmp_path):
     write_archive(tmp_path, {"listening_history": [play(1, at(), duration_ms=90_000)]})
     export = tmp_path / "listening_history.parquet"
     original = export.read_bytes()
-    store.create_if_absent(LISTENING_HISTORY, str(export))
+    adopt_export(store, LISTENING_HISTORY, str(export))
     assert store.append_unseen(LISTENING_HISTORY, history_frame(spark, [play(1, at()), play(1, at(5))])) == 1
     with pytest.raises(ValueError, match="compact it first"):
         compact(store, LISTENING_HISTORY, [date(2024, 4, 1)])
@@ -109,6 +110,14 @@ def test_an_export_is_read_in_place_and_never_changed(spark, store, tmp_path):
     assert export.read_bytes() == original and store.version(LISTENING_HISTORY).export is None
 
 
+def test_an_export_that_breaks_the_rules_is_not_adopted(store, tmp_path):
+    rows = [{"artist_id": "a", "genre": "rock"}] * 2 + [{"artist_id": "i" * 101}]
+    export = f"{write_archive(tmp_path, {'artist_genres': rows})}/artist_genres.parquet"
+    with pytest.raises(ConstraintViolation, match="artist_id: max_length.*genre: not_null.*key: unique"):
+        adopt_export(store, ARTIST_GENRES, export)
+    assert not store.exists(ARTIST_GENRES)
+
+
 def test_compaction_leaves_one_sorted_file_per_date_and_the_same_rows(spark, store):
     for load in range(3):
         plays = [play(load, at(7 * number % 50, days=number % 2), artist_id=f"a{load}") for number in range(20)]
