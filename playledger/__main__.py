@@ -10,7 +10,7 @@ from typing import get_args
 
 from playledger.model.tables import LISTENING_HISTORY, TABLES
 from playledger.plans.adoption import adopt_export
-from playledger.plans.compaction import compact
+from playledger.plans.compaction import compact, superseded_folders
 from playledger.plans.dashboard import SQL_TYPES, publish_history
 from playledger.plans.history import replay_history
 from playledger.plans.quarantine import rejection_counts
@@ -20,12 +20,17 @@ from playledger.session import build_session
 from playledger.sources.archive import read_feeds
 from playledger.sources.database import Database, Mode
 from playledger.sources.store import Store
+from playledger.streaming.landed import run_new_files
 
 _TABLES = {table.name: table for table in TABLES}
 
 
 def _run(store: Store, options: argparse.Namespace) -> None:
-    if options.landing:
+    if options.checkpoint:
+        if not options.landing:
+            raise SystemExit("--checkpoint needs --landing")
+        print(run_new_files(options.landing, store, options.checkpoint, options.as_of, options.full))
+    elif options.landing:
         print(run_landed(options.landing, store, options.as_of, options.full))
     else:
         print(run(read_feeds(store.spark, options.archive), store, options.as_of, options.full))
@@ -59,7 +64,7 @@ def _index(store: Store, _: argparse.Namespace) -> None:
 
 
 def _superseded(store: Store, options: argparse.Namespace) -> None:
-    for folder in store.superseded_folders(_TABLES[options.table], options.keep):
+    for folder in superseded_folders(store, _TABLES[options.table], options.keep):
         print(folder)
 
 
@@ -87,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     source = loading.add_mutually_exclusive_group(required=True)
     source.add_argument("--landing", help="folder of raw JSON lines, in subfolders kind=<feed>")
     source.add_argument("--archive", help="folder of typed responses, as <feed>.parquet")
+    loading.add_argument("--checkpoint", help="folder in which to remember the landed files that are done")
     loading.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
     loading.add_argument("--full", action="store_true", help="refresh the rankings whatever the weekday")
 

@@ -91,7 +91,7 @@ def collaboration_distance(polls: DataFrame) -> DataFrame:
     degrees = artists.union(edges.select("source")).groupBy("node").count()
     best_connected = degrees.orderBy(F.desc("count"), "node").limit(1)
     hub = materialize(best_connected.selectExpr("node", "cast(null as string) as label", "0 as step"))
-    reached = artists.join(graph.spread(hub, edges, relay=False).unionByName(hub), "node", "left")
+    reached = artists.join(graph.shortest_paths(hub, edges).unionByName(hub), "node", "left")
     return reached.selectExpr("node as artist_id", "step as distance", "label as via_artist_id")
 
 
@@ -99,7 +99,7 @@ def propagate_genres(polls: DataFrame, genres: DataFrame) -> DataFrame:
     """A suggested genre for each credited artist without one, passed on from collaborator to collaborator."""
     lineups = _lineups(polls)
     tagged = real_genres(genres).toDF("node", "label")
-    suggested = graph.spread(tagged, _collaborations(lineups), relay=True)
+    suggested = graph.spread_labels(tagged, _collaborations(lineups))
     untagged = _credited_artists(lineups).join(tagged, "node", "left_anti")
     suggested = untagged.join(suggested, "node", "left")
     return suggested.selectExpr("node as artist_id", "label as genre", "step as round_number")

@@ -5,6 +5,8 @@ in one place. Each iteration's result is written to the shared folder: plans sta
 executor costs one iteration at most.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,26 +103,47 @@ def _small_star(downhill: DataFrame) -> DataFrame:
     return joined.select(attached.alias("source"), F.col("least").alias("target")).distinct()
 
 
-def spread(seeds: DataFrame, edges: DataFrame, relay: bool) -> DataFrame:
-    """Spread the `label`s of seed nodes outwards, over distinct edges given in both directions.
+def shortest_paths(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """The other nodes that can be reached from the origins, each with its distance as `step`.
+
+    A node's `label` is the least of its neighbours that are one step nearer.
+    """
+
+    def offers(layer: DataFrame) -> DataFrame:
+        leaving = edges.join(layer.selectExpr("node as source"), "source")
+        return leaving.selectExpr("target as node", "source as label", "1 as votes")
+
+    return _breadth_first(origins, offers)
+
+
+def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """The `label` that each other node takes from the seeds, and the `step`, from 1, at which it does.
+
+    A node takes the label held by most of its neighbours as soon as any has one, and then passes it on.
+    """
+
+    def offers(layer: DataFrame) -> DataFrame:
+        leaving = edges.join(layer.selectExpr("node as source", "label"), "source")
+        return leaving.groupBy(F.col("target").alias("node"), "label").agg(F.count("*").alias("votes"))
+
+    return _breadth_first(seeds, offers)
+
+
+def _breadth_first(start: DataFrame, offers: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Reach nodes layer by layer. Each takes the label offered with most votes, the least one on a tie.
 
-    At each `step`, from 1, every unreached neighbour of the last step's nodes takes the label that most
-    of them offer, the least one on a tie. With `relay` a node goes on to offer the label it took, and
-    otherwise its own name. Returns the nodes reached, without the seeds. The edges are read at every
-    step, so materialize them first.
+    The offers must follow distinct edges that run in both directions and, as every step reads them, are
+    best materialized. A neighbour that was reached before then lies in one of the last two layers.
     """
-    frontier = seeds.select("node", "label")
-    layers = [frontier.limit(0), frontier]
+    layers = [start]
     while True:
-        offers = frontier.select(F.col("node").alias("source"), F.col("label" if relay else "node").alias("label"))
-        votes = edges.join(offers, "source").groupBy(F.col("target").alias("node"), "label").count()
-        # In an undirected graph, a neighbour that was reached before lies in one of the last two layers.
-        unreached = votes.join(union_all(layers[-2:]), "node", "left_anti")
-        chosen = first_row(unreached, ["node"], [F.desc("count"), "label"])
-        frontier, size = materialize_counted(chosen.select("node", "label", F.lit(len(layers) - 1).alias("step")))
-        layers.append(frontier)
+        # A reached node enters without votes, and so comes before every offer made to it.
+        contenders = union_all([offers(layers[-1]), *(layer.select("node") for layer in layers[-2:])])
+        winners = first_row(contenders, ["node"], [F.desc_nulls_first("votes"), "label"]).dropna(subset="votes")
+        layer, size = materialize_counted(winners.select("node", "label", F.lit(len(layers)).alias("step")))
+        layers.append(layer)
         if size == 0:
-            return union_all(layers[2:])
+            return union_all(layers[1:])
 
 
 def label_propagation(nodes: DataFrame, edges: DataFrame, max_iterations: int = 12) -> DataFrame:

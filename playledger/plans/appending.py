@@ -1,0 +1,31 @@
+"""Inserting rows only where their key is absent, which makes an append safe to repeat."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+
+from playledger.model.tables import Table
+from playledger.sources.store import Store
+
+
+def distinct_dates(rows: DataFrame, column: str) -> list[date]:
+    """The dates in a column. The calendar, not the number of rows, bounds how many are collected."""
+    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+
+
+def append_unseen(rows: DataFrame, table: Table, store: Store, maybe_stored: Column | str = "true") -> int:
+    """Append the rows whose key is not stored yet, and count them.
+
+    A partitioned table is searched only on the dates of the rows that are `maybe_stored`. The rows are
+    read several times for that, so cache them if they are costly.
+    """
+    if not store.exists(table):
+        return store.append(table, rows)
+    key = list(table.key)
+    if table.partition_date:
+        sought = rows.where(maybe_stored)
+        # An anti-join cannot broadcast its left side. The semi-join can, so a small batch shuffles no stored key.
+        stored = store.read(table, distinct_dates(sought, table.partition_date)).join(sought, key, "left_semi")
+    else:
+        stored = store.read(table)
+    return store.append(table, rows.join(stored, key, "left_anti"))

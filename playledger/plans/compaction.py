@@ -33,6 +33,14 @@ def compact(store: Store, table: Table, dates: Collection[date] | None = None) -
     store.rewrite(table, require_same_rows, dates)
 
 
+def superseded_folders(store: Store, table: Table, keep_versions: int = 2) -> list[str]:
+    """The folders that only versions before the last `keep_versions` use, for a retention job to delete."""
+    versions = [store.version(table, number) for number in range(1, store.version(table).number + 1)]
+    needed = {folder for version in versions[-max(keep_versions, 1) :] for folder in version.folders}
+    listed = {folder for version in versions for folder in version.folders}
+    return [store.path(table, folder) for folder in sorted(listed - needed)]
+
+
 def compact_and_report(store: Store, tables: Iterable[Table]) -> DataFrame:
     """Compact the tables. Per table and `play_date`, if it has dates: rows, artists and files before and after."""
     reports = []

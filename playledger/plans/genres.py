@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playledger.model.tables import ARTIST_GENRES, TOP_ARTISTS, TOP_TRACKS
 from playledger.operators.artists import dedupe_genres, known_artists, lookup_artist_tags, newest_replies
 from playledger.operators.constraints import broken_rule
+from playledger.plans.appending import append_unseen
 from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
 from playledger.plans.summaries import played_artists
@@ -28,7 +29,7 @@ def tag_artists(artists: DataFrame, replies: DataFrame, store: Store) -> int:
     with cached(looked_up.withColumn("reason", broken_rule(ARTIST_GENRES))) as judged:
         accepted = dedupe_genres(judged.where(F.col("reason").isNull()))
         _, added = side_by_side(
-            store, partial(set_aside, judged, ARTIST_GENRES), lambda turn: turn.append_unseen(ARTIST_GENRES, accepted)
+            store, partial(set_aside, judged, ARTIST_GENRES), partial(append_unseen, accepted, ARTIST_GENRES)
         )
     return added
 

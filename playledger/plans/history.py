@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, RECENTLY_PLAYED
 from playledger.operators.plays import PLAYS_PER_POLL, distinct_plays, latest_plays, new_plays, untimed_items
 from playledger.operators.snapshots import replace_listeners
+from playledger.plans.appending import append_unseen
 from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
 from playledger.plans.summaries import HISTORY_INDEX, history_index
@@ -47,13 +48,13 @@ def append_unseen_plays(plays: DataFrame, store: Store) -> int:
     recent as the listener's indexed ones, only the dates of the rare older plays are searched.
     """
     if not store.exists(HISTORY_INDEX):
-        return store.append_unseen(LISTENING_HISTORY, plays)
+        return append_unseen(plays, LISTENING_HISTORY, store)
     index = history_index(store)
     # A listener with fewer plays than the index has room for has no such row: the index holds them all.
     oldest = index.where(F.col("position") == PLAYS_PER_POLL).selectExpr("listener_id", "played_at_utc as indexed_from")
     with cached(new_plays(plays, index).join(oldest, "listener_id", "left")) as unindexed:
         maybe_stored = F.col("played_at_utc") < F.col("indexed_from")
-        return store.append_unseen(LISTENING_HISTORY, unindexed, maybe_stored)
+        return append_unseen(unindexed, LISTENING_HISTORY, store, maybe_stored)
 
 
 def merge_into_history(plays: DataFrame, store: Store) -> HistoryLoad:

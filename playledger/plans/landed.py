@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playledger.model.feeds import FEEDS, Feed
 from playledger.model.tables import Table
 from playledger.operators.ordering import first_row
+from playledger.plans.appending import append_unseen
 from playledger.plans.parallel import side_by_side
 from playledger.scratch import cached
 from playledger.sources.landing import LINE_KEY, OK, damaged_lines, parse_lines, responses_of
@@ -37,9 +38,5 @@ def first_deliveries(responses: DataFrame) -> DataFrame:
 
 def load_landed_lines(lines: DataFrame, store: Store) -> None:
     """Add each sound line to its feed's typed table, and every other line to the quarantine."""
-
-    def load(feed: Feed, responses: DataFrame, turn: Store) -> None:
-        turn.append_unseen(RESPONSE_TABLES[feed], responses)
-
     with landed_responses(lines, store) as feeds:
-        side_by_side(store, *(partial(load, feed, responses) for feed, responses in feeds.items()))
+        side_by_side(store, *(partial(append_unseen, feeds[feed], table) for feed, table in RESPONSE_TABLES.items()))

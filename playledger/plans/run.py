@@ -52,9 +52,9 @@ def run(
     refreshes the rankings on any weekday. `replay` reads no feed and only merges the stored recent plays
     into the history. `stop_after` ends the run once that table's stage is done.
 
-    Each stage changes its table all at once and can be repeated, so a run that stopped or failed is
-    finished by running it again. Tagging comes before the rankings: an artist known only from a new
-    ranking is tagged by the next run.
+    The stages compute side by side, but change their tables in order, each all at once. They can be
+    repeated, so a run that stopped or failed is finished by running it again. Tagging comes before the
+    rankings: an artist known only from a new ranking is tagged by the next run.
     """
     if full and replay:
         raise ValueError("a full run reads every feed and a replay reads none; choose one")
@@ -87,12 +87,17 @@ def _stages(feeds: Mapping[Feed, DataFrame], plays: DataFrame, as_of: datetime,
     return stages
 
 
-def run_landed(folder: str, store: Store, as_of: datetime, full: bool = False) -> RunReport:
-    """`run` on a landing folder of raw JSON files. Damaged lines are quarantined and change no table."""
-    with landed_responses(read_lines(store.spark, folder), store) as landed:
+def run_lines(lines: DataFrame, store: Store, as_of: datetime, full: bool = False) -> RunReport:
+    """`run` on raw JSON lines. Damaged lines are quarantined and change no table."""
+    with landed_responses(lines, store) as landed:
         return run({feed: first_deliveries(responses) for feed, responses in landed.items()}, store, as_of, full)
 
 
+def run_landed(folder: str, store: Store, as_of: datetime, full: bool = False) -> RunReport:
+    """`run_lines` on all files in a landing folder."""
+    return run_lines(read_lines(store.spark, folder), store, as_of, full)
+
+
 def table_sizes(store: Store, name: str = "row_count", tables: Sequence[Table] = TABLES) -> DataFrame:
     """One row per table with the number of rows it holds at the time of this call, 0 if it is absent."""
     names = F.explode(F.lit([table.name for table in tables])).alias("table_name")

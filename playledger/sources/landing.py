@@ -34,21 +34,29 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     lines.orderBy("kind", *LINE_KEY).select("kind", one_line).write.partitionBy("kind").text(folder)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a landing folder: `source` (the file), `line_id`, `kind` and `body`.
-
-    Lines are numbered within each block of a file, counting on from the block's byte offset, so the
-    numbers grow through the file and no task has to take a whole one.
-    """
-    placed = spark.read.text(folder, recursiveFileLookup=True).select(
+def located_lines(text: DataFrame) -> DataFrame:
+    """Each line of text files as `body`, with its `kind`, its file as `source` and the `block` it was read from."""
+    return text.select(
         F.regexp_extract("_metadata.file_path", ".*/kind=([^/]*)/", 1).alias("kind"),
         F.col("value").alias("body"),
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
     )
+
+
+def numbered_lines(located: DataFrame) -> DataFrame:
+    """Give freshly read lines a `line_id` that grows through their file.
+
+    Lines are counted within each block, on from the block's byte offset, so no task takes a whole file.
+    """
     in_block = F.row_number().over(Window.partitionBy("source", "block").orderBy("read_order"))
-    return placed.select("source", (F.col("block") + in_block).alias("line_id"), "kind", "body")
+    ordered = located.withColumn("read_order", F.monotonically_increasing_id())
+    return ordered.select("source", (F.col("block") + in_block).alias("line_id"), "kind", "body")
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a landing folder: `source`, `line_id`, `kind` and `body`."""
+    return numbered_lines(located_lines(spark.read.text(folder, recursiveFileLookup=True)))
 
 
 def is_json_object(body: Column) -> Column:

@@ -65,10 +65,13 @@ class Store:
             wait_for_job()
         return self
 
+    def path(self, table: Table, inside: str = "") -> str:
+        return f"{self.root}/{table.name}/{inside}"
+
     def version(self, table: Table, number: int | None = None) -> Version:
         """The table's current version, or an earlier one."""
         if number is None:
-            newest = self._files.last_name(self._path(table, "_versions/*.json"))
+            newest = self._files.last_name(self.path(table, "_versions/*.json"))
             number = int(newest.removesuffix(".json")) if newest else 0
         if number == 0:
             return Version()
@@ -121,22 +124,6 @@ class Store:
             self._publish(table, Version(old.number + 1, [*old.folders, *folders], old.export, old.absorbed, folders))
         return count
 
-    def append_unseen(self, table: Table, rows: DataFrame, maybe_stored: Column | str = "true") -> int:
-        """Add the rows whose key is not stored yet, so that repeating the call adds nothing.
-
-        A partitioned table is searched only on the dates of the rows that are `maybe_stored`. The rows
-        are read several times for that, so cache them if they are costly.
-        """
-        key = list(table.key)
-        if not self.exists(table):
-            return self.append(table, rows)
-        if not table.partition_date:
-            return self.append(table, rows.join(self.read(table), key, "left_anti"))
-        sought = rows.where(maybe_stored)
-        # An anti-join cannot broadcast its left side. The semi-join can, so a small batch shuffles no stored key.
-        stored = self.read(table, distinct_dates(sought, table.partition_date)).join(sought, key, "left_semi")
-        return self.append(table, rows.join(stored, key, "left_anti"))
-
     def replace(self, table: Table, rows: DataFrame, dates: Collection[date] | None = None, absorbed: int = 0) -> int:
         """Make `rows` the table's content, or its content on `dates`. They may be computed from the table."""
         old = self.version(table)
@@ -157,19 +144,12 @@ class Store:
             verify(rows, self._scan(table, folders))
         self._publish(table, Version(old.number + 1, [*kept, *folders], absorbed=old.absorbed))
 
-    def superseded_folders(self, table: Table, keep_versions: int = 2) -> list[str]:
-        """Folders that only versions before the last `keep_versions` use, for a retention job to delete."""
-        versions = [self.version(table, number) for number in range(1, self.version(table).number + 1)]
-        needed = {folder for version in versions[-max(keep_versions, 1) :] for folder in version.folders}
-        listed = {folder for version in versions for folder in version.folders}
-        return [self._path(table, folder) for folder in sorted(listed - needed)]
-
     def _new_scan(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
             nulls = ", ".join(f"cast(null as {data_type}) as {name}" for name, data_type in table.columns.items())
             return self.spark.sql(f"select {nulls} where false")
-        reader = self.spark.read.schema(f"{table.schema}, load string").option("basePath", self._path(table))
-        return reader.parquet(*(self._path(table, folder) for folder in folders)).selectExpr(*table.columns)
+        reader = self.spark.read.schema(f"{table.schema}, load string").option("basePath", self.path(table))
+        return reader.parquet(*(self.path(table, folder) for folder in folders)).selectExpr(*table.columns)
 
     def _stage_checked(self, table: Table, rows: DataFrame) -> tuple[tuple[str, ...], int]:
         """Stage and count rows, checking the table's rules in the same pass; raise if any is broken."""
@@ -190,7 +170,7 @@ class Store:
     @contextmanager
     def _staging(self, table: Table) -> Iterator[OwnFolder]:
         """A new folder for the block to fill. It is discarded if the block or an earlier job fails."""
-        load = self._files.new_folder(self._path(table), "load=")
+        load = self._files.new_folder(self.path(table), "load=")
         try:
             yield load
             self.settled()
@@ -212,15 +192,7 @@ class Store:
         self._files.create_text(self._version_path(table, version.number), json.dumps(asdict(version)))
 
     def _version_path(self, table: Table, number: int) -> str:
-        return self._path(table, f"_versions/{number:010d}.json")
-
-    def _path(self, table: Table, inside: str = "") -> str:
-        return f"{self.root}/{table.name}/{inside}"
-
-
-def distinct_dates(rows: DataFrame, column: str) -> list[date]:
-    """The dates in a column. The calendar, not the number of rows, bounds how many are collected."""
-    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
+        return self.path(table, f"_versions/{number:010d}.json")
 
 
 def _by_date(rows: DataFrame, table: Table) -> DataFrame:

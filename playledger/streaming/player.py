@@ -10,9 +10,10 @@ from playledger.functions.times import shift_time, utc_date, utc_week
 from playledger.model.tables import Table
 from playledger.operators.flatten import active_playback
 from playledger.operators.ordering import with_next
+from playledger.plans.appending import append_unseen, distinct_dates
 from playledger.plans.player import PlayerSnapshot, refresh_snapshot
 from playledger.scratch import cached
-from playledger.sources.store import Store, distinct_dates
+from playledger.sources.store import Store
 from playledger.streaming.batches import follow
 from playledger.streaming.ledger import WEEK, Revision, absorb
 
@@ -99,7 +100,7 @@ def stream_device_handoffs(polls: DataFrame, store: Store, checkpoint: str, ever
             {"device_id": F.col("device.id"), "track_id": F.col("item.id"), WEEK: utc_week("fetched_at")}
         )
         with cached(sightings.select(*DEVICE_SIGHTINGS.columns).distinct()) as distinct_sightings:
-            store.append_unseen(DEVICE_SIGHTINGS, distinct_sightings)
+            append_unseen(distinct_sightings, DEVICE_SIGHTINGS, store)
         absorb(store, DEVICE_SIGHTINGS, DEVICE_HANDOFFS, _revise_handoffs)
 
     return follow(polls, record, checkpoint, every)

@@ -12,8 +12,9 @@ from playledger.operators.flatten import flatten_play_times
 from playledger.operators.plays import timed
 from playledger.operators.sessions import merge_sessions
 from playledger.operators.snapshots import replace_listeners
+from playledger.plans.appending import append_unseen, distinct_dates
 from playledger.scratch import cached
-from playledger.sources.store import Store, distinct_dates
+from playledger.sources.store import Store
 from playledger.streaming.batches import follow
 from playledger.streaming.ledger import WEEK, Revision, absorb
 
@@ -60,7 +61,7 @@ def stream_listening_sessions(
     def record(batch: DataFrame) -> None:
         plays = timed(flatten_play_times(batch)).select(*PLAY_KEY).distinct()
         with cached(plays.withColumn(WEEK, utc_week(F.col("played_at_utc")))) as dated:
-            store.append_unseen(SESSION_PLAYS, dated)
+            append_unseen(dated, SESSION_PLAYS, store)
         absorb(store, SESSION_PLAYS, SESSIONS, _revise_sessions)
 
     return follow(polls, record, checkpoint, every)

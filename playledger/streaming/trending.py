@@ -9,8 +9,9 @@ from playledger.functions.tracks import primary_artist
 from playledger.model.tables import PLAY_KEY, Table
 from playledger.operators.flatten import flatten_play_times
 from playledger.operators.ordering import top_rows
+from playledger.plans.appending import append_unseen, distinct_dates
 from playledger.scratch import cached
-from playledger.sources.store import Store, distinct_dates
+from playledger.sources.store import Store
 from playledger.streaming.batches import follow
 from playledger.streaming.ledger import WEEK, Revision, absorb
 
@@ -53,7 +54,7 @@ def stream_trending_artists(
         items = flatten_play_times(batch, artists="artists")
         plays = items.select(*PLAY_KEY, primary_artist("artists")["id"].alias("artist_id")).dropna().distinct()
         with cached(plays.withColumn(WEEK, utc_week("played_at_utc"))) as dated:
-            store.append_unseen(ARTIST_PLAYS, dated)
+            append_unseen(dated, ARTIST_PLAYS, store)
         absorb(store, ARTIST_PLAYS, WINDOW_COUNTS, _revise_counts)
 
     return follow(polls, count, checkpoint, every)

@@ -37,12 +37,19 @@ def test_components_of_long_chains_a_ring_and_a_loner(spark):
     assert rows_of(found) == sorted({(node, min(group)) for group in groups for node in group})
 
 
-def test_labels_spread_by_majority_and_names_by_one_step(spark):
-    edges = graph.both_directions(frame(spark, EDGES, [(0, 3), (1, 3), (2, 3), (3, 4), (3, 5), (4, 5), (5, 6), (7, 8)]))
+def undirected(spark):
+    edges = [(0, 3), (1, 3), (2, 3), (3, 4), (3, 5), (4, 5), (4, 6), (5, 6), (7, 8)]
+    return graph.both_directions(frame(spark, EDGES, edges))
+
+
+def test_labels_spread_by_majority(spark):
     seeds = frame(spark, "node int, label int", [(0, 10), (1, 20), (2, 20), (2, 30)])
-    assert rows_of(graph.spread(seeds, edges, relay=True)) == [(3, 20, 1), (4, 20, 2), (5, 20, 2), (6, 20, 3)]
-    by_name = graph.spread(seeds.where("label < 30"), edges, relay=False)
-    assert rows_of(by_name) == [(3, 0, 1), (4, 3, 2), (5, 3, 2), (6, 5, 3)]
+    assert rows_of(graph.spread_labels(seeds, undirected(spark))) == [(3, 20, 1), (4, 20, 2), (5, 20, 2), (6, 20, 3)]
+
+
+def test_shortest_paths_lead_through_the_least_nearer_neighbour(spark):
+    expected = [(1, 3, 2), (2, 3, 2), (3, 0, 1), (4, 3, 2), (5, 3, 2), (6, 4, 3)]
+    assert rows_of(graph.shortest_paths(nodes(spark, 1), undirected(spark))) == expected
 
 
 def test_label_propagation_separates_weakly_linked_cliques(spark):

@@ -11,6 +11,7 @@ from playledger.plans.landed import DAMAGED_LINES
 from playledger.plans.quarantine import rejection_counts
 from playledger.plans.run import run
 from playledger.sources.store import Store
+from playledger.streaming.landed import run_new_files
 from tests.builders import at, feed_frame, iso, item, reply, response, track
 from tests.compare import rows_of
 
@@ -85,11 +86,28 @@ def test_a_failed_run_keeps_its_finished_stages_and_is_completed_by_the_next(spa
     assert all(contents(store).values())
 
 
+def land(folder, name, responses_by_kind):
+    for kind, responses in responses_by_kind.items():
+        (folder / f"kind={kind}").mkdir(parents=True, exist_ok=True)
+        (folder / f"kind={kind}" / name).write_text("\n".join(json.dumps(sent, default=iso) for sent in responses))
+
+
+def test_runs_on_a_growing_folder_take_each_file_once(store, tmp_path):
+    def loads():
+        reports = run_new_files(str(tmp_path / "landing"), store, str(tmp_path / "checkpoint"), TUESDAY)
+        return [report.history for report in reports]
+
+    land(tmp_path / "landing", "1.jsonl", RESPONSES)
+    assert loads() == [HistoryLoad(1, 1, 1)]
+    assert loads() == []
+    land(tmp_path / "landing", "2.jsonl", {"play_polls": [response(20, items=[item(at(5))]), {}]})
+    assert loads() == [HistoryLoad(1, 1, 2)]
+    assert store.read(CURRENT_PLAYBACK).count() == 1
+    assert rows_of(store.read(DAMAGED_LINES), "line_id", "status") == [(2, "invalid")]
+
+
 def test_the_command_line_runs_from_raw_files_to_a_query(store, tmp_path, capsys):
-    for kind, responses in RESPONSES.items():
-        folder = tmp_path / "landing" / f"kind={kind}"
-        folder.mkdir(parents=True)
-        (folder / "1.jsonl").write_text("\n".join(json.dumps(sent, default=iso) for sent in responses))
+    land(tmp_path / "landing", "1.jsonl", RESPONSES)
     # Made-up damage that a lenient parser would take for a newer, idle player.
     damaged = json.dumps(response(9, item="unavailable"), default=iso)
     (tmp_path / "landing" / "kind=playback_polls" / "2.jsonl").write_text(damaged)

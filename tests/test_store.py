@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, PLAY_QUEUE, TABLE_REFRESH_LOG, TABLES
 from playledger.operators.constraints import ConstraintViolation, conform_schema
 from playledger.plans.adoption import adopt_export
-from playledger.plans.compaction import compact, compact_and_report, require_same_rows
+from playledger.plans.appending import append_unseen
+from playledger.plans.compaction import compact, compact_and_report, require_same_rows, superseded_folders
 from playledger.plans.parallel import side_by_side
 from playledger.sources.store import Store
 from tests.builders import at, frame, history_frame, play, table_frame, write_archive
@@ -81,9 +82,9 @@ def test_of_two_overlapping_writers_the_later_one_fails(spark, store):
 
 
 def test_appending_nothing_new_writes_nothing(spark, store):
-    assert store.append_unseen(ARTIST_GENRES, genres(spark, ROCK)) == 1
+    assert append_unseen(genres(spark, ROCK), ARTIST_GENRES, store) == 1
     version = store.version(ARTIST_GENRES)
-    assert store.append_unseen(ARTIST_GENRES, genres(spark, ROCK)) == 0
+    assert append_unseen(genres(spark, ROCK), ARTIST_GENRES, store) == 0
     assert store.version(ARTIST_GENRES) == version and len(loads_on_disk(store, ARTIST_GENRES)) == 1
 
 
@@ -93,8 +94,8 @@ def test_single_dates_are_read_and_replaced_without_opening_the_others(spark, st
     assert len(store.read(LISTENING_HISTORY, [second]).inputFiles()) == 1
     store.replace(LISTENING_HISTORY, history_frame(spark, [play(2, at(days=1))]), [second, third])
     assert rows_of(store.read(LISTENING_HISTORY), "listener_id", "played_at_utc") == [(1, at()), (2, at(days=1))]
-    assert [folder[-10:] for folder in store.superseded_folders(LISTENING_HISTORY, 1)] == ["2024-04-02", "2024-04-03"]
-    assert store.superseded_folders(LISTENING_HISTORY, 2) == []
+    assert [folder[-10:] for folder in superseded_folders(store, LISTENING_HISTORY, 1)] == ["2024-04-02", "2024-04-03"]
+    assert superseded_folders(store, LISTENING_HISTORY, 2) == []
 
 
 def test_an_export_is_read_in_place_and_never_changed(spark, store, tmp_path):
@@ -102,7 +103,7 @@ def test_an_export_is_read_in_place_and_never_changed(spark, store, tmp_path):
     export = tmp_path / "listening_history.parquet"
     original = export.read_bytes()
     adopt_export(store, LISTENING_HISTORY, str(export))
-    assert store.append_unseen(LISTENING_HISTORY, history_frame(spark, [play(1, at()), play(1, at(5))])) == 1
+    assert append_unseen(history_frame(spark, [play(1, at()), play(1, at(5))]), LISTENING_HISTORY, store) == 1
     with pytest.raises(ValueError, match="compact it first"):
         compact(store, LISTENING_HISTORY, [date(2024, 4, 1)])
     compact(store, LISTENING_HISTORY)
