@@ -12,6 +12,7 @@ from playledger.functions.tracks import duration_minutes, total_minutes, total_m
 from playledger.operators.artists import real_genres
 from playledger.operators.ordering import first_row, top_rows, with_position
 from playledger.operators.sessions import link_slots, session_slot
+from playledger.scratch import materialize
 
 
 def history_newest_first(history: DataFrame) -> DataFrame:
@@ -165,17 +166,16 @@ def monthly_listener_recap(history: DataFrame, genres: DataFrame) -> DataFrame:
         return best.select(*month, F.col(column).alias(f"top_{column}"))
 
     plays = history.withColumn("month", utc_month("played_at_utc"))
-    artists = plays.where(F.col("artist_id").isNotNull()).groupBy(*month, "artist_id").count()
+    artists = materialize(plays.groupBy(*month, "artist_id").agg(F.count("*").alias("count"), total_ms().alias("ms")))
     tagged = artists.join(real_genres(genres), "artist_id")
-    by_genre = tagged.groupBy(*month, "genre").agg(F.sum("count").alias("count"))
     discoveries = artists.groupBy("listener_id", "artist_id").agg(F.min("month").alias("month"))
     parts = [
         most_played(plays.groupBy(*month, "track_id").count(), "track_id"),
         most_played(artists, "artist_id"),
-        most_played(by_genre, "genre"),
-        discoveries.groupBy(*month).agg(F.count("*").alias("new_artists")),
+        most_played(tagged.groupBy(*month, "genre").agg(F.sum("count").alias("count")), "genre"),
+        discoveries.groupBy(*month).agg(F.count("artist_id").alias("new_artists")),
     ]
-    recap = plays.groupBy(*month).agg(F.count("*").alias("plays"), total_minutes().alias("minutes"))
+    recap = artists.groupBy(*month).agg(F.sum("count").alias("plays"), total_minutes("ms").alias("minutes"))
     for part in parts:
         recap = recap.join(part, month, "left")
     return recap.fillna(0, "new_artists")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from playledger.model.tables import AVAILABLE_DEVICES, Table
 from playledger.operators.constraints import REPEATED_KEY, with_fault
-from playledger.operators.joins import join_summary
 from playledger.operators.ordering import newest_response
 
 # How many places of each ranking are kept.
@@ -34,10 +33,10 @@ def cap_rankings(ranked: DataFrame, depth: int) -> DataFrame:
     return ranked.where(F.col("rank") <= depth)
 
 
-def with_listener_fault(rows: DataFrame, table: Table) -> DataFrame:
-    """Add `reason` to all rows of a listener if any of them breaks a rule: a ranking is whole or not at all."""
+def faulty_listeners(rows: DataFrame, table: Table) -> DataFrame:
+    """The listeners with a row that breaks one of the table's rules, and such a rule as `reason`."""
     faults = with_fault(rows, table).where(F.col("fault").isNotNull())
-    return join_summary(rows, faults.groupBy("listener_id").agg(F.min("fault").alias("reason")), "listener_id", "left")
+    return faults.groupBy("listener_id").agg(F.min("fault").alias("reason"))
 
 
 def device_list_fault(devices: Column) -> Column:

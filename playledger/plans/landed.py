@@ -27,7 +27,7 @@ def landed_responses(lines: DataFrame, store: Store) -> Iterator[dict[Feed, Data
     """Parse the lines once, quarantine the damaged ones, and give the block each feed's responses."""
     text_if_damaged = F.when(F.col("status") != OK, F.col("body"))
     with cached(parse_lines(lines).withColumn("body", text_if_damaged)) as parsed:
-        store.append_unseen(DAMAGED_LINES, damaged_lines(parsed))
+        append_unseen(damaged_lines(parsed), DAMAGED_LINES, store)
         yield {feed: responses_of(parsed, feed) for feed in FEEDS}
 
 

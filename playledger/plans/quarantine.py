@@ -21,7 +21,7 @@ def set_aside(rows: DataFrame, table: Table, store: Store) -> int:
     record = F.to_json(F.struct(*(name for name in rejected.columns if name != "reason")), {"timeZone": "UTC"})
     records = rejected.select("reason", record.alias("record")).withColumn("record_id", F.sha2("record", 256))
     rejects = rejects_of(table)
-    return store.append_unseen(rejects, records.dropDuplicates(list(rejects.key)))
+    return append_unseen(records.dropDuplicates(list(rejects.key)), rejects, store)
 
 
 def rejection_counts(store: Store) -> DataFrame:

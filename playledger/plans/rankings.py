@@ -18,10 +18,10 @@ from playledger.operators.snapshots import (
     ARTIST_RANKS,
     TRACK_RANKS,
     cap_rankings,
+    faulty_listeners,
     newest_pages,
     replace_listeners,
     upsert_refresh_log,
-    with_listener_fault,
 )
 from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
@@ -71,11 +71,11 @@ def refresh_ranking(ranking: Ranking, pages: DataFrame, as_of: datetime, store:
     table's rules; all of that listener's new rows are set aside.
     """
     table = ranking.table
-    with cached(with_listener_fault(ranking.rows(pages), table)) as judged:
-        accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    with cached(ranking.rows(pages)) as rows, cached(faulty_listeners(rows, table)) as faulty:
+        accepted = rows.join(faulty, "listener_id", "left_anti")
         side_by_side(
             store,
-            partial(set_aside, judged, table),
+            partial(set_aside, rows.join(faulty, "listener_id"), table),
             lambda turn: turn.replace(table, replace_listeners(turn.read(table), accepted, accepted)),
         )
     log_refresh(store, table, as_of)

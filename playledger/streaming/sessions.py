@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playledger.functions.times import utc_week
 from playledger.model.tables import PLAY_KEY, Table
 from playledger.operators.flatten import flatten_play_times
+from playledger.operators.joins import join_summary
 from playledger.operators.plays import timed
 from playledger.operators.sessions import merge_sessions
 from playledger.operators.snapshots import replace_listeners
@@ -49,8 +50,9 @@ def _revise_sessions(added: DataFrame, store: Store) -> Revision:
     stored = store.read(SESSIONS, weeks).drop(WEEK)
     time = F.col("played_at_utc")
     singles = added.select("listener_id", time, time, F.lit(1)).toDF(*stored.columns)
-    merged = merge_sessions(stored.join(added, "listener_id", "left_semi").unionByName(singles))
-    return Revision(replace_listeners(stored, merged, added).withColumn(WEEK, utc_week("session_end")), weeks)
+    listeners = added.select("listener_id").distinct()
+    merged = merge_sessions(join_summary(stored, listeners, "listener_id", "left_semi").unionByName(singles))
+    return Revision(replace_listeners(stored, merged, listeners).withColumn(WEEK, utc_week("session_end")), weeks)
 
 
 def stream_listening_sessions(
@@ -60,7 +62,7 @@ def stream_listening_sessions(
 
     def record(batch: DataFrame) -> None:
         plays = timed(flatten_play_times(batch)).select(*PLAY_KEY).distinct()
-        with cached(plays.withColumn(WEEK, utc_week(F.col("played_at_utc")))) as dated:
+        with cached(plays.withColumn(WEEK, utc_week("played_at_utc"))) as dated:
             append_unseen(dated, SESSION_PLAYS, store)
         absorb(store, SESSION_PLAYS, SESSIONS, _revise_sessions)
 

@@ -12,7 +12,10 @@ from tests.builders import write_archive
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Half an hour off UTC and with daylight saving, to show up anything that leans on the session's zone.

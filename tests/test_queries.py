@@ -1,5 +1,6 @@
 """Every query against its SQL: on ordinary data, on data full of oddities, and on no data at all."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -18,10 +19,10 @@ def _check(spark, name, archive):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The selected cases, started a few at a time, since one small query leaves most cores idle."""
+    """The selected cases, run several at a time, since one small query leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(case["name"], case["archive"]) for case in selected]
-    threads = ThreadPoolExecutor(4)
+    threads = ThreadPoolExecutor(os.cpu_count())
     yield {
         (name, archive): threads.submit(_check, spark, name, request.getfixturevalue(archive))
         for name, archive in cases
