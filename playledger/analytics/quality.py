@@ -1,6 +1,6 @@
 """What is wrong with the data coming in, and what the stored tables hold."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,33 +83,25 @@ def _as_text(value: Column, data_type: str) -> Column:
 
 
 def table_statistics(rows: DataFrame, table_name: str) -> DataFrame:
-    """Exact row, null and distinct counts and the extremes of every column, from a single scan.
+    """Exact row, null and distinct counts and the extremes of every column.
 
-    Each value goes into the slot for its type, where it keeps its own order. Equal values are counted
-    before the shuffle, and the statistics are taken over the distinct ones.
+    Each column is scanned on its own, so every value is read once. Equal values are counted before the
+    shuffle, and the statistics are taken over the distinct ones.
     """
-    types = dict(rows.dtypes)
-    slots = {data_type: f"value_{number}" for number, data_type in enumerate(sorted(set(types.values())))}
-
-    def cell(name: str) -> str:
-        values = (f"'{slot}', " + (f"`{name}`" if held == types[name] else "null") for held, slot in slots.items())
-        return f"named_struct('column_name', '{name}', 'filled', `{name}` is not null, {', '.join(values)})"
-
-    def as_text(extreme: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(_as_text(extreme(slot), held) for held, slot in slots.items()))
-
-    cells = rows.selectExpr(f"inline(array({', '.join(map(cell, types))}))")
-    # One weightless row per column keeps the columns of an empty table in the report.
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(types))).alias("column_name"))
-    values = union_all([cells.groupBy(*cells.columns).count(), names.withColumn("count", F.lit(0))])
-    statistics = values.groupBy("column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(F.col("filled"), 0).otherwise(F.col("count"))).alias("null_count"),
-        F.count_if("filled").alias("distinct_count"),
-        as_text(F.min).alias("min_value"),
-        as_text(F.max).alias("max_value"),
-    )
-    return statistics.select(F.lit(table_name).alias("table_name"), "*")
+
+    def describe(name: str, data_type: str) -> DataFrame:
+        frequencies = rows.groupBy(F.col(name).alias("value")).count()
+        return frequencies.agg(
+            F.lit(table_name).alias("table_name"),
+            F.lit(name).alias("column_name"),
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            _as_text(F.min("value"), data_type).alias("min_value"),
+            _as_text(F.max("value"), data_type).alias("max_value"),
+        )
+
+    return union_all(describe(*column) for column in rows.dtypes).fillna(0, ["row_count", "null_count"])
 
 
 def landed_field_drift(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Taking over a table that another system wrote."""
 
-from pyspark.sql import functions as F
-
 from playledger.model.tables import Table
 from playledger.operators.constraints import (
     REPEATED_KEY,
@@ -18,10 +16,10 @@ def adopt_export(store: Store, table: Table, path: str) -> None:
     if store.exists(table):
         raise ValueError(f"table {table.name} already exists")
     rows = read_export(store.spark, path, table)
-    broken_rules = column_violations(rows, table).where(F.col("violations") > 0).collect()
-    broken = [f"{rule.column_name}: {rule.rule}" for rule in broken_rules]
+    rules = column_violations(rows, table).collect()
+    broken = [f"{rule.column_name}: {rule.rule}" for rule in rules if rule.violations]
     if not primary_key_violations(rows, table.key).isEmpty():
         broken.append(REPEATED_KEY)
     if broken:
         raise ConstraintViolation(f"{path} breaks the rules {broken} of {table.name}")
-    store.create_if_absent(table, export=path)
+    store.create_from_export(table, path, rules[0].checked_rows)

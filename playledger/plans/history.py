@@ -59,8 +59,8 @@ def append_unseen_plays(plays: DataFrame, store: Store) -> int:
 
 def merge_into_history(plays: DataFrame, store: Store) -> HistoryLoad:
     """Append the unseen plays, creating the history if need be, and report the load. Stored rows never change."""
-    added = append_unseen_plays(plays, store)
-    load = HistoryLoad(plays.count(), added, store.read(LISTENING_HISTORY).count())
+    added, offered = side_by_side(store, partial(append_unseen_plays, plays), lambda _: plays.count())
+    load = HistoryLoad(offered, added, store.count(LISTENING_HISTORY))
     log.info("%d of %d plays were new; the history holds %d", load.new_plays, load.batch_plays, load.history_plays)
     return load
 

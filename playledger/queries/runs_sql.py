@@ -85,9 +85,10 @@ _MONDAY = {
     "top_tracks": sql.refreshed_tracks(pages=_BY_MONDAY.format("top_track_pages")),
     "top_artists": sql.refreshed_artists(pages=_BY_MONDAY.format("top_artist_pages")),
 }
+_BY_TUESDAY = "(FROM {} WHERE fetched_at <= TIMESTAMPTZ '2024-04-09 00:00:00+00')"
 _FORCED = {
-    "top_tracks": sql.refreshed_tracks(_MONDAY["top_tracks"]),
-    "top_artists": sql.refreshed_artists(_MONDAY["top_artists"]),
+    "top_tracks": sql.refreshed_tracks(_MONDAY["top_tracks"], _BY_TUESDAY.format("top_track_pages")),
+    "top_artists": sql.refreshed_artists(_MONDAY["top_artists"], _BY_TUESDAY.format("top_artist_pages")),
 }
 WEEKLY_RANKING_REFRESH_SQL = f"""
     SELECT unnest([1, 2, 3, 4]) AS run_number, table_name, unnest([false, true, false, true]) AS refreshed,

@@ -26,5 +26,5 @@ def store_from(spark: SparkSession, archive: str, *tables: Table) -> Store:
     """A new store whose given tables start from the archive's, without copying them."""
     store = empty_store(spark)
     for table in tables:
-        store.create_if_absent(table, export=archive_path(archive, table.name))
+        store.create_from_export(table, archive_path(archive, table.name))
     return store

@@ -12,10 +12,9 @@ import copy
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
 from datetime import date
 from functools import lru_cache
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +25,19 @@ from playledger.sources.archive import read_export
 from playledger.sources.files import Files, OwnFolder
 
 
-@dataclass(frozen=True)
-class Version:
-    """What a table consists of. Number 0 stands for a table that does not exist yet.
-
-    `export` is Parquet outside the store that the table started from, and `appended` the folders that
-    this version added. `absorbed` is for a table derived from another: the version of it that it reflects.
-    """
+class Version(NamedTuple):
+    """What a table consists of. Number 0 stands for a table that does not exist yet."""
 
     number: int = 0
     folders: Sequence[str] = ()
+    # Those of the folders that this version appended.
+    appended: Sequence[str] = ()
+    # Parquet outside the store that the table started from.
     export: str | None = None
+    # The number of rows, where the writes so far tell it.
+    rows: int | None = 0
+    # For a table derived from another: the version of that table which it reflects.
     absorbed: int = 0
-    appended: Sequence[str] = ()
 
 
 class Store:
@@ -80,6 +79,11 @@ class Store:
     def exists(self, table: Table) -> bool:
         return self.version(table).number > 0
 
+    def count(self, table: Table) -> int:
+        """The number of rows, without opening any data file if it is known."""
+        known = self.version(table).rows
+        return self.read(table).count() if known is None else known
+
     def dates(self, table: Table) -> list[date]:
         """The dates for which a partitioned table has folders."""
         return sorted({_date_of(folder) for folder in self.version(table).folders})
@@ -111,17 +115,21 @@ class Store:
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
-    def create_if_absent(self, table: Table, export: str | None = None) -> None:
-        """Start a missing table, empty or from a Parquet `export`, which is read in place and never changed."""
+    def create_if_absent(self, table: Table) -> None:
         if not self.exists(table):
-            self.settled()._publish(table, Version(1, export=export))
+            self.settled()._publish(table, Version())
+
+    def create_from_export(self, table: Table, export: str, rows: int | None = None) -> None:
+        """Start a table from Parquet elsewhere, which is read in place and never changed."""
+        self.settled()._publish(table, Version(), export=Files(self.spark, export).absolute(export), rows=rows)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows whose keys the caller knows to be new, and count them. A missing table is created."""
         old = self.version(table)
         folders, count = self._stage_checked(table, rows)
         if count or old.number == 0:
-            self._publish(table, Version(old.number + 1, [*old.folders, *folders], old.export, old.absorbed, folders))
+            total = None if old.rows is None else old.rows + count
+            self._publish(table, old, folders=[*old.folders, *folders], appended=folders, rows=total)
         return count
 
     def replace(self, table: Table, rows: DataFrame, dates: Collection[date] | None = None, absorbed: int = 0) -> int:
@@ -129,7 +137,8 @@ class Store:
         old = self.version(table)
         kept = _folders_kept(old, dates)
         folders, count = self._stage_checked(table, rows)
-        self._publish(table, Version(old.number + 1, [*kept, *folders], absorbed=absorbed))
+        total = None if kept else count
+        self._publish(table, old, folders=[*kept, *folders], export=None, rows=total, absorbed=absorbed)
         return count
 
     def rewrite(
@@ -142,7 +151,7 @@ class Store:
         with self._staging(table) as load:
             folders = self._write(table, spread, load)
             verify(rows, self._scan(table, folders))
-        self._publish(table, Version(old.number + 1, [*kept, *folders], absorbed=old.absorbed))
+        self._publish(table, old, folders=[*kept, *folders], export=None)
 
     def _new_scan(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
@@ -188,8 +197,10 @@ class Store:
         ordered.write.partitionBy(table.partition_date).parquet(load.path)
         return tuple(f"{load.name}/{name}" for name in self._files.names(load.path) if "=" in name)
 
-    def _publish(self, table: Table, version: Version) -> None:
-        self._files.create_text(self._version_path(table, version.number), json.dumps(asdict(version)))
+    def _publish(self, table: Table, old: Version, appended: Sequence[str] = (), **changes) -> None:
+        """Write the version after `old`. This fails if another writer has done so first."""
+        new = old._replace(number=old.number + 1, appended=appended, **changes)
+        self._files.create_text(self._version_path(table, new.number), json.dumps(new._asdict()))
 
     def _version_path(self, table: Table, number: int) -> str:
         return self.path(table, f"_versions/{number:010d}.json")

@@ -96,6 +96,7 @@ def test_single_dates_are_read_and_replaced_without_opening_the_others(spark, st
     assert rows_of(store.read(LISTENING_HISTORY), "listener_id", "played_at_utc") == [(1, at()), (2, at(days=1))]
     assert [folder[-10:] for folder in superseded_folders(store, LISTENING_HISTORY, 1)] == ["2024-04-02", "2024-04-03"]
     assert superseded_folders(store, LISTENING_HISTORY, 2) == []
+    assert store.count(LISTENING_HISTORY) == 2
 
 
 def test_an_export_is_read_in_place_and_never_changed(spark, store, tmp_path):
@@ -108,6 +109,7 @@ def test_an_export_is_read_in_place_and_never_changed(spark, store, tmp_path):
         compact(store, LISTENING_HISTORY, [date(2024, 4, 1)])
     compact(store, LISTENING_HISTORY)
     assert rows_of(store.read(LISTENING_HISTORY), "played_at_utc", "duration_min") == [(at(), 1.5), (at(5), None)]
+    assert store.version(LISTENING_HISTORY).rows == 2
     assert export.read_bytes() == original and store.version(LISTENING_HISTORY).export is None
 
 
