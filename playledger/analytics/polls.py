@@ -1,11 +1,12 @@
 """Audits of the play polls: what each one contributed, what they missed, and where they disagree."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.times import micros_between, parse_played_at, utc_date
+from playledger.functions.times import DAY, micros, micros_between, parse_played_at, utc_date
 from playledger.functions.tracks import list_length
 from playledger.model.tables import PLAY_KEY
 from playledger.operators.flatten import flatten_play_times
@@ -66,6 +67,30 @@ def poll_gap_audit(polls: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def poll_interval_advice(history: DataFrame, interval: timedelta = DAY) -> DataFrame:
+    """How often each listener has to be polled for no play to slip out of a poll's reach.
+
+    A play stays within reach until a poll's worth of plays has followed it. `safe_interval_ms` is the
+    shortest such time, null if no play has had that many after it. `plays_at_risk` counts the plays that
+    stayed for less than `interval`.
+    """
+    plays, day = history.select(*PLAY_KEY, F.lit(1).alias("one")), utc_date("played_at_utc")
+    numbered = with_running(plays, "earlier", F.sum, "one", ["listener_id"], day, ["played_at_utc"])
+    number = F.coalesce("earlier", F.lit(0))
+    # Grouping by number brings a play together with the one that pushes it out, without a window by listener.
+    stays = (
+        numbered.withColumn("pushed_out", F.explode(F.array(number, number - PLAYS_PER_POLL)))
+        .where(F.col("pushed_out") >= 0)
+        .groupBy("listener_id", "pushed_out")
+        .agg(F.nullif(micros_between(F.min("played_at_utc"), F.max("played_at_utc")), F.lit(0)).alias("stay"))
+    )
+    return stays.groupBy("listener_id").agg(
+        F.count("*").alias("plays"),
+        F.floor(F.min("stay") / 1000).alias("safe_interval_ms"),
+        F.count_if(F.col("stay") < micros(interval)).alias("plays_at_risk"),
+    )
+
+
 def conflicting_plays(polls: DataFrame, history: DataFrame) -> DataFrame:
     """Plays for which the polls and the history name several tracks. The load keeps one without a word."""
     polled = timed(flatten_play_times(polls, track_id="id")).select(*PLAY_KEY, "track_id")

@@ -52,9 +52,11 @@ def top_artist_ranges(top_artists: DataFrame, top_tracks: DataFrame) -> DataFram
 def top_genres_by_range(top_artists: DataFrame, genres: DataFrame, limit: int = 10) -> DataFrame:
     """The genres held by most of a listener's top artists, per time range."""
     counts = (
-        top_artists.join(real_genres(genres), "artist_id")
+        top_artists.groupBy(*_LIST, "artist_id")
+        .agg(F.min("rank").alias("rank"))
+        .join(real_genres(genres), "artist_id")
         .groupBy(*_LIST, "genre")
-        .agg(F.count_distinct("artist_id").alias("artists"), F.min("rank").alias("best_rank"))
+        .agg(F.count("*").alias("artists"), F.min("rank").alias("best_rank"))
     )
     leading = top_rows(counts, _LIST, [F.desc("artists"), "best_rank", "genre"], limit)
     return leading.select(*_LIST, "position", "genre", "artists", "best_rank")

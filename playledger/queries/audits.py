@@ -44,6 +44,11 @@ def poll_gap_audit(spark: SparkSession, archive: str) -> DataFrame:
     return polls.poll_gap_audit(read_feed(spark, archive, PLAY_POLLS), read_history(spark, archive))
 
 
+def poll_interval_advice(spark: SparkSession, archive: str) -> DataFrame:
+    """The longest polling interval at which each listener loses no play, and the plays a daily poll could miss."""
+    return polls.poll_interval_advice(read_history(spark, archive))
+
+
 def conflicting_plays(spark: SparkSession, archive: str) -> DataFrame:
     """Plays for which the polls and the history name different tracks."""
     return polls.conflicting_plays(read_feed(spark, archive, PLAY_POLLS), read_history(spark, archive))

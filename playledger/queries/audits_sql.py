@@ -99,6 +99,13 @@ POLL_GAP_AUDIT_SQL = statement(f"""
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
     WHERE item_count >= 50 AND earliest > gap_start""")
 
+POLL_INTERVAL_ADVICE_SQL = """
+    SELECT listener_id, count(*) AS plays, min(stay_ms) AS safe_interval_ms,
+           count(*) FILTER (stay_ms < 86400000) AS plays_at_risk
+    FROM (SELECT listener_id, lead(epoch_ms(played_at_utc), 50) OVER w - epoch_ms(played_at_utc) AS stay_ms
+          FROM listening_history WINDOW w AS (PARTITION BY listener_id ORDER BY played_at_utc))
+    GROUP BY listener_id"""
+
 CONFLICTING_PLAYS_SQL = statement("""
     SELECT listener_id, played_at_utc, count(DISTINCT track_id) AS track_count, min(track_id) AS least_track_id,
            max(track_id) AS greatest_track_id, max(stored) AS stored_track_id
