@@ -1,5 +1,6 @@
 """Intermediate results that outlive the executor that computed them."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -19,7 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = Path(tempfile.mkdtemp(prefix="playledger-")).as_uri()
+        temporary = tempfile.TemporaryDirectory(prefix="playledger-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = Path(temporary.name).as_uri()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
