@@ -21,9 +21,9 @@ _SET = ["size", "checksum", "second_checksum"]
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """Pairs `name_a` < `name_b` with their exact `shared` members and `jaccard`, which reaches `threshold`.
 
-    `memberships` holds distinct rows of a set's `name` and a `member`. A pair right at the threshold is
-    missed about once in a hundred, closer pairs hardly ever, and equal sets never: they are folded into
-    one before the search and unfolded after it.
+    `memberships` holds distinct rows of a set's `name` and a `member`. Of the pairs right at a threshold of
+    0.5, about 1% are missed among thousands of sets and 5% among millions. Closer pairs hardly ever are,
+    and equal sets never: they are folded into one before the search and unfolded after it.
     """
     memberships = materialize(memberships)
     signed, count = materialize_counted(_signatures(memberships).where(F.col("size") >= min_size))

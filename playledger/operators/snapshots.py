@@ -12,11 +12,6 @@ TRACK_RANKS = 500
 ARTIST_RANKS = 200
 
 
-def replace_listeners(stored: DataFrame, fresh: DataFrame, polled: DataFrame) -> DataFrame:
-    """The snapshot with the `polled` listeners' rows swapped for `fresh`; one with no fresh row is cleared."""
-    return stored.join(polled.select("listener_id").distinct(), "listener_id", "left_anti").unionByName(fresh)
-
-
 def upsert_refresh_log(log: DataFrame, entries: DataFrame) -> DataFrame:
     """The log with the given entries updated or inserted by table name."""
     both = log.withColumn("is_new", F.lit(False)).unionByName(entries.withColumn("is_new", F.lit(True)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playledger.model.tables import ARTIST_GENRES, TOP_ARTISTS, TOP_TRACKS
 from playledger.operators.artists import dedupe_genres, known_artists, lookup_artist_tags, newest_replies
 from playledger.operators.constraints import broken_rule
-from playledger.plans.appending import append_unseen
+from playledger.plans.merging import append_unseen
 from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
 from playledger.plans.summaries import played_artists

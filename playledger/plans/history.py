@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, RECENTLY_PLAYED
 from playledger.operators.plays import PLAYS_PER_POLL, distinct_plays, latest_plays, new_plays, untimed_items
-from playledger.operators.snapshots import replace_listeners
-from playledger.plans.appending import append_unseen
+from playledger.plans.merging import append_unseen, replace_listeners
 from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
 from playledger.plans.summaries import HISTORY_INDEX, history_index
@@ -37,7 +36,7 @@ def set_aside_untimed(polls: DataFrame, store: Store) -> int:
 
 def store_recent_plays(plays: DataFrame, store: Store) -> None:
     """Replace the recent plays of every listener in the batch; other listeners keep theirs."""
-    store.replace(RECENTLY_PLAYED, replace_listeners(store.read(RECENTLY_PLAYED), latest_plays(plays), plays))
+    replace_listeners(latest_plays(plays), plays, RECENTLY_PLAYED, store)
 
 
 def append_unseen_plays(plays: DataFrame, store: Store) -> int:
@@ -59,8 +58,8 @@ def append_unseen_plays(plays: DataFrame, store: Store) -> int:
 
 def merge_into_history(plays: DataFrame, store: Store) -> HistoryLoad:
     """Append the unseen plays, creating the history if need be, and report the load. Stored rows never change."""
-    added, offered = side_by_side(store, partial(append_unseen_plays, plays), lambda _: plays.count())
-    load = HistoryLoad(offered, added, store.count(LISTENING_HISTORY))
+    added = append_unseen_plays(plays, store)
+    load = HistoryLoad(plays.count(), added, store.count(LISTENING_HISTORY))
     log.info("%d of %d plays were new; the history holds %d", load.new_plays, load.batch_plays, load.history_plays)
     return load
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playledger.model.feeds import FEEDS, Feed
 from playledger.model.tables import Table
 from playledger.operators.ordering import first_row
-from playledger.plans.appending import append_unseen
+from playledger.plans.merging import append_unseen
 from playledger.plans.parallel import side_by_side
 from playledger.scratch import cached
 from playledger.sources.landing import LINE_KEY, OK, damaged_lines, parse_lines, responses_of

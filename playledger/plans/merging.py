@@ -1,4 +1,4 @@
-"""Inserting rows only where their key is absent, which makes an append safe to repeat."""
+"""The two ways in which a batch enters a table. Both are safe to repeat."""
 
 from datetime import date
 
@@ -29,3 +29,9 @@ def append_unseen(rows: DataFrame, table: Table, store: Store, maybe_stored: Col
     else:
         stored = store.read(table)
     return store.append(table, rows.join(stored, key, "left_anti"))
+
+
+def replace_listeners(fresh: DataFrame, polled: DataFrame, table: Table, store: Store) -> int:
+    """Swap the `polled` listeners' rows for their `fresh` ones, clearing those who have none; count all rows."""
+    listeners = polled.select("listener_id").distinct()
+    return store.replace(table, fresh, carried_over=store.read(table).join(listeners, "listener_id", "left_anti"))

@@ -13,7 +13,8 @@ from playledger.model.tables import AVAILABLE_DEVICES, CURRENT_PLAYBACK, PLAY_QU
 from playledger.operators.constraints import table_columns
 from playledger.operators.flatten import flatten_devices, flatten_playback, flatten_queue
 from playledger.operators.ordering import newest_response
-from playledger.operators.snapshots import device_list_fault, replace_listeners
+from playledger.operators.snapshots import device_list_fault
+from playledger.plans.merging import replace_listeners
 from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
 from playledger.sources.store import Store
@@ -61,8 +62,8 @@ def refresh_snapshot(snapshot: PlayerSnapshot, polls: DataFrame, store: Store) -
     """
     usable = polls.where(snapshot.usable())
     fresh = table_columns(snapshot.flatten(newest_response(usable, "listener_id")), snapshot.table)
-    rows = replace_listeners(store.read(snapshot.table), fresh, usable)
-    side_by_side(store, partial(snapshot.set_aside_invalid, polls), lambda turn: turn.replace(snapshot.table, rows))
+    replace = partial(replace_listeners, fresh, usable, snapshot.table)
+    side_by_side(store, partial(snapshot.set_aside_invalid, polls), replace)
 
 
 def refresh_player_state(feeds: Mapping[Feed, DataFrame], store: Store) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.model.tables import TABLES, Table
 from playledger.operators.joins import union_all
-from playledger.plans.appending import append_unseen
+from playledger.plans.merging import append_unseen
 from playledger.sources.store import Store
 
 

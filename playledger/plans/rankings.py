@@ -20,9 +20,9 @@ from playledger.operators.snapshots import (
     cap_rankings,
     faulty_listeners,
     newest_pages,
-    replace_listeners,
     upsert_refresh_log,
 )
+from playledger.plans.merging import replace_listeners
 from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
 from playledger.scratch import cached
@@ -76,7 +76,7 @@ def refresh_ranking(ranking: Ranking, pages: DataFrame, as_of: datetime, store:
         side_by_side(
             store,
             partial(set_aside, rows.join(faulty, "listener_id"), table),
-            lambda turn: turn.replace(table, replace_listeners(turn.read(table), accepted, accepted)),
+            partial(replace_listeners, accepted, accepted, table),
         )
     log_refresh(store, table, as_of)
 

@@ -79,9 +79,14 @@ def task_count(materialized: DataFrame) -> int:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the actions inside the block. Their lineage stays, so lost blocks are recomputed."""
+    """Cache `rows` for the actions inside the block. Their lineage stays, so lost blocks are recomputed.
+
+    The cache is filled at once: jobs that start together would each compute it, and without its true
+    size Spark would shuffle what it could broadcast.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

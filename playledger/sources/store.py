@@ -132,11 +132,21 @@ class Store:
             self._publish(table, old, folders=[*old.folders, *folders], appended=folders, rows=total)
         return count
 
-    def replace(self, table: Table, rows: DataFrame, dates: Collection[date] | None = None, absorbed: int = 0) -> int:
-        """Make `rows` the table's content, or its content on `dates`. They may be computed from the table."""
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        dates: Collection[date] | None = None,
+        carried_over: DataFrame | None = None,
+        absorbed: int = 0,
+    ) -> int:
+        """Make `rows` the table's content, or its content on `dates`. They may be computed from the table.
+
+        Stored rows with other keys can be `carried_over`, which spares shuffling them to check them again.
+        """
         old = self.version(table)
         kept = _folders_kept(old, dates)
-        folders, count = self._stage_checked(table, rows)
+        folders, count = self._stage_checked(table, rows, carried_over)
         total = None if kept else count
         self._publish(table, old, folders=[*kept, *folders], export=None, rows=total, absorbed=absorbed)
         return count
@@ -160,10 +170,14 @@ class Store:
         reader = self.spark.read.schema(f"{table.schema}, load string").option("basePath", self.path(table))
         return reader.parquet(*(self.path(table, folder) for folder in folders)).selectExpr(*table.columns)
 
-    def _stage_checked(self, table: Table, rows: DataFrame) -> tuple[tuple[str, ...], int]:
+    def _stage_checked(
+        self, table: Table, rows: DataFrame, carried_over: DataFrame | None = None
+    ) -> tuple[tuple[str, ...], int]:
         """Stage and count rows, checking the table's rules in the same pass; raise if any is broken."""
         audit = Observation()
         flagged = with_fault(table_columns(rows, table), table)
+        if carried_over is not None:
+            flagged = flagged.unionByName(carried_over, allowMissingColumns=True)
         if table.partition_date:
             flagged = _by_date(flagged, table)
         audited = flagged.observe(audit, F.count("*").alias("count"), F.min("fault").alias("fault"))

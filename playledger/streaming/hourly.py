@@ -10,7 +10,7 @@ from playledger.model.tables import PLAY_KEY, Table
 from playledger.operators.flatten import flatten_play_times
 from playledger.operators.joins import union_all
 from playledger.operators.plays import timed
-from playledger.plans.appending import distinct_dates
+from playledger.plans.merging import distinct_dates
 from playledger.scratch import cached
 from playledger.sources.store import Store
 from playledger.streaming.batches import follow

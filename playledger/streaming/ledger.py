@@ -19,10 +19,11 @@ WEEK = "week_start"
 
 
 class Revision(NamedTuple):
-    """The new content of a result table in the given weeks, or of all of it."""
+    """The new content of a result table in the given weeks, or of all of it: new rows and unchanged ones."""
 
     rows: DataFrame
     weeks: Collection[date] | None = None
+    unchanged: DataFrame | None = None
 
 
 def absorb(store: Store, ledger: Table, result: Table, revise: Callable[[DataFrame, Store], Revision]) -> None:
@@ -30,4 +31,4 @@ def absorb(store: Store, ledger: Table, result: Table, revise: Callable[[DataFra
     absorbed, latest = store.version(result).absorbed, store.version(ledger).number
     if latest > absorbed:
         revision = revise(store.read_appended(ledger, absorbed, latest), store)
-        store.replace(result, revision.rows, revision.weeks, absorbed=latest)
+        store.replace(result, revision.rows, revision.weeks, revision.unchanged, absorbed=latest)

@@ -10,7 +10,7 @@ from playledger.functions.times import shift_time, utc_date, utc_week
 from playledger.model.tables import Table
 from playledger.operators.flatten import active_playback
 from playledger.operators.ordering import with_next
-from playledger.plans.appending import append_unseen, distinct_dates
+from playledger.plans.merging import append_unseen, distinct_dates
 from playledger.plans.player import PlayerSnapshot, refresh_snapshot
 from playledger.scratch import cached
 from playledger.sources.store import Store
@@ -88,7 +88,7 @@ def _revise_handoffs(added: DataFrame, store: Store) -> Revision:
     handoffs = device_handoffs(with_day(nearby).join(affected_days(1), listener_day, "left_semi"))
     revised = with_day(handoffs).join(affected_days(0), listener_day, "left_semi")
     unchanged = with_day(store.read(DEVICE_HANDOFFS, weeks)).join(affected_days(0), listener_day, "left_anti")
-    return Revision(unchanged.unionByName(revised), weeks)
+    return Revision(revised, weeks, unchanged.drop("day"))
 
 
 def stream_device_handoffs(polls: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from playledger.functions.times import utc_week
 from playledger.model.tables import PLAY_KEY, Table
 from playledger.operators.flatten import flatten_play_times
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_summary, union_all
 from playledger.operators.plays import timed
 from playledger.operators.sessions import merge_sessions
-from playledger.operators.snapshots import replace_listeners
-from playledger.plans.appending import append_unseen, distinct_dates
+from playledger.plans.merging import append_unseen, distinct_dates
 from playledger.scratch import cached
 from playledger.sources.store import Store
 from playledger.streaming.batches import follow
@@ -47,12 +46,12 @@ def _revise_sessions(added: DataFrame, store: Store) -> Revision:
     """
     touched = distinct_dates(added, WEEK)
     weeks = {*touched, *(week for week in store.dates(SESSIONS) if week >= touched[0] - timedelta(weeks=1))}
-    stored = store.read(SESSIONS, weeks).drop(WEEK)
+    stored, listeners = store.read(SESSIONS, weeks), added.select("listener_id").distinct()
     time = F.col("played_at_utc")
-    singles = added.select("listener_id", time, time, F.lit(1)).toDF(*stored.columns)
-    listeners = added.select("listener_id").distinct()
-    merged = merge_sessions(join_summary(stored, listeners, "listener_id", "left_semi").unionByName(singles))
-    return Revision(replace_listeners(stored, merged, listeners).withColumn(WEEK, utc_week("session_end")), weeks)
+    singles = added.withColumns({"session_start": time, "session_end": time, "plays": F.lit(1)})
+    merged = merge_sessions(union_all([join_summary(stored, listeners, "listener_id", "left_semi"), singles]))
+    unchanged = join_summary(stored, listeners, "listener_id", "left_anti")
+    return Revision(merged.withColumn(WEEK, utc_week("session_end")), weeks, unchanged)
 
 
 def stream_listening_sessions(

@@ -9,7 +9,7 @@ from playledger.functions.tracks import primary_artist
 from playledger.model.tables import PLAY_KEY, Table
 from playledger.operators.flatten import flatten_play_times
 from playledger.operators.ordering import top_rows
-from playledger.plans.appending import append_unseen, distinct_dates
+from playledger.plans.merging import append_unseen, distinct_dates
 from playledger.scratch import cached
 from playledger.sources.store import Store
 from playledger.streaming.batches import follow

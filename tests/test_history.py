@@ -4,7 +4,7 @@ import pytest
 
 from playledger.model.feeds import PLAY_POLLS
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, RECENTLY_PLAYED
-from playledger.plans import appending
+from playledger.plans import merging
 from playledger.plans.compaction import compact
 from playledger.plans.history import HistoryLoad, ingest_history, refresh_recent_plays, replay_history
 from playledger.plans.quarantine import rejects_of
@@ -52,13 +52,13 @@ def test_an_index_spares_old_dates_but_misses_no_stored_play(spark, store, monke
     beyond_index, dormant = at(days=-100), [at(days=-400), at(days=-300)]
     load([beyond_index, *(at(minute) for minute in range(60))], dormant)
     history_index(store)
-    searched, find_dates = [], appending.distinct_dates
+    searched, find_dates = [], merging.distinct_dates
 
     def record_dates(rows, column):
         searched.append(find_dates(rows, column))
         return searched[-1]
 
-    monkeypatch.setattr(appending, "distinct_dates", record_dates)
+    monkeypatch.setattr(merging, "distinct_dates", record_dates)
     assert load([at(59), at(20.5), at(70)], [*dormant, at(days=-500)], [at(days=-9)]) == 4
     compact(store, LISTENING_HISTORY)
     assert load([at(70), at(10), beyond_index, at(days=-99)], [at(days=-500)]) == 1

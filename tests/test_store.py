@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, PLAY_QUEUE, TABLE_REFRESH_LOG, TABLES
 from playledger.operators.constraints import ConstraintViolation, conform_schema
 from playledger.plans.adoption import adopt_export
-from playledger.plans.appending import append_unseen
 from playledger.plans.compaction import compact, compact_and_report, require_same_rows, superseded_folders
+from playledger.plans.merging import append_unseen
 from playledger.plans.parallel import side_by_side
 from playledger.sources.store import Store
 from tests.builders import at, frame, history_frame, play, table_frame, write_archive
