@@ -13,16 +13,24 @@ from playledger.plans.adoption import adopt_export
 from playledger.plans.compaction import compact, superseded_folders
 from playledger.plans.dashboard import SQL_TYPES, publish_history
 from playledger.plans.history import replay_history
-from playledger.plans.quarantine import rejection_counts
+from playledger.plans.landed import DAMAGED_LINES
+from playledger.plans.quarantine import rejection_counts, rejects_of
 from playledger.plans.run import run, run_landed, table_sizes
-from playledger.plans.summaries import history_index
+from playledger.plans.summaries import HISTORY_INDEX, PLAYED_ARTISTS, history_index
 from playledger.session import build_session
 from playledger.sources.archive import read_feeds
 from playledger.sources.database import Database, Mode
 from playledger.sources.store import Store
+from playledger.streaming import hourly, player, sessions, trending
 from playledger.streaming.landed import run_new_files
 
-_TABLES = {table.name: table for table in TABLES}
+_QUARANTINE = (DAMAGED_LINES, *map(rejects_of, TABLES))
+_STREAM_RESULTS = (hourly.HOURLY_TOTALS, sessions.SESSIONS, trending.WINDOW_COUNTS, player.DEVICE_HANDOFFS)
+_STREAM_LEDGERS = (hourly.COUNTED_PLAYS, sessions.SESSION_PLAYS, trending.ARTIST_PLAYS, player.DEVICE_SIGHTINGS)
+_TABLES = {
+    table.name: table
+    for table in (*TABLES, PLAYED_ARTISTS, HISTORY_INDEX, *_QUARANTINE, *_STREAM_RESULTS, *_STREAM_LEDGERS)
+}
 
 
 def _run(store: Store, options: argparse.Namespace) -> None:
@@ -74,7 +82,7 @@ def _sizes(store: Store, _: argparse.Namespace) -> None:
 
 
 def _sql(store: Store, options: argparse.Namespace) -> None:
-    store.register_views()
+    store.register_views([table for table in _TABLES.values() if table in TABLES or store.exists(table)])
     store.spark.sql(options.query).show(options.rows, truncate=False)
 
 
@@ -101,11 +109,11 @@ def _parser() -> argparse.ArgumentParser:
     command("sizes", _sizes, "count the rows of every table and the records set aside")
 
     adopting = command("adopt", _adopt, "start a table from a Parquet export, which stays where it is")
-    adopting.add_argument("table", choices=_TABLES)
+    adopting.add_argument("table", choices=_TABLES, metavar="table")
     adopting.add_argument("export")
 
     compacting = command("compact", _compact, "rebuild a table into few, sorted files")
-    compacting.add_argument("table", choices=_TABLES)
+    compacting.add_argument("table", choices=_TABLES, metavar="table")
     compacting.add_argument("--since", type=date.fromisoformat, help="leave earlier dates of the history alone")
 
     publishing = command("publish", _publish, "write the history to a SQL database")
@@ -114,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--since", type=date.fromisoformat, help="send only the plays from this date on")
 
     listing = command("superseded", _superseded, "list the folders that only old versions of a table use")
-    listing.add_argument("table", choices=_TABLES)
+    listing.add_argument("table", choices=_TABLES, metavar="table")
     listing.add_argument("--keep", type=int, default=2, help="number of versions to keep readable")
 
     querying = command("sql", _sql, "run a query on the tables")

@@ -104,7 +104,7 @@ def refresh_rankings(spark: SparkSession, archive: str, as_of: datetime = RANKIN
 def weekly_ranking_refresh(
     spark: SparkSession, archive: str, schedule: Sequence[tuple[datetime, bool]] = WEEKLY_SCHEDULE
 ) -> DataFrame:
-    """The same after each run of a schedule, where a run sees only the pages fetched by its time."""
+    """Both rankings' size and log entry after each run of a schedule; a run sees the pages fetched by its time."""
     store, feeds = store_from(spark, archive, TOP_TRACKS, TOP_ARTISTS), read_feeds(spark, archive)
     reports = []
     for number, (as_of, full) in enumerate(schedule, start=1):

@@ -122,7 +122,7 @@ def lookup_artist_tags(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def dedupe_genres(spark: SparkSession, archive: str) -> DataFrame:
-    """The same with one row per artist id and genre."""
+    """The genres offered for the untagged artists, merged to one row per artist id and genre."""
     return artists.dedupe_genres(lookup_artist_tags(spark, archive))
 
 

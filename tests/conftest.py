@@ -12,8 +12,7 @@ from tests.builders import write_archive
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",

@@ -122,3 +122,4 @@ def test_the_command_line_runs_from_raw_files_to_a_query(store, tmp_path, capsys
     playledger("compact", "listening_history", "--since", "2024-04-01")
     assert "2024-04-01" in playledger("superseded", "listening_history", "--keep", "1")
     assert "rock" in playledger("sql", "SELECT genre FROM listening_history JOIN artist_genres USING (artist_id)")
+    assert "invalid" in playledger("sql", "SELECT status FROM damaged_lines")

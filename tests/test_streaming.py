@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.model.feeds import ARTIST_TAGS, PLAY_POLLS, PLAYBACK_POLLS
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY
+from playledger.plans.compaction import compact
 from playledger.plans.player import DEVICES, PLAYBACK
 from playledger.plans.quarantine import rejects_of
 from playledger.queries import streams, streams_sql
@@ -110,7 +111,7 @@ def test_a_late_poll_withdraws_a_handoff_of_the_next_week(deliver, store):
     assert rows_of(store.read(player.DEVICE_HANDOFFS), "response_id") == [(3,)]
 
 
-def test_totals_count_once_after_a_failure_between_the_ledger_and_the_result(deliver, store, monkeypatch):
+def test_totals_count_once_after_a_failure_halfway_and_a_compaction_of_the_ledger(deliver, store, monkeypatch):
     job = hourly.stream_hourly_listening
     deliver(job, PLAY_POLLS, [response(1, items=[item(at(1), duration_ms=60_000), item(at(2))])])
     with monkeypatch.context() as patched:
@@ -118,6 +119,7 @@ def test_totals_count_once_after_a_failure_between_the_ledger_and_the_result(del
         with pytest.raises(StreamingQueryException):
             deliver(job, PLAY_POLLS, [response(2, items=[item(at(minute), duration_ms=120_000) for minute in (0, 1)])])
     assert rows_of(hourly.hourly_listening(store)) == [(at(), 2, 1, 1.0)]
+    compact(store, hourly.COUNTED_PLAYS)
     deliver(job, PLAY_POLLS, [])
     assert rows_of(hourly.hourly_listening(store)) == [(at(), 3, 1, 4.0)]
 
