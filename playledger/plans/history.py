@@ -19,6 +19,9 @@ from playledger.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# A history that spans more dates than this is indexed by its next load.
+LONG_HISTORY_DATES = 180
+
 
 @dataclass(frozen=True)
 class HistoryLoad:
@@ -43,10 +46,10 @@ def append_unseen_plays(plays: DataFrame, store: Store) -> int:
     """Append the plays that the history lacks, however old they are, and count them.
 
     The history is searched on the dates of the plays. Dormant listeners' polls reach back years, though,
-    so in a long history those are nearly all dates. With a `history_index`, which settles every play as
-    recent as the listener's indexed ones, only the dates of the rare older plays are searched.
+    so in a long history those are nearly all dates. It gets a `history_index`, which settles every play as
+    recent as the listener's indexed ones, and only the dates of the rare older plays are searched.
     """
-    if not store.exists(HISTORY_INDEX):
+    if not store.exists(HISTORY_INDEX) and len(store.dates(LISTENING_HISTORY)) <= LONG_HISTORY_DATES:
         return append_unseen(plays, LISTENING_HISTORY, store)
     index = history_index(store)
     # A listener with fewer plays than the index has room for has no such row: the index holds them all.

@@ -32,6 +32,9 @@ def append_unseen(rows: DataFrame, table: Table, store: Store, maybe_stored: Col
 
 
 def replace_listeners(fresh: DataFrame, polled: DataFrame, table: Table, store: Store) -> int:
-    """Swap the `polled` listeners' rows for their `fresh` ones, clearing those who have none; count all rows."""
+    """Swap the `polled` listeners' rows for their `fresh` ones, clearing those who have none; count all rows.
+
+    The other listeners' rows are copied. They are few, as a polling cycle covers most listeners.
+    """
     listeners = polled.select("listener_id").distinct()
     return store.replace(table, fresh, carried_over=store.read(table).join(listeners, "listener_id", "left_anti"))

@@ -4,11 +4,11 @@ import pytest
 
 from playledger.model.feeds import PLAY_POLLS
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, RECENTLY_PLAYED
-from playledger.plans import merging
+from playledger.plans import history, merging
 from playledger.plans.compaction import compact
 from playledger.plans.history import HistoryLoad, ingest_history, refresh_recent_plays, replay_history
 from playledger.plans.quarantine import rejects_of
-from playledger.plans.summaries import history_index
+from playledger.plans.summaries import HISTORY_INDEX, history_index
 from tests.builders import at, feed_frame, item, response
 from tests.compare import rows_of
 
@@ -65,6 +65,15 @@ def test_an_index_spares_old_dates_but_misses_no_stored_play(spark, store, monke
     assert searched == [[], [beyond_index.date(), at(days=-99).date(), at().date()]]
 
 
+def test_a_history_is_indexed_once_it_has_grown_long(spark, store, monkeypatch):
+    monkeypatch.setattr(history, "LONG_HISTORY_DATES", 1)
+    indexed = []
+    for days in (1, 2, 3):
+        load = ingest_history(polls(spark, response(1, items=[item(at(days=day)) for day in range(days)])), store)
+        indexed.append(store.exists(HISTORY_INDEX))
+    assert indexed == [False, False, True] and load == HistoryLoad(3, 1, 3)
+
+
 def test_items_without_a_time_are_set_aside_once(spark, store):
     poll = response(1, items=[item("n/a"), item(at()), None])
     for _ in range(2):
