@@ -1,17 +1,17 @@
 """Listening sessions that grow, and grow together, as plays arrive."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playledger.functions.times import utc_week
+from playledger.functions.times import shift_time, utc_week
 from playledger.model.tables import PLAY_KEY, Table
 from playledger.operators.flatten import flatten_play_times
 from playledger.operators.joins import join_summary, union_all
 from playledger.operators.plays import timed
-from playledger.operators.sessions import merge_sessions
+from playledger.operators.sessions import SESSION_GAP, merge_sessions
 from playledger.plans.merging import append_unseen, distinct_dates
 from playledger.scratch import cached
 from playledger.sources.store import Store
@@ -39,13 +39,19 @@ SESSIONS = Table(
 )
 
 
-def _revise_sessions(added: DataFrame, store: Store) -> Revision:
-    """Merge each new play, as a session of its own, with its listener's stored sessions.
-
-    Sessions that ended before the week preceding the earliest new play are out of its reach.
-    """
+def _weeks_in_reach(added: DataFrame, store: Store) -> set[date]:
+    """The weeks of the new plays, and those of the stored sessions that reach into one of them."""
     touched = distinct_dates(added, WEEK)
-    weeks = {*touched, *(week for week in store.dates(SESSIONS) if week >= touched[0] - timedelta(weeks=1))}
+    not_too_early = {week for week in store.dates(SESSIONS) if week >= touched[0] - timedelta(weeks=1)}
+    first, last = utc_week(shift_time("session_start", -SESSION_GAP)), utc_week(shift_time("session_end", SESSION_GAP))
+    reaches_in = F.exists(F.lit(touched), lambda week: week.between(first, last))
+    others = store.read(SESSIONS, not_too_early.difference(touched))
+    return {*touched, *distinct_dates(others.where(reaches_in), WEEK)}
+
+
+def _revise_sessions(added: DataFrame, store: Store) -> Revision:
+    """Merge each new play, as a session of its own, with its listener's stored sessions."""
+    weeks = _weeks_in_reach(added, store)
     stored, listeners = store.read(SESSIONS, weeks), added.select("listener_id").distinct()
     time = F.col("played_at_utc")
     singles = added.withColumns({"session_start": time, "session_end": time, "plays": F.lit(1)})

@@ -101,6 +101,21 @@ def test_a_late_play_bridges_two_sessions_across_the_turn_of_the_week(deliver, s
     assert rows_of(store.read(sessions.SESSIONS).drop(WEEK)) == expected
 
 
+def test_only_the_weeks_within_reach_of_new_plays_are_rewritten(deliver, store):
+    def play_at(*times):
+        deliver(sessions.stream_listening_sessions, PLAY_POLLS, [response(1, items=[item(time) for time in times])])
+        return set(store.version(sessions.SESSIONS).folders)
+
+    before = play_at(at(10, weeks=-9), at(weeks=-5), at(-10))
+    after = play_at(at(-10, weeks=-9), at(10))
+    assert [folder[-10:] for folder in before & after] == [str(at(weeks=-5).date())]
+    assert rows_of(store.read(sessions.SESSIONS), "session_start", "plays") == [
+        (at(-10, weeks=-9), 2),
+        (at(weeks=-5), 1),
+        (at(-10), 2),
+    ]
+
+
 def test_a_late_poll_withdraws_a_handoff_of_the_next_week(deliver, store):
     def seen(response_id, minute, device_id):
         return response(response_id, fetched_at=at(minute), item=track("t"), device={"id": device_id})
