@@ -16,7 +16,8 @@ MIN_SHARE = 0.02
 def _affinities(history: DataFrame) -> DataFrame:
     """How much playing an artist says about a listener: more for more plays, less for a wider audience.
 
-    Weights are whole numbers, so that taking an artist's part out of a sum leaves no trace of it.
+    Each `weight` is a whole number, so that taking an artist's part out of a sum leaves no trace of it.
+    `voice` is the listener's part of the artist's audience.
     """
     plays = history.where(F.col("artist_id").isNotNull()).groupBy("listener_id", "artist_id").count()
     audiences = plays.groupBy("artist_id").agg(F.sum(F.log1p("count")).alias("audience"))

@@ -5,7 +5,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         temporary = tempfile.TemporaryDirectory(prefix="playledger-", ignore_cleanup_errors=True)
         atexit.register(temporary.cleanup)
-        folder = Path(temporary.name).as_uri()
+        folder = f"file://{temporary.name}"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -73,8 +72,8 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def task_count(materialized: DataFrame) -> int:
-    """A number of tasks that suits the size of materialized rows: as many as Spark reads them with."""
-    return max(materialized.rdd.getNumPartitions(), 1)
+    """A number of tasks that suits the size of materialized rows: as many as Spark wrote them with."""
+    return max(len(materialized.inputFiles()), 1)
 
 
 @contextmanager
