@@ -3,7 +3,7 @@
 Everything here is arithmetic on time since 1970, so the session's time zone never shows in a result.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import MAXYEAR, MINYEAR, UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -73,7 +73,10 @@ def utc_text(instant: Column | str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """ISO-8601 text as an instant; null if it has no zone, is not a real time or is anything else."""
-    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
+    instant = text.try_cast("timestamp")
+    # Only in the first and the last year can an offset lead out of the calendar, so only those are parsed twice.
+    in_calendar = text.between("0002", "9999") | F.year(utc_date(instant)).between(MINYEAR, MAXYEAR)
+    return F.when(text.rlike(_INSTANT) & in_calendar, instant)
 
 
 def parse_played_at(text: Column) -> Column:

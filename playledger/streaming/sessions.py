@@ -42,9 +42,10 @@ SESSIONS = Table(
 def _weeks_in_reach(added: DataFrame, store: Store) -> set[date]:
     """The weeks of the new plays, and those of the stored sessions that reach into one of them."""
     touched = distinct_dates(added, WEEK)
-    not_too_early = {week for week in store.dates(SESSIONS) if week >= touched[0] - timedelta(weeks=1)}
+    not_too_early = {week for week in store.dates(SESSIONS) if touched[0] - week <= timedelta(weeks=1)}
     first, last = utc_week(shift_time("session_start", -SESSION_GAP)), utc_week(shift_time("session_end", SESSION_GAP))
-    reaches_in = F.exists(F.lit(touched), lambda week: week.between(first, last))
+    touched_weeks = F.lit([week.isoformat() for week in touched]).cast("array<date>")
+    reaches_in = F.exists(touched_weeks, lambda week: week.between(first, last))
     others = store.read(SESSIONS, not_too_early.difference(touched))
     return {*touched, *distinct_dates(others.where(reaches_in), WEEK)}
 

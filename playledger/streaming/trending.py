@@ -1,5 +1,7 @@
 """The most played artists over a week that slides by one day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +37,8 @@ def _revise_counts(added: DataFrame, store: Store) -> Revision:
     """Add the new plays to the windows that cover them, counting by date before fanning out."""
 
     def in_windows(dated: DataFrame) -> DataFrame:
-        starts = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day"))
+        earliest = F.greatest(F.date_sub("day", WINDOW_DAYS - 1), F.lit(date.min.isoformat()).cast("date"))
+        starts = F.explode(F.sequence(earliest, "day"))
         return dated.withColumn("window_start", starts).withColumn(WEEK, F.trunc("window_start", "week")).drop("day")
 
     dated = added.withColumn("day", utc_date("played_at_utc"))

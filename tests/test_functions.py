@@ -23,6 +23,7 @@ def test_play_times_are_parsed_strictly_and_cut_to_milliseconds(spark):
         "1969-12-31T23:59:59.9996Z": datetime(1969, 12, 31, 23, 59, 59, 999000),
     }
     bad = ["2024-01-01T01:00:00", "2024-01-01 01:00:00Z", "2023-02-29T01:00:00Z", "2024-01-01T01:00:60Z"]
+    bad += ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"]
     expected |= dict.fromkeys([*bad, "2024-01-01T01:00:00Z\n", "0000-01-01T01:00:00Z", "now", "", None])
     assert evaluate(spark, "string", times.parse_played_at, expected) == expected
 

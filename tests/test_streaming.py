@@ -43,6 +43,23 @@ def test_history_takes_late_plays_and_ignores_a_stream_that_starts_over(deliver,
     assert store.read(rejects_of(LISTENING_HISTORY)).count() == 1
 
 
+@pytest.mark.parametrize(
+    "job, table, rows",
+    [
+        (history.stream_history, LISTENING_HISTORY, 4),
+        (sessions.stream_listening_sessions, sessions.SESSIONS, 4),
+        (trending.stream_trending_artists, trending.WINDOW_COUNTS, 8),
+        (hourly.stream_hourly_listening, hourly.HOURLY_TOTALS, 2),
+    ],
+    ids=["history", "sessions", "trending", "hourly"],
+)
+def test_times_at_the_ends_of_the_calendar_stop_no_stream(deliver, store, job, table, rows):
+    items = [item(time, "t", "a") for time in ("0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z")]
+    for listeners in ([1], [1, 2]):
+        deliver(job, PLAY_POLLS, [response(listener, listener, items=items) for listener in listeners])
+    assert store.read(table).count() == rows
+
+
 def test_history_streams_from_raw_json_files(spark, store, tmp_path):
     folder = tmp_path / "landing" / "kind=play_polls"
     folder.mkdir(parents=True)
