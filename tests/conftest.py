@@ -38,6 +38,19 @@ def configured(spark):
     return session_with
 
 
+@pytest.fixture
+def lose_executor(spark):
+    """Drops every shuffle output and cached block, as the loss of the one local executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(rdd_id, True)
+
+    return lose
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -1,6 +1,5 @@
 """Results must not depend on anything that lives only on an executor."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from playledger.model.feeds import PLAY_POLLS
@@ -14,19 +13,6 @@ from tests.builders import at, feed_frame, frame, item, response
 from tests.compare import assert_same_rows, rows_of
 
 
-@pytest.fixture
-def lose_executor(spark):
-    """Drops every shuffle output and cached block, as the loss of the one local executor would."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-
-    def lose():
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for rdd_id in list(spark._jsc.getPersistentRDDs()):
-            environment.blockManager().master().removeRdd(rdd_id, True)
-
-    return lose
-
-
 def test_a_load_recomputes_its_lost_batch(spark, store, lose_executor):
     polls = feed_frame(spark, PLAY_POLLS, *(response(n, items=[item(at(n)), item(at(n + 1))]) for n in range(9)))
     with cached(distinct_plays(polls)) as plays:
