@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from playledger.llm.tickets import take_census, ticketed, tickets_alone
@@ -44,6 +45,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     sizes[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
     bucket_starts = rows.sparkSession.sparkContext.broadcast(np.cumsum(sizes) - sizes)
     per_shard, left_over = divmod(int(sizes.sum()), shards)
+    placed = StructType().add("record", rows.schema.toNullable()).add("shard", "integer").add("slot", "long")
+    large_types = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
+    record_type = to_arrow_type(placed["record"].dataType, prefers_large_types=large_types)
 
     def shuffle_bucket(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         number = key[0].as_py()
@@ -53,10 +57,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
         shard_starts = np.arange(shards) * per_shard + np.minimum(np.arange(shards), left_over)
         shard = np.searchsorted(shard_starts, positions, side="right").astype(np.int32) - 1
         slot = positions - shard_starts[shard]
-        return pa.table({"record": members["record"].take(order), "shard": shard, "slot": slot})
+        return pa.table({"record": members["record"].take(order).cast(record_type), "shard": shard, "slot": slot})
 
     scattered = ticketed(rows, census, seed).select("*", bucket).repartitionById(buckets, "bucket")
-    placed = StructType().add("record", rows.schema.toNullable()).add("shard", "integer").add("slot", "long")
     return scattered.groupBy("bucket").applyInArrow(shuffle_bucket, placed).select("record.*", "shard", "slot")
 
 
