@@ -6,8 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.scratch import materialize
+
 # A group is paired in tiles of about this many members a side.
 TILE_SIDE = 1000
+# At the few dozen bytes that a row of keys takes, this many make a broadcast of about 30 MB.
+BROADCAST_ROWS = 500_000
+# A join key that would yield more rows than this is spread over several.
+ROWS_PER_SHARD = 1_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,6 +31,26 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(summary.hint("rebalance"), on, how)
 
 
+def broadcast_if_small(keys: DataFrame, count: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Narrow rows, marked for broadcast if their measured `count` is within the limit. More are shuffled."""
+    return F.broadcast(keys) if count <= limit else keys
+
+
+def join_fanning_out(rows: DataFrame, others: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join on a key that both sides repeat. Both are read twice, so they are best materialized.
+
+    Spark splits a hot key by the size of its input, and so misses one whose few rows multiply. Here each key gets
+    shards by the size of its output: `rows` are dealt among them by column `spread_by`, and `others` copied to all.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("own")).join(others.groupBy(key).count(), key)
+    shards = F.least("own", F.ceil(F.col("own") / ROWS_PER_SHARD * F.col("count"))).alias("_shards")
+    hot = materialize(sizes.select(key, shards).where("_shards > 1"))
+    rows, others = (side.join(hot, key, "left").fillna(1, "_shards") for side in (rows, others))
+    dealt = rows.withColumn("_shard", F.pmod(F.xxhash64(spread_by), "_shards"))
+    copied = others.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
+    return dealt.join(copied, [key, "_shard"]).drop("_shard", "_shards")
+
+
 def matching_pairs(members: DataFrame, group: Sequence[str], condition: Column) -> DataFrame:
     """The pairs of one group's members that meet `condition`, as the structs `a` and `b`.
 
