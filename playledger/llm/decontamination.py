@@ -12,7 +12,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import BROADCAST_ROWS, broadcast_if_small, text_digest
+from playledger.llm.frames import text_digest
+from playledger.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from playledger.scratch import materialize, materialize_counted
 
 WORD = r"[\p{L}\p{M}\p{N}]+"

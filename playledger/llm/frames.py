@@ -8,14 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# At the few dozen bytes that a row of keys takes, this many make a broadcast of about 30 MB.
-BROADCAST_ROWS = 500_000
-
-
-def broadcast_if_small(keys: DataFrame, count: int, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Narrow rows, marked for broadcast if their measured `count` is within the limit. More are shuffled."""
-    return F.broadcast(keys) if count <= limit else keys
-
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if that holds dots or backticks."""

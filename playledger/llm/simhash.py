@@ -9,10 +9,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import broadcast_if_small, text_digest
+from playledger.llm.frames import text_digest
 from playledger.llm.linking import linked_groups
 from playledger.llm.trie_join import hamming_forest
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import broadcast_if_small, join_summary
 from playledger.operators.ordering import first_row
 from playledger.scratch import materialize, materialize_with
 
