@@ -39,16 +39,19 @@ def similar_listeners(history: DataFrame, threshold: float = 0.5, min_artists: i
     return pairs.toDF("listener_a", "listener_b", "shared_artists", "jaccard")
 
 
+def listening_links(history: DataFrame) -> DataFrame:
+    """A link from each listener (`left`) to each artist they play (`right`), whose `weight` grows slowly with plays."""
+    played = history.where(F.col("artist_id").isNotNull()).selectExpr("listener_id as left", "artist_id as right")
+    return played.groupBy("left", "right").agg(F.ceil(1000 * F.log1p(F.count("*"))).alias("weight"))
+
+
 def artist_communities(history: DataFrame) -> DataFrame:
-    """Communities of artists with shared audiences, each named after one of its artists.
+    """Communities of artists with shared audiences, each named after the artist that it grew from.
 
-    Labels spread along the links between related artists. Since those are weighed by Jaccard similarity,
-    a star whom everybody plays does not pull all artists into one community.
+    Labels pass back and forth between artists and their listeners until they settle. Every listener of every
+    artist counts, and a round costs one pass over those pairs.
     """
-    links = related_artists(history).selectExpr("artist_id as source", "related_artist_id as target", "jaccard")
-    # Whole-number weights add up to the same in any order, so ties fall the same way in every run.
-    edges = graph.both_directions(links.select("source", "target", F.ceil(F.col("jaccard") * 1e6).alias("weight")))
-    labels = graph.label_propagation(_played_artists(history), materialize(edges))
+    _, labels = graph.bipartite_communities(listening_links(history))
     return _with_group_size(labels.toDF("artist_id", "community_id"), "community_id", "community_size")
 
 

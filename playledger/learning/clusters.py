@@ -8,11 +8,9 @@ from pyspark.sql.types import StructType
 
 from playledger.operators.artists import real_genres
 from playledger.operators.joins import join_summary
+from playledger.operators.ordering import with_position
 from playledger.scratch import materialize
 
-# Genres are hashed into this many dimensions for fitting, which bounds each vector and the broadcast centres.
-DIMENSIONS = 4096
-
 
 def _tastes(by_artist: DataFrame, genres: DataFrame) -> DataFrame:
     """Each listener's plays per genre as the `weight`s of a vector of length 1."""
@@ -22,14 +20,16 @@ def _tastes(by_artist: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def _sparse_vectors(tastes: DataFrame) -> DataFrame:
-    """One `features` vector per listener. JSON is the one way to build a sparse vector without a UDF."""
+    """One `features` vector per listener, with a dimension per genre. Only JSON builds a sparse one without a UDF."""
+    dimensions = with_position(tastes.select("genre").distinct(), ["genre"])
+    size = max(dimensions.count(), 1)
     entries = (
-        tastes.groupBy("listener_id", F.pmod(F.hash("genre"), F.lit(DIMENSIONS)).alias("index"))
-        .agg(F.round(F.sum("weight"), 6).alias("value"))
+        tastes.join(dimensions, "genre")
+        .selectExpr("listener_id", "position - 1 as index", "round(weight, 6) as value")
         .groupBy("listener_id")
         .agg(F.sort_array(F.collect_list(F.struct("index", "value"))).alias("entries"))
     )
-    fields = f"named_struct('type', 0, 'size', {DIMENSIONS}, 'indices', entries.index, 'values', entries.value)"
+    fields = f"named_struct('type', 0, 'size', {size}, 'indices', entries.index, 'values', entries.value)"
     vector = F.from_json(F.expr(f"to_json(named_struct('vector', {fields}))"), StructType().add("vector", VectorUDT()))
     return entries.select("listener_id", vector["vector"].alias("features"))
 

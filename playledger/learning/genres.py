@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from playledger.functions.tags import GENRES_PER_ARTIST
 from playledger.operators.artists import real_genres
-from playledger.operators.joins import join_summary, union_all
+from playledger.operators.joins import join_fanning_out, join_summary, union_all
 from playledger.operators.ordering import first_row
 from playledger.scratch import materialize
 
-# A genre is part of a listener's taste from this share of their listening on.
-MIN_SHARE = 0.02
-
 
 def _affinities(history: DataFrame) -> DataFrame:
     """How much playing an artist says about a listener: more for more plays, less for a wider audience.
@@ -33,12 +30,12 @@ def _audience_votes(affinities: DataFrame, labels: DataFrame) -> DataFrame:
     """Each genre's mean share in the tastes of an artist's listeners, with that artist left out of them."""
     totals = affinities.groupBy("listener_id").agg(F.sum("weight").alias("total"))
     tastes = affinities.join(labels, "artist_id").groupBy("listener_id", "genre").agg(F.sum("weight").alias("taste"))
-    tastes = join_summary(tastes, totals, "listener_id").where(F.col("taste") / F.col("total") >= MIN_SHARE)
+    tastes = materialize(join_summary(tastes, totals, "listener_id"))
     share = (F.col("taste") - F.when(F.col("own"), F.col("weight")).otherwise(0)) / F.col("total")
     return (
-        join_summary(affinities, tastes, "listener_id")
+        join_fanning_out(affinities, tastes, "listener_id", spread_by="artist_id")
         .join(labels, ["artist_id", "genre"], "left")
-        .where(share >= MIN_SHARE)
+        .where(share > 0)
         .groupBy("artist_id", "genre")
         .agg(F.least(F.round(F.sum(F.col("voice") * share), 9), F.lit(1.0)).alias("confidence"))
     )

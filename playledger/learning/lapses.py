@@ -1,24 +1,20 @@
 """Which listeners are about to stop listening."""
 
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.times import utc_date
-from playledger.learning.training import HOLDOUT_DAYS, fit_probability, holdout_start
-from playledger.scratch import materialize
+from playledger.learning.training import HOLDOUT_DAYS, fit_probability
+from playledger.scratch import materialize, materialize_with
 
-# Training replays the prediction at this many earlier dates, a week apart.
-REHEARSALS = 3
+REHEARSALS = 12
 
 _FEATURES = ("silence", "recent_activity", "regularity", "experience")
 
 
-def _listeners_at(history: DataFrame, cutoffs: list[date], horizon: int) -> DataFrame:
-    """Per cutoff date and listener known by then: habits before it, and whether the next dates were silent."""
-    days = history.select("listener_id", utc_date("played_at_utc").alias("day")).distinct()
-    age = F.datediff("cutoff", "day")
+def _listeners_at(days: DataFrame, cutoffs: list[int], horizon: int) -> DataFrame:
+    """Per cutoff, in days since 1970, and listener known by then: habits before it, and when they next played."""
+    age = F.col("cutoff") - F.unix_date("day")
     listeners = (
         days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
         .groupBy("listener_id", "cutoff")
@@ -27,7 +23,7 @@ def _listeners_at(history: DataFrame, cutoffs: list[date], horizon: int) -> Data
             F.max(age).alias("days_known"),
             F.count_if(age > 0).alias("active_days"),
             F.count_if(age.between(1, horizon)).alias("recent_days"),
-            (~F.some(age.between(1 - horizon, 0))).alias("lapsed"),
+            F.min(F.when(age <= 0, -age)).alias("days_until_return"),
         )
     )
     return listeners.where(F.col("active_days") > 0).withColumns(
@@ -40,14 +36,32 @@ def _listeners_at(history: DataFrame, cutoffs: list[date], horizon: int) -> Data
     )
 
 
-def predict_listener_lapse(history: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+def _silent_for(days: int) -> Column:
+    return F.coalesce(F.col("days_until_return") >= days, F.lit(True)).alias("lapsed")
+
+
+def predict_listener_lapse(
+    history: DataFrame, holdout_days: int = HOLDOUT_DAYS, rehearsals: int = REHEARSALS
+) -> DataFrame:
     """Whether each listener stayed silent on the last dates, and the `probability` of that beforehand.
 
-    The model learns from earlier cutoffs whose outcomes were all known before the held-out dates began.
+    The model learns from up to `rehearsals` earlier cutoffs, spread evenly over the whole history, whose outcomes
+    were known before the held-out dates began. A short history rehearses shorter silences. One that shows no
+    lapse at all gives a probability that simply rises with the days of silence.
     """
-    start = holdout_start(history, holdout_days)
-    rehearsals = [start - timedelta(days=holdout_days, weeks=number) for number in range(REHEARSALS)]
-    listeners = materialize(_listeners_at(history, [start, *rehearsals], holdout_days))
-    probability = fit_probability(listeners.where(F.col("cutoff") < start), _FEATURES, "lapsed")
+    days, span = materialize_with(
+        history.select("listener_id", utc_date("played_at_utc").alias("day")).distinct(),
+        first=F.expr("coalesce(unix_date(min(day)), 0)"),
+        last=F.expr("coalesce(unix_date(max(day)), 0)"),
+    )
+    start = span["last"] - holdout_days + 1
+    horizon = max(min(holdout_days, (start - span["first"]) // 2), 1)
+    room = max(start - horizon - span["first"], 0)
+    earlier = {start - horizon - room * number // rehearsals for number in range(rehearsals)}
+    listeners = materialize(_listeners_at(days, [start, *sorted(earlier)], horizon))
+
+    examples = listeners.where(F.col("cutoff") < start).select("*", _silent_for(horizon))
+    by_silence = F.col("days_silent") / (F.col("days_silent") + holdout_days)
+    probability = fit_probability(examples, _FEATURES, "lapsed", by_silence)
     at_start = listeners.where(F.col("cutoff") == start)
-    return at_start.select("listener_id", "days_silent", "lapsed", probability.alias("probability"))
+    return at_start.select("listener_id", "days_silent", _silent_for(holdout_days), probability.alias("probability"))

@@ -3,67 +3,62 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.graph import both_directions
+from playledger.analytics.networks import listening_links
+from playledger.operators.graph import bipartite_communities
 from playledger.operators.joins import join_summary
 from playledger.operators.ordering import top_rows, with_position
-from playledger.operators.sessions import with_next_play
 from playledger.scratch import materialize
 
-# The least confidence of a rule "who plays this artist also plays that one". As an artist's confidences
-# add up to less than 1, it also bounds the number of rules per artist.
-MIN_CONFIDENCE = 0.01
-# Added to an artist's observations, so that a rule seen once or twice is not trusted fully.
-PRIOR_OBSERVATIONS = 10
-
+_EVERYONE = "everyone"
 _PLACES_AT_ONCE = 10_000
 
 
-def association_rules(plays: DataFrame) -> DataFrame:
-    """The `confidence` with which listening to one artist goes with listening to another right before or after.
+def _charts(heard: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each segment's artists and then everyone's, best `score` first, numbered straight through by `place`.
 
-    Each listener counts once per pair of artists, so that nobody's loop of two songs makes a rule.
+    The whole part of a score counts the segment's listeners who play the artist. The fraction grows with the
+    artist's audience at large, and so settles ties and ranks the artists that the segment does not play.
     """
-    steps = with_next_play(plays, ["artist_id"])
-    moves = steps.selectExpr("artist_id as source", "next.artist_id as target", "listener_id")
-    support = (
-        both_directions(moves.where(F.col("source") != F.col("target")))
-        .groupBy("source", "target")
-        .agg(F.count_distinct("listener_id").alias("listeners"))
-    )
-    totals = support.groupBy("source").agg(F.sum("listeners").alias("total"))
-    confidence = F.col("listeners") / (F.col("total") + PRIOR_OBSERVATIONS)
-    rules = join_summary(support, totals, "source").select("source", "target", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    renown = (F.count("*") / (F.count("*") + 1)).alias("renown")
+    audiences = heard.groupBy("artist_id").agg(renown)
+    fans = heard.join(segments, "listener_id").groupBy("chart", "artist_id").count()
+    in_segments = join_summary(fans, audiences, "artist_id").selectExpr("chart", "artist_id", "count + renown as score")
+    overall = audiences.select(F.lit(_EVERYONE), "artist_id", "renown")
+    return with_position(in_segments.union(overall), ["chart", F.desc("score"), "artist_id"], "place")
 
 
-def _popular_candidates(heard: DataFrame, count: int) -> DataFrame:
-    """For each listener, just enough of the most heard artists to include `count` that are new to them."""
-    chart = with_position(heard.groupBy("artist_id").count(), [F.desc("count"), "artist_id"], "place")
+def _places_to_read(heard: DataFrame, segments: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """For each listener, just enough leading places of their two charts to include `count` artists new to them."""
     depths = heard.groupBy("listener_id").agg((F.count("*") + count).alias("depth"))
+    extents = charts.groupBy("chart").agg(F.min("place").alias("top"), F.max("place").alias("bottom"))
+    readers = depths.join(segments, "listener_id").withColumn("chart", F.explode(F.array("chart", F.lit(_EVERYONE))))
+    last = F.least("bottom", F.col("top") + F.col("depth") - 1)
     # Places are listed a stretch at a time, so that no listener needs one very long array.
-    stretches = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_AT_ONCE))))
-    last = F.least("depth", F.col("first") + _PLACES_AT_ONCE - 1)
-    places = stretches.select("listener_id", F.explode(F.sequence("first", last)).alias("place"))
-    score = (MIN_CONFIDENCE / F.col("place")).alias("score")
-    return places.join(chart, "place").select("listener_id", "artist_id", score)
+    return (
+        join_summary(readers, extents, "chart")
+        .withColumn("first", F.explode(F.sequence("top", last, F.lit(_PLACES_AT_ONCE))))
+        .withColumn("place", F.explode(F.sequence("first", F.least(last, F.col("first") + _PLACES_AT_ONCE - 1))))
+        .select("listener_id", "place")
+    )
 
 
 def recommend_artists(plays: DataFrame, count: int = 10) -> DataFrame:
     """`count` unheard artists for each listener, best first, or all if there are fewer.
 
-    Every artist a listener plays votes through its rules, more strongly the more it is played. Popularity
-    adds a little, and fills the list of a listener whom the rules do not reach.
+    Listeners fall into taste segments, the communities of the network of who plays whom. Each gets the artists
+    that most of their segment plays. Every play counts, and the lists are exact although charts are read only as deep
+    as a listener needs, so the work grows in step with the history.
     """
-    liking = F.log1p(F.count("*")).alias("liking")
-    heard = materialize(plays.where(F.col("artist_id").isNotNull()).groupBy("listener_id", "artist_id").agg(liking))
-    votes = join_summary(heard.withColumnRenamed("artist_id", "source"), association_rules(plays), "source").select(
-        "listener_id", F.col("target").alias("artist_id"), (F.col("liking") * F.col("confidence")).alias("score")
-    )
-    # Decimals add up to the same in any order, so equal scores tie in every run.
+    links = materialize(listening_links(plays))
+    heard = links.selectExpr("left as listener_id", "right as artist_id")
+    listeners, _ = bipartite_communities(links)
+    segments = listeners.selectExpr("node as listener_id", "concat('segment of ', label) as chart")
+    charts = _charts(heard, segments)
     scores = (
-        votes.unionByName(_popular_candidates(heard, count))
+        _places_to_read(heard, segments, charts, count)
+        .join(charts, "place")
         .groupBy("listener_id", "artist_id")
-        .agg(F.sum(F.col("score").cast("decimal(18,15)")).cast("double").alias("score"))
+        .agg(F.max("score").alias("score"))
         .join(heard, ["listener_id", "artist_id"], "left_anti")
     )
     best = top_rows(scores, ["listener_id"], [F.desc("score"), "artist_id"], count)

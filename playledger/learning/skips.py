@@ -1,8 +1,6 @@
 """How likely a play is to be skipped, judged at the moment it starts."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.learning.training import HOLDOUT_DAYS, fit_probability, holdout_start, played_before
@@ -15,11 +13,14 @@ from playledger.scratch import materialize, materialize_with
 FACTORS = ("listener_id", "track_id", "artist_id", "context_type")
 # Every rate starts from this many plays at the overall rate, which tames rare and unseen values.
 PRIOR_PLAYS = 10
+# A training play is described by the rates in the other folds. Held-out plays form one more, and see all the others.
+FOLDS = 5
 
 
 def _with_past_rates(plays: DataFrame, counts: DataFrame, overall: float) -> DataFrame:
-    """Add `<factor>_odds`: the log odds of a skip for the play's listener, track and so on."""
-    rate = (F.coalesce("skips", F.lit(0)) + PRIOR_PLAYS * overall) / (F.coalesce("judged", F.lit(0)) + PRIOR_PLAYS)
+    """Add `<factor>_odds`: the log odds of a skip for the play's listener, track and so on, outside its own fold."""
+    skips, judged = (F.coalesce(F.get(name, F.col("fold")), F.lit(0)) for name in ("skips", "judged"))
+    rate = (skips + PRIOR_PLAYS * overall) / (judged + PRIOR_PLAYS)
     for factor in FACTORS:
         known = counts.where(F.col(factor).isNotNull()).select(factor, "judged", "skips")
         plays = join_summary(plays, known, factor, "left")
@@ -30,32 +31,27 @@ def _with_past_rates(plays: DataFrame, counts: DataFrame, overall: float) -> Dat
 def predict_skips(history: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Each judged play of the last dates with its outcome, and a `probability` learned from earlier dates.
 
-    A regression weighs the factors' skip rates. It is fitted on half of the latest training plays, using
-    rates from all the other training plays, so that no example sees its own outcome.
+    A regression weighs the factors' skip rates. It is cross-fitted on all training plays, however they lie in
+    time: each is described by rates from the other folds, so that no example sees its own outcome.
     """
-    start = holdout_start(history, holdout_days)
-    training = played_before(start)
-    for_fitting = training & ~played_before(start - timedelta(days=holdout_days)) & (F.xxhash64(*PLAY_KEY) > 0)
-    skipped = F.col("skipped")
+    training, skipped = played_before(holdout_start(history, holdout_days)), F.col("skipped")
+    fold = F.when(training, F.pmod(F.hash(*PLAY_KEY), F.lit(FOLDS))).otherwise(FOLDS).alias("fold")
     judged, seen = materialize_with(
-        with_skipped(history).where(skipped.isNotNull()).select("played_at_utc", *FACTORS, "skipped"),
+        with_skipped(history).where(skipped.isNotNull()).select("played_at_utc", *FACTORS, "skipped", fold),
         plays=F.count_if(training),
         skips=F.count_if(training & skipped),
     )
+
+    def outside_each_fold(counted: Column) -> Column:
+        return F.array(*(F.count_if(counted & (F.col("fold") != number)) for number in range(FOLDS + 1)))
+
     overall = (seen["skips"] + 1) / (seen["plays"] + 2)
     counts = materialize(
         judged.where(training)
-        .withColumn("rest", ~for_fitting)
         .groupingSets([[factor] for factor in FACTORS], *FACTORS)
-        .agg(
-            F.count("*").alias("judged"),
-            F.count_if(skipped).alias("skips"),
-            F.count_if("rest").alias("judged_in_rest"),
-            F.count_if(skipped & F.col("rest")).alias("skips_in_rest"),
-        )
+        .agg(outside_each_fold(F.lit(True)).alias("judged"), outside_each_fold(skipped).alias("skips"))
     )
-    counts_in_rest = counts.withColumns({"judged": F.col("judged_in_rest"), "skips": F.col("skips_in_rest")})
-    examples = _with_past_rates(judged.where(for_fitting), counts_in_rest, overall)
-    probability = fit_probability(examples, [f"{factor}_odds" for factor in FACTORS], "skipped")
+    examples = _with_past_rates(judged.where(training), counts, overall)
+    probability = fit_probability(examples, [f"{factor}_odds" for factor in FACTORS], "skipped", F.lit(overall))
     held_out = _with_past_rates(judged.where(~training), counts, overall)
     return held_out.select(*PLAY_KEY, "skipped", probability.alias("probability"))

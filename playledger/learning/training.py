@@ -25,10 +25,10 @@ def played_before(day: date) -> Column:
     return F.col("played_at_utc") < F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> Column:
+def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str, fallback: Column) -> Column:
     """Fit a logistic regression, and return the probability of `outcome` as an expression of the features.
 
-    Examples that do not show both outcomes give their smoothed rate instead.
+    Examples that do not show both outcomes teach nothing, and give the `fallback` instead.
     """
     examples, seen = materialize_with(
         examples.select(*features, F.col(outcome).cast("double").alias("label")),
@@ -36,7 +36,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str)
         positive=F.count_if(F.col("label") == 1),
     )
     if seen["positive"] in (0, seen["total"]):
-        return F.lit((seen["positive"] + 1) / (seen["total"] + 2))
+        return fallback
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(assembled)
     log_odds = model.intercept + sum(F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))

@@ -146,24 +146,32 @@ def _breadth_first(start: DataFrame, offers: Callable[[DataFrame], DataFrame]) -
             return union_all(layers[1:])
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, max_iterations: int = 12) -> DataFrame:
-    """Group nodes into communities, given edges in both directions with a `weight`; returns `node`, `label`.
+def bipartite_communities(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `label` of every `node` on the left and on the right, given distinct `left`-`right` links with a `weight`.
 
-    Nodes repeatedly adopt the label with the greatest weight among their neighbours (Raghavan et al.,
-    2007). Each node also votes for its own label as strongly as its closest neighbour does, which keeps
-    two nodes from swapping labels forever.
+    Every right node starts as a community of its own. The sides then take turns: each node adopts the label to which
+    it has most weight beyond what the degrees would lead one to expect, so a hub does not swallow everything. A turn
+    can only raise the modularity (Barber, 2007) or move a tie to a lesser label, so the labels always settle, and the
+    turns go on until they have. Weights must be whole numbers, which makes every comparison exact.
     """
-    strongest = edges.groupBy(F.col("source").alias("node")).agg(F.max("weight").alias("weight"))
-    loops = nodes.join(strongest, "node", "left").select(
-        F.col("node").alias("source"), F.col("node").alias("target"), F.coalesce("weight", F.lit(1)).alias("weight")
-    )
-    links = materialize(edges.unionByName(loops))
-    offers, before = links.withColumn("label", F.col("source")), None
-    for _ in range(max_iterations):
-        votes = offers.groupBy(F.col("target").alias("node"), "label").agg(F.sum("weight").alias("weight"))
-        chosen = first_row(votes, ["node"], [F.desc("weight"), "label"]).drop("weight")
-        labels, after = materialize_with(chosen, checksum=F.bit_xor(F.xxhash64("node", "label")))
+    left, right = (links.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree")) for side in ("left", "right"))
+    with_degrees = join_summary(join_summary(links, left, "left"), right, "right")
+    links, summed = materialize_with(with_degrees, weight=F.expr("coalesce(sum(weight), 0)"))
+
+    def turn(own: str, other: str, labels: DataFrame) -> DataFrame:
+        offers = links.join(labels.select(F.col("node").alias(other), "label"), other)
+        node = [F.col(own).alias("node"), F.col(f"{own}_degree").alias("degree")]
+        votes = offers.groupBy(*node, "label").agg(F.sum("weight").cast("decimal(19,0)").alias("votes"))
+        volumes = labels.groupBy("label").agg(F.sum("degree").cast("decimal(19,0)").alias("volume"))
+        gain = F.col("votes") * summed["weight"] - F.col("volume") * F.col("degree")
+        best = first_row(join_summary(votes, volumes, "label"), ["node"], [gain.desc(), "label"])
+        return best.select("node", "label", "degree")
+
+    right = links.selectExpr("right as node", "right as label", "right_degree as degree").distinct()
+    before = None
+    while True:
+        left = materialize(turn("left", "right", right))
+        right, after = materialize_with(turn("right", "left", left), checksum=F.bit_xor(F.xxhash64("node", "label")))
         if after == before:
-            break
-        offers, before = links.join(labels.withColumnRenamed("node", "source"), "source"), after
-    return labels
+            return left.drop("degree"), right.drop("degree")
+        before = after

@@ -9,26 +9,31 @@ from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_summary, matching_pairs
 from playledger.operators.ordering import first_row
-from playledger.scratch import materialize, materialize_counted
+from playledger.scratch import materialize
 
 SIGNATURE_LENGTH = 96
+BAND_WIDTH = 5
 
 # Enough bands are drawn for a pair right at the threshold to meet in this many on average.
-_EXPECTED_MEETINGS = 7
+_EXPECTED_MEETINGS = 8
 _SET = ["size", "checksum", "second_checksum"]
 
 
-def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+def similar_sets(
+    memberships: DataFrame, threshold: float, min_size: int = 1, band_width: int = BAND_WIDTH
+) -> DataFrame:
     """Pairs `name_a` < `name_b` with their exact `shared` members and `jaccard`, which reaches `threshold`.
 
     `memberships` holds distinct rows of a set's `name` and a `member`. Of the pairs right at a threshold of
-    0.5, about 1% are missed among thousands of sets and 5% among millions. Closer pairs hardly ever are,
-    and equal sets never: they are folded into one before the search and unfolded after it.
+    0.5, about 2% are missed, and which ones depends on the two sets alone. Closer pairs hardly ever are,
+    and equal sets never: they are folded into one before the search and unfolded after it. Each further
+    hash in a band doubles the number of bands, and makes chance meetings about five times rarer.
     """
     memberships = materialize(memberships)
-    signed, count = materialize_counted(_signatures(memberships).where(F.col("size") >= min_size))
+    signed = materialize(_signatures(memberships).where(F.col("size") >= min_size))
     originals = first_row(signed, _SET, ["name"])
-    verified = _verify(_candidates(originals, threshold, count), memberships).where(F.col("jaccard") >= threshold)
+    candidates = _candidates(originals, threshold, band_width)
+    verified = _verify(candidates, memberships).where(F.col("jaccard") >= threshold)
 
     groups = signed.groupBy(*_SET).agg(F.min("name").alias("original"), F.count("*").alias("copies"))
     repeated = groups.where(F.col("copies") > 1)
@@ -58,13 +63,8 @@ def _signatures(memberships: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(signed: DataFrame, threshold: float, count: int) -> DataFrame:
-    """Pairs `a` < `b` that agree on a whole band of their signatures, and well enough on the rest.
-
-    Unrelated sets agree on about a tenth of their hashes. So a band grows by one hash for every tenfold
-    increase in the number of sets, which keeps chance meetings in proportion to that number.
-    """
-    width = min(max(math.ceil(math.log10(max(count, 1))), 4), 7)
+def _candidates(signed: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Pairs `a` < `b` that agree on a whole band of their signatures, and well enough on the rest."""
     draw, band_count = random.Random(0), math.ceil(_EXPECTED_MEETINGS / threshold**width)
     bands = [draw.sample(range(SIGNATURE_LENGTH), width) for _ in range(band_count)]
     banded = signed.withColumn("band", F.explode(F.from_json(F.lit(json.dumps(bands)), "array<array<int>>")))

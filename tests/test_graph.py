@@ -8,6 +8,7 @@ from tests.builders import frame
 from tests.compare import rows_of
 
 EDGES = "source int, target int"
+LINKS = "left int, right int, weight int"
 
 
 def nodes(spark, count):
@@ -52,9 +53,20 @@ def test_shortest_paths_lead_through_the_least_nearer_neighbour(spark):
     assert rows_of(graph.shortest_paths(nodes(spark, 1), undirected(spark))) == expected
 
 
-def test_label_propagation_separates_weakly_linked_cliques(spark):
-    cliques = [range(5), range(5, 10), range(10, 12), range(12, 13)]
-    edges = [(a, b, 10) for clique in cliques for a in clique for b in clique if a < b] + [(4, 5, 1)]
-    links = graph.both_directions(frame(spark, f"{EDGES}, weight int", edges))
-    labels = graph.label_propagation(nodes(spark, 13), links)
-    assert rows_of(labels) == [(node, clique[0]) for clique in cliques for node in clique]
+def test_communities_separate_groups_that_share_a_hub_on_either_side(spark):
+    groups = [range(4), range(4, 8), range(8, 12)]
+    links = [(left, right, 10) for group in groups for left in group for right in group]
+    links += [(node, 99, 10) for node in range(12)] + [(99, node, 10) for node in range(12)]
+    for labels in graph.bipartite_communities(frame(spark, LINKS, links)):
+        assert rows_of(labels.where("node < 99")) == [(node, group[0]) for group in groups for node in group]
+
+
+def test_communities_settle_so_that_no_node_would_gain_by_moving(spark):
+    draw = np.random.default_rng(1)
+    weights = draw.integers(1, 9, (40, 60)) * (draw.random((40, 60)) < 0.2)
+    links = [(int(left), int(right), int(weights[left, right])) for left, right in np.argwhere(weights)]
+    left, right = (np.array(rows_of(side))[:, 1] for side in graph.bipartite_communities(frame(spark, LINKS, links)))
+    surplus = weights * weights.sum() - np.outer(weights.sum(axis=1), weights.sum(axis=0))
+    for matrix, own, other in [(surplus, left, right), (surplus.T, right, left)]:
+        gains = matrix @ (other[:, None] == np.arange(60))
+        assert (gains[np.arange(len(own)), own] == gains.max(axis=1)).all()

@@ -109,6 +109,14 @@ def test_predicted_genres_beat_the_commonest_genre(spark, large_archive, plays,
     assert right >= holders_of_commonest(labelled.artist_id, genres_of) + 0.5 * len(labelled)
 
 
+def test_even_a_tiny_share_of_a_listeners_taste_votes(spark):
+    rows = [play(1, at(n), artist_id=name) for n, name in enumerate([*map(str, range(200)), "rare"])]
+    rows += [play(2, at(n), artist_id=name) for n, name in enumerate("xy")]
+    tags = table_frame(spark, ARTIST_GENRES, [("rare", None, "zydeco"), ("x", None, "pop"), ("y", None, "pop")])
+    found = predict_artist_genres(history_frame(spark, rows), tags)
+    assert rows_of(found.where("artist_id = '0'"), "predicted_genre") == [("zydeco",)]
+
+
 @pytest.mark.parametrize("artist", ["a", "alone"])
 def test_an_artists_own_genres_do_not_inform_its_prediction(spark, artist):
     heard = {1: "aab", 2: "abc", 3: ["alone"]}
@@ -132,6 +140,26 @@ def test_skips_are_predicted_better_than_chance(spark, large_archive):
     assert scored.probability.between(0, 1).all() and area_under_roc(scored.skipped, scored.probability) >= 0.7
 
 
+def test_skips_are_learned_from_earlier_weeks_when_the_latest_are_missing(spark, large_archive):
+    history = read_history(spark, large_archive)
+    start = holdout_start(history)
+    scored = predict_skips(history.where(played_before(start - timedelta(days=14)) | ~played_before(start))).toPandas()
+    assert area_under_roc(scored.skipped, scored.probability) >= 0.65
+
+
+@pytest.mark.parametrize("dates", [28, 21])
+def test_lapses_are_learned_from_a_short_history(spark, large_archive, dates):
+    history = read_history(spark, large_archive)
+    found = predict_listener_lapse(history.where(~played_before(holdout_start(history, dates)))).toPandas()
+    assert area_under_roc(found.lapsed, found.probability) >= 0.7
+
+
+def test_without_a_lapse_to_learn_from_the_probability_rises_with_silence(spark):
+    rows = [play(1, at(days=day)) for day in (0, 1, 2, 3, 17)] + [play(2, at(days=2))]
+    steady, silent = rows_of(predict_listener_lapse(history_frame(spark, rows)))
+    assert (steady[:3], silent[:3]) == ((1, 1, False), (2, 2, True)) and 0 < steady[3] < silent[3] < 1
+
+
 def test_skip_probabilities_ignore_held_out_outcomes(spark, small_archive):
     history = read_history(spark, small_archive)
     stretch = F.when(played_before(holdout_start(history)), 1).otherwise(10**7)
