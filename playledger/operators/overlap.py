@@ -1,9 +1,13 @@
 """Exact nearest neighbours by Jaccard similarity, as a blocked sparse matrix product.
 
 Joining the memberships to themselves would shuffle every pair of sets that a member is in. Instead the
-sets are hashed into blocks of bounded size. One task takes a tile, which is a pair of blocks, counts the
+sets are put into blocks of bounded size. One task takes a tile, which is a pair of blocks, counts the
 overlaps in memory and returns only each set's best partners. The few sets too large for a block are
 counted by an ordinary join.
+
+A block holds sets of about one size, because two sets' similarity is at most the ratio of their sizes.
+Blocks of similar sizes are compared first. After that a set meets only those whose size still allows
+them to beat its last partner.
 """
 
 import math
@@ -14,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import join_summary
+from playledger.operators.joins import join_fanning_out, join_summary
 from playledger.operators.ordering import top_rows
-from playledger.scratch import materialize_with
+from playledger.scratch import materialize, materialize_with
 
 BLOCK_ROWS = 2_000_000
 MIN_SHARED = 2
@@ -38,18 +42,29 @@ def closest_sets(memberships: DataFrame, limit: int, block_rows: int = BLOCK_ROW
     `name`, `partner`, `shared`, `jaccard` and `position`.
     """
     sizes = memberships.groupBy("name").agg(F.count("*").alias("size"))
-    is_huge = F.col("size") > block_rows
+    is_huge, best_first = F.col("size") > block_rows, [F.desc("jaccard"), F.desc("shared"), "partner"]
     rows, counted = materialize_with(
-        join_summary(memberships, sizes.where(F.col("size") >= MIN_SHARED), "name"),
-        ordinary=F.count_if(~is_huge),
-        huge=F.count_if(is_huge),
+        join_summary(memberships, sizes.where(F.col("size") >= MIN_SHARED), "name"), huge=F.count_if(is_huge)
     )
-    enough_tiles = math.isqrt(2 * rows.sparkSession.sparkContext.defaultParallelism)
-    blocks = max(math.ceil(counted["ordinary"] / block_rows), enough_tiles)
-    overlaps = _tiled_overlaps(rows.where(~is_huge), blocks, limit)
+    blocked = _in_blocks(rows.where(~is_huge), block_rows)
+    alike = F.abs(F.col("octave") - F.col("other_octave")) <= 1
+    overlaps = _tiled_overlaps(_tiles(blocked.withColumn("bar", F.lit(0.0)), alike), limit)
     if counted["huge"]:
         overlaps = overlaps.unionByName(_joined_overlaps(rows, block_rows))
-    return top_rows(overlaps, ["name"], [F.desc("jaccard"), F.desc("shared"), "partner"], limit)
+    so_far = materialize(top_rows(overlaps, ["name"], best_first, limit))
+
+    # Lowering the bar by a hair keeps rounding from ruling out a tie.
+    bars = so_far.where(F.col("position") == limit).selectExpr("name", "jaccard * (1 - 1e-9) as bar")
+    rest = _tiled_overlaps(_tiles(materialize(blocked.join(bars, "name", "left").fillna(0.0, "bar")), ~alike), limit)
+    return top_rows(so_far.drop("position").unionByName(rest), ["name"], best_first, limit)
+
+
+def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Add each set's `octave`, the number of binary digits of its size, and its `block` among that octave's."""
+    rows = rows.withColumn("octave", F.length(F.bin("size")))
+    counts = dict(rows.groupBy("octave").count().collect())
+    blocks = F.lit([math.ceil(counts.get(octave, 1) / block_rows) for octave in range(max(counts, default=0) + 1)])
+    return rows.withColumn("block", F.pmod(F.xxhash64("name"), blocks[F.col("octave")]) * 64 + F.col("octave"))
 
 
 def _joined_overlaps(rows: DataFrame, block_rows: int) -> DataFrame:
@@ -66,13 +81,26 @@ def _joined_overlaps(rows: DataFrame, block_rows: int) -> DataFrame:
     return overlaps.select("name", "partner", "shared", "jaccard").union(reverse)
 
 
-def _tiled_overlaps(rows: DataFrame, blocks: int, limit: int) -> DataFrame:
-    """Each set's best partners in every block. A row goes only to tiles where its member has both sides."""
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)))
-    reached = rows.select("member", F.col("block").alias("other")).distinct()
-    tiles = rows.join(reached, "member").select(
-        F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), *rows.columns
+def _tiles(rows: DataFrame, wanted: Column) -> DataFrame:
+    """Copy each row to the `wanted` tiles in which its member is in a set whose size can pass either set's `bar`.
+
+    A pair that can pass a bar thus has all its shared members in its tile. Any other pair may be undercounted,
+    which keeps it below the bars all the more.
+    """
+    size, smallest, largest = F.col("size"), F.expr("size * bar"), F.expr("size / greatest(bar, 1e-30)")
+    reached = rows.groupBy("member", F.col("block").alias("other"), F.col("octave").alias("other_octave")).agg(
+        F.min(size).alias("least"), F.max(size).alias("most"), F.min(smallest).alias("from"), F.max(largest).alias("to")
+    )
+    matters = (F.col("most") >= smallest) & (F.col("least") <= largest) | size.between(F.col("from"), F.col("to"))
+    return (
+        join_fanning_out(rows, materialize(reached), "member", spread_by="name")
+        .where(wanted & matters)
+        .selectExpr("least(block, other) as low", "greatest(block, other) as high", "block", "name", "member", "size")
     )
+
+
+def _tiled_overlaps(tiles: DataFrame, limit: int) -> DataFrame:
+    """Each set's best partners in each of its tiles."""
     return tiles.groupBy("low", "high").applyInArrow(lambda tile: _best_in_tile(tile, limit), _OVERLAPS)
 
 
