@@ -10,6 +10,7 @@ from playledger.operators.flatten import flatten_devices, flatten_play_times, fl
 from playledger.operators.joins import join_summary
 from playledger.operators.ordering import as_of_join, newest_response
 from playledger.operators.plays import timed
+from playledger.scratch import materialize
 
 # How long a sighting of a device still explains a play, and how soon a queued track has to be played.
 DEVICE_MEMORY = timedelta(minutes=30)
@@ -35,7 +36,9 @@ def now_playing_board(
 ) -> DataFrame:
     """For each listener with a track loaded: its genres, what comes next, and how well the listener knows it."""
     listener_track = ["listener_id", "track_id"]
-    playing = flatten_playback(newest_response(playback_polls, "listener_id"))
+    shown = [*listener_track, "track_name", "artist", "device_name", "is_playing"]
+    playing = materialize(flatten_playback(newest_response(playback_polls, "listener_id")).select(*shown, "artist_id"))
+    history, top_tracks = (rows.join(playing, listener_track, "left_semi") for rows in (history, top_tracks))
     queues = queue_summary(queue_polls).select(
         "listener_id", F.col("track_name").alias("next_track_name"), (F.col("more_queued") + 1).alias("queued")
     )
@@ -50,18 +53,7 @@ def now_playing_board(
     return (
         join_summary(board, genres.groupBy("artist_id").agg(genre_list), "artist_id", "left")
         .fillna(0, ["queued", "stored_plays"])
-        .select(
-            *listener_track,
-            "track_name",
-            "artist",
-            "device_name",
-            "is_playing",
-            "genres",
-            "next_track_name",
-            "queued",
-            "stored_plays",
-            "best_rank",
-        )
+        .select(*shown, "genres", "next_track_name", "queued", "stored_plays", "best_rank")
     )
 
 

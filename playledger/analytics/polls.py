@@ -12,7 +12,8 @@ from playledger.model.tables import PLAY_KEY
 from playledger.operators.flatten import flatten_play_times
 from playledger.operators.joins import join_summary
 from playledger.operators.ordering import with_running
-from playledger.operators.plays import PLAYS_PER_POLL, new_plays, timed
+from playledger.operators.plays import PLAYS_PER_POLL, new_plays, stored_plays, timed
+from playledger.scratch import materialize
 
 _POLL_ORDER = ["fetched_at", "response_id"]
 
@@ -39,7 +40,7 @@ def poll_load_counts(polls: DataFrame, history: DataFrame) -> DataFrame:
     first_poll = F.min(F.struct(*_POLL_ORDER)).alias("poll")
     first_sightings = timed(flatten_play_times(polls)).groupBy(*PLAY_KEY).agg(first_poll)
     added = new_plays(first_sightings, history).groupBy("poll.response_id").agg(F.count("*").alias("new_plays"))
-    loads = _poll_summaries(polls).join(added, "response_id", "left").fillna(0, "new_plays")
+    loads = materialize(_poll_summaries(polls).join(added, "response_id", "left").fillna(0, "new_plays"))
     loads = _over_earlier_polls(loads, "added_before", F.sum, "new_plays")
     stored = history.groupBy("listener_id").agg(F.count("*").alias("stored"))
     return (
@@ -94,8 +95,8 @@ def poll_interval_advice(history: DataFrame, interval: timedelta = DAY) -> DataF
 def conflicting_plays(polls: DataFrame, history: DataFrame) -> DataFrame:
     """Plays for which the polls and the history name several tracks. The load keeps one without a word."""
     polled = timed(flatten_play_times(polls, track_id="id")).select(*PLAY_KEY, "track_id")
-    polled = polled.where(F.col("track_id").isNotNull()).distinct()
-    stored = history.select(*PLAY_KEY, F.col("track_id").alias("stored_track_id"))
+    polled = materialize(polled.where(F.col("track_id").isNotNull()).distinct())
+    stored = stored_plays(polled, history).select(*PLAY_KEY, F.col("track_id").alias("stored_track_id"))
     stored_differs = F.coalesce(F.every(F.col("track_id") != F.col("stored_track_id")), F.lit(False))
     return (
         polled.join(stored, list(PLAY_KEY), "left")

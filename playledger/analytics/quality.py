@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.tags import normalize_genre
 from playledger.functions.times import SECOND, micros, micros_between, utc_date, utc_text
-from playledger.functions.tracks import list_length
+from playledger.functions.tracks import list_length, primary_artist
 from playledger.model.feeds import (
     ARTIST_TAGS,
     DEVICE_POLLS,
@@ -68,9 +68,11 @@ def incoming_column_violations(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """How many incoming values break each required-value and length rule, including rules that none breaks."""
     tagged_replies = feeds[ARTIST_TAGS].where(list_length("toptags.tag") > 0)
     genres = flatten.flatten_artist_tags(tagged_replies).withColumn("genre", normalize_genre("tag"))
+    ids_only = feeds[TOP_TRACK_PAGES].withColumn("items", F.arrays_zip("items.id", "items.artists"))
+    track_ids = {"track_id": F.col("entry.id"), "artist_id": primary_artist("entry.artists")["id"]}
     checks = [
         (flatten.flatten_play_times(feeds[PLAY_POLLS]), LISTENING_HISTORY, ["played_at_utc"]),
-        (flatten.flatten_top_tracks(feeds[TOP_TRACK_PAGES]), TOP_TRACKS, ["time_range", "artist_id", "track_id"]),
+        (flatten.rank_from_pages(ids_only).withColumns(track_ids), TOP_TRACKS, ["time_range", "artist_id", "track_id"]),
         (flatten.flatten_top_artists(feeds[TOP_ARTIST_PAGES]), TOP_ARTISTS, ["time_range", "artist_id"]),
         (flatten.flatten_devices(feeds[DEVICE_POLLS]), AVAILABLE_DEVICES, ["device_name"]),
         (genres, ARTIST_GENRES, ["genre"]),

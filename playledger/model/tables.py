@@ -9,8 +9,11 @@ class Table:
     """A stored table.
 
     `key` columns are unique together and, like those in `not_null`, always filled. `max_lengths` count
-    code points. A table with a `partition_date`, which must follow from the key, keeps one folder per
-    date; inside its files the rows run backwards in `newest_first`. Other tables are sorted by key.
+    code points.
+
+    A table with a `partition_date`, which must follow from the key, keeps one folder per date. If that is the UTC
+    date of its column `time`, the rows of a file run backwards in time. A table that is replaced `by_listener` keeps
+    one folder per bucket of listeners. Files are otherwise sorted by key, or after compaction by any `access_order`.
     """
 
     name: str
@@ -18,8 +21,10 @@ class Table:
     key: tuple[str, ...]
     not_null: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    time: str | None = None
     partition_date: str | None = None
-    newest_first: str | None = None
+    by_listener: bool = False
+    access_order: tuple[str, ...] = ()
 
     @property
     def required(self) -> tuple[str, ...]:
@@ -55,14 +60,14 @@ _PLAY_COLUMNS = {
     "played_at_date_utc": "date",
 }
 
-RECENTLY_PLAYED = Table("recently_played", _PLAY_COLUMNS, key=PLAY_KEY)
+RECENTLY_PLAYED = Table("recently_played", _PLAY_COLUMNS, key=PLAY_KEY, by_listener=True)
 
 LISTENING_HISTORY = Table(
     "listening_history",
     _PLAY_COLUMNS,
     key=PLAY_KEY,
+    time="played_at_utc",
     partition_date="played_at_date_utc",
-    newest_first="played_at_utc",
 )
 
 ARTIST_GENRES = Table(
@@ -92,6 +97,8 @@ TOP_TRACKS = Table(
     key=RANK_KEY,
     not_null=("artist_id", "track_id"),
     max_lengths={"time_range": 100, "artist_id": 255, "track_id": 255},
+    by_listener=True,
+    access_order=("time_range", "artist_id", "track_id", "listener_id", "rank"),
 )
 
 TOP_ARTISTS = Table(
@@ -107,6 +114,8 @@ TOP_ARTISTS = Table(
     key=RANK_KEY,
     not_null=("artist_id",),
     max_lengths={"time_range": 100, "artist_id": 255},
+    by_listener=True,
+    access_order=("time_range", "artist_id", "listener_id", "rank"),
 )
 
 CURRENT_PLAYBACK = Table(
@@ -131,6 +140,7 @@ CURRENT_PLAYBACK = Table(
     },
     key=("listener_id",),
     not_null=("observed_at_utc",),
+    by_listener=True,
 )
 
 PLAY_QUEUE = Table(
@@ -147,6 +157,7 @@ PLAY_QUEUE = Table(
         "track_id": "string",
     },
     key=("listener_id", "queue_position"),
+    by_listener=True,
 )
 
 AVAILABLE_DEVICES = Table(
@@ -166,6 +177,7 @@ AVAILABLE_DEVICES = Table(
     key=("listener_id", "device_name"),
     not_null=("observed_at_utc",),
     max_lengths={"device_name": 100},
+    by_listener=True,
 )
 
 TABLE_REFRESH_LOG = Table(
@@ -187,5 +199,8 @@ TABLES = (
     TABLE_REFRESH_LOG,
 )
 
+# The listeners who had their account deleted. No load takes rows of theirs.
+FORGOTTEN_LISTENERS = Table("forgotten_listeners", {"listener_id": "bigint"}, key=("listener_id",))
+
 # The tables through which an artist becomes known.
 ARTIST_SOURCES = (LISTENING_HISTORY, TOP_TRACKS, TOP_ARTISTS)

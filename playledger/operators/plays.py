@@ -9,6 +9,8 @@ from playledger.model.tables import LISTENING_HISTORY, PLAY_KEY
 from playledger.operators.constraints import table_columns
 from playledger.operators.flatten import flatten_play_times, flatten_plays
 from playledger.operators.ordering import first_row, top_rows
+from playledger.operators.pruning import counterparts, time_spans
+from playledger.scratch import materialize
 
 # The most plays that one poll returns, and the size of a listener's snapshot of recent plays.
 PLAYS_PER_POLL = 50
@@ -38,9 +40,15 @@ def distinct_plays(
     return table_columns(first_row(timed(flatten_plays(polls)), PLAY_KEY, order), LISTENING_HISTORY)
 
 
+def stored_plays(plays: DataFrame, history: DataFrame) -> DataFrame:
+    """The history's rows for the given plays, which are read twice. Only the history at their times is scanned."""
+    return counterparts(history, plays, PLAY_KEY, "played_at_utc", time_spans(plays, "played_at_utc"))
+
+
 def new_plays(plays: DataFrame, history: DataFrame) -> DataFrame:
     """The plays that the history lacks. A stored play wins even if it names another track."""
-    return plays.join(history, list(PLAY_KEY), "left_anti")
+    plays = materialize(plays)
+    return plays.join(stored_plays(plays, history), list(PLAY_KEY), "left_anti")
 
 
 def latest_plays(plays: DataFrame, limit: int = PLAYS_PER_POLL) -> DataFrame:

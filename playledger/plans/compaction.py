@@ -1,15 +1,22 @@
 """Upkeep of the append-only tables, which every load leaves with a few more small files."""
 
+import json
+import math
 from collections.abc import Collection, Iterable
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from playledger.model.tables import Table
-from playledger.operators.joins import union_all
+from playledger.operators.joins import broadcast_if_small, union_all
+from playledger.scratch import materialize_counted
+from playledger.sources.files import Files
 from playledger.sources.store import Store
 
+FILE_BYTES = 128 * 2**20
+
 
 def _fingerprint(rows: DataFrame) -> Row:
     """A count and a checksum that ignore row order, from one scan that shuffles no rows."""
@@ -24,13 +31,59 @@ def require_same_rows(old: DataFrame, new: DataFrame) -> None:
         raise RuntimeError("the rewritten rows differ from the stored ones")
 
 
-def compact(store: Store, table: Table, dates: Collection[date] | None = None) -> None:
-    """Rebuild a table into few, sorted files: the history by date and newest first, others by key.
+def compact(store: Store, table: Table, dates: Collection[date] | None = None, file_bytes: int = FILE_BYTES) -> None:
+    """Rebuild a table into few, sorted files: the history by date and newest first, others in access order.
 
+    Files get about `file_bytes` each, but no date, and no table without dates, gets more files than it had.
     Readers keep the old files until the new ones are complete and verified. Routine upkeep passes the
     `dates` that were appended to lately, and leaves the rest of the history alone.
     """
-    store.rewrite(table, require_same_rows, dates)
+    files_in_all = store.size(table, dates) / file_bytes
+
+    def arrange(rows: DataFrame) -> DataFrame:
+        files = _files_per_date(rows, table, files_in_all)
+        if table.partition_date:
+            return _one_task_per_file(rows, table, files)
+        return rows.repartitionByRange(files.get(None, 1), *(table.access_order or table.key))
+
+    store.rewrite(table, require_same_rows, dates, arrange)
+
+
+def _files_per_date(rows: DataFrame, table: Table, files_in_all: float) -> dict[date | None, int]:
+    """Each date's share of the files by its rows, and at most those that it has now. Without dates, all is None's."""
+    day = F.col(table.partition_date) if table.partition_date else F.lit(None).cast("date")
+    in_files = rows.select(day.alias("day"), F.input_file_name().alias("file")).groupBy("day", "file").count()
+    held = in_files.groupBy("day").agg(F.sum("count"), F.count("*")).collect()
+    all_rows = sum(count for _, count, _ in held)
+    return {day: min(files, math.ceil(files_in_all * count / all_rows)) for day, count, files in held}
+
+
+def _one_task_per_file(rows: DataFrame, table: Table, files: dict[date, int]) -> DataFrame:
+    """Give each date a run of tasks of its own, and deal its rows among them."""
+    first_tasks = accumulate(files.values(), initial=0)
+    runs = [{"day": str(day), "files": files[day], "first": first} for day, first in zip(files, first_tasks)]
+    listed = F.from_json(F.lit(json.dumps(runs)), "array<struct<day date, files int, first int>>")
+    # One row per date.
+    plan = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
+    task = F.col("first") + F.pmod(F.hash(*table.key), F.col("files"))
+    planned = rows.join(plan.withColumnRenamed("day", table.partition_date), table.partition_date)
+    return planned.repartitionById(max(sum(files.values()), 1), task).select(*rows.columns)
+
+
+def rows_as_stored(store: Store, table: Table) -> DataFrame:
+    """A compacted table without dates, with each row's `file_number` and `position`, both from 1, as its files lie.
+
+    Files are numbered by their first rows. Only their summaries, one row per file, are sorted.
+    """
+    stored = store.spark.read.schema(table.schema).parquet(*store.read(table).inputFiles())
+    rows = stored.selectExpr("*", "_metadata.file_path as file", "_metadata.row_index as place")
+    first = F.when(F.col("place") == 0, F.struct(*(table.access_order or table.key)))
+    files = rows.groupBy("file").agg(F.count("*").alias("size"), F.min(first).alias("first"))
+    in_order = Window.orderBy("first")
+    numbers = {"file_number": F.row_number().over(in_order), "before": F.sum("size").over(in_order) - F.col("size")}
+    numbered, count = materialize_counted(files.withColumns(numbers).select("file", *numbers))
+    placed = rows.join(broadcast_if_small(numbered, count), "file")
+    return placed.selectExpr("before + place + 1 as position", "file_number", *table.columns)
 
 
 def superseded_folders(store: Store, table: Table, keep_versions: int = 2) -> list[str]:
@@ -38,7 +91,8 @@ def superseded_folders(store: Store, table: Table, keep_versions: int = 2) -> li
     versions = [store.version(table, number) for number in range(1, store.version(table).number + 1)]
     needed = {folder for version in versions[-max(keep_versions, 1) :] for folder in version.folders}
     listed = {folder for version in versions for folder in version.folders}
-    return [store.path(table, folder) for folder in sorted(listed - needed)]
+    paths = (store.path(table, folder) for folder in sorted(listed - needed))
+    return list(filter(Files(store.spark, store.root).exists, paths))
 
 
 def compact_and_report(store: Store, tables: Iterable[Table]) -> DataFrame:

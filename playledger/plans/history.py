@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, RECENTLY_PLAYED
-from playledger.operators.plays import PLAYS_PER_POLL, distinct_plays, latest_plays, new_plays, untimed_items
+from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, PLAY_KEY, RECENTLY_PLAYED
+from playledger.operators.plays import PLAYS_PER_POLL, distinct_plays, latest_plays, untimed_items
 from playledger.plans.merging import append_unseen, replace_listeners
 from playledger.plans.parallel import side_by_side
 from playledger.plans.quarantine import set_aside
@@ -19,9 +19,6 @@ from playledger.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# A history that spans more dates than this is indexed by its next load.
-LONG_HISTORY_DATES = 180
-
 
 @dataclass(frozen=True)
 class HistoryLoad:
@@ -45,16 +42,15 @@ def store_recent_plays(plays: DataFrame, store: Store) -> None:
 def append_unseen_plays(plays: DataFrame, store: Store) -> int:
     """Append the plays that the history lacks, however old they are, and count them.
 
-    The history is searched on the dates of the plays. Dormant listeners' polls reach back years, though,
-    so in a long history those are nearly all dates. It gets a `history_index`, which settles every play as
-    recent as the listener's indexed ones, and only the dates of the rare older plays are searched.
+    The history is searched only at the times of the plays. Where a `history_index` has been created, that first
+    settles every play as recent as its listener's indexed ones, which spares the old dates of dormant listeners.
     """
-    if not store.exists(HISTORY_INDEX) and len(store.dates(LISTENING_HISTORY)) <= LONG_HISTORY_DATES:
+    if not store.exists(HISTORY_INDEX):
         return append_unseen(plays, LISTENING_HISTORY, store)
     index = history_index(store)
     # A listener with fewer plays than the index has room for has no such row: the index holds them all.
     oldest = index.where(F.col("position") == PLAYS_PER_POLL).selectExpr("listener_id", "played_at_utc as indexed_from")
-    with cached(new_plays(plays, index).join(oldest, "listener_id", "left")) as unindexed:
+    with cached(plays.join(index, list(PLAY_KEY), "left_anti").join(oldest, "listener_id", "left")) as unindexed:
         maybe_stored = F.col("played_at_utc") < F.col("indexed_from")
         return append_unseen(unindexed, LISTENING_HISTORY, store, maybe_stored)
 

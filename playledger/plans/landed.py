@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.model.feeds import FEEDS, Feed
 from playledger.model.tables import Table
+from playledger.operators.constraints import REPEATED_KEY, ConstraintViolation, primary_key_violations
 from playledger.operators.ordering import first_row
 from playledger.plans.merging import append_unseen
 from playledger.plans.parallel import side_by_side
@@ -18,16 +19,32 @@ from playledger.sources.store import Store
 
 _LINE = {"source": "string", "line_id": "bigint"}
 
-DAMAGED_LINES = Table("damaged_lines", {**_LINE, "kind": "string", "status": "string", "body": "string"}, key=LINE_KEY)
+# A damaged line's `listener_id` is the one that its text seems to name, so that it can be forgotten with them.
+DAMAGED_LINES = Table(
+    "damaged_lines",
+    {**_LINE, "kind": "string", "status": "string", "body": "string", "listener_id": "bigint"},
+    key=LINE_KEY,
+)
 RESPONSE_TABLES = {feed: Table(feed.name, {**_LINE, **feed.columns}, key=LINE_KEY) for feed in FEEDS}
 
 
+def quarantine_damaged_lines(lines: DataFrame, store: Store) -> None:
+    """Keep the lines that are no response. Meeting one again does not repeat it."""
+    with cached(damaged_lines(parse_lines(lines))) as damaged:
+        _quarantine(damaged, store)
+
+
+def _quarantine(damaged: DataFrame, store: Store) -> None:
+    named = F.regexp_extract("body", r'"listener_id"\s*:\s*"?(-?\d+)', 1).try_cast("bigint")
+    append_unseen(damaged.withColumn("listener_id", named), DAMAGED_LINES, store)
+
+
 @contextmanager
 def landed_responses(lines: DataFrame, store: Store) -> Iterator[dict[Feed, DataFrame]]:
     """Parse the lines once, quarantine the damaged ones, and give the block each feed's responses."""
     text_if_damaged = F.when(F.col("status") != OK, F.col("body"))
     with cached(parse_lines(lines).withColumn("body", text_if_damaged)) as parsed:
-        append_unseen(damaged_lines(parsed), DAMAGED_LINES, store)
+        _quarantine(damaged_lines(parsed), store)
         yield {feed: responses_of(parsed, feed) for feed in FEEDS}
 
 
@@ -37,6 +54,12 @@ def first_deliveries(responses: DataFrame) -> DataFrame:
 
 
 def load_landed_lines(lines: DataFrame, store: Store) -> None:
-    """Add each sound line to its feed's typed table, and every other line to the quarantine."""
+    """Add each sound line to its feed's typed table, and every other line to the quarantine.
+
+    The lines' keys are checked once and on their own, so no payload is shuffled for that.
+    """
+    if not primary_key_violations(lines, LINE_KEY).isEmpty():
+        raise ConstraintViolation(f"the landed lines break the rule '{REPEATED_KEY}'")
     with landed_responses(lines, store) as feeds:
-        side_by_side(store, *(partial(append_unseen, feeds[feed], table) for feed, table in RESPONSE_TABLES.items()))
+        appends = (partial(append_unseen, feeds[feed], table, unique=True) for feed, table in RESPONSE_TABLES.items())
+        side_by_side(store, *appends)

@@ -1,40 +1,56 @@
-"""The two ways in which a batch enters a table. Both are safe to repeat."""
-
-from datetime import date
+"""The two ways in which a batch enters a table. Both are safe to repeat, and both turn forgotten listeners away."""
 
 from pyspark.sql import Column, DataFrame
 
-from playledger.model.tables import Table
-from playledger.sources.store import Store
+from playledger.model.tables import FORGOTTEN_LISTENERS, Table
+from playledger.operators.pruning import counterparts, time_spans
+from playledger.sources.store import Store, listener_bucket
+
 
+def distinct_parts(rows: DataFrame, part: Column | str) -> list:
+    """The dates or buckets that occur in the rows. Their range, not the number of rows, bounds what is collected."""
+    return sorted(value for (value,) in rows.select(part).distinct().collect() if value is not None)
 
-def distinct_dates(rows: DataFrame, column: str) -> list[date]:
-    """The dates in a column. The calendar, not the number of rows, bounds how many are collected."""
-    return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
+def without_forgotten(rows: DataFrame, store: Store) -> DataFrame:
+    """The rows that belong to no forgotten listener."""
+    if "listener_id" not in rows.columns or not store.exists(FORGOTTEN_LISTENERS):
+        return rows
+    return rows.join(store.read(FORGOTTEN_LISTENERS), "listener_id", "left_anti")
 
-def append_unseen(rows: DataFrame, table: Table, store: Store, maybe_stored: Column | str = "true") -> int:
-    """Append the rows whose key is not stored yet, and count them.
 
-    A partitioned table is searched only on the dates of the rows that are `maybe_stored`. The rows are
-    read several times for that, so cache them if they are costly.
+def append_unseen(
+    rows: DataFrame, table: Table, store: Store, maybe_stored: Column | str = "true", unique: bool = False
+) -> int:
+    """Append the rows whose key is not stored yet, and count them. For `unique`, see `Store.append`.
+
+    A table with dates is searched only at the times of the rows that are `maybe_stored`. The rows are read
+    several times, so cache them if they are costly.
     """
-    if not store.exists(table):
-        return store.append(table, rows)
-    key = list(table.key)
-    if table.partition_date:
-        sought = rows.where(maybe_stored)
-        # An anti-join cannot broadcast its left side. The semi-join can, so a small batch shuffles no stored key.
-        stored = store.read(table, distinct_dates(sought, table.partition_date)).join(sought, key, "left_semi")
-    else:
-        stored = store.read(table)
-    return store.append(table, rows.join(stored, key, "left_anti"))
-
-
-def replace_listeners(fresh: DataFrame, polled: DataFrame, table: Table, store: Store) -> int:
-    """Swap the `polled` listeners' rows for their `fresh` ones, clearing those who have none; count all rows.
-
-    The other listeners' rows are copied. They are few, as a polling cycle covers most listeners.
+    if store.exists(table):
+        key, sought = list(table.key), rows.where(maybe_stored)
+        if table.time:
+            spans = time_spans(sought, table.time)
+            stored = counterparts(store.read(table, [span.day for span in spans]), sought, key, table.time, spans)
+        else:
+            stored = store.read(table).join(sought, key, "left_semi")
+        rows = rows.join(stored, key, "left_anti")
+    return store.append(table, without_forgotten(rows, store), unique)
+
+
+def buckets_of(listeners: DataFrame, table: Table, store: Store) -> list[int] | None:
+    """The table's buckets that the listeners lie in, or None for the whole table."""
+    buckets = store.version(table).buckets
+    touched = distinct_parts(listeners, listener_bucket(buckets)) if buckets else []
+    return touched if len(touched) < buckets else None
+
+
+def replace_listeners(fresh: DataFrame, polled: DataFrame, table: Table, store: Store, unique: bool = False) -> None:
+    """Swap the `polled` listeners' rows for their `fresh` ones, clearing those who have none.
+
+    Only the buckets that hold one of them are written anew.
     """
     listeners = polled.select("listener_id").distinct()
-    return store.replace(table, fresh, carried_over=store.read(table).join(listeners, "listener_id", "left_anti"))
+    buckets = buckets_of(polled, table, store)
+    others = store.read(table, buckets).join(listeners, "listener_id", "left_anti")
+    store.replace(table, without_forgotten(fresh, store), buckets, others, unique=unique)

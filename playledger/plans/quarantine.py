@@ -10,8 +10,8 @@ from playledger.sources.store import Store
 
 
 def rejects_of(table: Table) -> Table:
-    """The table that holds what was refused for `table`: the reason, and the refused record as JSON."""
-    columns = {"record_id": "string", "reason": "string", "record": "string"}
+    """The table that holds what was refused for `table`: the reason, the record as JSON, and whose it is."""
+    columns = {"record_id": "string", "reason": "string", "record": "string", "listener_id": "bigint"}
     return Table(f"{table.name}_rejects", columns, key=("record_id", "reason"))
 
 
@@ -19,7 +19,9 @@ def set_aside(rows: DataFrame, table: Table, store: Store) -> int:
     """Keep the rows that have a `reason` for not entering `table`. Meeting one again does not repeat it."""
     rejected = rows.where(F.col("reason").isNotNull())
     record = F.to_json(F.struct(*(name for name in rejected.columns if name != "reason")), {"timeZone": "UTC"})
-    records = rejected.select("reason", record.alias("record")).withColumn("record_id", F.sha2("record", 256))
+    owner = (F.col("listener_id") if "listener_id" in rejected.columns else F.lit(None)).cast("bigint")
+    records = rejected.select("reason", record.alias("record"), owner.alias("listener_id"))
+    records = records.withColumn("record_id", F.sha2("record", 256))
     rejects = rejects_of(table)
     return append_unseen(records.dropDuplicates(list(rejects.key)), rejects, store)
 

@@ -76,7 +76,7 @@ def refresh_ranking(ranking: Ranking, pages: DataFrame, as_of: datetime, store:
         side_by_side(
             store,
             partial(set_aside, rows.join(faulty, "listener_id"), table),
-            partial(replace_listeners, accepted, accepted, table),
+            partial(replace_listeners, accepted, accepted, table, unique=True),
         )
     log_refresh(store, table, as_of)
 

@@ -8,6 +8,8 @@ from playledger.model.tables import ARTIST_GENRES, ARTIST_SOURCES, LISTENING_HIS
 from playledger.operators import artists as known
 from playledger.operators.constraints import DERIVED_COLUMNS
 from playledger.operators.joins import union_all
+from playledger.operators.refreshes import unfinished_refreshes
+from playledger.plans.rankings import RANKINGS, Ranking
 from playledger.sources.archive import read_feed, read_feeds, read_genres, read_history, read_table
 
 
@@ -54,6 +56,16 @@ def conflicting_plays(spark: SparkSession, archive: str) -> DataFrame:
     return polls.conflicting_plays(read_feed(spark, archive, PLAY_POLLS), read_history(spark, archive))
 
 
+def unfinished_ranking_refreshes(spark: SparkSession, archive: str) -> DataFrame:
+    """The ranking refreshes that a rate limit or a failed page left incomplete, so that they can be fetched again."""
+
+    def unfinished(ranking: Ranking) -> DataFrame:
+        found = unfinished_refreshes(read_feed(spark, archive, ranking.feed), ranking.depth)
+        return found.selectExpr(f"'{ranking.feed.name}' as feed", "*")
+
+    return union_all(map(unfinished, RANKINGS))
+
+
 def genre_count_per_artist(spark: SparkSession, archive: str) -> DataFrame:
     """The number of genres stored for each artist."""
     return genres.genre_count_per_artist(read_genres(spark, archive))

@@ -140,3 +140,14 @@ NAMESAKE_ARTISTS_SQL = statement("""
            (SELECT count(*) FROM artist_genres g WHERE g.artist_id = k.artist_id) AS genre_count
     FROM known k WHERE artist IS NOT NULL AND artist_id IS NOT NULL
     QUALIFY id_count > 1""")
+
+UNFINISHED_RANKING_REFRESHES_SQL = " UNION ALL ".join(
+    f"""(SELECT '{pages}' AS feed, opening_id AS response_id, listener_id, started_at,
+                (count(*) - count(items))::INT AS missing_pages,
+                arg_min(time_range, slot) FILTER (items IS NULL) AS first_missing_range,
+                arg_min(page_offset, slot) FILTER (items IS NULL) AS first_missing_offset,
+                max(if(count(*) = count(items), refresh, 0)) OVER (PARTITION BY listener_id) > refresh AS made_good
+        FROM {sql.needed_pages(pages, depth)} GROUP BY listener_id, refresh, opening_id, started_at
+        QUALIFY missing_pages > 0)"""
+    for pages, depth in [("top_track_pages", 500), ("top_artist_pages", 200)]
+)

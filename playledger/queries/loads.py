@@ -40,7 +40,7 @@ def ingest_history(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def ingest_history_with_index(spark: SparkSession, archive: str) -> DataFrame:
-    """The plays that the polls add to a history whose latest plays are indexed, as a long one's should be."""
+    """The plays that the polls add to a history whose latest plays are indexed, which spares old dates."""
     store = store_from(spark, archive, LISTENING_HISTORY)
     history_index(store)
     before = store.version(LISTENING_HISTORY).number

@@ -22,7 +22,7 @@ def _tagged(genres: str, *sources: str) -> str:
     return f"(FROM {genres} UNION ALL FROM {sql.added_genres(sql.artists_of(*sources), genres)})"
 
 
-_ARCHIVED = {name: name for name in ("listening_history", "artist_genres", "top_tracks", "top_artists")}
+ARCHIVED = {name: name for name in ("listening_history", "artist_genres", "top_tracks", "top_artists")}
 _PLAYER = {"current_playback": "playback_now", "play_queue": "queue_now", "available_devices": "devices_now"}
 _RANKINGS = {
     "top_tracks": sql.refreshed_tracks(),
@@ -35,7 +35,10 @@ _PLAYS_AND_GENRES = {
     "artist_genres": _tagged("artist_genres", "merged_history", "top_tracks", "top_artists"),
 }
 
-SCHEDULED_RUN_SQL = statement(_sizes(rows_before=_ARCHIVED, rows_after=_ARCHIVED | _PLAYS_AND_GENRES | _PLAYER))
+AFTER_ORDINARY_RUN = ARCHIVED | _PLAYS_AND_GENRES | _PLAYER
+AFTER_FORCED_RUN = AFTER_ORDINARY_RUN | _RANKINGS
+
+SCHEDULED_RUN_SQL = statement(_sizes(rows_before=ARCHIVED, rows_after=AFTER_ORDINARY_RUN))
 
 _FIRST_RUN = _PLAYER | {
     "recently_played": "recent_plays",
@@ -52,13 +55,13 @@ FULL_RUN_FROM_EMPTY_SQL = statement(f"""
     SELECT 1 AS run_number, * FROM ({_sizes(row_count=_FIRST_RUN)})
     UNION ALL SELECT 2, * FROM ({_sizes(row_count=_SECOND_RUN)})""")
 
-_STOPPED = _ARCHIVED | _PLAYS_AND_GENRES | {"top_tracks": _RANKINGS["top_tracks"], "table_refresh_log": "range(1)"}
+_STOPPED = ARCHIVED | _PLAYS_AND_GENRES | {"top_tracks": _RANKINGS["top_tracks"], "table_refresh_log": "range(1)"}
 _TAGGED_ON_RESTART = {"artist_genres": _tagged(_STOPPED["artist_genres"], _STOPPED["top_tracks"])}
 _RESUMED = _STOPPED | _RANKINGS | _PLAYER | _TAGGED_ON_RESTART
 RESUME_STOPPED_RUN_SQL = statement(_sizes(rows_at_stop=_STOPPED, rows_after=_RESUMED))
 
 RUN_FROM_LANDED_FILES_SQL = statement(
-    _sizes(rows_before=_ARCHIVED, rows_after=_PLAYS_AND_GENRES | _RANKINGS | _PLAYER),
+    _sizes(rows_before=ARCHIVED, rows_after=_PLAYS_AND_GENRES | _RANKINGS | _PLAYER),
     lines=LINE_STATUS_SQL,
     **{
         feed.name: f"FROM ({landed_responses(feed)}) QUALIFY line_id = min(line_id) OVER (PARTITION BY response_id)"
@@ -72,7 +75,41 @@ LOAD_COUNTS_SQL = statement(f"""
            (SELECT count(*) FROM merged_history) AS history_plays,
            (SELECT count(*) FROM {sql.added_genres(sql.artists_of("merged_history", "known"))}) AS genres_added""")
 
-CREATE_IF_ABSENT_SQL = _sizes(row_count=_ARCHIVED)
+
+def _refused_rankings(table: str, fresh: str, columns: str, *ids: str) -> str:
+    """The distinct new rows of each listener who breaks a rule, with the least rule that any of them breaks."""
+    rules = "".join(
+        f" WHEN {name} IS NULL THEN '{name}: not_null' WHEN length({name}) > {limit} THEN '{name}: max_length'"
+        for name, limit in [("time_range", 100), *((name, 255) for name in ids)]
+    )
+    return f"""SELECT '{table}', reason FROM (
+        SELECT DISTINCT {columns}, min(fault) OVER (PARTITION BY listener_id) AS reason
+        FROM (SELECT *, CASE {rules} WHEN count(*) OVER (PARTITION BY listener_id, time_range, rank) > 1
+                        THEN 'key: unique' END AS fault FROM {fresh}))"""
+
+
+_FRESH_TRACKS = f"{sql.ranked_tracks(sql.newest_pages('top_track_pages'))} WHERE rank <= 500"
+_FRESH_ARTISTS = f"{sql.ranked_artists(sql.newest_pages('top_artist_pages'))} WHERE rank <= 200"
+REJECTED_RECORDS_SQL = statement(f"""
+    SELECT table_name, reason, count(*) AS records FROM (
+        SELECT 'listening_history' AS table_name, 'played_at_utc: not_null' AS reason
+        FROM (SELECT DISTINCT response_id, position FROM polled_items WHERE played_at_utc IS NULL)
+        UNION ALL SELECT 'artist_genres', CASE
+            WHEN artist_id IS NULL THEN 'artist_id: not_null' WHEN length(artist_id) > 100 THEN 'artist_id: max_length'
+            WHEN answered AND genre IS NULL THEN 'genre: not_null' WHEN length(genre) > 255 THEN 'genre: max_length' END
+        FROM {sql.artists_of("merged_history", "known")} AS candidates
+        LEFT JOIN (SELECT DISTINCT artist, genre, true AS answered FROM reply_genres) USING (artist)
+        ANTI JOIN artist_genres USING (artist_id)
+        UNION ALL {_refused_rankings("top_tracks", _FRESH_TRACKS, sql.TOP_TRACK_COLUMNS_SQL, "artist_id", "track_id")}
+        UNION ALL {_refused_rankings("top_artists", _FRESH_ARTISTS, sql.TOP_ARTIST_COLUMNS_SQL, "artist_id")}
+        UNION ALL SELECT 'available_devices', CASE
+            WHEN list_count(names) < len(names) THEN 'device_name: not_null'
+            WHEN list_max([length(name) FOR name IN names]) > 100 THEN 'device_name: max_length'
+            WHEN list_unique(names) < len(names) THEN 'key: unique' END
+        FROM (SELECT DISTINCT response_id, [d.name FOR d IN devices] AS names FROM device_polls))
+    WHERE reason IS NOT NULL GROUP BY ALL""")
+
+CREATE_IF_ABSENT_SQL = _sizes(row_count=ARCHIVED)
 
 REFRESH_RANKINGS_SQL = f"""
     SELECT *, TIMESTAMP '2024-04-08 23:59:00' AS refreshed_at_utc
@@ -94,5 +131,5 @@ WEEKLY_RANKING_REFRESH_SQL = f"""
     SELECT unnest([1, 2, 3, 4]) AS run_number, table_name, unnest([false, true, false, true]) AS refreshed,
            unnest([at_first, on_monday, on_monday, when_forced]) AS row_count,
            unnest([NULL, '2024-04-01 23:59:59', '2024-04-01 23:59:59', '2024-04-09']::TIMESTAMP[]) AS refreshed_at_utc
-    FROM ({_sizes(at_first=_ARCHIVED, on_monday=_MONDAY, when_forced=_FORCED)})
+    FROM ({_sizes(at_first=ARCHIVED, on_monday=_MONDAY, when_forced=_FORCED)})
     WHERE table_name IN ('top_tracks', 'top_artists')"""

@@ -142,6 +142,22 @@ def refreshed_artists(stored: str = "top_artists", pages: str = "top_artist_page
     return _refreshed(stored, fresh, TOP_ARTIST_COLUMNS_SQL, "true")
 
 
+def needed_pages(pages: str, depth: int) -> str:
+    """Every page that each refresh needs, in `slot` order, with the items of its newest response if there is one."""
+    return f"""(WITH numbered AS (
+            SELECT *, count_if(time_range = 'short_term' AND page_offset = 0)
+                          OVER (PARTITION BY listener_id ORDER BY fetched_at, response_id) AS refresh
+            FROM (SELECT DISTINCT ON (response_id) * FROM {pages})),
+        wanted AS (
+            SELECT listener_id, refresh, response_id AS opening_id, {utc("fetched_at")} AS started_at, slot,
+                   ['short_term', 'medium_term', 'long_term'][slot // {depth} + 1] AS time_range,
+                   (slot % {depth})::INT AS page_offset
+            FROM (SELECT *, unnest(range(0, 3 * {depth}, 50)) AS slot FROM numbered
+                  WHERE time_range = 'short_term' AND page_offset = 0))
+        FROM wanted LEFT JOIN {newest("numbered", "listener_id, refresh, time_range, page_offset")} AS found
+        USING (listener_id, refresh, time_range, page_offset))"""
+
+
 _USABLE_DEVICE_POLLS_SQL = """(FROM device_polls WHERE len(devices) > 0
     AND len(list_distinct([d.name FOR d IN devices IF length(d.name) <= 100])) = len(devices))"""
 

@@ -1,23 +1,34 @@
-"""The streaming jobs, fed with an archive's responses and restarted on the way; each returns its final table."""
+"""The streaming jobs, run on an archive's responses where they lie; each returns its final table."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playledger.model.feeds import ARTIST_TAGS, PLAY_POLLS, PLAYBACK_POLLS
-from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY
+from playledger.model.feeds import ARTIST_TAGS, PLAY_POLLS, PLAYBACK_POLLS, Feed
+from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, TOP_TRACKS
+from playledger.operators.joins import union_all
 from playledger.plans.player import DEVICES, PLAYBACK, QUEUE, PlayerSnapshot
+from playledger.plans.rankings import RANKINGS
 from playledger.queries.workspace import empty_store, store_from
+from playledger.scratch import new_folder
 from playledger.sources.archive import read_feed
-from playledger.streaming import history, hourly, player, sessions, trending
-from playledger.streaming.batches import backfill
-from playledger.streaming.ledger import WEEK
+from playledger.sources.store import Store
+from playledger.streaming import history, hourly, player, rankings, sessions, trending
+from playledger.streaming.batches import read_archive_stream
+from playledger.streaming.landed import StreamingJob
+from playledger.streaming.ledger import DATE
+
+
+def _catch_up(job: StreamingJob, archive: str, feed: Feed, store: Store) -> None:
+    responses = read_archive_stream(store.spark, archive, feed)
+    job(responses, store, new_folder(store.spark, "checkpoint"), None).awaitTermination()
 
 
 def stream_history(spark: SparkSession, archive: str) -> DataFrame:
     """The history after streaming the play polls into it."""
     store = store_from(spark, archive, LISTENING_HISTORY)
-    backfill(history.stream_history, read_feed(spark, archive, PLAY_POLLS), store)
+    _catch_up(history.stream_history, archive, PLAY_POLLS, store)
     return store.read(LISTENING_HISTORY)
 
 
@@ -26,13 +37,13 @@ def stream_genre_enrichment(spark: SparkSession, archive: str) -> DataFrame:
     store = store_from(spark, archive, ARTIST_GENRES)
     before = store.version(ARTIST_GENRES).number
     job = partial(history.stream_genre_enrichment, read_feed(spark, archive, ARTIST_TAGS))
-    backfill(job, read_feed(spark, archive, PLAY_POLLS), store)
+    _catch_up(job, archive, PLAY_POLLS, store)
     return store.read_appended(ARTIST_GENRES, before)
 
 
 def _streamed_snapshot(spark: SparkSession, archive: str, snapshot: PlayerSnapshot) -> DataFrame:
     store = empty_store(spark)
-    backfill(partial(player.stream_player_state, snapshot), read_feed(spark, archive, snapshot.feed), store)
+    _catch_up(partial(player.stream_player_state, snapshot), archive, snapshot.feed, store)
     return store.read(snapshot.table)
 
 
@@ -51,29 +62,41 @@ def stream_available_devices(spark: SparkSession, archive: str) -> DataFrame:
     return _streamed_snapshot(spark, archive, DEVICES)
 
 
+def stream_ranking_refresh(spark: SparkSession, archive: str) -> DataFrame:
+    """Both rankings after streaming their pages, with the start of the refresh that each list comes from."""
+    store = store_from(spark, archive, *(ranking.table for ranking in RANKINGS))
+    pages = {ranking.feed: read_archive_stream(spark, archive, ranking.feed) for ranking in RANKINGS}
+    rankings.stream_ranking_refresh(pages, store, new_folder(spark, "checkpoint")).awaitTermination()
+    both = union_all(
+        rankings.streamed_ranking(ranking, store).withColumn("table_name", F.lit(ranking.table.name))
+        for ranking in RANKINGS
+    )
+    return both.select("table_name", *TOP_TRACKS.columns, "artist_image_url", "refresh_started_at")
+
+
 def stream_device_handoffs(spark: SparkSession, archive: str) -> DataFrame:
     """The moments at which a listener moved playback to another device."""
     store = empty_store(spark)
-    backfill(player.stream_device_handoffs, read_feed(spark, archive, PLAYBACK_POLLS), store)
-    return store.read(player.DEVICE_HANDOFFS).drop(WEEK)
+    _catch_up(player.stream_device_handoffs, archive, PLAYBACK_POLLS, store)
+    return store.read(player.DEVICE_HANDOFFS).drop(DATE)
 
 
 def stream_hourly_listening(spark: SparkSession, archive: str) -> DataFrame:
     """Plays, listeners and minutes per UTC hour."""
     store = empty_store(spark)
-    backfill(hourly.stream_hourly_listening, read_feed(spark, archive, PLAY_POLLS), store)
+    _catch_up(hourly.stream_hourly_listening, archive, PLAY_POLLS, store)
     return hourly.hourly_listening(store)
 
 
 def stream_listening_sessions(spark: SparkSession, archive: str) -> DataFrame:
     """The listening sessions that the polled plays form."""
     store = empty_store(spark)
-    backfill(sessions.stream_listening_sessions, read_feed(spark, archive, PLAY_POLLS), store)
-    return store.read(sessions.SESSIONS).drop(WEEK)
+    _catch_up(sessions.stream_listening_sessions, archive, PLAY_POLLS, store)
+    return store.read(sessions.SESSIONS).drop(DATE)
 
 
 def stream_trending_artists(spark: SparkSession, archive: str) -> DataFrame:
     """The ten most played artists of every seven-day window."""
     store = empty_store(spark)
-    backfill(trending.stream_trending_artists, read_feed(spark, archive, PLAY_POLLS), store)
+    _catch_up(trending.stream_trending_artists, archive, PLAY_POLLS, store)
     return trending.trending_artists(store)

@@ -1,5 +1,7 @@
 """The results of `streams` in DuckDB SQL."""
 
+from collections.abc import Callable
+
 from playledger.queries import loads_sql
 from playledger.queries import shared_sql as sql
 from playledger.queries.reports_sql import session_numbers
@@ -44,3 +46,27 @@ STREAM_TRENDING_ARTISTS_SQL = statement("""
                  played_at_utc::DATE - unnest(range(7))::INT AS window_start
           FROM timed_items WHERE artist_id IS NOT NULL)
     GROUP BY window_start, artist_id QUALIFY position <= 10""")
+
+
+def _streamed_ranking(table: str, pages: str, depth: int, flatten: Callable[[str], str], columns: str, ids: str) -> str:
+    """Each listener's newest complete and sound refresh, or else their stored rows."""
+    complete = f"""SELECT * REPLACE (opening_id AS response_id) FROM {sql.needed_pages(pages, depth)}
+        QUALIFY bool_and(items IS NOT NULL) OVER (PARTITION BY opening_id)"""
+    return f"""(WITH complete AS ({complete}), fresh AS (FROM {flatten("complete")} WHERE rank <= {depth}),
+        winners AS (
+            SELECT listener_id, response_id, started_at FROM complete
+            WHERE slot = 0 AND response_id IN (
+                SELECT response_id FROM fresh GROUP BY response_id
+                HAVING count(*) = count(DISTINCT (time_range, rank)) AND count(*) = count(*) FILTER ({ids}))
+            QUALIFY refresh = max(refresh) OVER (PARTITION BY listener_id))
+        SELECT '{table}' AS table_name, {columns}, started_at FROM fresh JOIN winners USING (listener_id, response_id)
+        UNION ALL SELECT '{table}', {columns}, NULL FROM {table} ANTI JOIN winners USING (listener_id))"""
+
+
+_ARTIST_FITS = "length(artist_id) <= 255"
+_BOTH_FIT = f"{_ARTIST_FITS} AND length(track_id) <= 255"
+_TRACKS = ("top_tracks", "top_track_pages", 500, sql.ranked_tracks, sql.TOP_TRACK_COLUMNS_SQL, _BOTH_FIT)
+_ARTISTS = ("top_artists", "top_artist_pages", 200, sql.ranked_artists, sql.TOP_ARTIST_COLUMNS_SQL, _ARTIST_FITS)
+STREAM_RANKING_REFRESH_SQL = f"""
+    SELECT * EXCLUDE (started_at), started_at AS refresh_started_at
+    FROM ({_streamed_ranking(*_TRACKS)} UNION ALL BY NAME {_streamed_ranking(*_ARTISTS)})"""

@@ -46,3 +46,9 @@ def read_archived_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw JSON lines that were archived unparsed, in the shape that `landing.parse_lines` takes."""
     lines = spark.read.schema("line_id bigint, kind string, body string").parquet(archive_path(folder, "landed_lines"))
     return lines.selectExpr("'landed_lines' as source", "*")
+
+
+def read_deletion_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered requests to delete an account."""
+    schema = "request_id bigint, listener_id bigint, requested_at timestamp"
+    return spark.read.schema(schema).parquet(archive_path(folder, "deletion_requests"))

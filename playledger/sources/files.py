@@ -29,10 +29,12 @@ class Files:
         """The sorted names inside a folder."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob pattern."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -55,5 +57,12 @@ class Files:
     def new_folder(self, parent: str, prefix: str) -> OwnFolder:
         """Pick an unused name inside `parent`."""
         name = f"{prefix}{uuid.uuid4().hex}"
-        path = f"{parent.rstrip('/')}/{name}"
+        return self._own(name, f"{parent.rstrip('/')}/{name}")
+
+    def partitions(self, folder: OwnFolder) -> list[OwnFolder]:
+        """The subfolders that a partitioned write has made in this process's own folder."""
+        names = (name for name in self.names(folder.path) if "=" in name)
+        return [self._own(f"{folder.name}/{name}", f"{folder.path}/{name}") for name in names]
+
+    def _own(self, name: str, path: str) -> OwnFolder:
         return OwnFolder(name, path, discard=lambda: self._system.delete(self._path(path), True))

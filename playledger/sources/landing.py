@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 
 from playledger.functions.times import parse_instant
 from playledger.model.feeds import FEEDS, Feed
+from playledger.operators.joins import broadcast_if_small
+from playledger.scratch import materialize_counted
 
 OK, INVALID, MALFORMED = "ok", "invalid", "malformed"
 
 # A line is known by its file or table and its number there. This is also the order of arrival.
 LINE_KEY = ("source", "line_id")
 
+# With their file names, this many blocks make a broadcast of about 50 MB. At 128 MB each they hold 25 TB.
+BROADCAST_BLOCKS = 200_000
+
 _MISFIT = "_playledger_misfit"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MISFIT}
 
@@ -45,13 +50,21 @@ def located_lines(text: DataFrame) -> DataFrame:
 
 
 def numbered_lines(located: DataFrame) -> DataFrame:
-    """Give freshly read lines a `line_id` that grows through their file.
+    """Give freshly read lines their number in their file, from 1, as `line_id`, however the files were split.
 
-    Lines are counted within each block, on from the block's byte offset, so no task takes a whole file.
+    A first pass counts the lines of each block, and the second numbers them on from the blocks before. The text is
+    shuffled only if there are too many blocks to broadcast.
     """
-    in_block = F.row_number().over(Window.partitionBy("source", "block").orderBy("read_order"))
     ordered = located.withColumn("read_order", F.monotonically_increasing_id())
-    return ordered.select("source", (F.col("block") + in_block).alias("line_id"), "kind", "body")
+    lines, earlier = F.count("*").alias("lines"), Window.partitionBy("source").orderBy("block")
+    counted = ordered.groupBy("source", "block").agg(lines, F.min("read_order").alias("first"))
+    blocks, count = materialize_counted(counted.withColumn("before", F.sum("lines").over(earlier) - F.col("lines")))
+    in_block = F.col("read_order") - F.col("first")
+    line_id = F.when(in_block.between(0, F.col("lines") - 1), F.col("before") + in_block + 1).otherwise(
+        F.raise_error("the landed files were split differently from when their lines were counted; read them again")
+    )
+    placed = ordered.join(broadcast_if_small(blocks, count, BROADCAST_BLOCKS), ["source", "block"], "left")
+    return placed.select("source", line_id.alias("line_id"), "kind", "body")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,25 +5,40 @@ checked, and only then becomes part of the table, through a small numbered file
 folders. A job that fails leaves the previous list in force. Each table has one writer at a time.
 
     <root>/<table>/_versions/0000000007.json
-    <root>/<table>/load=<id>/[<partition date>=<date>/]part-*.parquet
+    <root>/<table>/load=<id>/[<partition date>=<date>/ or listener_bucket=<number>/]part-*.parquet
 """
 
 import copy
 import json
+import math
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import lru_cache
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.model.tables import TABLES, Table
-from playledger.operators.constraints import ConstraintViolation, table_columns, with_fault
+from playledger.operators.constraints import ConstraintViolation, broken_rule, table_columns, with_fault
+from playledger.operators.pruning import covering, whole_days
 from playledger.sources.archive import read_export
 from playledger.sources.files import Files, OwnFolder
 
+# A table by listener gets as many buckets as keep each near this size, whenever all of it is written.
+BUCKET_BYTES = 64 * 2**20
+MIN_BUCKETS = 8
+_BUCKET = "listener_bucket"
+
+# Dates of a table with dates, or buckets of a table by listener.
+Parts = Collection[date] | Collection[int]
+
+
+def listener_bucket(buckets: int) -> Column:
+    """The bucket that a row's listener lies in."""
+    return F.pmod(F.xxhash64(F.col("listener_id").cast("bigint")), F.lit(buckets))
+
 
 class Version(NamedTuple):
     """What a table consists of. Number 0 stands for a table that does not exist yet."""
@@ -38,6 +53,8 @@ class Version(NamedTuple):
     rows: int | None = 0
     # For a table derived from another: the version of that table which it reflects.
     absorbed: int = 0
+    # The number of buckets of listeners, if the folders are such buckets.
+    buckets: int = 0
 
 
 class Store:
@@ -48,6 +65,8 @@ class Store:
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
         self._earlier_jobs: tuple[Callable[[], object], ...] = ()
+        self._latest_seen: dict[str, int] = {}
+        self._written: dict[str, OwnFolder] = {}
         # Nothing that was written ever changes, so version files and scans, with their listings, are kept.
         self._read_text = lru_cache(maxsize=32)(self._files.read_text)
         self._scan = lru_cache(maxsize=32)(self._new_scan)
@@ -69,9 +88,7 @@ class Store:
 
     def version(self, table: Table, number: int | None = None) -> Version:
         """The table's current version, or an earlier one."""
-        if number is None:
-            newest = self._files.last_name(self.path(table, "_versions/*.json"))
-            number = int(newest.removesuffix(".json")) if newest else 0
+        number = self._latest(table) if number is None else number
         if number == 0:
             return Version()
         return Version(**json.loads(self._read_text(self._version_path(table, number))))
@@ -85,23 +102,30 @@ class Store:
         return self.read(table).count() if known is None else known
 
     def dates(self, table: Table) -> list[date]:
-        """The dates for which a partitioned table has folders."""
-        return sorted({_date_of(folder) for folder in self.version(table).folders})
+        """The dates for which a table with dates has folders."""
+        return sorted({date.fromisoformat(_part_of(folder)) for folder in self.version(table).folders})
 
-    def read(self, table: Table, dates: Collection[date] | None = None, since: int = 0) -> DataFrame:
+    def size(self, table: Table, parts: Parts | None = None) -> int:
+        """The bytes of the files that `read` opens."""
+        version = self.version(table)
+        exported = Files(self.spark, version.export).size(version.export) if version.export else 0
+        return exported + sum(self._files.size(self.path(table, name)) for name in _in_parts(version.folders, parts))
+
+    def read(self, table: Table, parts: Parts | None = None, since: int = 0) -> DataFrame:
         """The table as it is now; later writes do not show.
 
-        With `dates`, only their folders are opened. `since` leaves out the files that this version had already.
+        With `parts`, only their folders are opened, and an export is scanned only at their times. `since` leaves out
+        the files that this version had already.
         """
         version, earlier = self.version(table), self.version(table, since)
-        folders = tuple(sorted(set(version.folders) - set(earlier.folders)))
-        rows = self._scan(table, folders if dates is None else _on_dates(folders, dates))
+        rows = self._scan(table, _in_parts(sorted(set(version.folders) - set(earlier.folders)), parts))
         if version.export in (None, earlier.export):
             return rows
         exported = read_export(self.spark, version.export, table)
-        if dates is not None:
-            listed = "".join(f", date '{day}'" for day in dates)
-            exported = exported.where(f"{table.partition_date} in (null{listed})")
+        if parts is not None:
+            listed = "".join(f", date '{day}'" for day in parts)
+            on_dates = F.expr(f"{table.partition_date} in (null{listed})")
+            exported = exported.where(covering(table.time, whole_days(parts)) & on_dates)
         return rows.unionByName(exported)
 
     def read_appended(self, table: Table, after: int, until: int | None = None) -> DataFrame:
@@ -120,13 +144,21 @@ class Store:
             self.settled()._publish(table, Version())
 
     def create_from_export(self, table: Table, export: str, rows: int | None = None) -> None:
-        """Start a table from Parquet elsewhere, which is read in place and never changed."""
+        """Start a table from Parquet elsewhere, which is read in place and never changed.
+
+        A table with a time is counted now, from the files' footers, so that no load has to count it.
+        """
+        if rows is None and table.time:
+            rows = read_export(self.spark, export, table).count()
         self.settled()._publish(table, Version(), export=Files(self.spark, export).absolute(export), rows=rows)
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows whose keys the caller knows to be new, and count them. A missing table is created."""
+    def append(self, table: Table, rows: DataFrame, unique: bool = False) -> int:
+        """Add rows whose keys the caller knows to be new, and count them. A missing table is created.
+
+        A caller that has found the keys to be `unique` among the rows spares the shuffle that checks this.
+        """
         old = self.version(table)
-        folders, count = self._stage_checked(table, rows)
+        folders, count = self._stage_checked(table, rows, old.buckets, unique)
         if count or old.number == 0:
             total = None if old.rows is None else old.rows + count
             self._publish(table, old, folders=[*old.folders, *folders], appended=folders, rows=total)
@@ -136,32 +168,58 @@ class Store:
         self,
         table: Table,
         rows: DataFrame,
-        dates: Collection[date] | None = None,
+        parts: Parts | None = None,
         carried_over: DataFrame | None = None,
-        absorbed: int = 0,
+        absorbed: int | None = None,
+        unique: bool = False,
     ) -> int:
-        """Make `rows` the table's content, or its content on `dates`. They may be computed from the table.
+        """Make `rows` the table's content, or its content in `parts`. They may be computed from the table.
 
-        Stored rows with other keys can be `carried_over`, which spares shuffling them to check them again.
+        Stored rows with other keys can be `carried_over`, which spares checking them again.
         """
         old = self.version(table)
-        kept = _folders_kept(old, dates)
-        folders, count = self._stage_checked(table, rows, carried_over)
-        total = None if kept else count
-        self._publish(table, old, folders=[*kept, *folders], export=None, rows=total, absorbed=absorbed)
+        kept, buckets = _folders_kept(old, parts), old.buckets
+        if table.by_listener and parts is None:
+            buckets = max(MIN_BUCKETS, math.ceil(self.size(table) / BUCKET_BYTES))
+        folders, count = self._stage_checked(table, rows, buckets, unique, carried_over)
+        content = {"folders": [*kept, *folders], "export": None, "rows": None if kept else count, "buckets": buckets}
+        self._publish(table, old, **content, absorbed=old.absorbed if absorbed is None else absorbed)
         return count
 
     def rewrite(
-        self, table: Table, verify: Callable[[DataFrame, DataFrame], None], dates: Collection[date] | None = None
+        self,
+        table: Table,
+        verify: Callable[[DataFrame, DataFrame], None],
+        dates: Collection[date] | None = None,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Write the stored rows anew, and switch over unless `verify(old rows, new rows)` raises."""
+        """Write the stored rows anew, in the partitions that `arrange` gives them and in access order.
+
+        The table switches over unless `verify(old rows, new rows)` raises.
+        """
         old = self.version(table)
         kept, rows = _folders_kept(old, dates), self.read(table, dates)
-        spread = _by_date(rows, table) if table.partition_date else rows.repartitionByRange(*table.key)
         with self._staging(table) as load:
-            folders = self._write(table, spread, load)
+            folders = self._write(table, arrange(rows), load, table.partition_date, table.access_order or table.key)
             verify(rows, self._scan(table, folders))
-        self._publish(table, old, folders=[*kept, *folders], export=None)
+        self._publish(table, old, folders=[*kept, *folders], export=None, buckets=0)
+
+    def discard_superseded(self, table: Table) -> None:
+        """Delete the table's folders that this store object wrote itself and that the table no longer uses."""
+        in_use = {self.path(table, folder) for folder in self.version(table).folders}
+        for path in [path for path in list(self._written) if path.startswith(self.path(table)) and path not in in_use]:
+            self._written.pop(path).discard()
+
+    def _latest(self, table: Table) -> int:
+        """The current version's number. Numbers have no gaps, so a few probes find it without a listing."""
+        number, step = self._latest_seen.get(table.name, 0), 1
+        while step:
+            if self._files.exists(self._version_path(table, number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._latest_seen[table.name] = number
+        return number
 
     def _new_scan(self, table: Table, folders: tuple[str, ...]) -> DataFrame:
         if not folders:
@@ -171,18 +229,20 @@ class Store:
         return reader.parquet(*(self.path(table, folder) for folder in folders)).selectExpr(*table.columns)
 
     def _stage_checked(
-        self, table: Table, rows: DataFrame, carried_over: DataFrame | None = None
+        self, table: Table, rows: DataFrame, buckets: int, unique: bool, carried_over: DataFrame | None = None
     ) -> tuple[tuple[str, ...], int]:
         """Stage and count rows, checking the table's rules in the same pass; raise if any is broken."""
-        audit = Observation()
-        flagged = with_fault(table_columns(rows, table), table)
+        audit, rows = Observation(), table_columns(rows, table)
+        flagged = rows.withColumn("fault", broken_rule(table)) if unique else with_fault(rows, table)
         if carried_over is not None:
             flagged = flagged.unionByName(carried_over, allowMissingColumns=True)
-        if table.partition_date:
-            flagged = _by_date(flagged, table)
+        if buckets:
+            flagged = flagged.withColumn(_BUCKET, listener_bucket(buckets))
+        if part := _BUCKET if buckets else table.partition_date:
+            flagged = _brought_together(flagged, part)
         audited = flagged.observe(audit, F.count("*").alias("count"), F.min("fault").alias("fault"))
         with self._staging(table) as load:
-            folders, found = self._write(table, audited.drop("fault"), load), audit.get
+            folders, found = self._write(table, audited.drop("fault"), load, part, table.key), audit.get
             if found["fault"]:
                 raise ConstraintViolation(f"rows for {table.name} break the rule '{found['fault']}'")
             if not found["count"]:
@@ -201,15 +261,15 @@ class Store:
             load.discard()
             raise
 
-    def _write(self, table: Table, rows: DataFrame, load: OwnFolder) -> tuple[str, ...]:
-        """Write sorted files, and return the folders that hold them."""
-        if not table.partition_date:
-            rows.sortWithinPartitions(*table.key).write.parquet(load.path)
-            return (load.name,)
-        newest_first = [F.desc(table.newest_first)] if table.newest_first else []
-        ordered = rows.sortWithinPartitions(table.partition_date, *newest_first, *table.key)
-        ordered.write.partitionBy(table.partition_date).parquet(load.path)
-        return tuple(f"{load.name}/{name}" for name in self._files.names(load.path) if "=" in name)
+    def _write(
+        self, table: Table, rows: DataFrame, load: OwnFolder, part: str | None, order: Sequence[str]
+    ) -> tuple[str, ...]:
+        """Write sorted files, with a folder per value of column `part` if there is one, and return the folders."""
+        parts, newest_first = [part] if part else [], [F.desc(table.time)] if table.time else []
+        rows.sortWithinPartitions(*parts, *newest_first, *order).write.partitionBy(*parts).parquet(load.path)
+        folders = self._files.partitions(load) if part else [load]
+        self._written.update((folder.path, folder) for folder in folders)
+        return tuple(folder.name for folder in folders)
 
     def _publish(self, table: Table, old: Version, appended: Sequence[str] = (), **changes) -> None:
         """Write the version after `old`. This fails if another writer has done so first."""
@@ -220,23 +280,22 @@ class Store:
         return self.path(table, f"_versions/{number:010d}.json")
 
 
-def _by_date(rows: DataFrame, table: Table) -> DataFrame:
-    """Bring each date together so that it fills few files; Spark splits the dates too large for one task."""
-    return rows.hint("rebalance", table.partition_date)
+def _brought_together(rows: DataFrame, part: str) -> DataFrame:
+    """Let each part fill few files. Adaptive execution, which a stateful stream turns off, splits the large ones."""
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", part) if adaptive else rows.repartition(part)
 
 
-def _date_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def _part_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
-def _on_dates(folders: Sequence[str], dates: Collection[date]) -> tuple[str, ...]:
-    wanted = set(dates)
-    return tuple(folder for folder in folders if _date_of(folder) in wanted)
+def _in_parts(folders: Sequence[str], parts: Parts | None) -> tuple[str, ...]:
+    wanted = set(map(str, parts or ()))
+    return tuple(folder for folder in folders if parts is None or _part_of(folder) in wanted)
 
 
-def _folders_kept(version: Version, replaced: Collection[date] | None) -> list[str]:
-    if replaced is None:
-        return []
-    if version.export:
+def _folders_kept(version: Version, replaced: Parts | None) -> list[str]:
+    if replaced is not None and version.export:
         raise ValueError("single dates cannot be replaced while the table reads from an export; compact it first")
-    return sorted(set(version.folders) - set(_on_dates(version.folders, replaced)))
+    return sorted(set(version.folders) - set(_in_parts(version.folders, replaced)))

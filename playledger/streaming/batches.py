@@ -1,35 +1,27 @@
 """Reading a feed as a stream, and handing its micro-batches to a job."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from playledger.model.feeds import Feed
-from playledger.scratch import new_folder
-from playledger.sources.landing import parse_lines, responses_of
-from playledger.sources.store import Store
+from playledger.sources.archive import archive_path
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes all new files at once, or `files_per_batch` at a time."""
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 
 def read_feed_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
     """The responses in the Parquet files that arrive in a folder."""
-    return _reader(spark, files_per_batch).schema(feed.schema).parquet(folder)
+    return stream_reader(spark, files_per_batch).schema(feed.schema).parquet(folder)
 
 
-def read_landed_stream(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-    """The feed's responses in the JSON files that arrive in a landing folder.
-
-    Damaged lines are passed over; `plans.landed.load_landed_lines` quarantines them from the same files.
-    """
-    lines = _reader(spark, files_per_batch).text(f"{folder}/kind={feed.name}")
-    parsed = parse_lines(lines.select(F.lit(feed.name).alias("kind"), F.col("value").alias("body")))
-    return responses_of(parsed, feed, line_columns=())
+def read_archive_stream(spark: SparkSession, archive: str, feed: Feed) -> DataFrame:
+    """An archive's responses, read where they lie. The path is given as a pattern, which may match a single file."""
+    return read_feed_stream(spark, archive_path(archive, f"{{{feed.name}}}"), feed)
 
 
 def follow(
@@ -43,22 +35,3 @@ def follow(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
     return writer.foreachBatch(lambda batch, _: handle(batch)).start()
-
-
-def backfill(
-    job: Callable[[DataFrame, Store, str], StreamingQuery], responses: DataFrame, store: Store, deliveries: int = 2
-) -> None:
-    """Send archived responses through a streaming `job(stream, store, checkpoint)`, in order of arrival.
-
-    They go in several deliveries of about equal size. The job stops after each and resumes from its
-    checkpoint, as it does when a scheduler wakes it up.
-    """
-    folder = new_folder(store.spark, "backfill")
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = [int(cut) for cut in responses.approxQuantile("response_id", shares, 0.01)] if shares else []
-    for after, until in pairwise([None, *cuts, None]):
-        delivery = responses if after is None else responses.where(F.col("response_id") > after)
-        delivery = delivery if until is None else delivery.where(F.col("response_id") <= until)
-        delivery.write.mode("append").parquet(f"{folder}/responses")
-        stream = store.spark.readStream.schema(responses.schema).parquet(f"{folder}/responses")
-        job(stream, store, f"{folder}/checkpoint").awaitTermination()

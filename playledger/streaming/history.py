@@ -47,7 +47,10 @@ def stream_genre_enrichment(
         lead = primary_artist("artists")
         credits = batch.select(F.explode("items.track.artists").alias("artists"))
         artists = credits.select(lead["id"].alias("artist_id"), lead["name"].alias("artist")).distinct()
-        tag_artists(artists.join(store.read(SETTLED_ARTISTS), "artist_id", "left_anti"), replies, store)
+        with cached(artists):
+            settled = store.read(SETTLED_ARTISTS).join(artists, "artist_id", "left_semi")
+            asked_for = replies.join(artists, "artist", "left_semi")
+            tag_artists(artists.join(settled, "artist_id", "left_anti"), asked_for, store)
 
     store.create_if_absent(ARTIST_GENRES)
     if not store.exists(SETTLED_ARTISTS):

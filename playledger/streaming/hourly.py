@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playledger.functions.times import HOUR, floor_time, utc_week
+from playledger.functions.times import HOUR, floor_time, utc_date
 from playledger.functions.tracks import duration_minutes
 from playledger.model.tables import PLAY_KEY, Table
 from playledger.operators.flatten import flatten_play_times
 from playledger.operators.joins import union_all
 from playledger.operators.plays import timed
-from playledger.plans.merging import distinct_dates
+from playledger.operators.pruning import counterparts, time_spans
+from playledger.plans.merging import without_forgotten
 from playledger.scratch import cached
 from playledger.sources.store import Store
 from playledger.streaming.batches import follow
-from playledger.streaming.ledger import WEEK, Revision, absorb
+from playledger.streaming.ledger import DATE, Revision, absorb
 
 _TOTALS = {"plays": "bigint", "listeners": "bigint", "ms": "double"}
 
@@ -29,19 +30,22 @@ COUNTED_PLAYS = Table(
         "revision": "int",
         "duration_ms": "bigint",
         **HOURLY_TOTALS.columns,
-        WEEK: "date",
+        DATE: "date",
     },
     key=(*PLAY_KEY, "revision"),
-    partition_date=WEEK,
+    time="hour_utc",
+    partition_date=DATE,
 )
 
 
-def _additions(offered: DataFrame, counted: DataFrame) -> DataFrame:
+def _additions(offered: DataFrame, store: Store) -> DataFrame:
     """The ledger rows for the offered plays that are new, or longer than they were counted."""
     listener_hour = ["listener_id", "hour_utc"]
+    spans = time_spans(offered, "hour_utc")
+    nearby = store.read(COUNTED_PLAYS, [span.day for span in spans])
     plays = (
-        union_all([offered, counted.join(offered, listener_hour, "left_semi")])
-        .groupBy(*listener_hour, "played_at_utc", WEEK)
+        union_all([offered, counterparts(nearby, offered, listener_hour, "hour_utc", spans)])
+        .groupBy(*listener_hour, "played_at_utc", DATE)
         .agg(
             F.count("revision").alias("revision"),
             F.max("duration_ms").alias("duration_ms"),
@@ -68,13 +72,13 @@ def stream_hourly_listening(
 
     def count(batch: DataFrame) -> None:
         plays = (
-            timed(flatten_play_times(batch, duration_ms="duration_ms"))
+            timed(flatten_play_times(without_forgotten(batch, store), duration_ms="duration_ms"))
             .groupBy(*PLAY_KEY)
             .agg(F.max("duration_ms").alias("duration_ms"))
-            .withColumns({"hour_utc": floor_time("played_at_utc", HOUR), WEEK: utc_week("played_at_utc")})
+            .withColumns({"hour_utc": floor_time("played_at_utc", HOUR), DATE: utc_date("played_at_utc")})
         )
         with cached(plays):
-            store.append(COUNTED_PLAYS, _additions(plays, store.read(COUNTED_PLAYS, distinct_dates(plays, WEEK))))
+            store.append(COUNTED_PLAYS, _additions(plays, store))
         absorb(store, COUNTED_PLAYS, HOURLY_TOTALS, _revise_totals)
 
     return follow(polls, count, checkpoint, every)

@@ -1,13 +1,20 @@
-"""The whole run on a landing folder that keeps growing."""
+"""Jobs on a landing folder that keeps growing."""
 
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from playledger.model.feeds import Feed
+from playledger.plans.landed import quarantine_damaged_lines
 from playledger.plans.run import RunReport, run_lines
-from playledger.sources.landing import located_lines, numbered_lines
+from playledger.sources.landing import located_lines, numbered_lines, parse_lines, responses_of
 from playledger.sources.store import Store
-from playledger.streaming.batches import follow
+from playledger.streaming.batches import follow, stream_reader
+
+StreamingJob = Callable[[DataFrame, Store, str, str | None], StreamingQuery]
 
 
 def run_new_files(folder: str, store: Store, checkpoint: str, as_of: datetime, full: bool = False) -> list[RunReport]:
@@ -17,10 +24,38 @@ def run_new_files(folder: str, store: Store, checkpoint: str, as_of: datetime, f
     before any newer ones. Returns a report per run: none if nothing is new.
     """
     reports = []
+    query = _follow_lines(folder, lambda lines: reports.append(run_lines(lines, store, as_of, full)), store, checkpoint)
+    query.awaitTermination()
+    return reports
+
 
-    def load(batch: DataFrame) -> None:
-        reports.append(run_lines(numbered_lines(batch), store, as_of, full))
+def stream_landed(
+    folder: str,
+    jobs: Mapping[str, tuple[Feed, StreamingJob]],
+    store: Store,
+    checkpoints: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> list[StreamingQuery]:
+    """Start each named job on its feed's responses in a landing folder, and last a query that quarantines.
+
+    Jobs get the sound lines only; all others go to `damaged_lines`. Each query saves its position in its own
+    subfolder of `checkpoints`.
+    """
+    queries = []
+    for name, (feed, job) in jobs.items():
+        text = stream_reader(store.spark, files_per_batch).text(f"{folder}/kind={feed.name}", recursiveFileLookup=True)
+        parsed = parse_lines(text.select(F.lit(feed.name).alias("kind"), F.col("value").alias("body")))
+        queries.append(job(responses_of(parsed, feed, line_columns=()), store, f"{checkpoints}/jobs/{name}", every))
 
+    def quarantine(lines: DataFrame) -> None:
+        quarantine_damaged_lines(lines, store)
+
+    return [*queries, _follow_lines(folder, quarantine, store, f"{checkpoints}/quarantine", every)]
+
+
+def _follow_lines(
+    folder: str, handle: Callable[[DataFrame], object], store: Store, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     text = store.spark.readStream.text(folder, recursiveFileLookup=True)
-    follow(located_lines(text), load, checkpoint).awaitTermination()
-    return reports
+    return follow(located_lines(text), lambda batch: handle(numbered_lines(batch)), checkpoint, every)

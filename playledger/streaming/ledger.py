@@ -1,6 +1,6 @@
 """Results that late data keeps correcting, maintained without keeping every event in Spark's state store.
 
-A micro-batch first appends what is new in it to a ledger, a table partitioned by week. The result table
+A micro-batch first appends what is new in it to a ledger, a table partitioned by date. The result table
 then absorbs the ledger versions that it has not seen, and records the last one together with its rows.
 A batch that is delivered again appends nothing, and a failure between the two steps is made up for by
 the next batch, so every event counts exactly once.
@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from playledger.model.tables import Table
 from playledger.sources.store import Store
 
-WEEK = "week_start"
+DATE = "date_utc"
 
 
 class Revision(NamedTuple):
-    """The new content of a result table in the given weeks, or of all of it: new rows and unchanged ones."""
+    """The new content of a result table on the given dates, or of all of it: new rows and unchanged ones."""
 
     rows: DataFrame
-    weeks: Collection[date] | None = None
+    dates: Collection[date] | None = None
     unchanged: DataFrame | None = None
 
 
@@ -31,4 +31,4 @@ def absorb(store: Store, ledger: Table, result: Table, revise: Callable[[DataFra
     absorbed, latest = store.version(result).absorbed, store.version(ledger).number
     if latest > absorbed:
         revision = revise(store.read_appended(ledger, absorbed, latest), store)
-        store.replace(result, revision.rows, revision.weeks, revision.unchanged, absorbed=latest)
+        store.replace(result, revision.rows, revision.dates, revision.unchanged, absorbed=latest)

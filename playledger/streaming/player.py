@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playledger.functions.times import shift_time, utc_date, utc_week
+from playledger.functions.times import shift_time, utc_date
 from playledger.model.tables import Table
 from playledger.operators.flatten import active_playback
 from playledger.operators.ordering import with_next
-from playledger.plans.merging import append_unseen, distinct_dates
+from playledger.plans.merging import append_unseen, distinct_parts
 from playledger.plans.player import PlayerSnapshot, refresh_snapshot
 from playledger.scratch import cached
 from playledger.sources.store import Store
 from playledger.streaming.batches import follow
-from playledger.streaming.ledger import WEEK, Revision, absorb
+from playledger.streaming.ledger import DATE, Revision, absorb
 
 # A change of device after a longer silence than this is a new start, not a handoff.
 HANDOFF_GAP = timedelta(minutes=30)
@@ -24,15 +24,17 @@ _RESPONSE = {"response_id": "bigint", "listener_id": "bigint", "fetched_at": "ti
 
 DEVICE_SIGHTINGS = Table(
     "device_sightings",
-    {**_RESPONSE, "device_id": "string", "track_id": "string", WEEK: "date"},
+    {**_RESPONSE, "device_id": "string", "track_id": "string", DATE: "date"},
     key=("response_id",),
-    partition_date=WEEK,
+    time="fetched_at",
+    partition_date=DATE,
 )
 DEVICE_HANDOFFS = Table(
     "device_handoffs",
-    {**_RESPONSE, "from_device_id": "string", "to_device_id": "string", "same_track": "boolean", WEEK: "date"},
+    {**_RESPONSE, "from_device_id": "string", "to_device_id": "string", "same_track": "boolean", DATE: "date"},
     key=("response_id",),
-    partition_date=WEEK,
+    time="fetched_at",
+    partition_date=DATE,
 )
 
 
@@ -67,28 +69,22 @@ def device_handoffs(sightings: DataFrame) -> DataFrame:
         F.col("device_id").alias("from_device_id"),
         F.col("next.device_id").alias("to_device_id"),
         F.coalesce(F.col("next.track_id") == F.col("track_id"), F.lit(False)).alias("same_track"),
-        utc_week("next.fetched_at").alias(WEEK),
+        utc_date("next.fetched_at").alias(DATE),
     )
 
 
 def _revise_handoffs(added: DataFrame, store: Store) -> Revision:
     """Work out the handoffs again for each listener's dates on which a new sighting can have changed one."""
-    listener_day = ["listener_id", "day"]
+    listener_day = ["listener_id", DATE]
+    reached = F.explode(F.array(DATE, utc_date(shift_time("fetched_at", HANDOFF_GAP)))).alias(DATE)
+    affected = added.select("listener_id", reached).distinct()
+    with_eves = affected.select("listener_id", F.explode(F.array(F.date_sub(DATE, 1), DATE)).alias(DATE))
 
-    def with_day(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", utc_date("fetched_at"))
-
-    def affected_days(days_before: int) -> DataFrame:
-        last_day = utc_date(shift_time("fetched_at", HANDOFF_GAP))
-        days = F.sequence(F.date_sub(utc_date("fetched_at"), days_before), last_day)
-        return added.select("listener_id", F.explode(days).alias("day")).distinct()
-
-    weeks = distinct_dates(affected_days(0).withColumn(WEEK, F.trunc("day", "week")), WEEK)
-    nearby = store.read(DEVICE_SIGHTINGS, {*weeks, *(week - timedelta(weeks=1) for week in weeks)})
-    handoffs = device_handoffs(with_day(nearby).join(affected_days(1), listener_day, "left_semi"))
-    revised = with_day(handoffs).join(affected_days(0), listener_day, "left_semi")
-    unchanged = with_day(store.read(DEVICE_HANDOFFS, weeks)).join(affected_days(0), listener_day, "left_anti")
-    return Revision(revised, weeks, unchanged.drop("day"))
+    dates = distinct_parts(affected, DATE)
+    nearby = store.read(DEVICE_SIGHTINGS, {*dates, *(day - timedelta(days=1) for day in dates)})
+    handoffs = device_handoffs(nearby.join(with_eves, listener_day, "left_semi"))
+    unchanged = store.read(DEVICE_HANDOFFS, dates).join(affected, listener_day, "left_anti")
+    return Revision(handoffs.join(affected, listener_day, "left_semi"), dates, unchanged)
 
 
 def stream_device_handoffs(polls: DataFrame, store: Store, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -97,7 +93,7 @@ def stream_device_handoffs(polls: DataFrame, store: Store, checkpoint: str, ever
     def record(batch: DataFrame) -> None:
         sightings = active_playback(batch).where(F.col("device.id").isNotNull())
         sightings = sightings.withColumns(
-            {"device_id": F.col("device.id"), "track_id": F.col("item.id"), WEEK: utc_week("fetched_at")}
+            {"device_id": F.col("device.id"), "track_id": F.col("item.id"), DATE: utc_date("fetched_at")}
         )
         with cached(sightings.select(*DEVICE_SIGHTINGS.columns).distinct()) as distinct_sightings:
             append_unseen(distinct_sightings, DEVICE_SIGHTINGS, store)

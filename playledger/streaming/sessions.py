@@ -1,30 +1,32 @@
 """Listening sessions that grow, and grow together, as plays arrive."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playledger.functions.times import shift_time, utc_week
+from playledger.functions.times import micros, shift_time, utc_date
 from playledger.model.tables import PLAY_KEY, Table
 from playledger.operators.flatten import flatten_play_times
 from playledger.operators.joins import join_summary, union_all
 from playledger.operators.plays import timed
+from playledger.operators.pruning import time_spans, whole_days
 from playledger.operators.sessions import SESSION_GAP, merge_sessions
-from playledger.plans.merging import append_unseen, distinct_dates
+from playledger.plans.merging import append_unseen, distinct_parts
 from playledger.scratch import cached
 from playledger.sources.store import Store
 from playledger.streaming.batches import follow
-from playledger.streaming.ledger import WEEK, Revision, absorb
+from playledger.streaming.ledger import DATE, Revision, absorb
 
 SESSION_PLAYS = Table(
     "listening_sessions_ledger",
-    {"listener_id": "bigint", "played_at_utc": "timestamp", WEEK: "date"},
+    {"listener_id": "bigint", "played_at_utc": "timestamp", DATE: "date"},
     key=PLAY_KEY,
-    partition_date=WEEK,
+    time="played_at_utc",
+    partition_date=DATE,
 )
-# A session lies in the week in which it ends.
+# A session lies on the date on which it ends.
 SESSIONS = Table(
     "listening_sessions",
     {
@@ -32,33 +34,47 @@ SESSIONS = Table(
         "session_start": "timestamp",
         "session_end": "timestamp",
         "plays": "bigint",
-        WEEK: "date",
+        DATE: "date",
     },
     key=("listener_id", "session_end"),
-    partition_date=WEEK,
+    time="session_end",
+    partition_date=DATE,
 )
 
 
-def _weeks_in_reach(added: DataFrame, store: Store) -> set[date]:
-    """The weeks of the new plays, and those of the stored sessions that reach into one of them."""
-    touched = distinct_dates(added, WEEK)
-    not_too_early = {week for week in store.dates(SESSIONS) if touched[0] - week <= timedelta(weeks=1)}
-    first, last = utc_week(shift_time("session_start", -SESSION_GAP)), utc_week(shift_time("session_end", SESSION_GAP))
-    touched_weeks = F.lit([week.isoformat() for week in touched]).cast("array<date>")
-    reaches_in = F.exists(touched_weeks, lambda week: week.between(first, last))
-    others = store.read(SESSIONS, not_too_early.difference(touched))
-    return {*touched, *distinct_dates(others.where(reaches_in), WEEK)}
+def _dates_in_reach(added: DataFrame, listeners: DataFrame, store: Store) -> set[date]:
+    """The dates of the new plays, and those on which a stored session that they can join ends.
+
+    Such a session ends on the eve if a play follows midnight closely. It ends on a later date only if, on every date
+    until then, its listener has a play shortly before midnight; that is followed up in ever longer strides.
+    """
+    spans = time_spans(added, "played_at_utc")
+    dates, stored = {span.day for span in spans}, {day.toordinal(): day for day in store.dates(SESSION_PLAYS)}
+
+    def stored_dates(starts: list[date], steps: range) -> set[date]:
+        reached = (start.toordinal() + step for start in starts for step in steps)
+        return {stored[number] for number in reached if number in stored}
+
+    early = [span.day for span, day in zip(spans, whole_days(dates)) if span.first - day.first <= micros(SESSION_GAP)]
+    near_midnight = utc_date(shift_time("played_at_utc", SESSION_GAP)) > F.col(DATE)
+    unchecked, stride = set(dates), 1
+    while last_dates := [day for day in unchecked if not stored_dates([day], range(1, 2)) <= dates]:
+        late = store.read(SESSION_PLAYS, last_dates).where(near_midnight).join(listeners, "listener_id", "left_semi")
+        unchecked = stored_dates(distinct_parts(late, DATE), range(1, stride + 1)) - dates
+        dates, stride = dates | unchecked, 2 * stride
+    return dates | stored_dates(early, range(-1, 0))
 
 
 def _revise_sessions(added: DataFrame, store: Store) -> Revision:
     """Merge each new play, as a session of its own, with its listener's stored sessions."""
-    weeks = _weeks_in_reach(added, store)
-    stored, listeners = store.read(SESSIONS, weeks), added.select("listener_id").distinct()
+    listeners = added.select("listener_id").distinct()
+    dates = _dates_in_reach(added, listeners, store)
+    stored = store.read(SESSIONS, dates)
     time = F.col("played_at_utc")
     singles = added.withColumns({"session_start": time, "session_end": time, "plays": F.lit(1)})
     merged = merge_sessions(union_all([join_summary(stored, listeners, "listener_id", "left_semi"), singles]))
     unchanged = join_summary(stored, listeners, "listener_id", "left_anti")
-    return Revision(merged.withColumn(WEEK, utc_week("session_end")), weeks, unchanged)
+    return Revision(merged.withColumn(DATE, utc_date("session_end")), dates, unchanged)
 
 
 def stream_listening_sessions(
@@ -68,7 +84,7 @@ def stream_listening_sessions(
 
     def record(batch: DataFrame) -> None:
         plays = timed(flatten_play_times(batch)).select(*PLAY_KEY).distinct()
-        with cached(plays.withColumn(WEEK, utc_week("played_at_utc"))) as dated:
+        with cached(plays.withColumn(DATE, utc_date("played_at_utc"))) as dated:
             append_unseen(dated, SESSION_PLAYS, store)
         absorb(store, SESSION_PLAYS, SESSIONS, _revise_sessions)
 

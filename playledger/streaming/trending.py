@@ -6,30 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playledger.functions.times import utc_date, utc_week
+from playledger.functions.times import utc_date
 from playledger.functions.tracks import primary_artist
 from playledger.model.tables import PLAY_KEY, Table
 from playledger.operators.flatten import flatten_play_times
 from playledger.operators.ordering import top_rows
-from playledger.plans.merging import append_unseen, distinct_dates
+from playledger.plans.merging import append_unseen, distinct_parts
 from playledger.scratch import cached
 from playledger.sources.store import Store
 from playledger.streaming.batches import follow
-from playledger.streaming.ledger import WEEK, Revision, absorb
+from playledger.streaming.ledger import DATE, Revision, absorb
 
 WINDOW_DAYS = 7
 
 ARTIST_PLAYS = Table(
     "artist_window_counts_ledger",
-    {"listener_id": "bigint", "played_at_utc": "timestamp", "artist_id": "string", WEEK: "date"},
+    {"listener_id": "bigint", "played_at_utc": "timestamp", "artist_id": "string", DATE: "date"},
     key=(*PLAY_KEY, "artist_id"),
-    partition_date=WEEK,
+    time="played_at_utc",
+    partition_date=DATE,
 )
 WINDOW_COUNTS = Table(
     "artist_window_counts",
-    {"window_start": "date", "artist_id": "string", "plays": "bigint", WEEK: "date"},
+    {"window_start": "date", "artist_id": "string", "plays": "bigint"},
     key=("window_start", "artist_id"),
-    partition_date=WEEK,
+    partition_date="window_start",
 )
 
 
@@ -37,15 +38,13 @@ def _revise_counts(added: DataFrame, store: Store) -> Revision:
     """Add the new plays to the windows that cover them, counting by date before fanning out."""
 
     def in_windows(dated: DataFrame) -> DataFrame:
-        earliest = F.greatest(F.date_sub("day", WINDOW_DAYS - 1), F.lit(date.min.isoformat()).cast("date"))
-        starts = F.explode(F.sequence(earliest, "day"))
-        return dated.withColumn("window_start", starts).withColumn(WEEK, F.trunc("window_start", "week")).drop("day")
+        earliest = F.greatest(F.date_sub(DATE, WINDOW_DAYS - 1), F.lit(date.min.isoformat()).cast("date"))
+        return dated.withColumn("window_start", F.explode(F.sequence(earliest, DATE))).drop(DATE)
 
-    dated = added.withColumn("day", utc_date("played_at_utc"))
-    weeks = distinct_dates(in_windows(dated.select("day").distinct()), WEEK)
-    gained = in_windows(dated.groupBy("day", "artist_id").agg(F.count("*").alias("plays")))
-    parts = store.read(WINDOW_COUNTS, weeks).unionByName(gained)
-    return Revision(parts.groupBy(*WINDOW_COUNTS.key, WEEK).agg(F.sum("plays").alias("plays")), weeks)
+    starts = distinct_parts(in_windows(added.select(DATE).distinct()), "window_start")
+    gained = in_windows(added.groupBy(DATE, "artist_id").agg(F.count("*").alias("plays")))
+    parts = store.read(WINDOW_COUNTS, starts).unionByName(gained)
+    return Revision(parts.groupBy(*WINDOW_COUNTS.key).agg(F.sum("plays").alias("plays")), starts)
 
 
 def stream_trending_artists(
@@ -56,7 +55,7 @@ def stream_trending_artists(
     def count(batch: DataFrame) -> None:
         items = flatten_play_times(batch, artists="artists")
         plays = items.select(*PLAY_KEY, primary_artist("artists")["id"].alias("artist_id")).dropna().distinct()
-        with cached(plays.withColumn(WEEK, utc_week("played_at_utc"))) as dated:
+        with cached(plays.withColumn(DATE, utc_date("played_at_utc"))) as dated:
             append_unseen(dated, ARTIST_PLAYS, store)
         absorb(store, ARTIST_PLAYS, WINDOW_COUNTS, _revise_counts)
 

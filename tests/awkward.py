@@ -117,6 +117,21 @@ class _Maker(random.Random):
             rows += [envelope | make()] * self.choice([1, 1, 1, 2, 3])
         return self.sample(rows, len(rows))
 
+    def refreshes(self, count: int, depth: int, make) -> list[dict]:
+        """Runs of all the pages of a ranking. Some lack a page, have a null or overfull one, or are interrupted."""
+        rows = []
+        for _ in range(count):
+            envelope = {"listener_id": self.choice(LISTENERS), "fetched_at": self.time()}
+            pages = [(time_range, offset) for time_range in RANGES for offset in range(0, depth, 50)]
+            again = self.choice([[], [], self.sample(pages, 2)])
+            for time_range, offset in pages[: self.choice([-1, 30, 30, 30])] + again:
+                self.last_id += 1
+                size = self.choices([0, 1, 51, None], [depth / 4, 10, 0.5, 0.5])[0]
+                items = None if size is None else [make() for _ in range(min(size, 1))] * size
+                page = {"response_id": self.last_id, "time_range": time_range, "page_offset": offset, "items": items}
+                rows += [envelope | page] * self.choice([1, 1, 1, 2])
+        return rows
+
     def stored_row(self, **key) -> dict:
         text = {name: self.one_of(NAMES) for name in ("track_name", "artist", "album", "album_id", "album_art_url")}
         return {
@@ -180,4 +195,7 @@ def awkward_data(seed: int = 1) -> dict[str, list[dict]]:
         "artist_genres": _unique(genres, "artist_id", "genre"),
         "top_tracks": make.ranking(),
         "top_artists": make.ranking(),
+        "top_track_pages": feeds["top_track_pages"] + make.refreshes(14, 500, make.ranked_track),
+        "top_artist_pages": feeds["top_artist_pages"] + make.refreshes(14, 200, lambda: make.artist(0.05)),
+        "deletion_requests": [{"listener_id": listener} for listener in (*LISTENERS[:2], LISTENERS[1], None, 404)],
     }

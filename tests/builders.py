@@ -16,6 +16,7 @@ from playledger.queries.workspace import ARCHIVED_TABLES
 
 MONDAY = datetime(2024, 4, 1)
 LINES_SCHEMA = "line_id bigint, kind string, body string"
+REQUESTS_SCHEMA = "request_id bigint, listener_id bigint, requested_at timestamp"
 
 
 def at(minutes: float = 0, **more: float) -> datetime:
@@ -76,7 +77,8 @@ def history_frame(spark: SparkSession, plays: list[dict]) -> DataFrame:
 
 def write_archive(folder: Path, data: dict[str, list[dict]]) -> str:
     """Write an archive with all its data sets; those missing from `data` are empty."""
-    schemas = {source.name: source.schema for source in (*FEEDS, *ARCHIVED_TABLES)} | {"landed_lines": LINES_SCHEMA}
+    schemas = {source.name: source.schema for source in (*FEEDS, *ARCHIVED_TABLES)}
+    schemas |= {"landed_lines": LINES_SCHEMA, "deletion_requests": REQUESTS_SCHEMA}
     for name, schema in schemas.items():
         rows = _arrow(schema, data.get(name, []))
         stored = [column for column in rows.column_names if column not in DERIVED_COLUMNS]

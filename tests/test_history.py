@@ -1,15 +1,19 @@
 import json
+import re
 
 import pytest
 
 from playledger.model.feeds import PLAY_POLLS
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, RECENTLY_PLAYED
-from playledger.plans import history, merging
+from playledger.operators.plays import new_plays
+from playledger.plans import merging
+from playledger.plans.adoption import adopt_export
 from playledger.plans.compaction import compact
 from playledger.plans.history import HistoryLoad, ingest_history, refresh_recent_plays, replay_history
 from playledger.plans.quarantine import rejects_of
 from playledger.plans.summaries import HISTORY_INDEX, history_index
-from tests.builders import at, feed_frame, item, response
+from playledger.sources.store import Store
+from tests.builders import at, feed_frame, history_frame, item, play, response, write_archive
 from tests.compare import rows_of
 
 
@@ -52,26 +56,44 @@ def test_an_index_spares_old_dates_but_misses_no_stored_play(spark, store, monke
     beyond_index, dormant = at(days=-100), [at(days=-400), at(days=-300)]
     load([beyond_index, *(at(minute) for minute in range(60))], dormant)
     history_index(store)
-    searched, find_dates = [], merging.distinct_dates
+    searched, find_spans = [], merging.time_spans
 
     def record_dates(rows, column):
-        searched.append(find_dates(rows, column))
-        return searched[-1]
+        spans = find_spans(rows, column)
+        searched.append([span.day for span in spans])
+        return spans
 
-    monkeypatch.setattr(merging, "distinct_dates", record_dates)
+    monkeypatch.setattr(merging, "time_spans", record_dates)
     assert load([at(59), at(20.5), at(70)], [*dormant, at(days=-500)], [at(days=-9)]) == 4
     compact(store, LISTENING_HISTORY)
     assert load([at(70), at(10), beyond_index, at(days=-99)], [at(days=-500)]) == 1
     assert searched == [[], [beyond_index.date(), at(days=-99).date(), at().date()]]
 
 
-def test_a_history_is_indexed_once_it_has_grown_long(spark, store, monkeypatch):
-    monkeypatch.setattr(history, "LONG_HISTORY_DATES", 1)
-    indexed = []
-    for days in (1, 2, 3):
-        load = ingest_history(polls(spark, response(1, items=[item(at(days=day)) for day in range(days)])), store)
-        indexed.append(store.exists(HISTORY_INDEX))
-    assert indexed == [False, False, True] and load == HistoryLoad(3, 1, 3)
+def test_a_load_scans_an_adopted_export_only_at_its_plays_times(configured, tmp_path, monkeypatch):
+    spark = configured({"spark.sql.maxMetadataStringLength": "10000"})
+    store, plans = Store(spark, str(tmp_path / "store")), []
+    archive = write_archive(tmp_path, {"listening_history": [play(1, at(days=-day)) for day in range(1000)]})
+    adopt_export(store, LISTENING_HISTORY, f"{archive}/listening_history.parquet")
+    append = Store.append
+
+    def record_plan(self, table, rows, *more):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return append(self, table, rows, *more)
+
+    monkeypatch.setattr(Store, "append", record_plan)
+    years_late = polls(spark, response(1, items=[item(at(minute, days=day)) for minute in (0, 5) for day in (0, -900)]))
+    assert [ingest_history(years_late, store) for _ in range(2)] == [HistoryLoad(4, 2, 1002), HistoryLoad(4, 0, 1002)]
+    filters = re.findall(r"listening_history\.parquet.*PushedFilters: (.*), ReadSchema", "\n".join(plans))
+    assert filters and all(re.search(r"LessThanOrEqual\(played_at_utc,2021-10-1.*2024-", found) for found in filters)
+    assert not store.exists(HISTORY_INDEX)
+
+
+def test_a_batch_on_very_many_dates_still_finds_all_its_stored_plays(spark):
+    stored = [play(1, at(minute, days=day * day)) for day in range(100) for minute in (0, 1)]
+    batch = [*stored[::2], play(1, at(2, days=400))]
+    found = new_plays(history_frame(spark, batch), history_frame(spark, stored))
+    assert rows_of(found, "played_at_utc") == [(at(2, days=400),)]
 
 
 def test_items_without_a_time_are_set_aside_once(spark, store):

@@ -1,11 +1,14 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from playledger.analytics.quality import landed_field_drift
 from playledger.model.feeds import QUEUE_POLLS
+from playledger.operators.constraints import ConstraintViolation
 from playledger.plans.landed import DAMAGED_LINES, RESPONSE_TABLES, load_landed_lines
 from playledger.sources.landing import land_lines, parse_lines, read_lines
+from playledger.sources.store import Store
 from tests.builders import LINES_SCHEMA, frame
 from tests.compare import rows_of
 
@@ -83,7 +86,25 @@ def test_line_ids_grow_through_a_file_that_is_read_in_blocks(configured, tmp_pat
     (folder / "polls.jsonl").write_text("\n".join(bodies))
     read = rows_of(read_lines(spark, str(tmp_path)), "line_id", "kind", "body")
     assert [row[1:] for row in read] == [("queue_polls", body) for body in bodies]
-    assert len({line_id for line_id, *_ in read}) == len(bodies)
+    assert [line_id for line_id, *_ in read] == list(range(1, len(bodies) + 1))
+
+
+def test_loading_a_folder_under_two_split_sizes_adds_nothing_and_shuffles_no_text(configured, tmp_path):
+    folder = tmp_path / "landing" / "kind=queue_polls"
+    folder.mkdir(parents=True)
+    for name in ("1.jsonl", "2.jsonl"):
+        (folder / name).write_text("\n".join([SOUND, SOUND, "{"] * 30))
+    for split_size in ("700", "1900"):
+        spark = configured({"spark.sql.files.maxPartitionBytes": split_size, "spark.sql.files.openCostInBytes": "0"})
+        store, read = Store(spark, str(tmp_path / "store")), read_lines(spark, str(tmp_path / "landing"))
+        load_landed_lines(read, store)
+        assert [store.read(table).count() for table in (RESPONSE_TABLES[QUEUE_POLLS], DAMAGED_LINES)] == [120, 60]
+        assert "partitioning" not in read._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_with_the_same_key_are_refused(spark, store):
+    with pytest.raises(ConstraintViolation, match="key: unique"):
+        load_landed_lines(lines(spark, [SOUND]).union(lines(spark, [SOUND])), store)
 
 
 def test_every_line_is_stored_once_in_its_typed_table_or_the_quarantine(spark, store):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators import joins
 from playledger.operators.ordering import as_of_join, with_next, with_position, with_running
+from playledger.queries import reports
 from tests.builders import at, frame
 from tests.compare import rows_of
 
@@ -73,3 +74,10 @@ def test_tiles_pair_every_member_of_a_large_group_exactly_once(spark, monkeypatc
     pairs = joins.matching_pairs(frame(spark, "team int, id int", rows), ["team"], F.col("a.id") < F.col("b.id"))
     expected = [(a, b) for (team_a, a), (team_b, b) in combinations(rows, 2) if team_a == team_b]
     assert rows_of(pairs.selectExpr("a.id as a", "b.id as b")) == expected
+
+
+def test_the_history_is_delivered_newest_first(configured, small_archive):
+    spark = configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    delivered = reports.history_newest_first(spark, small_archive).toArrow().to_pandas()
+    assert delivered.played_at_utc.is_monotonic_decreasing
+    assert delivered.position.tolist() == list(range(1, len(delivered) + 1))

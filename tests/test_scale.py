@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playledger import scratch
 from playledger.analytics import genres
 from playledger.model.tables import ARTIST_GENRES
+from playledger.operators import joins
 from playledger.operators.joins import join_summary
 from playledger.operators.sessions import with_next_play
 from playledger.queries import audits, boards, reports, steps
@@ -95,6 +96,21 @@ def test_spark_can_split_a_hot_artist_that_is_joined_to_genres(configured, repor
     assert re.search(r"skew=true\) \[artist_id", plan_of(result))
 
 
+@pytest.mark.parametrize("query", [steps.new_plays, audits.conflicting_plays])
+def test_lookups_in_the_history_push_their_times_down_to_the_scan(configured, awkward_archive, query):
+    plan = plan_of(query(configured({"spark.sql.maxMetadataStringLength": "100000"}), awkward_archive))
+    filters = re.findall(r"listening_history\.parquet.*PushedFilters: (.*), ReadSchema", plan)
+    assert filters and all("GreaterThanOrEqual(played_at_utc" in found for found in filters)
+
+
+def test_a_key_whose_few_rows_multiply_is_joined_in_many_tasks(configured, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 1000)
+    rows = configured(AS_IF_LARGE).range(600).selectExpr("if(id < 300, -1, id) as listener_id", "id")
+    joined = joins.join_fanning_out(rows, rows.toDF("listener_id", "other"), "listener_id", spread_by="id")
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 * 300 + 300 and max(per_task) < 10_000
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in scratch.materialize(spark.range(3)).inputFiles())

@@ -12,6 +12,7 @@ from playledger.plans.adoption import adopt_export
 from playledger.plans.compaction import compact, compact_and_report, require_same_rows, superseded_folders
 from playledger.plans.merging import append_unseen
 from playledger.plans.parallel import side_by_side
+from playledger.sources.files import Files
 from playledger.sources.store import Store
 from tests.builders import at, frame, history_frame, play, table_frame, write_archive
 from tests.compare import rows_of
@@ -144,6 +145,30 @@ def test_compaction_leaves_one_sorted_file_per_date_and_the_same_rows(spark, sto
             assert stored == stored.sort_by(order)
 
 
+@pytest.mark.parametrize("file_bytes, files_after", [(1000, 3), (2**27, 1)])
+def test_compaction_never_adds_files_to_a_large_table_or_date(configured, tmp_path, file_bytes, files_after):
+    spark = configured({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
+    store, numbers = Store(spark, str(tmp_path / "store")), spark.range(500_000, numPartitions=3)
+    large = {
+        ARTIST_GENRES: numbers.selectExpr("md5(string(id)) as artist_id", "'pop' as genre"),
+        LISTENING_HISTORY: numbers.selectExpr("id as listener_id", "timestamp_millis(id) as played_at_utc"),
+    }
+    for table, rows in large.items():
+        rows.write.parquet(f"{tmp_path}/{table.name}")
+        store.create_from_export(table, f"{tmp_path}/{table.name}")
+        compact(store, table, file_bytes=file_bytes)
+        assert len(store.read(table).inputFiles()) == files_after
+
+
+def test_the_current_version_is_found_with_a_few_probes(spark, store, monkeypatch):
+    store.create_if_absent(ARTIST_GENRES)
+    for number in range(2, 3001):
+        Path(store.path(ARTIST_GENRES, f"_versions/{number:010d}.json")).write_text(f'{{"number": {number}}}')
+    probes, exists = [], Files.exists
+    monkeypatch.setattr(Files, "exists", lambda files, path: probes.append(path) or exists(files, path))
+    assert Store(spark, store.root).version(ARTIST_GENRES).number == 3000 and 0 < len(probes) < 60
+
+
 def test_a_rewrite_that_fails_its_check_is_not_published(spark, store):
     store.append(ARTIST_GENRES, genres(spark, ("a", None, "rock")))
     shifted = genres(spark, ("a", "rock", None))

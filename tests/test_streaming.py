@@ -1,23 +1,29 @@
 """Streams must end in the same tables whatever the order, batching, repeats and failures on the way."""
 
 import json
+import re
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from playledger.model.feeds import ARTIST_TAGS, PLAY_POLLS, PLAYBACK_POLLS
-from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY
+from playledger.model.feeds import ARTIST_TAGS, PLAY_POLLS, PLAYBACK_POLLS, TOP_ARTIST_PAGES, TOP_TRACK_PAGES
+from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, TABLE_REFRESH_LOG, TOP_ARTISTS
+from playledger.operators.refreshes import TIME_RANGES
 from playledger.plans.compaction import compact
+from playledger.plans.landed import DAMAGED_LINES
 from playledger.plans.player import DEVICES, PLAYBACK
 from playledger.plans.quarantine import rejects_of
+from playledger.plans.rankings import ARTIST_RANKING
 from playledger.queries import streams, streams_sql
 from playledger.sources.archive import read_feed
 from playledger.sources.store import Store
-from playledger.streaming import history, hourly, player, sessions, trending
-from playledger.streaming.batches import read_feed_stream, read_landed_stream
-from playledger.streaming.ledger import WEEK
+from playledger.streaming import history, hourly, player, rankings, sessions, trending
+from playledger.streaming.batches import read_feed_stream
+from playledger.streaming.landed import stream_landed
+from playledger.streaming.ledger import DATE
 from tests.builders import at, feed_frame, iso, item, reply, response, table_frame, track
 from tests.compare import assert_matches_sql, rows_of
 
@@ -67,11 +73,81 @@ def test_history_streams_from_raw_json_files(spark, store, tmp_path):
         line = json.dumps(response(number, items=[item(at(number)), item(at())]), default=iso)
         # The second line is cut off on purpose.
         (folder / f"{number}.jsonl").write_text(f"{line}\n{line[:40]}")
-    stream = read_landed_stream(spark, str(tmp_path / "landing"), PLAY_POLLS, files_per_batch=1)
-    query = history.stream_history(stream, store, str(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    assert query.lastProgress["batchId"] == 1
+    jobs = {"history": (PLAY_POLLS, history.stream_history)}
+    queries = stream_landed(str(tmp_path / "landing"), jobs, store, str(tmp_path / "checkpoints"), files_per_batch=1)
+    for query in queries:
+        query.awaitTermination()
+    assert queries[0].lastProgress["batchId"] == 1
     assert rows_of(store.read(LISTENING_HISTORY), "played_at_utc") == [(at(),), (at(1),), (at(2),)]
+    assert rows_of(store.read(DAMAGED_LINES), "line_id", "status") == [(2, "malformed")] * 2
+
+
+def test_a_batch_of_one_listener_leaves_most_snapshot_files_untouched(deliver, store):
+    job = partial(player.stream_player_state, PLAYBACK)
+    deliver(job, PLAYBACK_POLLS, [response(n, n, item=track("old")) for n in range(100)])
+    before = set(store.read(PLAYBACK.table).inputFiles())
+    deliver(job, PLAYBACK_POLLS, [response(100, 7, item=track("new"))])
+    assert len(before) == 8 and len(before - set(store.read(PLAYBACK.table).inputFiles())) == 1
+    expected = [(n, "new" if n == 7 else "old") for n in range(100)]
+    assert rows_of(store.read(PLAYBACK.table), "listener_id", "track_id") == expected
+
+
+@pytest.mark.parametrize(
+    "job, feed",
+    [
+        (hourly.stream_hourly_listening, PLAY_POLLS),
+        (sessions.stream_listening_sessions, PLAY_POLLS),
+        (trending.stream_trending_artists, PLAY_POLLS),
+        (player.stream_device_handoffs, PLAYBACK_POLLS),
+    ],
+    ids=["hourly", "sessions", "trending", "handoffs"],
+)
+def test_a_late_batch_opens_only_the_ledger_dates_near_it(deliver, monkeypatch, job, feed):
+    def poll(number, time):
+        return response(number, 1, time, items=[item(time, "t", "a")], item=track("t"), device={"id": str(number)})
+
+    deliver(job, feed, [poll(day, at(hours=12, days=day)) for day in range(12)])
+    opened, read = [], Store.read
+
+    def record_dates(store, table, parts=None):
+        if DATE in table.columns:
+            opened.extend(re.findall(r"=2024-04-(\d\d)", " ".join(read(store, table, parts).inputFiles())))
+        return read(store, table, parts)
+
+    monkeypatch.setattr(Store, "read", record_dates)
+    deliver(job, feed, [poll(20, at(10, hours=12, days=3))])
+    assert "04" in opened and set(opened) <= {"03", "04"}
+
+
+def test_a_late_play_joins_a_session_that_runs_on_for_days(deliver, store):
+    job, endless = sessions.stream_listening_sessions, [at(minute) for minute in range(600, 6 * 1440, 30)]
+    deliver(job, PLAY_POLLS, [response(1, items=[item(time) for time in endless])])
+    deliver(job, PLAY_POLLS, [response(2, items=[item(at(580))])])
+    assert rows_of(store.read(sessions.SESSIONS).drop(DATE)) == [(1, at(580), endless[-1], len(endless) + 1)]
+
+
+def test_a_ranking_follows_late_pages_that_complete_and_then_spoil_its_refresh(spark, deliver, store, tmp_path):
+    def job(artist_pages, reopened, checkpoint):
+        track_pages = read_feed_stream(spark, f"{tmp_path}/none/*", TOP_TRACK_PAGES)
+        feeds = {TOP_ARTIST_PAGES: artist_pages, TOP_TRACK_PAGES: track_pages}
+        return rankings.stream_ranking_refresh(feeds, reopened, checkpoint)
+
+    def ranked_after(*pages):
+        deliver(job, TOP_ARTIST_PAGES, list(pages))
+        return rows_of(rankings.streamed_ranking(ARTIST_RANKING, store), "artist_id", "refresh_started_at")
+
+    def refresh(first_id, artist_id):
+        slots = enumerate(product(TIME_RANGES, range(0, 200, 50)), first_id)
+        pages = [response(n, time_range=name, page_offset=offset, items=[]) for n, (name, offset) in slots]
+        return [pages[0] | {"items": [{"id": artist_id}]}, *pages[1:]]
+
+    store.append(TOP_ARTISTS, table_frame(spark, TOP_ARTISTS, [(1, "long_term", 7, None, "old")]))
+    *sound, last = refresh(100, "new")
+    assert ranked_after(*sound, *refresh(200, None)) == [("old", None)]
+    assert ranked_after(last) == [("new", at(100))]
+    assert rows_of(store.read(TABLE_REFRESH_LOG)) == [("top_artists", at(111))]
+    assert ranked_after(last | {"response_id": 300, "items": None}) == [("old", None)]
+    assert rows_of(store.read(rejects_of(TOP_ARTISTS)), "reason") == [("artist_id: not_null",)]
 
 
 def test_a_late_poll_does_not_bring_back_a_cleared_player(deliver, store):
@@ -115,10 +191,10 @@ def test_a_late_play_bridges_two_sessions_across_the_turn_of_the_week(deliver, s
     deliver(job, PLAY_POLLS, [response(1, items=[item(at(days=-30)), item(at(-30)), item(at(30))])])
     deliver(job, PLAY_POLLS, [response(2, items=[item(at()), item(at(30))])])
     expected = [(1, at(days=-30), at(days=-30), 1), (1, at(-30), at(30), 3)]
-    assert rows_of(store.read(sessions.SESSIONS).drop(WEEK)) == expected
+    assert rows_of(store.read(sessions.SESSIONS).drop(DATE)) == expected
 
 
-def test_only_the_weeks_within_reach_of_new_plays_are_rewritten(deliver, store):
+def test_only_the_dates_within_reach_of_new_plays_are_rewritten(deliver, store):
     def play_at(*times):
         deliver(sessions.stream_listening_sessions, PLAY_POLLS, [response(1, items=[item(time) for time in times])])
         return set(store.version(sessions.SESSIONS).folders)
@@ -169,13 +245,13 @@ def test_totals_count_once_after_a_failure_halfway_and_a_compaction_of_the_ledge
         (
             sessions.stream_listening_sessions,
             PLAY_POLLS,
-            lambda store: store.read(sessions.SESSIONS).drop(WEEK),
+            lambda store: store.read(sessions.SESSIONS).drop(DATE),
             streams_sql.STREAM_LISTENING_SESSIONS_SQL,
         ),
         (
             player.stream_device_handoffs,
             PLAYBACK_POLLS,
-            lambda store: store.read(player.DEVICE_HANDOFFS).drop(WEEK),
+            lambda store: store.read(player.DEVICE_HANDOFFS).drop(DATE),
             streams_sql.STREAM_DEVICE_HANDOFFS_SQL,
         ),
     ],
