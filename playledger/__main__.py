@@ -8,29 +8,25 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 from typing import get_args
 
+from playledger.inventory import ALL_TABLES
 from playledger.model.tables import LISTENING_HISTORY, TABLES
 from playledger.plans.adoption import adopt_export
 from playledger.plans.compaction import compact, superseded_folders
 from playledger.plans.dashboard import SQL_TYPES, publish_history
+from playledger.plans.forgetting import forget_listeners
 from playledger.plans.history import replay_history
-from playledger.plans.landed import DAMAGED_LINES
-from playledger.plans.quarantine import rejection_counts, rejects_of
+from playledger.plans.quarantine import rejection_counts
 from playledger.plans.run import run, run_landed, table_sizes
-from playledger.plans.summaries import HISTORY_INDEX, PLAYED_ARTISTS, history_index
+from playledger.plans.statistics import stored_statistics, update_statistics
+from playledger.plans.summaries import history_index
 from playledger.session import build_session
 from playledger.sources.archive import read_feeds
+from playledger.sources.catalog import NamedStore
 from playledger.sources.database import Database, Mode
 from playledger.sources.store import Store
-from playledger.streaming import hourly, player, sessions, trending
 from playledger.streaming.landed import run_new_files
 
-_QUARANTINE = (DAMAGED_LINES, *map(rejects_of, TABLES))
-_STREAM_RESULTS = (hourly.HOURLY_TOTALS, sessions.SESSIONS, trending.WINDOW_COUNTS, player.DEVICE_HANDOFFS)
-_STREAM_LEDGERS = (hourly.COUNTED_PLAYS, sessions.SESSION_PLAYS, trending.ARTIST_PLAYS, player.DEVICE_SIGHTINGS)
-_TABLES = {
-    table.name: table
-    for table in (*TABLES, PLAYED_ARTISTS, HISTORY_INDEX, *_QUARANTINE, *_STREAM_RESULTS, *_STREAM_LEDGERS)
-}
+_TABLES = {table.name: table for table in ALL_TABLES}
 
 
 def _run(store: Store, options: argparse.Namespace) -> None:
@@ -71,6 +67,18 @@ def _index(store: Store, _: argparse.Namespace) -> None:
     history_index(store)
 
 
+def _analyze(store: Store, options: argparse.Namespace) -> None:
+    if not isinstance(store, NamedStore):
+        raise SystemExit("analyze needs --database")
+    update_statistics(store, _TABLES[options.table])
+    stored_statistics(store, _TABLES[options.table]).show(truncate=False)
+
+
+def _forget(store: Store, options: argparse.Namespace) -> None:
+    for folder in forget_listeners(store.spark.read.parquet(options.requests), store):
+        print(folder)
+
+
 def _superseded(store: Store, options: argparse.Namespace) -> None:
     for folder in superseded_folders(store, _TABLES[options.table], options.keep):
         print(folder)
@@ -89,6 +97,7 @@ def _sql(store: Store, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("playledger")
     parser.add_argument("--store", required=True, help="root folder of the stored tables")
+    parser.add_argument("--database", help="catalog database in which to keep the tables readable by name")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action, description: str) -> argparse.ArgumentParser:
@@ -121,6 +130,12 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--mode", choices=get_args(Mode), default="append", help="what to do if the table exists")
     publishing.add_argument("--since", type=date.fromisoformat, help="send only the plays from this date on")
 
+    analyzing = command("analyze", _analyze, "store full-scan statistics of a table for the query optimizer")
+    analyzing.add_argument("table", choices=[table.name for table in TABLES], metavar="table")
+
+    forgetting = command("forget", _forget, "delete accounts, and list the old folders that may still hold their rows")
+    forgetting.add_argument("requests", help="Parquet with a column listener_id")
+
     listing = command("superseded", _superseded, "list the folders that only old versions of a table use")
     listing.add_argument("table", choices=_TABLES, metavar="table")
     listing.add_argument("--keep", type=int, default=2, help="number of versions to keep readable")
@@ -133,7 +148,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.action(Store(build_session(), options.store), options)
+    spark = build_session()
+    store = NamedStore(spark, options.store, options.database) if options.database else Store(spark, options.store)
+    options.action(store, options)
 
 
 if __name__ == "__main__":

@@ -1,5 +1,8 @@
 """Throwaway stores for running a job against an archive without changing it."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -7,6 +10,7 @@ from pyspark.sql import SparkSession
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, TOP_ARTISTS, TOP_TRACKS, Table
 from playledger.scratch import new_folder
 from playledger.sources.archive import archive_path
+from playledger.sources.catalog import NamedStore
 from playledger.sources.store import Store
 
 # The tables that an archive holds besides the feeds.
@@ -28,3 +32,13 @@ def store_from(spark: SparkSession, archive: str, *tables: Table) -> Store:
     for table in tables:
         store.create_from_export(table, archive_path(archive, table.name))
     return store
+
+
+@contextmanager
+def named(store: Store) -> Iterator[NamedStore]:
+    """A throwaway store with its tables named in a new database, which lasts for the block."""
+    database = f"playledger_{uuid.uuid4().hex}"
+    try:
+        yield NamedStore(store.spark, store.root, database)
+    finally:
+        store.spark.sql(f"drop database if exists {database} cascade")
