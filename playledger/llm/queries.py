@@ -60,12 +60,12 @@ def document_languages(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, corpus: str) -> DataFrame:
-    """Write the documents as shuffled shards of equal row counts, and list what the files hold."""
+    """Write the documents as shuffled shards of equal row counts, and list what the files hold; null is no bytes."""
     written = sharding.write_shards(read(spark, corpus, "documents"), new_folder(spark, "shards"), SHARDS)
     return written.selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 8L as size",
-        "crc32(text) as text_crc32",
+        "crc32(coalesce(text, '')) as text_crc32",
         "'rows' as law",
         "shard",
         "slot",
