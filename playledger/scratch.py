@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.sources.files import Files, OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,10 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Besides cutting the lineage, this tells Spark their true size and lets readers prune columns.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
+    return _written(rows, new_folder(rows.sparkSession, "rows"))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -71,6 +75,23 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+class Rounds:
+    """The successive states of an iteration. Once a state is written, the files of the one before are deleted."""
+
+    def __init__(self):
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Like `materialize_with`. The frame that the previous call returned cannot be read afterwards."""
+        shared = shared_folder(rows.sparkSession)
+        folder = Files(rows.sparkSession, shared).new_folder(shared, "round-")
+        state = _measured(lambda observed: _written(observed, folder.path), rows, measures)
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+        return state
+
+
 def task_count(materialized: DataFrame) -> int:
     """A number of tasks that suits the size of materialized rows: as many as Spark wrote them with."""
     return max(len(materialized.inputFiles()), 1)

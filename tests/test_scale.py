@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_an_iteration_keeps_only_its_latest_state_on_disk(spark):
+    rounds = scratch.Rounds()
+    first, _ = rounds.advance(spark.range(3), size=F.count("*"))
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    second, _ = rounds.advance(first.where("id > 0"), size=F.count("*"))
+    assert files and not any(file.exists() for file in files) and second.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "playledger.test.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
