@@ -4,10 +4,15 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A Bloom filter has at most this many rows of 64 bits, which make a broadcast of about 64 MB.
+FILTER_ROWS = 2**21
+# Work is cut into no more tasks than this; beyond it, a task takes several parts in turn.
+MAX_TASKS = 2**17
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if that holds dots or backticks."""
@@ -29,6 +34,33 @@ def unit_interval(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 11) / float(2**53)
 
 
+def one_task_each(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group by a column that numbers the parts from 0. Unlike hashing them, this loads all tasks evenly."""
+    return rows.repartitionById(min(parts, MAX_TASKS), part).groupBy(part)
+
+
+def first_by_hash(rows: DataFrame, key: str, population: int, limit: int, seed: int) -> DataFrame:
+    """The `limit` distinct rows that come first by a seeded hash of `key`, given about how many keys there are.
+
+    Hashes are uniform, so the rows that stand no chance are dropped where they are read, and never meet in one task.
+    """
+    drawn = unit_interval(F.xxhash64(F.lit(seed), key))
+    hopeful = rows.where(drawn * population <= 2 * limit + 100).distinct()
+    return hopeful.orderBy(drawn, *rows.columns).limit(limit)
+
+
+def maybe_among(rows: DataFrame, keys: DataFrame, column: str, count: int) -> DataFrame:
+    """All rows whose `column` is among that of the `count` keys, and a few others. Nothing but the keys is shuffled.
+
+    This is a Bloom filter in plain SQL: each key sets four bits in one row of a table of bounded size.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64(column), 24).bitwiseAND(min(2 ** count.bit_length(), FILTER_ROWS) - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({column}), {at}) & 63))" for at in (0, 6, 12, 18)))
+    table = keys.groupBy(slot.alias("filter_slot")).agg(F.bit_or(bits).alias("filter_bits"))
+    all_set = F.col("filter_bits").bitwiseAND(bits) == bits
+    return rows.join(F.broadcast(table), (slot == F.col("filter_slot")) & all_set, "left_semi")
+
+
 def with_scores(docs: DataFrame, text: str, score: Callable[[pa.Array], pa.Table], schema: str) -> DataFrame:
     """Add the columns of `schema`, which `score` works out for each batch of texts; null counts as empty.
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import named, readable, with_scores
+from playledger.llm.frames import named, one_task_each, readable, with_scores
 from playledger.llm.next_symbol import END, SYMBOLS, initial_parameters, log_likelihoods, train
 from playledger.llm.recurrent import Parameters
 from playledger.llm.words import Words, in_slices, split_words, trigram_cells
@@ -217,18 +217,15 @@ def _train_wave(texts: DataFrame, shards: int, lexicon: Lexicon, parameters: Par
         weighted = len(stream) * np.concatenate([[1.0], *(values.ravel() for values in learned.values())])
         return pa.table({"place": np.arange(len(weighted)), "weighted": weighted})
 
-    sums = (
+    dealt = (
         with_scores(texts, "text", encode, "symbols array<short>")
         .select("symbols")
         .distinct()
         .withColumn("draw", F.xxhash64("symbols"))
         .withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
-        .repartitionById(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(learn, "place long, weighted double")
-        .groupBy("place")
-        .agg(F.sum("weighted").alias("weighted"))
     )
+    per_shard = one_task_each(dealt, "shard", shards).applyInArrow(learn, "place long, weighted double")
+    sums = per_shard.groupBy("place").agg(F.sum("weighted").alias("weighted"))
     summed = sums.toArrow().sort_by("place")["weighted"].to_numpy()
     if not len(summed):
         return parameters

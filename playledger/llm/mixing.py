@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import unit_interval
+from playledger.llm.frames import MAX_TASKS, unit_interval
 from playledger.llm.tickets import Census, replicate, take_census, ticketed
 from playledger.scratch import materialize_with
 
@@ -57,7 +57,8 @@ def mix_sources(
     replicas = replicate(rated.select("record", "ticket", "rate", copies.alias("copies")), expected["most_copies"])
 
     # The keys are uniform, so equal ranges of them sort all rows without a sampling pass.
-    partitions = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(expected["bytes"] / PARTITION_BYTES))
+    by_size = min(math.ceil(expected["bytes"] / PARTITION_BYTES), MAX_TASKS)
+    partitions = max(docs.sparkSession.sparkContext.defaultParallelism, by_size)
     return (
         replicas.withColumn("shuffle_key", unit_interval(F.xxhash64("ticket", "copy")))
         .select("record.*", *ADDED)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import readable, text_digest
+from playledger.llm.frames import first_by_hash, readable, text_digest
 from playledger.operators.joins import join_summary
 from playledger.scratch import materialize_with
 
@@ -62,7 +62,7 @@ def draw_sample(labelled: Labelled, max_texts: int, max_bytes: int, seed: int, b
 
 
 def _draw(candidates: DataFrame, population: int, max_texts: int, max_bytes: int, seed: int) -> pa.Table:
-    shuffled = candidates.where(F.col("bytes") <= max_bytes).orderBy(F.xxhash64(F.lit(seed), "digest"), "digest")
-    first = shuffled.limit(max_texts).toArrow()
+    fitting = candidates.where(F.col("bytes") <= max_bytes)
+    first = first_by_hash(fitting, "digest", population, max_texts, seed).toArrow()
     drawn = first.filter(np.cumsum(first["bytes"].to_numpy()) <= max_bytes)
     return drawn.append_column("weight", [np.full(len(drawn), population / max(len(drawn), 1))])

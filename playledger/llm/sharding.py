@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from playledger.llm.frames import one_task_each
 from playledger.llm.tickets import take_census, ticketed, tickets_alone
 
 BUCKET_BYTES = 32 * 2**20
@@ -59,8 +60,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
         slot = positions - shard_starts[shard]
         return pa.table({"record": members["record"].take(order).cast(record_type), "shard": shard, "slot": slot})
 
-    scattered = ticketed(rows, census, seed).select("*", bucket).repartitionById(buckets, "bucket")
-    return scattered.groupBy("bucket").applyInArrow(shuffle_bucket, placed).select("record.*", "shard", "slot")
+    scattered = one_task_each(ticketed(rows, census, seed).select("*", bucket), "bucket", buckets)
+    return scattered.applyInArrow(shuffle_bucket, placed).select("record.*", "shard", "slot")
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.llm.frames import first_by_hash
 from playledger.scratch import cached, materialize, materialize_with
 
 ALLOW, BLOCK = "allow", "block"
@@ -64,9 +65,10 @@ def fit_url_model(
     of suffixes. Rows without a URL or a label teach nothing. If all labels agree the model always gives that
     answer, and without any it allows everything.
     """
-    usable = labelled.select("url", F.col("blocked").cast("int").cast("double").alias("label")).dropna().distinct()
+    usable = labelled.select("url", F.col("blocked").cast("int").cast("double").alias("label")).dropna()
+    (population,) = usable.agg(F.approx_count_distinct("url")).first()
     sample, found = materialize_with(
-        usable.orderBy(F.xxhash64(F.lit(seed), "url"), "url", "label").limit(max_urls),
+        first_by_hash(usable, "url", population, max_urls, seed),
         urls=F.count("*"),
         block_rate=F.expr("coalesce(avg(label), 0)"),
     )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from playledger.llm import queries, tickets
+from playledger.llm import frames, queries, tickets
 from playledger.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from tests.compare import rows_of
 from tests.llm.corpus import assert_other_columns_kept, docs_frame, odd_rows, prose, records, with_clashing_columns
@@ -53,6 +53,7 @@ def test_the_order_is_random_and_follows_the_seed_but_not_the_partitioning(spark
 
 def test_a_row_that_makes_up_a_third_of_all_is_spread_over_all_buckets(spark, monkeypatch):
     monkeypatch.setattr(tickets, "COPIES_PER_TASK", 300)
+    monkeypatch.setattr(frames, "MAX_TASKS", 3)
     placed = records(shuffle_into_shards(spark.range(3000).selectExpr("if(id % 3 = 0, null, id) as id"), 4))
     assert_even_and_gapless(placed, 4)
     repeats = Counter(row["shard"] for row in placed if row["id"] is None)
