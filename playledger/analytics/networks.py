@@ -49,7 +49,7 @@ def artist_communities(history: DataFrame) -> DataFrame:
     """Communities of artists with shared audiences, each named after the artist that it grew from.
 
     Labels pass back and forth between artists and their listeners until they settle. Every listener of every
-    artist counts, and a round costs one pass over those pairs.
+    artist counts, and a turn costs one pass over those pairs.
     """
     _, labels = graph.bipartite_communities(listening_links(history))
     return _with_group_size(labels.toDF("artist_id", "community_id"), "community_id", "community_size")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_summary, union_all
 from playledger.operators.ordering import first_row
-from playledger.scratch import Rounds, cached, checkpoint_with, materialize_counted, materialize_with, task_count
+from playledger.scratch import Iterations, cached, checkpoint_with, materialize_counted, materialize_with, task_count
 
 EDGES_PER_SHARD = 10_000
 
@@ -75,10 +75,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("source"), F.least("source", "target").alias("target")
     )
     fingerprint = {"edges": F.count("*"), "checksum": F.bit_xor(F.xxhash64("source", "target"))}
-    rounds = Rounds()
-    stars, before = rounds.advance(downhill.distinct(), **fingerprint)
+    states = Iterations()
+    stars, before = states.advance(downhill.distinct(), **fingerprint)
     while True:
-        stars, after = rounds.advance(_small_star(_large_star(stars)), **fingerprint)
+        stars, after = states.advance(_small_star(_large_star(stars)), **fingerprint)
         if after == before:
             break
         before = after
@@ -169,7 +169,7 @@ def bipartite_communities(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         return best.select("node", "label", "degree")
 
     right = links.selectExpr("right as node", "right as label", "right_degree as degree").distinct()
-    lefts, rights, checksum, before = Rounds(), Rounds(), F.bit_xor(F.xxhash64("node", "label")), None
+    lefts, rights, checksum, before = Iterations(), Iterations(), F.bit_xor(F.xxhash64("node", "label")), None
     while True:
         left, _ = lefts.advance(turn("left", "right", right), checksum=checksum)
         right, after = rights.advance(turn("right", "left", left), checksum=checksum)

@@ -9,7 +9,7 @@ from playledger.model.tables import LISTENING_HISTORY, PLAY_KEY
 from playledger.operators.constraints import table_columns
 from playledger.operators.flatten import flatten_play_times, flatten_plays
 from playledger.operators.ordering import first_row, top_rows
-from playledger.operators.pruning import counterparts, time_spans
+from playledger.operators.pruning import counterparts, on_dates, time_spans
 from playledger.scratch import materialize
 
 # The most plays that one poll returns, and the size of a listener's snapshot of recent plays.
@@ -42,7 +42,9 @@ def distinct_plays(
 
 def stored_plays(plays: DataFrame, history: DataFrame) -> DataFrame:
     """The history's rows for the given plays, which are read twice. Only the history at their times is scanned."""
-    return counterparts(history, plays, PLAY_KEY, "played_at_utc", time_spans(plays, "played_at_utc"))
+    spans = time_spans(plays, LISTENING_HISTORY.time)
+    nearby = history.where(on_dates(LISTENING_HISTORY.partition_date, (span.day for span in spans)))
+    return counterparts(nearby, plays, PLAY_KEY, LISTENING_HISTORY.time, spans)
 
 
 def new_plays(plays: DataFrame, history: DataFrame) -> DataFrame:

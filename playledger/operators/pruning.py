@@ -2,8 +2,6 @@
 
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -44,7 +42,14 @@ def covering(time: str, spans: Collection[Span]) -> Column:
     gaps = {place: spans[place].first - spans[place - 1].last for place in range(1, len(spans))}
     cuts = sorted(place for place in sorted(gaps, key=gaps.get, reverse=True)[: MAX_RANGES - 1] if gaps[place] > 1)
     ranges = ((spans[start].first, spans[end - 1].last) for start, end in zip([0, *cuts], [*cuts, len(spans)]))
-    return reduce(or_, (F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for ends in ranges))
+    within = (f"{time} >= timestamp_micros({first}) and {time} <= timestamp_micros({last})" for first, last in ranges)
+    return F.expr(" or ".join(within))
+
+
+def on_dates(column: str, days: Iterable[date]) -> Column:
+    """A filter for the given dates, which skips whole folders if the column is a table's partition date."""
+    listed = "".join(f", date '{day}'" for day in days)
+    return F.expr(f"{column} in (null{listed})")
 
 
 def counterparts(stored: DataFrame, batch: DataFrame, key: Sequence[str], time: str, spans: list[Span]) -> DataFrame:

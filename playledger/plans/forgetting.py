@@ -20,7 +20,8 @@ def forget_listeners(requests: DataFrame, store: Store) -> list[str]:
     a deletion that stopped is finished by calling this again. Null, unknown and repeated ids do no harm.
 
     Superseded files may still hold the rows. Those that this store object wrote are deleted. Those of earlier runs
-    are returned, for the retention job to delete, and an adopted export stays with its owner.
+    are returned, for the retention job to delete. Adopted exports, landed files and the checkpoints of streams lie
+    outside the store and stay as they are. Like any writer, this must not run beside a stream.
     """
     append_unseen(requests.select("listener_id").dropna().distinct(), FORGOTTEN_LISTENERS, store)
     personal = [table for table in ALL_TABLES if "listener_id" in table.columns and store.exists(table)]

@@ -75,7 +75,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
-class Rounds:
+class Iterations:
     """The successive states of an iteration. Once a state is written, the files of the one before are deleted."""
 
     def __init__(self):
@@ -84,7 +84,7 @@ class Rounds:
     def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
         """Like `materialize_with`. The frame that the previous call returned cannot be read afterwards."""
         shared = shared_folder(rows.sparkSession)
-        folder = Files(rows.sparkSession, shared).new_folder(shared, "round-")
+        folder = Files(rows.sparkSession, shared).new_folder(shared, "state-")
         state = _measured(lambda observed: _written(observed, folder.path), rows, measures)
         if self._latest:
             self._latest.discard()

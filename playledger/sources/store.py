@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from playledger.model.tables import TABLES, Table
 from playledger.operators.constraints import ConstraintViolation, broken_rule, table_columns, with_fault
-from playledger.operators.pruning import covering, whole_days
+from playledger.operators.pruning import covering, on_dates, whole_days
 from playledger.sources.archive import read_export
 from playledger.sources.files import Files, OwnFolder
 
@@ -123,9 +123,7 @@ class Store:
             return rows
         exported = read_export(self.spark, version.export, table)
         if parts is not None:
-            listed = "".join(f", date '{day}'" for day in parts)
-            on_dates = F.expr(f"{table.partition_date} in (null{listed})")
-            exported = exported.where(covering(table.time, whole_days(parts)) & on_dates)
+            exported = exported.where(covering(table.time, whole_days(parts)) & on_dates(table.partition_date, parts))
         return rows.unionByName(exported)
 
     def read_appended(self, table: Table, after: int, until: int | None = None) -> DataFrame:

@@ -119,10 +119,10 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
 
 
 def test_an_iteration_keeps_only_its_latest_state_on_disk(spark):
-    rounds = scratch.Rounds()
-    first, _ = rounds.advance(spark.range(3), size=F.count("*"))
+    states = scratch.Iterations()
+    first, _ = states.advance(spark.range(3), size=F.count("*"))
     files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
-    second, _ = rounds.advance(first.where("id > 0"), size=F.count("*"))
+    second, _ = states.advance(first.where("id > 0"), size=F.count("*"))
     assert files and not any(file.exists() for file in files) and second.count() == 2
 
 
