@@ -25,7 +25,7 @@ WORD_FEATURES, CHARACTER_FEATURES, UNITS = 7, 8, 12
 EMBEDDED_WORDS, CHARACTER_BITS = 4096, 12
 WINDOWS_PER_BLOCK = 512
 
-ROUNDS, STEPS_PER_ROUND, WINDOWS_PER_STEP = 3, 100, 128
+TURNS, STEPS_PER_TURN, WINDOWS_PER_STEP = 3, 100, 128
 LEARNING_RATE, WEIGHT_DECAY, DROPOUT = 0.01, 0.1, 0.5
 # The embeddings learn this much more slowly than the rest, which keeps them from memorising mislabelled texts.
 EMBEDDING_SCALE = 0.05
@@ -197,7 +197,7 @@ def train_on_sample(sample: Sample, seed: int = 0) -> ToxicityModel:
         gradients, by_inputs = reading.gradients(errors * weights / weights.sum())
         adam.step(gradients | spelled.gradients(adam.parameters, by_inputs[filled][:, :-1] * kept), rate)
 
-    for turn in range(ROUNDS if words.texts else 0):
+    for turn in range(TURNS if words.texts else 0):
         if turn == 0:
             running = np.r_[0, np.cumsum(others_evidence**4, dtype=np.float64)]
             logits = running[np.minimum(windows.starts + WINDOW, windows.ends)] - running[windows.starts]
@@ -207,10 +207,10 @@ def train_on_sample(sample: Sample, seed: int = 0) -> ToxicityModel:
         worst = windows.worst(logits)
         # Both labels are drawn equally often, and weighted back to their true shares.
         chances = 1 / np.bincount(sample.labels.astype(int))[sample.labels.astype(int)]
-        for step in range(turn * STEPS_PER_ROUND, (turn + 1) * STEPS_PER_ROUND):
+        for step in range(turn * STEPS_PER_TURN, (turn + 1) * STEPS_PER_TURN):
             texts = random.choice(words.texts, WINDOWS_PER_STEP, p=chances / chances.sum())
             weights = (sample.weights[texts] / chances[texts]).astype(np.float32)
-            learn(worst[texts], texts, weights, LEARNING_RATE * min(1, 2 - 2 * step / (ROUNDS * STEPS_PER_ROUND)))
+            learn(worst[texts], texts, weights, LEARNING_RATE * min(1, 2 - 2 * step / (TURNS * STEPS_PER_TURN)))
 
     suspects = np.flatnonzero(evidence)
     suspects = suspects[np.argsort(hashes[suspects])]
