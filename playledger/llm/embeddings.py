@@ -3,6 +3,10 @@
 On unit vectors, a cosine threshold is a Euclidean radius. Each table cuts several Gaussian projections into
 slabs, and vectors that share all of a table's slabs are compared. Equal vectors are hashed as one, and a
 large bucket is compared in tiles, each of which returns counts and a spanning forest instead of pairs.
+
+Vectors within half the threshold's angle of one leader form a ball, and are all within that angle of each
+other. So one check against the leader settles a vector's links to its whole ball, and a crowd of near copies
+costs in step with its size.
 """
 
 import math
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.linking import Forest, linked_groups, whole_groups
 from playledger.operators.joins import join_summary
+from playledger.operators.ordering import first_row
 from playledger.scratch import materialize
 
 TILE_SIDE = 512
@@ -84,7 +89,10 @@ def near_duplicate_vectors(
         .agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    found = materialize(_compare(_tiles(nodes, hashes, tile_side), hashes, threshold))
+    meetings = materialize(_shared_buckets(nodes, hashes))
+    balls = materialize(_balls(meetings, nodes, threshold))
+    compared = _compare(_tiles(meetings, balls, tile_side), hashes, threshold)
+    found = materialize(compared.unionByName(_links_in_balls(balls)))
 
     links = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
     groups = linked_groups(nodes, found.where("source != target").select("source", "target"))
@@ -116,17 +124,21 @@ def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
-def _tiles(nodes: DataFrame, hashes: StableHashes, tile_side: int) -> DataFrame:
-    """The members of every tile. Buckets are formed on ids; only those with company then fetch their vectors."""
+def _blocks_of_one_length(vectors: pa.ListArray) -> Iterator[np.ndarray]:
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        yield from np.array_split(alike, math.ceil(len(alike) / VECTORS_PER_BLOCK))
+
+
+def _shared_buckets(nodes: DataFrame, hashes: StableHashes) -> DataFrame:
+    """Each `node`'s `bucket` in every `table` where it has company. Only ids are shuffled, no vectors."""
 
     @F.arrow_udf("array<long>")
     def buckets(vectors: pa.Array) -> pa.Array:
         found = np.empty((len(vectors), hashes.tables), np.int64)
-        lengths = vectors.value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for block in np.array_split(alike, math.ceil(len(alike) / VECTORS_PER_BLOCK)):
-                found[block] = hashes.buckets(_unit_vectors(vectors.take(block)))
+        for block in _blocks_of_one_length(vectors):
+            found[block] = hashes.buckets(_unit_vectors(vectors.take(block)))
         return pa.FixedSizeListArray.from_arrays(found.ravel(), hashes.tables).cast(pa.list_(pa.int64()))
 
     entries = nodes.select(
@@ -135,13 +147,64 @@ def _tiles(nodes: DataFrame, hashes: StableHashes, tile_side: int) -> DataFrame:
     place = ["scope", "length", "table", "slabs"]
     # A node lies in one bucket per table, so the least member names the bucket.
     shared = entries.groupBy(*place).agg(F.count("*").alias("size"), F.min("node").alias("bucket")).where("size > 1")
-    blocks = F.ceil(F.col("size") / tile_side)
-    placed = join_summary(entries, shared, place).select("node", "table", "bucket", blocks.alias("blocks"))
+    return join_summary(entries, shared, place).select("node", "table", "bucket")
+
+
+def _balls(meetings: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The nodes with company, each with its `copies`, its `vector` and its `ball`.
+
+    A node's leader is the one that most of its buckets are named after. If that is close enough it names the ball;
+    otherwise the node has a ball to itself, with a negative name.
+    """
+
+    @F.arrow_udf("double")
+    def cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
+        found = np.empty(len(vectors))
+        for block in _blocks_of_one_length(vectors):
+            found[block] = np.vecdot(_unit_vectors(vectors.take(block)), _unit_vectors(others.take(block)))
+        return pa.array(found)
+
+    votes = meetings.groupBy("node", "bucket").count()
+    led = first_row(votes, ["node"], [F.desc("count"), "bucket"]).selectExpr("node", "bucket as leader")
+    # The margin keeps rounding from admitting a pair that is a hair too far apart.
+    close = cosines("vector", "leading") >= math.sqrt((1 + threshold) / 2) + 1e-9
     return (
-        placed.join(nodes.select("node", "copies", "vector"), "node")
-        .selectExpr("*", "pmod(xxhash64(node), blocks) as block", "explode(sequence(0, blocks - 1)) as other")
+        led.join(nodes, "node")
+        .join(nodes.selectExpr("node as leader", "vector as leading"), "leader")
+        .select("node", "copies", "vector", F.when(close, F.col("leader")).otherwise(-1 - F.col("node")).alias("ball"))
+    )
+
+
+def _links_in_balls(balls: DataFrame) -> DataFrame:
+    """Each node's (`source`) `links` to the rest of its ball, and the ball's leader as `target`."""
+    sizes = balls.where("ball >= 0").groupBy("ball").agg(F.sum("copies").alias("size"))
+    return join_summary(balls, sizes, "ball").selectExpr("node as source", "ball as target", "size - copies as links")
+
+
+def _tiles(meetings: DataFrame, balls: DataFrame, tile_side: int) -> DataFrame:
+    """The members of every tile of the buckets in which several balls meet.
+
+    A ball that fills more than a tile of its bucket is that bucket's crowd. The crowd has blocks of its own, after
+    those of the others, and two of them never form a tile.
+    """
+    place, members = ["table", "bucket"], meetings.join(balls.select("node", "ball"), "node")
+    largest = F.max(F.when(F.col("count") > tile_side, F.struct("count", "ball"))).alias("crowd")
+    per_ball = members.groupBy(*place, "ball").count()
+    per_bucket = per_ball.groupBy(*place).agg(F.sum("count").alias("size"), F.count("*").alias("balls"), largest)
+    grids = per_bucket.where("balls > 1").selectExpr(
+        *place,
+        "crowd.ball as crowd",
+        f"ceil((size - coalesce(crowd.count, 0)) / {tile_side}) as blocks",
+        f"ceil(coalesce(crowd.count, 0) / {tile_side}) as crowd_blocks",
+    )
+    block = "if(ball = crowd, blocks + pmod(xxhash64(node), crowd_blocks), pmod(xxhash64(node), blocks)) as block"
+    return (
+        join_summary(members, grids, place)
+        .selectExpr(*place, "node", block, "if(ball = crowd, blocks, blocks + crowd_blocks) as partners")
+        .join(balls, "node")
+        .selectExpr("*", "explode(sequence(0, partners - 1)) as other")
         .withColumns({"row": F.least("block", "other"), "column": F.greatest("block", "other")})
-        .select(*_TILE, "block", "node", "copies", "vector")
+        .select(*_TILE, "block", "node", "ball", "copies", "vector")
     )
 
 
@@ -150,15 +213,18 @@ def _compare(tiles: DataFrame, hashes: StableHashes, threshold: float) -> DataFr
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, _TILE):
-            table, row, column, block, copies = (
-                rows[name].to_numpy() for name in ("table", "row", "column", "block", "copies")
+            table, row, column, block, ball, copies = (
+                rows[name].to_numpy() for name in ("table", "row", "column", "block", "ball", "copies")
             )
             forest, links = Forest(len(rows)), np.zeros(len(rows), np.int64)
             for start, end in pairwise(bounds):
                 split = None if row[start] == column[start] else np.count_nonzero(block[start:end] == row[start])
                 units = _unit_vectors(rows["vector"][start:end])
-                left, right = start + _new_links(units, split, table[start], hashes, threshold)
-                if len(left):
+                pairs = _close_pairs(units, split, threshold)
+                if pairs.size:
+                    # A link counts once: not within a ball, and only in the first table that brings its ends together.
+                    earlier_buckets = hashes.buckets(units).T[: table[start]]
+                    left, right = start + _apart_in_all(pairs, [ball[start:end], *earlier_buckets])
                     np.add.at(links, np.r_[left, right], copies[np.r_[right, left]])
                     forest.link(left, right)
             linked = np.flatnonzero(links)
@@ -169,18 +235,18 @@ def _compare(tiles: DataFrame, hashes: StableHashes, threshold: float) -> DataFr
     return ordered.mapInArrow(compare, "source long, target long, links long")
 
 
-def _new_links(units: np.ndarray, split: int | None, table: int, hashes: StableHashes, threshold: float) -> np.ndarray:
-    """The close pairs of a tile that no earlier table brings together, so that each link is counted once.
-
-    The vectors before `split` are compared with those from it on; without a split, all with each other.
-    """
+def _close_pairs(units: np.ndarray, split: int | None, threshold: float) -> np.ndarray:
+    """Compare the vectors before `split` with those from it on; without a split, all with each other."""
     if split is None:
-        pairs = np.argwhere(np.triu(units @ units.T >= threshold, 1)).T
-    else:
-        pairs = np.argwhere(units[:split] @ units[split:].T >= threshold).T + [[0], [split]]
-    if pairs.size:
-        for earlier in hashes.buckets(units).T[:table]:
-            pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
-            if not pairs.size:
-                break
+        pairs = np.array((units @ units.T >= threshold).nonzero())
+        return pairs[:, pairs[0] < pairs[1]]
+    left, right = (units[:split] @ units[split:].T >= threshold).nonzero()
+    return np.array([left, right + split])
+
+
+def _apart_in_all(pairs: np.ndarray, groupings: list[np.ndarray]) -> np.ndarray:
+    for groups in groupings:
+        pairs = pairs[:, groups[pairs[0]] != groups[pairs[1]]]
+        if not pairs.size:
+            break
     return pairs

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from playledger.llm import queries
+from playledger.llm import embeddings, queries
 from playledger.llm.embeddings import StableHashes, near_duplicate_vectors
 from tests.builders import frame
 from tests.compare import in_order, rows_of
@@ -36,8 +36,9 @@ def test_links_and_groups_equal_brute_force_when_a_third_of_the_rows_are_near_co
     for _ in range(9):
         chain.append(at_cosine(chain[-1], 0.96, draw))
     crowd = at_cosine(np.tile(singles[1], (100, 1)), 0.995, draw)
+    fringe = at_cosine(np.tile(singles[1], (40, 1)), 0.94, draw)
     just_too_far = at_cosine(singles[2:42], 0.9299, draw)
-    vectors = np.vstack([singles, *chain, crowd, 3 * crowd[:10], crowd[:30], just_too_far])
+    vectors = np.vstack([singles, *chain, crowd, 3 * crowd[:10], crowd[:30], fringe, just_too_far])
     ids, kinds = draw.permutation(len(vectors)).tolist(), (draw.random(len(vectors)) < 0.1).astype(int)
 
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (kinds[:, None] == kinds) & ~np.eye(len(ids), dtype=bool)
@@ -48,6 +49,15 @@ def test_links_and_groups_equal_brute_force_when_a_third_of_the_rows_are_near_co
     assert rows_of(found) == sorted(expected)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    draw, tiled, make_tiles = np.random.default_rng(4), [], embeddings._tiles
+    monkeypatch.setattr(embeddings, "_tiles", lambda *given: tiled.append(make_tiles(*given)) or tiled[-1])
+    crowd = at_cosine(np.tile(unit(draw.standard_normal(32)), (3000, 1)), 0.999, draw)
+    found = near_duplicate_vectors(frame(spark, VECTORS, list(enumerate(crowd.tolist()))), 0.93)
+    assert rows_of(found) == [(number, 2999, 0, number == 0) for number in range(3000)]
+    assert tiled[0].isEmpty()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     cases = {
