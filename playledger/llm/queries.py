@@ -1,4 +1,4 @@
-"""Each operator with its production settings, as a function of `(spark, corpus)`.
+"""Each operator with its production settings, mostly as a function of `(spark, corpus)`.
 
 A corpus is a folder with the Parquet data sets `documents`, `labels`, `benchmark`, `pages` and `embeddings`. The
 models learn from part of the documents, and mark the rest as `held_out` so that they can be judged fairly.
@@ -108,10 +108,9 @@ def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def page_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
-    """Whether each page's URL is allowed, by `URL_RULES` or else by trees that learn from tell-tale host names."""
-    pages = read(spark, corpus, "pages").select("page_id", "url")
-    judged = urls.judge_urls(pages, urls.fit_url_model(urls.label_by_host_words(pages)), URL_RULES)
+def page_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
+    """Whether each page is allowed, by `URL_RULES` or else by trees. A corpus has no labelled URLs; pass your own."""
+    judged = urls.judge_urls(pages.select("page_id", "url"), urls.fit_url_model(labelled_urls), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from playledger.llm import queries
-from playledger.llm.urls import fit_url_model, judge_urls, label_by_host_words
+from playledger.llm.urls import fit_url_model, judge_urls
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.corpus import assert_other_columns_kept, prose, records, with_clashing_columns
@@ -61,15 +61,8 @@ def test_the_trees_judge_urls_that_they_have_not_seen(spark):
         judge_urls(unseen, model, {"com/": "maybe"})
 
 
-def test_only_whole_words_of_the_host_label_a_url(spark):
-    labels = {"http://Casino-7.example/": True, "http://alphabet.example/casino": False, None: False}
-    assert dict(rows_of(label_by_host_words(frame(spark, "url string", list(zip(labels)))))) == labels
-
-
-def test_pages_that_no_rule_fits_are_judged_by_the_look_of_their_host(spark, small_archive):
-    pages = queries.read(spark, small_archive, "pages")
-    judged = queries.page_verdicts(spark, small_archive).toPandas()
-    assert len(judged) == pages.count()
-    unruled = judged[judged.rule.isna()]
-    abusive = unruled.host.str.contains("casino|bets|pills|adult|spam|ads")
-    assert abusive.any() and ((unruled.verdict == "block") == abusive).all()
+def test_every_page_gets_a_verdict_under_the_production_rules(spark):
+    pages = frame(spark, "page_id bigint, url string", list(enumerate(RULED)))
+    judged = queries.page_verdicts(pages, frame(spark, LABELLED, []))
+    expected = [(number, verdict or "allow") for number, (*_, verdict) in enumerate(RULED.values())]
+    assert rows_of(judged, "page_id", "verdict") == expected
