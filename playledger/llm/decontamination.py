@@ -1,8 +1,8 @@
 """Finding benchmark passages in training texts with spaced seeds, in Spark SQL functions alone.
 
 A seed hashes the words at the 1s of a mask and ignores those at the 0s, so it survives substitutions there.
-Seeds of the benchmark and of every position of every text are joined. Each hit aligns an item with a text,
-and the aligned words are then compared one by one.
+Seeds of the benchmark and of every position of every text are joined, behind a Bloom filter that spares the
+shuffle nearly all of them. Each hit aligns an item with a text, and the aligned words are compared one by one.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import text_digest
+from playledger.llm.frames import maybe_among, text_digest
 from playledger.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from playledger.scratch import materialize, materialize_counted
 
@@ -97,21 +97,26 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, text: st
     distinct_items = benchmark.groupBy(_word_hashes("text").alias("words")).agg(F.min("item_id").alias("item_id"))
     items = materialize(distinct_items.withColumn("item", F.monotonically_increasing_id()))
     item_seeds, seed_count = materialize_counted(
-        _seeds(items, rule.masks).where("seed is not null").selectExpr("seed", "item", "start as item_start")
+        _seeds(items, rule.masks)
+        .where("seed is not null")
+        .selectExpr("seed", "item", "start as item_start", "size(words) as length")
     )
     texts = docs.select(text_digest(text).alias("digest"), F.col(text).alias("text"))
-    hits = _seeds(texts.select("digest", _word_hashes("text").alias("words")), rule.masks).join(
+    text_seeds = _seeds(texts.select("digest", _word_hashes("text").alias("words")), rule.masks).drop("words")
+    hits = maybe_among(text_seeds, item_seeds, "seed", seed_count).join(
         broadcast_if_small(item_seeds, seed_count, broadcast_rows), "seed"
     )
-    alignments, count = materialize_counted(hits.selectExpr("digest", "item", "start - item_start as shift").distinct())
+    shifted = hits.selectExpr("digest", "item", "length", "start - item_start as shift")
+    alignments, count = materialize_counted(shifted.distinct())
 
     # Only texts with a hit are split into words again, and each of them once however many copies it has.
-    suspects = texts.join(broadcast_if_small(alignments, count, broadcast_rows), "digest", "left_semi").distinct()
-    # Every item with a seed has more seeds than an eighth of its words, so the seeds bound the items' size too.
+    suspects = maybe_among(texts, alignments, "digest", count).distinct()
+    # An item with seeds has at least one for every mask's length of words, so their number bounds its size too.
     seeded_items = items.where(F.size("words") >= min(map(len, rule.masks))).withColumnRenamed("words", "item_words")
     aligned = (
         suspects.select("digest", _word_hashes("text").alias("words"))
         .join(broadcast_if_small(alignments, count, broadcast_rows), "digest")
+        .withColumn("words", F.expr("slice(words, greatest(shift, 0) + 1, length + least(shift, 0))"))
         .join(broadcast_if_small(seeded_items, seed_count, broadcast_rows), "item")
     )
     return _verified(aligned, rule)
@@ -137,14 +142,15 @@ def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
 def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """The alignments that hold an overlap, each with the span from its first overlap to its last.
 
-    Places are counted along the item. The `breaks` are the places that differ, between one before the aligned
-    part and one after it. A stretch may pass over as many breaks as the rule has substitutions.
+    `words` holds the part of the text that faces the item, and places are counted along the item. The `breaks` are
+    the place before that part and those that differ. A stretch may pass as many as the rule has substitutions.
     """
-    shift, length, breaks = F.col("shift"), F.size("item_words"), F.col("breaks")
-    begin, end = F.greatest(F.lit(0), -shift), F.least(length, F.size("words") - shift)
+    shift, length, breaks = F.col("shift"), F.col("length"), F.col("breaks")
+    begin = F.greatest(F.lit(0), -shift)
+    end = begin + F.size("words")
 
     def matches(place: Column) -> Column:
-        return F.get("item_words", place) == F.get("words", place + shift)
+        return F.get("item_words", place) == F.get("words", place - begin)
 
     def stretch(before: Column, number: Column) -> Column:
         passed = F.when(length >= rule.words, rule.substitutions).otherwise(0)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from playledger import scratch
 from playledger.llm import queries
 from playledger.llm.decontamination import OverlapRule, drop_contaminated, flag_contamination
 from tests.builders import frame
@@ -82,8 +83,9 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         OverlapRule(substitutions=3)
 
 
-def test_every_whole_benchmark_item_is_found_without_python_on_the_executors(spark, small_archive):
-    executions = spark._jsparkSession.sharedState().statusStore()
+def test_every_whole_benchmark_item_is_found_without_python_on_the_executors(spark, small_archive, monkeypatch):
+    computed, write = [], scratch._written
+    monkeypatch.setattr(scratch, "_written", lambda rows, folder: computed.append(rows) or write(rows, folder))
     found = queries.benchmark_contamination(spark, small_archive)
     flagged = {doc_id for (doc_id,) in rows_of(found.where("contaminated"), "doc_id")}
 
@@ -93,6 +95,5 @@ def test_every_whole_benchmark_item_is_found_without_python_on_the_executors(spa
 
     items, docs = plain("benchmark", "item_id").values(), plain("documents", "doc_id")
     assert flagged and flagged == {doc_id for doc_id, text in docs.items() if any(item in text for item in items)}
-    latest = executions.executionsList(executions.executionsCount() - 7, 7)
-    plans = "".join(latest.apply(number).physicalPlanDescription() for number in range(latest.size()))
+    plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in [*computed, found])
     assert "regexp_extract_all" in plans and not re.search("Python|Pandas|InArrow", plans)
