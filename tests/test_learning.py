@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.learning import clusters
 from playledger.learning.clusters import listener_taste_clusters
 from playledger.learning.embeddings import track_embeddings
 from playledger.learning.forecast import forecast_genre_plays
@@ -92,6 +93,11 @@ def test_taste_clusters_are_tight_and_their_distances_exact(spark, large_archive
     assert (found.distance**2).sum() <= 0.5 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
 
 
+def test_every_genre_has_a_dimension_of_its_own(spark):
+    tastes = spark.range(5000).selectExpr("1L as listener_id", "string(id) as genre", "0.5d as weight")
+    assert clusters._sparse_vectors(tastes).first().features.numNonzeros() == 5000
+
+
 def test_fewer_tastes_than_clusters(spark):
     rows = [play(listener, at(n), artist_id="ab"[listener % 2]) for listener in range(20) for n in range(listener + 1)]
     tags = table_frame(spark, ARTIST_GENRES, [("a", None, "rock"), ("a", None, "folk"), ("b", None, "pop")])

@@ -49,3 +49,13 @@ def test_similar_sets_are_exact_and_hardly_any_is_missed_even_at_the_threshold(s
     assert len(found) == len(set(found)) and set(found) <= similar
     assert all(pair[3] == 0.5 for pair in similar - set(found))
     assert len(found) >= 0.97 * len(similar)
+
+
+def test_unrelated_sets_do_not_decide_which_similar_pairs_are_found(spark):
+    def pairs_at_the_threshold(unrelated):
+        first_member = "if(id < 0, id * 100, (id div 2) * 100 + id % 2 * 4) as at"
+        sets = spark.range(-unrelated, 1000).selectExpr("id as name", first_member)
+        return rows_of(similar_sets(sets.selectExpr("name", "explode(sequence(at, at + 11)) as member"), 0.5))
+
+    alone = pairs_at_the_threshold(0)
+    assert 475 <= len(alone) <= 500 and pairs_at_the_threshold(9500) == alone
