@@ -1,8 +1,11 @@
 """Scoring toxicity with a bidirectional gated recurrent network and attention pooling.
 
-The network reads overlapping windows of words, and a text is as toxic as its worst window, so an insult counts
-the same in a short text and in a long one. A word enters as three things: its own embedding, the embeddings of
-its characters in their context, and the evidence that the labelled texts give against it.
+The network reads overlapping windows of words. A text is at least as toxic as its worst window, so an insult counts
+the same in a short text and in a long one. Hints that are too weak for that count by the mean of all its windows.
+
+A word enters as three things: its own embedding, the embeddings of its characters in their context, and the evidence
+that the labelled texts give against it and its stems. Stems carry what is known of an insult over to its other forms,
+each of which may be too rare to tell by itself.
 
 Labels belong to texts, not windows. So training takes turns: it finds each text's worst window, and learns
 from that with the text's label.
@@ -12,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,32 +28,53 @@ WINDOW, STRIDE = 24, 18
 WORD_FEATURES, CHARACTER_FEATURES, UNITS = 7, 8, 12
 EMBEDDED_WORDS, CHARACTER_BITS = 4096, 12
 WINDOWS_PER_BLOCK = 512
+# A word's stems are its first so many letters. The network sees the evidence of the word, and that of its worst stem.
+STEM_LETTERS, EVIDENCE_FEATURES = (4, 5, 6, 7), 2
+# How often an offensive word, or stem, is taken to make its text toxic. Harmless words share stems with insults.
+WORD_EFFECT, STEM_EFFECT = 0.9, 0.6
 
 TURNS, STEPS_PER_TURN, WINDOWS_PER_STEP = 3, 100, 128
 LEARNING_RATE, WEIGHT_DECAY, DROPOUT = 0.01, 0.1, 0.5
 # The embeddings learn this much more slowly than the rest, which keeps them from memorising mislabelled texts.
 EMBEDDING_SCALE = 0.05
+NEWTON_STEPS, RIDGE = 25, 0.3
 
 AHEAD, BEHIND = Gru("ahead"), Gru("behind")
 
 
+class Suspects(NamedTuple):
+    """The words or stems that the labelled texts give evidence against."""
+
+    spellings: pa.StringArray
+    evidence: np.ndarray
+
+    def against(self, spellings: pa.StringArray) -> np.ndarray:
+        places = pc.index_in(spellings, value_set=self.spellings).fill_null(len(self.spellings))
+        return np.append(self.evidence, np.float32(0))[places.to_numpy()]
+
+
 class ToxicityModel(NamedTuple):
-    """The network's weights, and two lists of words as sorted hashes: those with embeddings and those with evidence."""
+    """The network's weights, with what it takes to turn words into its inputs and its outputs into a text's score."""
 
     parameters: Parameters
+    # The sorted hashes of the words that have embeddings of their own.
     embedded: np.ndarray
-    suspects: np.ndarray
-    evidence: np.ndarray
+    words: Suspects
+    stems: dict[int, Suspects]
+    # The slope and intercept that turn a text's `_Windows.tone` into a logit.
+    tone_weights: np.ndarray
 
     def score(self, texts: pa.StringArray) -> np.ndarray:
-        """Each text's greatest window probability."""
+        """For each text, the probability that its worst window gives or the one that its tone gives, if greater."""
         words = letter_words(texts)
         hashes = word_hashes(words.spellings)
         features = _Spelled.of(words.spellings, places_in(self.embedded, hashes)).features(self.parameters)
-        evidence = np.append(self.evidence, np.float32(0))[places_in(self.suspects, hashes)]
+        by_stem = [suspects.against(_stems(words.spellings, letters)) for letters, suspects in self.stems.items()]
+        evidence = np.column_stack([self.words.against(words.spellings), np.max(by_stem, axis=0)])
         windows = _Windows.of(words)
         logits = _window_logits(self.parameters, features, words.ids, evidence[words.ids], windows)
-        return sigmoid(np.maximum.reduceat(logits, windows.firsts).astype(np.float64))
+        worst = np.maximum.reduceat(logits, windows.firsts)
+        return sigmoid(np.maximum(worst, windows.tone(logits) @ self.tone_weights))
 
 
 def fit_toxicity_model(
@@ -104,6 +129,12 @@ class _Windows(NamedTuple):
         owners = np.searchsorted(self.firsts, np.arange(len(logits)), side="right")
         return np.lexsort([-logits, owners])[self.firsts]
 
+    def tone(self, logits: np.ndarray) -> np.ndarray:
+        """One row per text: the logarithm of its windows' mean probability, which its length does not raise, and 1."""
+        sums = np.add.reduceat(sigmoid(logits.astype(np.float64)), self.firsts)
+        means = sums / np.diff(self.firsts, append=len(logits))
+        return np.column_stack([np.log(means + 1e-4), np.ones(len(means))])
+
 
 class _Spelled(NamedTuple):
     """Words as the rows that they read in the two embedding tables."""
@@ -166,7 +197,7 @@ class Reading:
 
 def initial_parameters(random: np.random.Generator, embedded_words: int) -> Parameters:
     """Random weights, with one more word embedding that all other words share."""
-    features = WORD_FEATURES + CHARACTER_FEATURES + 1
+    features = WORD_FEATURES + CHARACTER_FEATURES + EVIDENCE_FEATURES
     return {
         "words": normal(random, 0.1, embedded_words + 1, WORD_FEATURES),
         "characters": normal(random, 0.1, 2**CHARACTER_BITS, CHARACTER_FEATURES),
@@ -182,7 +213,9 @@ def train_on_sample(sample: Sample, seed: int = 0) -> ToxicityModel:
     """Train the network on the sample's worst windows, found first by evidence and then by the network itself."""
     random, words = np.random.default_rng(seed % 2**64), letter_words(sample.texts)
     hashes, windows = word_hashes(words.spellings), _Windows.of(words)
-    spread, evidence, others_evidence = _weigh_evidence(words, sample.labels)
+    spread, suspect_words, against_words = _weigh_evidence(words, sample.labels, WORD_EFFECT)
+    suspect_stems, against_stems = _weigh_stems(words, sample.labels)
+    others_evidence = np.column_stack([against_words, against_stems])
     embedded = np.sort(hashes[np.argsort(-spread, kind="stable")[:EMBEDDED_WORDS]])
     word_rows = places_in(embedded, hashes)
     adam = Adam(initial_parameters(random, len(embedded)), WEIGHT_DECAY)
@@ -195,15 +228,19 @@ def train_on_sample(sample: Sample, seed: int = 0) -> ToxicityModel:
         reading = Reading(adam.parameters, inputs, filled)
         errors = sigmoid(reading.logits) - sample.labels[texts]
         gradients, by_inputs = reading.gradients(errors * weights / weights.sum())
-        adam.step(gradients | spelled.gradients(adam.parameters, by_inputs[filled][:, :-1] * kept), rate)
+        by_features = by_inputs[filled][:, :-EVIDENCE_FEATURES] * kept
+        adam.step(gradients | spelled.gradients(adam.parameters, by_features), rate)
+
+    def read_all() -> np.ndarray:
+        features = _Spelled.of(words.spellings, word_rows).features(adam.parameters)
+        return _window_logits(adam.parameters, features, words.ids, others_evidence, windows)
 
     for turn in range(TURNS if words.texts else 0):
         if turn == 0:
-            running = np.r_[0, np.cumsum(others_evidence**4, dtype=np.float64)]
+            running = np.r_[0, np.cumsum((others_evidence**4).sum(axis=1), dtype=np.float64)]
             logits = running[np.minimum(windows.starts + WINDOW, windows.ends)] - running[windows.starts]
         else:
-            features = _Spelled.of(words.spellings, word_rows).features(adam.parameters)
-            logits = _window_logits(adam.parameters, features, words.ids, others_evidence, windows)
+            logits = read_all()
         worst = windows.worst(logits)
         # Both labels are drawn equally often, and weighted back to their true shares.
         chances = 1 / np.bincount(sample.labels.astype(int))[sample.labels.astype(int)]
@@ -212,13 +249,38 @@ def train_on_sample(sample: Sample, seed: int = 0) -> ToxicityModel:
             weights = (sample.weights[texts] / chances[texts]).astype(np.float32)
             learn(worst[texts], texts, weights, LEARNING_RATE * min(1, 2 - 2 * step / (TURNS * STEPS_PER_TURN)))
 
-    suspects = np.flatnonzero(evidence)
-    suspects = suspects[np.argsort(hashes[suspects])]
-    return ToxicityModel(adam.parameters, embedded, hashes[suspects], evidence[suspects])
+    tone_weights = _fit_logistic(windows.tone(read_all()), sample.labels, sample.weights)
+    return ToxicityModel(adam.parameters, embedded, suspect_words, suspect_stems, tone_weights)
+
+
+def _fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The coefficients of a weighted logistic regression with a ridge penalty, by Newton's method."""
+    fitted = np.zeros(features.shape[1])
+    for _ in range(NEWTON_STEPS):
+        chances = sigmoid(features @ fitted)
+        gradient = features.T @ (weights * (chances - labels)) + RIDGE * fitted
+        curvature = (features.T * (weights * chances * (1 - chances))) @ features + RIDGE * np.eye(len(fitted))
+        fitted -= np.linalg.solve(curvature, gradient)
+    return fitted
+
+
+def _stems(spellings: pa.StringArray, letters: int) -> pa.StringArray:
+    return pc.utf8_slice_codeunits(spellings, 0, letters)
+
+
+def _weigh_stems(words: Words, labels: np.ndarray) -> tuple[dict[int, Suspects], np.ndarray]:
+    """The suspect stems of each length; and per word, the other texts' evidence against its worst stem."""
+    suspects, worst = {}, np.zeros(len(words.ids), np.float32)
+    for letters in STEM_LETTERS:
+        stems = _stems(words.spellings, letters).dictionary_encode()
+        stemmed = Words(stems.dictionary, stems.indices.to_numpy()[words.ids], words.bounds)
+        _, suspects[letters], others = _weigh_evidence(stemmed, labels, STEM_EFFECT)
+        np.maximum(worst, others, out=worst)
+    return suspects, worst
 
 
-def _weigh_evidence(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per distinct word, the texts that hold it and the evidence against it; per word, the other texts' evidence.
+def _weigh_evidence(words: Words, labels: np.ndarray, effect: float) -> tuple[np.ndarray, Suspects, np.ndarray]:
+    """How many texts hold each distinct word, the suspects among those; and per word, the other texts' evidence.
 
     Training sees only the last, so that a text does not testify about itself and the network learns how far the
     evidence can be trusted on new texts.
@@ -230,18 +292,19 @@ def _weigh_evidence(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.nd
     share = (labels.sum() + 1) / (len(labels) + 2)
 
     def evidence(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        """How much likelier the labels are if nine in ten holders of the word are toxic than if it means nothing."""
-        telling = share + 0.9 * (1 - share)
+        """How much likelier the labels are if the word has the `effect` than if it means nothing."""
+        telling = share + effect * (1 - share)
         log_odds = toxic * np.log(telling / share) + clean * np.log((1 - telling) / (1 - share))
         return 3 * np.tanh(np.maximum(log_odds, 0) / 8)
 
     in_toxic_text = np.repeat(labels > 0, np.diff(words.bounds))
     others = np.where(in_toxic_text, evidence(toxic - 1, clean)[words.ids], evidence(toxic, clean - 1)[words.ids])
-    return clean + toxic, evidence(toxic, clean), others
+    overall = evidence(toxic, clean)
+    return clean + toxic, Suspects(words.spellings.filter(overall > 0), overall[overall > 0]), others
 
 
 def _inputs(features: np.ndarray, evidence: np.ndarray, filled: np.ndarray) -> np.ndarray:
-    inputs = np.zeros((*filled.shape, features.shape[1] + 1), features.dtype)
+    inputs = np.zeros((*filled.shape, features.shape[1] + EVIDENCE_FEATURES), features.dtype)
     inputs[filled] = np.column_stack([features, evidence])
     return inputs
 

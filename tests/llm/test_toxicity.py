@@ -4,11 +4,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playledger.llm import queries, toxicity
-from playledger.llm.samples import Labelled
-from playledger.llm.toxicity import Reading, fit_toxicity_model, initial_parameters, score_toxicity
+from playledger.llm import queries
+from playledger.llm.samples import Labelled, Sample
+from playledger.llm.toxicity import Reading, fit_toxicity_model, initial_parameters, score_toxicity, train_on_sample
 from tests.builders import frame
-from tests.llm.corpus import assert_other_columns_kept, docs_frame, odd_rows, prose, records, with_clashing_columns
+from tests.llm.corpus import (
+    VOCABULARIES,
+    assert_other_columns_kept,
+    docs_frame,
+    odd_rows,
+    prose,
+    records,
+    with_clashing_columns,
+)
 from tests.llm.gradients import assert_gradients_match, jittered
 
 LABELLED = "doc_id bigint, text string, toxic int"
@@ -21,6 +29,11 @@ def insulting(text, place, insult=INSULTS[0]):
     return " ".join([*words[:place], insult, *words[place:]])
 
 
+def trained(toxic, clean):
+    labels = np.repeat(np.float32([1, 0]), [len(toxic), len(clean)])
+    return train_on_sample(Sample(pa.array([*toxic, *clean]), labels, np.ones_like(labels)))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(1)
@@ -36,7 +49,7 @@ def model(spark):
 def test_the_gradients_of_both_directions_and_the_attention():
     draw = np.random.default_rng(1)
     parameters = jittered(initial_parameters(draw, 5), draw)
-    parameters["inputs"] = draw.standard_normal((6, 3, toxicity.WORD_FEATURES + toxicity.CHARACTER_FEATURES + 1))
+    parameters["inputs"] = draw.standard_normal((6, 3, parameters["ahead_input"].shape[1]))
     filled, weights = np.arange(6)[:, None] < np.array([6, 4, 1]), draw.standard_normal(3)
 
     def loss(values):
@@ -52,6 +65,26 @@ def test_an_insult_is_found_at_every_place_of_a_text(model):
     assert scores[0] < 0.1 and scores[1:].min() > 0.7
 
 
+def test_a_form_of_an_insult_that_no_labelled_text_holds_is_known_by_its_stem():
+    forms = [f"grobnik{ending}" for ending in VOCABULARIES["ka"]]
+    texts = [insulting(prose(number, 40), number % 40, forms[number]) for number in range(60)]
+    model = trained(texts, [prose(number, 40) for number in range(60, 360)])
+    clean, insulted = model.score(pa.array([prose(1002, 40), insulting(prose(1002, 40), 9, forms[-1])]))
+    assert clean < 0.1 and insulted > 0.7
+
+
+def test_hints_that_clean_texts_hold_now_and_then_add_up_where_they_are_dense():
+    def hinting(seed, words, every):
+        runs = (prose(seed * 1000 + start, every - 1) for start in range(0, words, every))
+        return " ".join(insulting(run, every // 2) for run in runs)
+
+    # Of the hundred texts with a hint forty are clean, so no single window can reach the threshold.
+    sparse = [prose(number, 200) if number % 4 else hinting(number, 1200, 1200) for number in range(60, 220)]
+    model = trained([hinting(number, 200, 50) for number in range(60)], sparse)
+    rare, dense = model.score(pa.array([hinting(1003, 1200, 1200), hinting(1004, 1200, 50)]))
+    assert rare < 0.7 < dense
+
+
 def test_a_very_long_text_is_toxic_for_its_last_word_and_clean_without_it(spark, model):
     text = prose(1001, 400_000)
     scored = score_toxicity(docs_frame(spark, [(1, text), (2, f"{text} {INSULTS[1]}")]), model, threshold=0.7)
@@ -76,5 +109,5 @@ def test_empty_tables_and_a_score_right_at_the_threshold(spark, model):
 def test_held_out_labels_are_predicted(spark, large_archive):
     found = queries.document_toxicity(spark, large_archive).where("held_out")
     judged = found.join(queries.read(spark, large_archive, "labels"), "doc_id").toPandas()
-    assert judged[judged.toxic == 1].predicted.mean() >= 0.8
+    assert judged[judged.toxic == 1].predicted.mean() >= 0.88
     assert judged[judged.toxic == 0].predicted.mean() <= 0.01
