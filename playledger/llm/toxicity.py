@@ -254,8 +254,11 @@ def train_on_sample(sample: Sample, seed: int = 0) -> ToxicityModel:
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The coefficients of a weighted logistic regression with a ridge penalty, by Newton's method."""
-    fitted = np.zeros(features.shape[1])
+    """The coefficients of a weighted logistic regression with a ridge penalty, by Newton's method.
+
+    Only the weights' ratios count, so the penalty holds however many texts a sample stands for.
+    """
+    fitted, weights = np.zeros(features.shape[1]), weights * len(weights) / weights.sum()
     for _ in range(NEWTON_STEPS):
         chances = sigmoid(features @ fitted)
         gradient = features.T @ (weights * (chances - labels)) + RIDGE * fitted

@@ -29,9 +29,9 @@ def insulting(text, place, insult=INSULTS[0]):
     return " ".join([*words[:place], insult, *words[place:]])
 
 
-def trained(toxic, clean):
+def trained(toxic, clean, each_stands_for=1):
     labels = np.repeat(np.float32([1, 0]), [len(toxic), len(clean)])
-    return train_on_sample(Sample(pa.array([*toxic, *clean]), labels, np.ones_like(labels)))
+    return train_on_sample(Sample(pa.array([*toxic, *clean]), labels, np.full_like(labels, each_stands_for)))
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +85,12 @@ def test_hints_that_clean_texts_hold_now_and_then_add_up_where_they_are_dense():
     assert rare < 0.7 < dense
 
 
+def test_a_sample_gives_the_same_model_however_large_the_corpus_behind_it():
+    toxic, clean = [insulting(prose(0, 30), 5)], [prose(number, 30) for number in range(1, 6)]
+    small, large = (trained(toxic, clean, each_stands_for) for each_stands_for in (1, 2**20))
+    assert large.tone_weights == pytest.approx(small.tone_weights)
+
+
 def test_a_very_long_text_is_toxic_for_its_last_word_and_clean_without_it(spark, model):
     text = prose(1001, 400_000)
     scored = score_toxicity(docs_frame(spark, [(1, text), (2, f"{text} {INSULTS[1]}")]), model, threshold=0.7)
