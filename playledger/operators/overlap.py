@@ -72,7 +72,7 @@ def _joined_overlaps(rows: DataFrame, block_rows: int) -> DataFrame:
     huge = rows.where(F.col("size") > block_rows).selectExpr("member", "name as partner", "size as partner_size")
     shared = F.count("*")
     overlaps = (
-        rows.join(huge, "member")
+        join_fanning_out(rows, huge, "member", spread_by="name")
         .where(F.col("name") != F.col("partner"))
         .groupBy("name", "size", "partner", "partner_size")
         .agg(shared.alias("shared"), (shared / (F.col("size") + F.col("partner_size") - shared)).alias("jaccard"))
