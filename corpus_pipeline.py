@@ -4,11 +4,14 @@ Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before
 the shared folder and read again, so a lost executor never sends the job back further than its current stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm import decontamination, mixing, quality, queries, sharding, simhash
 from playledger.scratch import materialize
+from playledger.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +53,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus's documents after all `STAGES`."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    return _after(STAGES, spark, sf_dir)
+
+
+def write_training_shards(spark: SparkSession, corpus: str, path: str, shards: int = queries.SHARDS) -> DataFrame:
+    """Like `run`, but the last stage writes its shards to the new folder `path`, each in a subfolder of its own."""
+    return sharding.write_shards(_after(STAGES[:-1], spark, corpus), path, shards)
+
+
+def _after(stages: list, spark: SparkSession, corpus: str) -> DataFrame:
+    docs = queries.read(spark, corpus, "documents")
+    for _, stage in stages:
+        docs = materialize(stage(spark, docs, corpus))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into shuffled training shards.")
+    parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the shards; it must not exist yet")
+    parser.add_argument("--shards", type=int, default=queries.SHARDS, help="how many (default: %(default)s)")
+    given = parser.parse_args(arguments)
+    written = write_training_shards(build_session(), given.corpus, given.output, given.shards)
+    print(f"{written.count()} documents in {given.shards} shards under {given.output}")
+
+
+if __name__ == "__main__":
+    main()
