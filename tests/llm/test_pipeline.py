@@ -55,6 +55,16 @@ def test_every_stage_takes_effect_although_the_executor_is_lost_each_time(spark,
     assert rows_of(corpus_pipeline.run(spark, corpus)) == rows_of(docs)
 
 
+def test_the_command_line_writes_one_folder_of_clean_documents_per_shard(spark, corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([corpus, f"{tmp_path}/shards", "--shards", "3"])
+    assert sorted(folder.name for folder in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1", "shard=2"]
+    written = rows_of(spark.read.parquet(f"{tmp_path}/shards"), "shard", "doc_id")
+    sizes = Counter(shard for shard, _ in written).values()
+    assert max(sizes) - min(sizes) <= 1
+    assert {doc_id for _, doc_id in written}.isdisjoint(doc_id for doc_id, _ in JUNK + CONTAMINATED)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_every_stage_takes_an_empty_table(spark, corpus, stage):
     assert stage(spark, queries.read(spark, corpus, "documents").where("false"), corpus).isEmpty()
