@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.llm.frames import maybe_among
 from playledger.llm.linking import Forest, linked_groups, whole_groups
 from playledger.operators.joins import join_summary
 from playledger.operators.ordering import first_row
-from playledger.scratch import materialize
+from playledger.scratch import materialize, materialize_counted
 
 TILE_SIDE = 512
 VECTORS_PER_BLOCK = 1024
@@ -132,7 +133,10 @@ def _blocks_of_one_length(vectors: pa.ListArray) -> Iterator[np.ndarray]:
 
 
 def _shared_buckets(nodes: DataFrame, hashes: StableHashes) -> DataFrame:
-    """Each `node`'s `bucket` in every `table` where it has company. Only ids are shuffled, no vectors."""
+    """Each `node`'s `bucket` in every `table` where it has company. Only ids are shuffled, no vectors.
+
+    Most buckets hold one node. A Bloom filter of the others keeps those from being shuffled again after the count.
+    """
 
     @F.arrow_udf("array<long>")
     def buckets(vectors: pa.Array) -> pa.Array:
@@ -146,8 +150,10 @@ def _shared_buckets(nodes: DataFrame, hashes: StableHashes) -> DataFrame:
     )
     place = ["scope", "length", "table", "slabs"]
     # A node lies in one bucket per table, so the least member names the bucket.
-    shared = entries.groupBy(*place).agg(F.count("*").alias("size"), F.min("node").alias("bucket")).where("size > 1")
-    return join_summary(entries, shared, place).select("node", "table", "bucket")
+    counted = entries.groupBy(*place).agg(F.count("*").alias("size"), F.min("node").alias("bucket"))
+    shared, count = materialize_counted(counted.where("size > 1").drop("size"))
+    hashed = (side.withColumn("place", F.xxhash64(*place)) for side in (entries, shared))
+    return maybe_among(*hashed, "place", count).join(shared, place).select("node", "table", "bucket")
 
 
 def _balls(meetings: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
