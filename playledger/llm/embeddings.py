@@ -4,13 +4,16 @@ On unit vectors, a cosine threshold is a Euclidean radius. Each table cuts sever
 slabs, and vectors that share all of a table's slabs are compared. Equal vectors are hashed as one, and a
 large bucket is compared in tiles, each of which returns counts and a spanning forest instead of pairs.
 
+The more vectors there are, the more of them share buckets by chance. So a bucket's members first meet as sketches
+of sixteen bytes, and a vector is sent only to the buckets where one of those resembles its own.
+
 Vectors within half the threshold's angle of one leader form a ball, and are all within that angle of each
 other. So one check against the leader settles a vector's links to its whole ball, and a crowd of near copies
 costs in step with its size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -20,44 +23,19 @@ from pyspark.sql import functions as F
 
 from playledger.llm.frames import maybe_among
 from playledger.llm.linking import Forest, linked_groups, whole_groups
-from playledger.operators.joins import join_summary
+from playledger.llm.projections import SKETCH_LONGS, SignSketches, StableHashes
+from playledger.operators.joins import broadcast_if_small, join_summary
 from playledger.operators.ordering import first_row
-from playledger.scratch import materialize, materialize_counted
+from playledger.scratch import materialize, materialize_with
 
 TILE_SIDE = 512
 VECTORS_PER_BLOCK = 1024
-# The slab width, in radii, at which near and far pairs are told apart best.
-SLAB_RADII = 4.0
+# Of the pairs that may be missed, the sketches may lose this share, and the tables the rest.
+SKETCH_SHARE = 0.01
+_BUCKET = ["scope", "length", "table", "place"]
 _TILE = ["bucket", "table", "row", "column"]
 
 
-class StableHashes:
-    """As many tables of `projections` each as find a pair right at the threshold with probability `recall`."""
-
-    def __init__(self, threshold: float, projections: int, recall: float, seed: int):
-        if not (-1 < threshold < 1 and 0 < recall < 1 and projections > 0):
-            raise ValueError("the threshold must lie between -1 and 1, recall between 0 and 1, projections above 0")
-        slab_tail = math.sqrt(2 / math.pi) / SLAB_RADII * (1 - math.exp(-(SLAB_RADII**2) / 2))
-        same_slab = math.erf(SLAB_RADII / math.sqrt(2)) - slab_tail
-        self.tables = math.ceil(math.log1p(-recall) / math.log1p(-(same_slab**projections)))
-        self._width = SLAB_RADII * math.sqrt(2 - 2 * threshold)
-        self._projections, self._seed = projections, seed % 2**64
-        self._drawn: dict[int, tuple[np.ndarray, ...]] = {}
-
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """Each unit vector's bucket in every table."""
-        directions, offsets, multipliers = self._family(units.shape[1])
-        slabs = np.floor(_on_grid(units) @ directions / self._width + offsets).astype(np.int64)
-        return slabs.reshape(len(units), self.tables, self._projections) @ multipliers
-
-    def _family(self, dimensions: int) -> tuple[np.ndarray, ...]:
-        if dimensions not in self._drawn:
-            random, count = np.random.default_rng([self._seed, dimensions]), self.tables * self._projections
-            directions = _on_grid(random.standard_normal((dimensions, count)))
-            self._drawn[dimensions] = directions, random.random(count), random.integers(2**63, size=self._projections)
-        return self._drawn[dimensions]
-
-
 def near_duplicate_vectors(
     rows: DataFrame,
     threshold: float,
@@ -81,7 +59,11 @@ def near_duplicate_vectors(
     with nothing, nor do vectors of different lengths. Repeated rows are vectors of their own. A null key links
     but names no group and is not kept. No rows give no rows. Other columns are ignored.
     """
-    hashes = StableHashes(threshold, projections, recall, seed)
+    if not 0 < recall < 1:
+        raise ValueError("recall must lie between 0 and 1")
+    sketch_misses = SKETCH_SHARE * (1 - recall)
+    hashes = StableHashes(threshold, projections, recall + sketch_misses, seed)
+    signs = SignSketches(threshold, 1 - sketch_misses, seed)
     scope = F.col(within) if within else F.lit(0)
     vectors = rows.select(F.col(key).alias("id"), scope.alias("scope"), F.col(vector).alias("vector"))
     distinct = (
@@ -90,7 +72,7 @@ def near_duplicate_vectors(
         .agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    meetings = materialize(_shared_buckets(nodes, hashes))
+    meetings = materialize(_meetings(_entries(nodes, hashes, signs), signs, tile_side))
     balls = materialize(_balls(meetings, nodes, threshold))
     compared = _compare(_tiles(meetings, balls, tile_side), hashes, threshold)
     found = materialize(compared.unionByName(_links_in_balls(balls)))
@@ -113,11 +95,6 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda part: F.abs(part) < math.inf) & F.exists(vector, lambda part: part != 0)
 
 
-def _on_grid(values: np.ndarray) -> np.ndarray:
-    """Round to binary fractions whose products add up exactly, so that every machine finds the same buckets."""
-    return np.round(values * 2**20) / 2**20
-
-
 def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as rows of norm 1. Scaling them first keeps the squares from overflowing."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -132,28 +109,60 @@ def _blocks_of_one_length(vectors: pa.ListArray) -> Iterator[np.ndarray]:
         yield from np.array_split(alike, math.ceil(len(alike) / VECTORS_PER_BLOCK))
 
 
-def _shared_buckets(nodes: DataFrame, hashes: StableHashes) -> DataFrame:
-    """Each `node`'s `bucket` in every `table` where it has company. Only ids are shuffled, no vectors.
-
-    Most buckets hold one node. A Bloom filter of the others keeps those from being shuffled again after the count.
-    """
+def _projected(project: Callable[[np.ndarray], np.ndarray], width: int) -> Column:
+    """The `width` longs that `project` makes of each `vector`, once that has norm 1."""
 
     @F.arrow_udf("array<long>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        found = np.empty((len(vectors), hashes.tables), np.int64)
+    def projected(vectors: pa.Array) -> pa.Array:
+        found = np.empty((len(vectors), width), np.int64)
         for block in _blocks_of_one_length(vectors):
-            found[block] = hashes.buckets(_unit_vectors(vectors.take(block)))
-        return pa.FixedSizeListArray.from_arrays(found.ravel(), hashes.tables).cast(pa.list_(pa.int64()))
+            found[block] = project(_unit_vectors(vectors.take(block)))
+        return pa.FixedSizeListArray.from_arrays(found.ravel(), width).cast(pa.list_(pa.int64()))
+
+    return projected("vector")
+
 
-    entries = nodes.select(
-        "node", "scope", F.size("vector").alias("length"), F.posexplode(buckets("vector")).alias("table", "slabs")
+def _entries(nodes: DataFrame, hashes: StableHashes, signs: SignSketches) -> DataFrame:
+    """One row per `node` and `table`, with the node's `sketch` and a hash of its bucket as `place`."""
+    slabs = F.posexplode(_projected(hashes.buckets, hashes.tables)).alias("table", "slabs")
+    described = nodes.withColumns({"length": F.size("vector"), "sketch": _projected(signs.sketches, SKETCH_LONGS)})
+    placed = described.select("*", slabs).withColumn("place", F.xxhash64("scope", "length", "table", "slabs"))
+    return placed.select("node", "sketch", *_BUCKET)
+
+
+def _meetings(entries: DataFrame, signs: SignSketches, tile_side: int) -> DataFrame:
+    """Each `node`'s `bucket` in every `table` where it may have a partner. No vectors are shuffled.
+
+    Most buckets hold one node. A Bloom filter of the others keeps those from being shuffled again after the count.
+    """
+    overfull = F.col("count") > tile_side
+    shared, found = materialize_with(
+        entries.groupBy("place").count().where("count > 1"), places=F.count("*"), overfull=F.count_if(overfull)
+    )
+    hopeful = (
+        maybe_among(entries, shared, "place", found["places"])
+        .join(broadcast_if_small(shared.where(overfull), found["overfull"]), "place", "left")
+        .select(*entries.columns, F.when(overfull, F.col("node")).otherwise(-1).alias("salt"))
     )
-    place = ["scope", "length", "table", "slabs"]
+    members = materialize(_screened(hopeful, signs))
     # A node lies in one bucket per table, so the least member names the bucket.
-    counted = entries.groupBy(*place).agg(F.count("*").alias("size"), F.min("node").alias("bucket"))
-    shared, count = materialize_counted(counted.where("size > 1").drop("size"))
-    hashed = (side.withColumn("place", F.xxhash64(*place)) for side in (entries, shared))
-    return maybe_among(*hashed, "place", count).join(shared, place).select("node", "table", "bucket")
+    names = members.groupBy(*_BUCKET).agg(F.min("node").alias("bucket"))
+    return join_summary(members, names, _BUCKET).select("node", "table", "bucket")
+
+
+def _screened(entries: DataFrame, signs: SignSketches) -> DataFrame:
+    """The entries whose sketch resembles another in their bucket.
+
+    Those of an overfull bucket have a `salt` from 0 up. They are spread over the tasks by it, and all pass.
+    """
+    kept = entries.select("node", *_BUCKET).schema
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, ["place", "salt"]):
+            sketches = rows["sketch"].flatten().to_numpy().reshape(-1, SKETCH_LONGS)
+            yield rows.select(kept.names).filter(signs.have_company(sketches, bounds) | (rows["salt"].to_numpy() >= 0))
+
+    return entries.repartition("place", "salt").sortWithinPartitions("place", "salt").mapInArrow(screen, kept)
 
 
 def _balls(meetings: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:

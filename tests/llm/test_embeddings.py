@@ -2,9 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.llm import embeddings, queries
-from playledger.llm.embeddings import StableHashes, near_duplicate_vectors
+from playledger.llm.embeddings import near_duplicate_vectors
+from playledger.llm.projections import SignSketches, StableHashes
 from tests.builders import frame
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import least_reachable, with_clashing_columns
@@ -29,6 +31,27 @@ def test_pairs_at_the_threshold_collide_as_promised_and_unrelated_ones_hardly_ev
     assert near.any(axis=1).mean() >= 0.98 and far.any(axis=1).mean() < 0.005
 
 
+@pytest.mark.parametrize("cosine, least, most", [(0.93, 0.998, 1), (0, 0, 0)])
+def test_sketches_pass_pairs_at_the_threshold_and_no_unrelated_ones(cosine, least, most):
+    draw, signs = np.random.default_rng(5), SignSketches(0.93, recall=0.9999, seed=0)
+    units = unit(draw.standard_normal((3000, 64)))
+    sketches = signs.sketches(np.stack([units, -units, at_cosine(units, cosine, draw)], axis=1).reshape(-1, 64))
+    first, opposite, last = signs.have_company(sketches, np.arange(0, 9001, 3)).reshape(-1, 3).T
+    assert least <= first.mean() <= most and (first == last).all() and not opposite.any()
+    assert not signs.have_company(sketches, np.arange(9001)).any()
+
+
+def test_vectors_that_share_buckets_by_chance_are_not_sent_to_them(spark, monkeypatch):
+    draw, tiled, make_tiles = np.random.default_rng(6), [], embeddings._tiles
+    monkeypatch.setattr(embeddings, "_tiles", lambda *given: tiled.append(make_tiles(*given)) or tiled[-1])
+    units = unit(draw.standard_normal((500, 64)))
+    vectors = np.vstack([units, at_cosine(units[:1], 0.95, draw)]).tolist()
+    rows = frame(spark, VECTORS, list(enumerate(vectors))).withColumn("kind", F.lit("any"))
+    found = near_duplicate_vectors(rows, 0.93, within="kind", projections=3)
+    assert rows_of(found.where("n_links > 0")) == [(0, 1, 0, True), (500, 1, 0, False)]
+    assert tiled[0].select("node").distinct().count() == 2
+
+
 def test_links_and_groups_equal_brute_force_when_a_third_of_the_rows_are_near_copies(configured):
     spark, draw = configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}), np.random.default_rng(2)
     singles = unit(draw.standard_normal((100, 32)))
