@@ -26,7 +26,7 @@ from playledger.llm.linking import Forest, linked_groups, whole_groups
 from playledger.llm.projections import SKETCH_LONGS, SignSketches, StableHashes
 from playledger.operators.joins import broadcast_if_small, join_summary
 from playledger.operators.ordering import first_row
-from playledger.scratch import materialize, materialize_with
+from playledger.scratch import materialize, materialize_counted, materialize_with
 
 TILE_SIDE = 512
 VECTORS_PER_BLOCK = 1024
@@ -66,23 +66,25 @@ def near_duplicate_vectors(
     signs = SignSketches(threshold, 1 - sketch_misses, seed)
     scope = F.col(within) if within else F.lit(0)
     vectors = rows.select(F.col(key).alias("id"), scope.alias("scope"), F.col(vector).alias("vector"))
+    usable = F.col("scope").isNotNull() & _has_direction(F.col("vector"))
+    vectors = vectors.withColumn("digest", F.when(usable, _digest("vector")))
     distinct = (
-        vectors.where(F.col("scope").isNotNull() & _has_direction(F.col("vector")))
-        .groupBy("scope", "vector")
+        vectors.where(usable)
+        .groupBy("scope", "digest", "vector")
         .agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
     )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    meetings = materialize(_meetings(_entries(nodes, hashes, signs), signs, tile_side))
-    balls = materialize(_balls(meetings, nodes, threshold))
+    meetings, count = materialize_counted(_meetings(_entries(nodes, hashes, signs), signs, tile_side))
+    balls = materialize(_balls(meetings, maybe_among(nodes, meetings, "node", count), threshold))
     compared = _compare(_tiles(meetings, balls, tile_side), hashes, threshold)
     found = materialize(compared.unionByName(_links_in_balls(balls)))
 
     links = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
     groups = linked_groups(nodes, found.where("source != target").select("source", "target"))
     outcomes = nodes.join(links.join(groups, "node"), "node", "left").selectExpr(
-        "scope", "vector", "copies - 1 + coalesce(links, 0) as links", "coalesce(component_id, least_id) as least_id"
+        "scope", "digest", "copies - 1 + coalesce(links, 0) as links", "coalesce(component_id, least_id) as least_id"
     )
-    return join_summary(vectors, outcomes, ["scope", "vector"], "left").select(
+    return join_summary(vectors, outcomes, ["scope", "digest"], "left").select(
         F.col("id").alias(key),
         F.expr("coalesce(links, 0) as n_links"),
         F.expr("coalesce(least_id, id) as component_id"),
@@ -95,6 +97,11 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda part: F.abs(part) < math.inf) & F.exists(vector, lambda part: part != 0)
 
 
+def _digest(vector: str) -> Column:
+    """Two hashes that stand for a vector in joins."""
+    return F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")))
+
+
 def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as rows of norm 1. Scaling them first keeps the squares from overflowing."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

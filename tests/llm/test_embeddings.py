@@ -95,6 +95,9 @@ def test_odd_rows(spark):
         (30, 0): ([1.0, 2.0], 2, 0, 30),
         (40, 0): ([1.0] * 3000, 1, 1, 40),
         (41, 0): ([1.0] * 2999 + [0.0], 1, 1, 40),
+        (50, 0): ([0.0, -1.0], 1, 1, 50),
+        (51, 0): ([-0.0, -1.0], 1, 1, 50),
+        (60, 0): ([1.0], 1, 0, 60),
     }
     rows = frame(spark, VECTORS, [(key, vector, kind) for (key, _), (vector, kind, *_) in cases.items()])
     found = near_duplicate_vectors(with_clashing_columns(rows, "n_links", "kept", "vector"), 0.93, within="kind")
