@@ -3,8 +3,13 @@
 A seed hashes the words at the 1s of a mask and ignores those at the 0s, so it survives substitutions there.
 Seeds of the benchmark and of every position of every text are joined, behind a Bloom filter that spares the
 shuffle nearly all of them. Each hit aligns an item with a text, and the aligned words are compared one by one.
+
+A stock phrase that many items and many texts share would align them all with each other. So around a hit on a
+common seed, the words are hashed again under masks that ignore no more than an overlap may differ in. One lookup of
+such a proof tells whether any item overlaps there, however many hold the phrase.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -13,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.frames import maybe_among, text_digest
-from playledger.operators.joins import BROADCAST_ROWS, broadcast_if_small
+from playledger.operators.joins import BROADCAST_ROWS, broadcast_if_small, join_fanning_out
 from playledger.scratch import materialize, materialize_counted
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 ADDED = ("contaminated", "benchmark_items", "item_id", "first_word", "overlap_words", "substitutions")
+# A seed is common if the benchmark has it in more places than this. Results do not depend on the number.
+COMMON_PLACES = 32
+_ALIGNMENT = ("digest", "item", "length", "start - item_start as shift")
 
 
 def _offsets(mask: str) -> list[int]:
@@ -45,6 +53,17 @@ class OverlapRule:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"the masks would miss an overlap with substitutions at {changed}")
 
+    @property
+    def shortest_item(self) -> int:
+        """The fewest words that have a seed."""
+        return min(map(len, self.masks))
+
+    def proof_masks(self) -> list[list[bool]]:
+        """The words that must match: for each way the substitutions can fall, and for each length of a short item."""
+        places = range(self.words)
+        spaced = [[place not in changed for place in places] for changed in combinations(places, self.substitutions)]
+        return spaced + [[True] * length for length in range(self.shortest_item, self.words)]
+
 
 def flag_contamination(
     docs: DataFrame,
@@ -66,7 +85,7 @@ def flag_contamination(
     with the added names are replaced.
     """
     best = F.min(F.struct(F.expr("substitutions - overlap_words as unmatched"), *ADDED[2:]))
-    per_text = _overlaps(docs, benchmark, rule, text, broadcast_rows).groupBy("digest")
+    per_text = _overlaps(docs, benchmark, rule, text, broadcast_rows, every_item=True).groupBy("digest")
     findings, count = materialize_counted(per_text.agg(F.count_distinct("item").alias("items"), best.alias("best")))
     found = broadcast_if_small(findings, count, broadcast_rows).alias("found")
     records = docs.drop(*ADDED).select(F.struct("*").alias("record"), text_digest(text).alias("digest"))
@@ -86,14 +105,19 @@ def drop_contaminated(
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """The documents that `flag_contamination` finds clean, with their columns unchanged."""
-    overlaps = _overlaps(docs, benchmark, rule, text, broadcast_rows)
+    overlaps = _overlaps(docs, benchmark, rule, text, broadcast_rows, every_item=False)
     digests, count = materialize_counted(overlaps.select("digest").distinct())
     records = docs.select(F.struct("*").alias("record"), text_digest(text).alias("digest"))
     return records.join(broadcast_if_small(digests, count, broadcast_rows), "digest", "left_anti").select("record.*")
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, text: str, broadcast_rows: int) -> DataFrame:
-    """One row per verified alignment of a distinct text, named by its `digest`, with a benchmark `item`."""
+def _overlaps(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, text: str, broadcast_rows: int, every_item: bool
+) -> DataFrame:
+    """Verified alignments of a distinct text, named by its `digest`, with a benchmark `item`.
+
+    These are all there are if `every_item` is wanted, and otherwise at least one for each text that has any.
+    """
     distinct_items = benchmark.groupBy(_word_hashes("text").alias("words")).agg(F.min("item_id").alias("item_id"))
     items = materialize(distinct_items.withColumn("item", F.monotonically_increasing_id()))
     item_seeds, seed_count = materialize_counted(
@@ -103,18 +127,25 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, text: st
     )
     texts = docs.select(text_digest(text).alias("digest"), F.col(text).alias("text"))
     text_seeds = _seeds(texts.select("digest", _word_hashes("text").alias("words")), rule.masks).drop("words")
-    hits = maybe_among(text_seeds, item_seeds, "seed", seed_count).join(
-        broadcast_if_small(item_seeds, seed_count, broadcast_rows), "seed"
-    )
-    shifted = hits.selectExpr("digest", "item", "length", "start - item_start as shift")
+    hits = maybe_among(text_seeds, item_seeds, "seed", seed_count)
+
+    def align(hits: DataFrame) -> DataFrame:
+        return hits.join(broadcast_if_small(item_seeds, seed_count, broadcast_rows), "seed").selectExpr(*_ALIGNMENT)
+
+    common, any_common = materialize_counted(item_seeds.groupBy("seed").count().where(F.col("count") > COMMON_PLACES))
+    if any_common:
+        hits = materialize(hits.distinct())
+        in_texts, in_items = (seeds.join(common, "seed", "left_semi") for seeds in (hits, item_seeds))
+        by_common = _align_by_common_seeds(texts, in_texts, items, in_items, rule, every_item)
+        shifted = align(hits.join(common, "seed", "left_anti")).unionByName(by_common)
+    else:
+        shifted = align(hits)
     alignments, count = materialize_counted(shifted.distinct())
 
-    # Only texts with a hit are split into words again, and each of them once however many copies it has.
-    suspects = maybe_among(texts, alignments, "digest", count).distinct()
     # An item with seeds has at least one for every mask's length of words, so their number bounds its size too.
-    seeded_items = items.where(F.size("words") >= min(map(len, rule.masks))).withColumnRenamed("words", "item_words")
+    seeded_items = items.where(F.size("words") >= rule.shortest_item).withColumnRenamed("words", "item_words")
     aligned = (
-        suspects.select("digest", _word_hashes("text").alias("words"))
+        _words_of_suspects(texts, alignments, count)
         .join(broadcast_if_small(alignments, count, broadcast_rows), "digest")
         .withColumn("words", F.expr("slice(words, greatest(shift, 0) + 1, length + least(shift, 0))"))
         .join(broadcast_if_small(seeded_items, seed_count, broadcast_rows), "item")
@@ -122,6 +153,44 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule, text: st
     return _verified(aligned, rule)
 
 
+def _align_by_common_seeds(
+    texts: DataFrame, hits: DataFrame, items: DataFrame, item_seeds: DataFrame, rule: OverlapRule, every_item: bool
+) -> DataFrame:
+    """Alignments for just those texts that share a proof with an item: with `every_item` they hit, or with one."""
+    (hits, hit_count), item_seeds = materialize_counted(hits), materialize(item_seeds)
+    in_items = _proofs(items, item_seeds.withColumnRenamed("item_start", "start"), "item", rule)
+    first_holders, count = materialize_counted(
+        in_items.where(F.size("mask") == F.least("length", F.lit(rule.words)))
+        .groupBy("proof")
+        .agg(F.expr("min(struct(item, length, start as item_start)) as holder"))
+    )
+    in_texts = _proofs(_words_of_suspects(texts, hits, hit_count), hits, "digest", rule)
+    proven = maybe_among(in_texts, first_holders, "proof", count).join(first_holders, "proof")
+    if every_item:
+        overlapping = materialize(hits.join(proven.select("digest").distinct(), "digest"))
+        return join_fanning_out(overlapping, item_seeds, "seed", spread_by="digest").selectExpr(*_ALIGNMENT)
+    first = proven.groupBy("digest").agg(F.min(F.struct("start", "holder")).alias("first"))
+    return first.select("digest", "first.start", "first.holder.*").selectExpr(*_ALIGNMENT)
+
+
+def _proofs(texts: DataFrame, seeds: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
+    """A row for each of the rule's proof masks at each `start` from which it can span a seed, hashed as `proof`."""
+    starts = f"explode(sequence(greatest(start - {rule.words - rule.shortest_item}, 0), start)) as start"
+    windows = texts.join(seeds.selectExpr(key, starts).distinct(), key).selectExpr(
+        key, "start", "size(words) as length", f"slice(words, start + 1, {rule.words}) as words"
+    )
+    masks = F.explode(F.from_json(F.lit(json.dumps(rule.proof_masks())), "array<array<boolean>>"))
+    picked = (F.when(F.get("mask", place), F.get("words", place)) for place in range(rule.words))
+    fitting = windows.withColumn("mask", masks).where("size(mask) <= size(words)")
+    return fitting.withColumn("proof", F.xxhash64("mask", *picked))
+
+
+def _words_of_suspects(texts: DataFrame, hits: DataFrame, count: int) -> DataFrame:
+    """Only texts with one of the `count` hits are split into words again, each once however many copies it has."""
+    suspects = maybe_among(texts, hits, "digest", count).distinct()
+    return suspects.select("digest", _word_hashes("text").alias("words"))
+
+
 def _word_hashes(text: str) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: F.xxhash64(word))
 

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from playledger import scratch
-from playledger.llm import queries
+from playledger.llm import decontamination, queries
 from playledger.llm.decontamination import OverlapRule, drop_contaminated, flag_contamination
 from tests.builders import frame
 from tests.compare import rows_of
@@ -29,8 +29,11 @@ def altered(text, *places):
     return " ".join("changed" if place in places else word for place, word in enumerate(text.split()))
 
 
-@pytest.mark.parametrize("broadcast_rows", [10**6, 0], ids=["broadcast", "shuffled"])
-def test_flags_equal_brute_force_on_cut_and_altered_passages(configured, broadcast_rows):
+@pytest.mark.parametrize(
+    "broadcast_rows, common_places", [(10**6, 32), (0, 32), (0, 0)], ids=["broadcast", "shuffled", "all seeds common"]
+)
+def test_flags_equal_brute_force_on_cut_and_altered_passages(configured, monkeypatch, broadcast_rows, common_places):
+    monkeypatch.setattr(decontamination, "COMMON_PLACES", common_places)
     spark, draw = configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}), random.Random(1)
     items = [(number, prose(number, draw.randint(13, 30), "zu")) for number in range(4)]
     docs = []
@@ -43,9 +46,39 @@ def test_flags_equal_brute_force_on_cut_and_altered_passages(configured, broadca
     found = flag_contamination(docs_frame(spark, docs), frame(spark, ITEMS, items), broadcast_rows=broadcast_rows)
     assert rows_of(found, "doc_id", "contaminated") == expected
     assert 60 < sum(flag for _, flag in expected) < 240
+    clean = drop_contaminated(docs_frame(spark, docs), frame(spark, ITEMS, items), broadcast_rows=broadcast_rows)
+    assert rows_of(clean, "doc_id") == [(number,) for number, flag in expected if not flag]
 
 
-def test_overlaps_are_located_and_short_items_must_occur_unchanged(spark):
+@pytest.fixture
+def compared(monkeypatch):
+    """The alignments that each search compares word by word."""
+    alignments, verify = [], decontamination._verified
+    monkeypatch.setattr(decontamination, "_verified", lambda rows, rule: alignments.append(rows) or verify(rows, rule))
+    return alignments
+
+
+def test_a_stock_phrase_aligns_no_clean_text_with_the_items_that_share_it(spark, compared):
+    phrase = prose(1, 8, "ру")
+    items = [(number, f"{phrase} {prose(number, 20, 'zu')}") for number in range(200)]
+    docs = [(number, f"{prose(number, 9)} {phrase} {prose(-number, 9)}") for number in range(200)] + [(-1, items[7][1])]
+    found = flag_contamination(docs_frame(spark, docs), frame(spark, ITEMS, items))
+    assert rows_of(found.where("contaminated"), "doc_id", *DETAILS) == [(-1, 1, 7, 0, 28, 0)]
+    assert compared[0].count() == len(items)
+
+
+def test_one_item_is_enough_to_drop_a_text_with_an_instruction_that_all_items_share(spark, compared):
+    instruction = prose(1, 15, "ру")
+    items = [(number, f"{instruction} {prose(number, 20, 'zu')}") for number in range(200)]
+    docs = [(number, f"{prose(number, 20)} {instruction if number % 3 == 0 else ''}") for number in range(300)]
+    clean = drop_contaminated(docs_frame(spark, docs), frame(spark, ITEMS, items))
+    assert rows_of(clean, "doc_id") == [(number,) for number in range(300) if number % 3]
+    assert compared[0].count() == 100
+
+
+@pytest.mark.parametrize("common_places", [32, 0], ids=["no seed common", "all seeds common"])
+def test_overlaps_are_located_and_short_items_must_occur_unchanged(spark, monkeypatch, common_places):
+    monkeypatch.setattr(decontamination, "COMMON_PLACES", common_places)
     first, second, short, tiny = (prose(seed, size, "zu") for seed, size in enumerate([30, 30, 9, 7]))
     items = [(7, first), (3, first.upper()), (2, second), (4, short), (5, tiny), (6, None), (None, "again " * 15)]
     docs = {
