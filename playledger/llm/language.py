@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import with_scores
+from playledger.llm.frames import readable, with_scores
 from playledger.llm.words import in_slices, letter_words, trigram_cells
 
 UNDETERMINED = "und"
@@ -41,7 +41,7 @@ class LanguageProfiles(NamedTuple):
 
 def fit_language_profiles(labelled: DataFrame, language: str = "lang", text: str = "text") -> LanguageProfiles:
     """Count the trigrams of all texts that have a language. Each task hands on one table of counts."""
-    rows = labelled.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
+    rows = labelled.select(F.col(language).cast("string").alias("language"), readable(text).alias("text"))
     named = rows.select("language").dropna().distinct().orderBy("language").limit(MAX_LANGUAGES + 1)
     languages = [row.language for row in named.collect()]
     if len(languages) > MAX_LANGUAGES:
