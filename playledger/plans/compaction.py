@@ -16,6 +16,8 @@ from playledger.sources.files import Files
 from playledger.sources.store import Store
 
 FILE_BYTES = 128 * 2**20
+# One task sorts a file's rows, which take ten to thirty times their stored bytes in memory.
+FILE_ROWS = 1_000_000
 
 
 def _fingerprint(rows: DataFrame) -> Row:
@@ -34,7 +36,8 @@ def require_same_rows(old: DataFrame, new: DataFrame) -> None:
 def compact(store: Store, table: Table, dates: Collection[date] | None = None, file_bytes: int = FILE_BYTES) -> None:
     """Rebuild a table into few, sorted files: the history by date and newest first, others in access order.
 
-    Files get about `file_bytes` each, but no date, and no table without dates, gets more files than it had.
+    Files get about `file_bytes` or `FILE_ROWS` each, whichever is less. No date, and no table without dates, gets
+    more files than it had, except that a table with an access order always gets as many as its rows need.
     Readers keep the old files until the new ones are complete and verified. Routine upkeep passes the
     `dates` that were appended to lately, and leaves the rest of the history alone.
     """
@@ -50,12 +53,17 @@ def compact(store: Store, table: Table, dates: Collection[date] | None = None, f
 
 
 def _files_per_date(rows: DataFrame, table: Table, files_in_all: float) -> dict[date | None, int]:
-    """Each date's share of the files by its rows, and at most those that it has now. Without dates, all is None's."""
+    """Each date's share of the files by its rows, within the limits of `compact`. Without dates, all is None's."""
     day = F.col(table.partition_date) if table.partition_date else F.lit(None).cast("date")
     in_files = rows.select(day.alias("day"), F.input_file_name().alias("file")).groupBy("day", "file").count()
     held = in_files.groupBy("day").agg(F.sum("count"), F.count("*")).collect()
     all_rows = sum(count for _, count, _ in held)
-    return {day: min(files, math.ceil(files_in_all * count / all_rows)) for day, count, files in held}
+
+    def share(count: int, files: int) -> int:
+        by_bytes, by_rows = math.ceil(files_in_all * count / all_rows), math.ceil(count / FILE_ROWS)
+        return max(min(files, by_bytes), by_rows if table.access_order else min(files, by_rows))
+
+    return {day: share(count, files) for day, count, files in held}
 
 
 def _one_task_per_file(rows: DataFrame, table: Table, files: dict[date, int]) -> DataFrame:

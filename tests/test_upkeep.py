@@ -10,7 +10,7 @@ from playledger.__main__ import main
 from playledger.model.feeds import PLAY_POLLS
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, PLAY_QUEUE, TABLES, TOP_TRACKS
 from playledger.operators.constraints import ConstraintViolation
-from playledger.plans import forgetting
+from playledger.plans import compaction, forgetting
 from playledger.plans.compaction import compact, rows_as_stored
 from playledger.plans.forgetting import forget_listeners
 from playledger.plans.history import ingest_history, refresh_recent_plays
@@ -97,6 +97,28 @@ def test_each_of_several_files_holds_one_stretch_of_the_access_order(spark, stor
     assert positions == tuple(range(1, 201)) and files == tuple(sorted(files)) and set(files) == {1, 2, 3}
 
 
+def test_a_long_ranking_is_not_sorted_by_one_task_even_if_it_fits_one_small_file(spark, store, tmp_path):
+    ids = ("string(id % 100) as artist_id", "string(id % 700) as track_id")
+    rows = spark.range(1_100_000, numPartitions=1).selectExpr("id as listener_id", "'a' as time_range", "1 rank", *ids)
+    rows.write.parquet(f"{tmp_path}/export")
+    store.create_from_export(TOP_TRACKS, f"{tmp_path}/export")
+    compact(store, TOP_TRACKS)
+    sizes = [size for _, size in rows_as_stored(store, TOP_TRACKS).groupBy("file_number").count().collect()]
+    assert sum(sizes) == 1_100_000 and max(sizes) < 1_000_000
+
+
+@pytest.mark.parametrize("file_rows, files_after", [(150, 2), (10, 3)])
+def test_other_tables_are_split_by_rows_into_no_more_files_than_they_had(
+    spark, store, tmp_path, monkeypatch, file_rows, files_after
+):
+    monkeypatch.setattr(compaction, "FILE_ROWS", file_rows)
+    rows = spark.range(300, numPartitions=3).selectExpr("string(id) as artist_id", "'pop' as genre")
+    rows.write.parquet(f"{tmp_path}/export")
+    store.create_from_export(ARTIST_GENRES, f"{tmp_path}/export")
+    compact(store, ARTIST_GENRES)
+    assert len(store.read(ARTIST_GENRES).inputFiles()) == files_after
+
+
 def load_three_listeners(spark, store):
     polls = feed_frame(spark, PLAY_POLLS, *(response(n, n, items=[item(at(days=n)), item("n/a")]) for n in (1, 2, 3)))
     refresh_recent_plays(polls, store)
