@@ -3,7 +3,7 @@
 Joining the memberships to themselves would shuffle every pair of sets that a member is in. Instead the
 sets are put into blocks of bounded size. One task takes a tile, which is a pair of blocks, counts the
 overlaps in memory and returns only each set's best partners. The few sets too large for a block are
-counted by an ordinary join.
+counted by an ordinary join. Sets travel as numbers in the order of their names, so a tile holds no text.
 
 A block holds sets of about one size, because two sets' similarity is at most the ratio of their sizes.
 Blocks of similar sizes are compared first. After that a set meets only those whose size still allows
@@ -22,14 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_fanning_out, join_summary
-from playledger.operators.ordering import top_rows
+from playledger.operators.ordering import top_rows, with_position
 from playledger.scratch import materialize, materialize_with
 
 BLOCK_ROWS = 2_000_000
 MIN_SHARED = 2
 
-_PRODUCTS_AT_ONCE = 4_000_000
-_OVERLAPS = "name string, partner string, shared bigint, jaccard double"
+# A task works through all of its tile in steps of about this many products, at some 100 bytes each.
+_PRODUCTS_AT_ONCE = 250_000
+_OVERLAPS = "name bigint, partner bigint, shared bigint, jaccard double"
 
 # The tile functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,11 +42,21 @@ def closest_sets(memberships: DataFrame, limit: int, block_rows: int = BLOCK_ROW
     `memberships` holds distinct rows of a set's `name` (text) and a `member` (integer). The result has
     `name`, `partner`, `shared`, `jaccard` and `position`.
     """
+    memberships = materialize(memberships)
     sizes = memberships.groupBy("name").agg(F.count("*").alias("size"))
+    sets = with_position(sizes.where(F.col("size") >= MIN_SHARED), ["name"], "number")
+    numbered = join_summary(memberships, sets, "name").selectExpr("number as name", "member", "size")
+    closest = _closest_numbered(numbered, limit, block_rows)
+    for column in ("name", "partner"):
+        names = sets.selectExpr("number", f"name as {column}")
+        closest = join_summary(closest.withColumnRenamed(column, "number"), names, "number").drop("number")
+    return closest.select("name", "partner", "shared", "jaccard", "position")
+
+
+def _closest_numbered(memberships: DataFrame, limit: int, block_rows: int) -> DataFrame:
+    """`closest_sets` for memberships that carry their set's `size`, and a number as its `name`."""
     is_huge, best_first = F.col("size") > block_rows, [F.desc("jaccard"), F.desc("shared"), "partner"]
-    rows, counted = materialize_with(
-        join_summary(memberships, sizes.where(F.col("size") >= MIN_SHARED), "name"), huge=F.count_if(is_huge)
-    )
+    rows, counted = materialize_with(memberships, huge=F.count_if(is_huge))
     blocked = _in_blocks(rows.where(~is_huge), block_rows)
     alike = F.abs(F.col("octave") - F.col("other_octave")) <= 1
     overlaps = _tiled_overlaps(_tiles(blocked.withColumn("bar", F.lit(0.0)), alike), limit)
@@ -101,28 +112,57 @@ def _tiles(rows: DataFrame, wanted: Column) -> DataFrame:
 
 def _tiled_overlaps(tiles: DataFrame, limit: int) -> DataFrame:
     """Each set's best partners in each of its tiles."""
-    return tiles.groupBy("low", "high").applyInArrow(lambda tile: _best_in_tile(tile, limit), _OVERLAPS)
 
+    def best(blocks: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _best_in_tile(*_read_tile(blocks, batches), limit)
+
+    return tiles.groupBy("low", "high").applyInArrow(best, _OVERLAPS)
 
-def _best_in_tile(tile: pa.Table, limit: int) -> pa.Table:
-    names = pc.unique(tile["name"]).sort()
-    sets = pc.index_in(tile["name"], names).to_numpy().astype(np.int64)
-    members = np.unique(tile["member"].to_numpy(), return_inverse=True)[1]
+
+def _read_tile(
+    blocks: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The sorted names of a tile's sets, their sizes, and each block's sets and members, both numbered from 0."""
+    parts = {block.as_py(): [] for block in blocks}
+    for batch in batches:
+        rows = np.stack([batch[column].to_numpy() for column in ("name", "member", "size")])
+        for block in parts:
+            parts[block].append(rows[:, batch["block"].to_numpy() == block])
+    names, members = (np.unique(np.hstack([part[row] for side in parts.values() for part in side])) for row in (0, 1))
     sizes = np.zeros(len(names), np.int64)
-    sizes[sets] = tile["size"].to_numpy()
-    left, right = (pc.equal(tile["block"], tile[side]).to_numpy() for side in ("low", "high"))
-    two_blocks = tile["low"][0] != tile["high"][0]
+    for side in parts.values():
+        for place, part in enumerate(side):
+            side[place] = np.stack([np.searchsorted(names, part[0]), np.searchsorted(members, part[1])])
+            sizes[side[place][0]] = part[2]
+    return names, sizes, [np.hstack(parts.pop(block)) for block in list(parts)]
+
+
+def _best_in_tile(
+    names: np.ndarray, sizes: np.ndarray, sides: list[np.ndarray], limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Yield the best partners of the first block's sets as they are found, then those of the second block's."""
 
     def jaccard(found: np.ndarray) -> np.ndarray:
         return found[2] / (sizes[found[0]] + sizes[found[1]] - found[2])
 
-    best = np.empty((3, 0), np.int64)
-    for found in _shared_counts(sets[left], members[left], sets[right], members[right], len(names)):
-        best = np.hstack([best, found, found[[1, 0, 2]]] if two_blocks else [best, found])
-        best = best[:, np.lexsort((best[1], -best[2], -jaccard(best), best[0]))]
-        best = best[:, np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) < limit]
-    own, partners = names.take(best[0]), names.take(best[1])
-    return pa.table({"name": own, "partner": partners, "shared": best[2], "jaccard": jaccard(best)})
+    def best(found: np.ndarray) -> np.ndarray:
+        found = found[:, np.lexsort((found[1], -found[2], -jaccard(found), found[0]))]
+        return found[:, np.arange(found.shape[1]) - np.searchsorted(found[0], found[0]) < limit]
+
+    def named(found: np.ndarray) -> pa.RecordBatch:
+        own, partners = names[found[:2]]
+        return pa.record_batch({"name": own, "partner": partners, "shared": found[2], "jaccard": jaccard(found)})
+
+    mirrored = []
+    for found in _shared_counts(*sides[0], *sides[-1], len(names)):
+        yield named(best(found))
+        if len(sides) == 2:
+            mirrored.append(found[[1, 0, 2]])
+            # Waiting until the pairs have doubled keeps the best so far from being sorted again at every step.
+            if sum(part.size for part in mirrored) >= 2 * mirrored[0].size:
+                mirrored = [best(np.hstack(mirrored))]
+    if mirrored:
+        yield named(best(np.hstack(mirrored)))
 
 
 def _shared_counts(

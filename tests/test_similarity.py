@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import combinations
 
 import pytest
@@ -34,6 +35,30 @@ def test_closest_sets_equal_brute_force_with_huge_sets_and_an_omnivore(spark, mo
     assert_same_rows(rows_of(overlap.closest_sets(memberships(spark, sets), 4, block_rows)), expected)
 
 
+def test_a_tile_with_millions_of_pairs_is_searched_in_little_memory(spark, monkeypatch):
+    shared_counts, peak = overlap._shared_counts, spark.sparkContext.accumulator(0)
+
+    def traced(*tile):
+        tracemalloc.start()
+        yield from shared_counts(*tile)
+        peak.add(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+
+    monkeypatch.setattr(overlap, "_shared_counts", traced)
+    names = [f"{number:04}" for number in range(1500)]
+    found = overlap.closest_sets(memberships(spark, dict.fromkeys(names, (1, 2))), 1)
+    assert rows_of(found) == [(name, "0001" if name == "0000" else "0000", 2, 1.0, 1) for name in names]
+    assert 0 < peak.value < 64 * 2**20
+
+
+def test_closest_sets_do_not_depend_on_the_batches_in_which_a_tile_arrives(spark, configured):
+    draw = random.Random(2)
+    sets = {f"set {number}": draw.sample(range(30), draw.randint(2, 20)) for number in range(40)}
+    piecemeal = configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    whole, in_batches = (rows_of(overlap.closest_sets(memberships(session, sets), 3)) for session in (spark, piecemeal))
+    assert whole and in_batches == whole
+
+
 def test_similar_sets_are_exact_and_hardly_any_is_missed_even_at_the_threshold(spark):
     sets = {f"copy {number}": set(range(-20, 0)) for number in range(6)} | {"near the copies": set(range(-19, 1))}
     sets |= {"small": {1, 2}, "small too": {1, 2}}
