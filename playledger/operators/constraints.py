@@ -66,7 +66,9 @@ def broken_rule(table: Table, columns: Iterable[str] | None = None) -> Column:
 def with_fault(rows: DataFrame, table: Table) -> DataFrame:
     """Add `fault`: the rule a row breaks, if any. Of rows that share a key, all but one are at fault."""
     repeated = F.row_number().over(Window.partitionBy(*table.key).orderBy(*table.key)) > 1
-    return rows.withColumn("fault", F.coalesce(broken_rule(table), F.when(repeated, REPEATED_KEY)))
+    # Judged before the shuffle, a column need not be shuffled just for its rules.
+    judged = rows.withColumn("fault", broken_rule(table))
+    return judged.withColumn("fault", F.coalesce("fault", F.when(repeated, REPEATED_KEY)))
 
 
 def primary_key_violations(rows: DataFrame, key: Iterable[str]) -> DataFrame:

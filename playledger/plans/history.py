@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.model.tables import ARTIST_GENRES, LISTENING_HISTORY, PLAY_KEY, RECENTLY_PLAYED
+from playledger.operators.joins import broadcast_if_small
 from playledger.operators.plays import PLAYS_PER_POLL, distinct_plays, latest_plays, untimed_items
 from playledger.plans.merging import append_unseen, replace_listeners
 from playledger.plans.parallel import side_by_side
@@ -35,8 +36,16 @@ def set_aside_untimed(polls: DataFrame, store: Store) -> int:
 
 
 def store_recent_plays(plays: DataFrame, store: Store) -> None:
-    """Replace the recent plays of every listener in the batch; other listeners keep theirs."""
-    replace_listeners(latest_plays(plays), plays, RECENTLY_PLAYED, store)
+    """Replace the recent plays of every listener in a batch of distinct plays; other listeners keep theirs.
+
+    The keys alone tell from when on a listener's plays are kept, so whole rows need not be shuffled to rank them.
+    """
+    latest = latest_plays(plays.select(*PLAY_KEY)).groupBy(F.col("listener_id").alias("listener"))
+    full = latest.agg(F.min("played_at_utc").alias("kept_from"), F.count("*").alias("kept"))
+    with cached(full.where(F.col("kept") == PLAYS_PER_POLL).drop("kept")) as cutoffs:
+        too_old = (F.col("listener_id") == F.col("listener")) & (F.col("played_at_utc") < F.col("kept_from"))
+        recent = plays.join(broadcast_if_small(cutoffs, cutoffs.count()), too_old, "left_anti")
+        replace_listeners(recent, plays, RECENTLY_PLAYED, store, unique=True)
 
 
 def append_unseen_plays(plays: DataFrame, store: Store) -> int:

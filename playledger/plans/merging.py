@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 
 from playledger.model.tables import FORGOTTEN_LISTENERS, Table
+from playledger.operators.joins import broadcast_if_small
 from playledger.operators.pruning import counterparts, time_spans
 from playledger.sources.store import Store, listener_bucket
 
@@ -51,6 +52,9 @@ def replace_listeners(fresh: DataFrame, polled: DataFrame, table: Table, store:
     Only the buckets that hold one of them are written anew.
     """
     listeners = polled.select("listener_id").distinct()
+    if store.exists(table):
+        # Spark overestimates distinct keys, and has shuffled the stored rows by the time it knows better.
+        listeners = broadcast_if_small(listeners, listeners.count())
     buckets = buckets_of(polled, table, store)
     others = store.read(table, buckets).join(listeners, "listener_id", "left_anti")
     store.replace(table, without_forgotten(fresh, store), buckets, others, unique=unique)

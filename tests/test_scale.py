@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from playledger import scratch
 from playledger.analytics import genres
-from playledger.model.tables import ARTIST_GENRES
+from playledger.model.tables import ARTIST_GENRES, RECENTLY_PLAYED, TOP_TRACKS
 from playledger.operators import joins
 from playledger.operators.joins import join_summary
 from playledger.operators.sessions import with_next_play
+from playledger.operators.snapshots import faulty_listeners
+from playledger.plans.history import store_recent_plays
 from playledger.queries import audits, boards, reports, steps
-from tests.builders import table_frame
+from playledger.sources.store import Store
+from tests.builders import at, history_frame, play, table_frame
 from tests.catalog import QUERIES
+from tests.compare import rows_of
 
 # What a cluster does with tables too large to broadcast, at the size of a test.
 AS_IF_LARGE = {
@@ -112,6 +116,31 @@ def test_a_key_whose_few_rows_multiply_is_joined_in_many_tasks(configured, monke
     assert sum(per_task) == 300 * 300 + 300 and max(per_task) < 10_000
 
 
+def test_a_snapshots_new_and_kept_rows_are_chosen_without_shuffling_them(configured, store, monkeypatch):
+    spark, plans = configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}), []
+    store = Store(spark, store.root)
+    store_recent_plays(history_frame(spark, [play(listener, at(-1)) for listener in (0, 49)]), store)
+
+    def replace(table, rows, parts, carried_over, **options):
+        plans.extend(plan_of(side).partition("BroadcastExchange")[0] for side in (rows, carried_over))
+        Store.replace(store, table, rows, parts, carried_over, **options)
+
+    monkeypatch.setattr(store, "replace", replace)
+    counts = (49, 50, 51, 120)
+    store_recent_plays(history_frame(spark, [play(count, at(n)) for count in counts for n in range(count)]), store)
+    expected = [(0, at(-1)), *((count, at(n)) for count in counts for n in range(count)[-50:])]
+    assert rows_of(store.read(RECENTLY_PLAYED), "listener_id", "played_at_utc") == expected
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
+def test_finding_faulty_listeners_shuffles_only_keys_and_faults(spark):
+    rows = table_frame(spark, TOP_TRACKS, [{"listener_id": 1, "time_range": "a", "rank": 1, "artist_id": "a"}])
+    faulty = faulty_listeners(rows, TOP_TRACKS)
+    after_first_shuffle = plan_of(faulty).rpartition("Exchange")[0]
+    assert after_first_shuffle and "track_id" not in after_first_shuffle
+    assert rows_of(faulty) == [(1, "track_id: not_null")]
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in scratch.materialize(spark.range(3)).inputFiles())
