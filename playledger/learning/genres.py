@@ -1,13 +1,16 @@
 """Guessing an artist's genre from the taste of those who play the artist."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.tags import GENRES_PER_ARTIST
 from playledger.operators.artists import real_genres
 from playledger.operators.joins import join_fanning_out, join_summary, union_all
-from playledger.operators.ordering import first_row
-from playledger.scratch import materialize
+from playledger.operators.ordering import first_row, top_rows
+from playledger.scratch import materialize, materialize_with
+
+# So many of each listener's strongest genres narrow down which can win. This affects the work, never the result.
+LEADING_GENRES = 8
 
 
 def _affinities(history: DataFrame) -> DataFrame:
@@ -26,18 +29,65 @@ def _affinities(history: DataFrame) -> DataFrame:
     )
 
 
+def _with_vote(heard: DataFrame) -> DataFrame:
+    """Add a listener's `vote` for a genre of an artist: its share in their taste, with that artist left out of it."""
+    others = F.col("taste") - F.when(F.array_contains("own_genres", F.col("genre")), F.col("weight")).otherwise(0)
+    return heard.withColumn("vote", F.col("voice") * (others / F.col("total")))
+
+
+def _contenders(voters: DataFrame, tastes: DataFrame) -> DataFrame:
+    """The `genres` that can win or tie each artist's vote; null if that may be any genre.
+
+    A genre gets at least the votes of the listeners with whom it leads. In every other listener's taste, its share
+    is at most a `ceiling`: that of the first genre after the leading ones. A null genre, which gets no votes and
+    takes in all the ceilings, stands for the genres that lead with nobody.
+    """
+    by_listener, by_artist = Window.partitionBy("listener_id"), Window.partitionBy("artist_id")
+    leads, unnamed = F.col("position") <= LEADING_GENRES, F.col("genre").isNull()
+    leading = top_rows(tastes, ["listener_id"], [F.desc("taste"), "genre"], LEADING_GENRES + 1).select(
+        "listener_id",
+        "total",
+        F.when(leads, F.col("genre")).alias("genre"),
+        F.when(leads, F.col("taste")).otherwise(0).alias("taste"),
+        F.max(F.when(leads, 0.0).otherwise(F.col("taste") / F.col("total"))).over(by_listener).alias("ceiling"),
+    )
+    most = F.col("least") + F.max("ceilings").over(by_artist) - F.when(unnamed, 0.0).otherwise(F.col("ceilings"))
+    # Lowering the bar by a hair keeps rounding from ruling out a tie.
+    bar = F.least(F.max("least").over(by_artist), F.lit(1.0)) - 1e-6
+    return (
+        _with_vote(join_summary(voters, leading, "listener_id"))
+        .groupBy("artist_id", "genre")
+        .agg(F.sum("vote").alias("least"), F.sum(F.col("voice") * F.col("ceiling")).alias("ceilings"))
+        .withColumn("contends", most >= bar)
+        .where("contends")
+        .groupBy("artist_id")
+        .agg(F.when(~F.bool_or(unnamed), F.collect_list("genre")).alias("genres"))
+    )
+
+
 def _audience_votes(affinities: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each genre's mean share in the tastes of an artist's listeners, with that artist left out of them."""
+    """A genre's mean share in the tastes of an artist's listeners, for each genre that can have the greatest.
+
+    Every share of such a genre counts, however small. Totalling the other genres as well would take a row for
+    each listener, artist and genre of that listener.
+    """
     totals = affinities.groupBy("listener_id").agg(F.sum("weight").alias("total"))
     tastes = affinities.join(labels, "artist_id").groupBy("listener_id", "genre").agg(F.sum("weight").alias("taste"))
     tastes = materialize(join_summary(tastes, totals, "listener_id"))
-    share = (F.col("taste") - F.when(F.col("own"), F.col("weight")).otherwise(0)) / F.col("total")
+    own = labels.groupBy("artist_id").agg(F.collect_list("genre").alias("own_genres"))
+    contenders, is_open = _contenders(join_summary(affinities, own, "artist_id", "left"), tastes), F.isnull("genres")
+    contenders, counted = materialize_with(contenders.join(own, "artist_id", "left"), open=F.count_if(is_open))
+
+    narrowed = affinities.join(contenders, "artist_id").withColumn("genre", F.explode("genres")).drop("genres")
+    heard = narrowed.join(tastes, ["listener_id", "genre"])
+    if counted["open"]:
+        undecided = materialize(affinities.join(contenders.where(is_open).drop("genres"), "artist_id"))
+        heard = heard.unionByName(join_fanning_out(undecided, tastes, "listener_id", spread_by="artist_id"))
     return (
-        join_fanning_out(affinities, tastes, "listener_id", spread_by="artist_id")
-        .join(labels, ["artist_id", "genre"], "left")
-        .where(share > 0)
+        _with_vote(heard)
+        .where(F.col("vote") > 0)
         .groupBy("artist_id", "genre")
-        .agg(F.least(F.round(F.sum(F.col("voice") * share), 9), F.lit(1.0)).alias("confidence"))
+        .agg(F.least(F.round(F.sum("vote"), 9), F.lit(1.0)).alias("confidence"))
     )
 
 

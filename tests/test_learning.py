@@ -1,5 +1,7 @@
 """Each model must beat a naive baseline on data it has not seen, and must not depend on that data."""
 
+import math
+import random
 from collections import Counter
 from datetime import timedelta
 
@@ -12,7 +14,7 @@ from playledger.learning import clusters
 from playledger.learning.clusters import listener_taste_clusters
 from playledger.learning.embeddings import track_embeddings
 from playledger.learning.forecast import forecast_genre_plays
-from playledger.learning.genres import predict_artist_genres
+from playledger.learning.genres import _affinities, _audience_votes, predict_artist_genres
 from playledger.learning.lapses import predict_listener_lapse
 from playledger.learning.recommend import recommend_artists
 from playledger.learning.skips import predict_skips
@@ -123,6 +125,46 @@ def test_even_a_tiny_share_of_a_listeners_taste_votes(spark):
     assert rows_of(found.where("artist_id = '0'"), "predicted_genre") == [("zydeco",)]
 
 
+def test_votes_are_totalled_only_for_genres_that_can_win(spark):
+    rows = [play(listener, at(n), artist_id=str(n)) for listener in range(3) for n in range(40)]
+    tags = [(str(n), None, genre) for n in range(40) for genre in ("pop", f"niche {n}")]
+    labels = table_frame(spark, ARTIST_GENRES, tags).selectExpr("artist_id", "genre", "true as own")
+    votes = _audience_votes(_affinities(history_frame(spark, rows)), labels)
+    assert rows_of(votes, "genre", "confidence") == [("pop", pytest.approx(39 / 40))] * 40
+
+
+@pytest.mark.parametrize("leading", [1, 3, 8])
+def test_predicted_genres_equal_a_count_of_all_votes(spark, monkeypatch, leading):
+    monkeypatch.setattr("playledger.learning.genres.LEADING_GENRES", leading)
+    draw = random.Random(1)
+    tags = {str(n): {f"genre {genre}" for genre in draw.sample(range(25), draw.randint(0, 5))} for n in range(50)}
+    heard = {listener: draw.choices(sorted(tags), k=draw.randint(4, 14)) for listener in range(40)}
+    # The genre that wins the vote on "crossover" leads with none of its listeners.
+    tags |= {"crossover": set(), "common": {"runner-up"}}
+    for listener in range(40, 50):
+        favourites = [f"favourite {listener} {n}" for n in range(2)]
+        tags |= {artist: {f"{artist} {n}" for n in range(5)} for artist in favourites}
+        heard[listener] = ["crossover", "common", *favourites]
+
+    strengths = {listener: {a: math.log1p(n) for a, n in Counter(heard[listener]).items()} for listener in heard}
+    audience = {artist: round(sum(played.get(artist, 0) for played in strengths.values()), 6) for artist in tags}
+    votes = {artist: Counter() for artist in tags if audience[artist]}
+    for played in strengths.values():
+        weights = {artist: math.ceil(1e6 * played[artist] / math.sqrt(audience[artist])) for artist in played}
+        for artist in played:
+            for other in played.keys() - {artist}:
+                vote = played[artist] / audience[artist] * weights[other] / sum(weights.values())
+                votes[artist].update(dict.fromkeys(tags[other], vote))
+    best = {artist: min((-round(vote, 9), genre) for genre, vote in votes[artist].items()) for artist in votes}
+
+    rows = [play(listener, at(n), artist_id=played) for listener in heard for n, played in enumerate(heard[listener])]
+    labels = table_frame(spark, ARTIST_GENRES, [(artist, None, genre) for artist in tags for genre in tags[artist]])
+    found = predict_artist_genres(history_frame(spark, rows), labels)
+    expected = [(artist, genre, pytest.approx(-vote, abs=1e-8)) for artist, (vote, genre) in sorted(best.items())]
+    assert best["crossover"][1] == "runner-up"
+    assert rows_of(found, "artist_id", "predicted_genre", "confidence") == expected
+
+
 @pytest.mark.parametrize("artist", ["a", "alone"])
 def test_an_artists_own_genres_do_not_inform_its_prediction(spark, artist):
     heard = {1: "aab", 2: "abc", 3: ["alone"]}
